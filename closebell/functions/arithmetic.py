@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # A generous bound on the relative error of one double-precision division and scaling.
 _FLOAT_ERROR = 1e-14
+# Just enough to push a double off a tie.
+_PAST_THE_TIE = 1 + 2**-51
 
 
 def finite(value: Column) -> Column:
@@ -12,11 +14,16 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def round_float(value: Column, places: int) -> Column:
-    """Round in floating point with ties to even, as numpy and pandas do."""
+def round_half_even(value: Column, places: int) -> Column:
+    """Round a double exactly as numpy and pandas do."""
     return F.rint(value * 10**places) / 10**places
 
 
+def round_half_away(value: Column, places: int) -> Column:
+    """Round a double with ties away from zero. Spark's ``round`` does too, but by way of text, and slowly."""
+    return F.rint(value * (10**places * _PAST_THE_TIE)) / 10**places + 0.0
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of a decimal and a number, rounded half away from zero; null over zero.
 
@@ -52,6 +59,11 @@ def rounded_percent_change(new: Column, old: Column, places: int) -> Column:
     return rounded_ratio((new - old) * 100, old, places)
 
 
+def total(value: Column) -> Column:
+    """The sum over a group, which is 0 rather than null when there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def correlation(a: Column, b: Column, window: WindowSpec | None = None) -> Column:
     """The Pearson correlation of two never-null series over a group or ``window``; null if either is constant."""
     moments = [F.covar_pop(a, b), F.var_pop(a), F.var_pop(b)]

@@ -10,6 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.arithmetic import total
 from closebell.models.features import clamp, with_trailing_means
 from closebell.models.linear import Forecast, LinearModel, fit_linear
 from closebell.operators import series
@@ -69,9 +70,9 @@ def _quality(predictions: DataFrame) -> DataFrame:
     )
     spikes, calm_days = F.col("spikes").cast("double"), F.col("calm_days")
     ranked = levels.withColumn("calm_below", F.sum(calm_days).over(Window.orderBy("level")) - calm_days / 2)
-    rows = F.sum(F.col("spikes") + calm_days)
+    rows = total(F.col("spikes") + calm_days)
     return ranked.agg(
-        F.coalesce(rows, F.lit(0)).alias("judged_rows"),
+        rows.alias("judged_rows"),
         F.try_divide(F.sum(spikes * F.col("calm_below")), F.sum(spikes) * F.sum(calm_days)).alias("roc_area"),
         F.try_divide(F.sum("expected"), rows).alias("mean_probability"),
         F.try_divide(F.sum(spikes), rows).alias("spike_share"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import finite, round_float
+from closebell.functions.arithmetic import finite, round_half_even
 from closebell.schemas import PRICES, PROVIDER_BARS
 
 LOOKBACK_DAYS = 730
@@ -52,7 +52,7 @@ def adjust_prices(bars: DataFrame) -> DataFrame:
 
 def clean_bars(bars: DataFrame) -> DataFrame:
     """Cut timestamps to days and round prices to cents."""
-    prices = {name: finite(round_float(F.col(name), 2)) for name in PRICES}
+    prices = {name: finite(round_half_even(F.col(name), 2)) for name in PRICES}
     return bars.withColumns({"date": F.col("date").cast("date"), **prices})
 
 

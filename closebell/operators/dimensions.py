@@ -27,7 +27,7 @@ def sightings(staged: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
 
 def distinct_symbols(staged: DataFrame) -> DataFrame:
     """The distinct pairs of ticker and sector. The sector may be null, the ticker not."""
-    return sightings(staged).where(F.col("ticker").isNotNull())
+    return sightings(staged).dropna(subset="ticker")
 
 
 def new_sectors(seen: DataFrame, dim_sector: DataFrame, dim_stock: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.arithmetic import total
+from closebell.functions.parsing import blank_to_null
 from closebell.operators.dimensions import resolve_stock_ids
 from closebell.operators.numbering import highest, with_new_ids
+from closebell.operators.validation import check_rows
 from closebell.schemas import BAR_KEY, BAR_VALUES, FACT_PRICES
 
 FACT_KEY = ["stock_id", "date"]
@@ -42,42 +45,52 @@ def as_new_facts(bars: DataFrame, fact_prices: DataFrame) -> DataFrame:
     return numbered.select(*FACT_PRICES.names).sortWithinPartitions(*FACT_KEY)
 
 
-def row_outcomes(checked: DataFrame, dim_stock: DataFrame) -> DataFrame:
-    """One row that splits checked rows into skipped, rejected and attempted, with the valid rows' dates.
-
-    Rows of unknown or missing tickers are skipped whether or not they are valid.
-    """
-    valid_day = F.when(F.col("bad_field").isNull(), F.col("date"))
-    tickers = checked.groupBy("ticker").agg(
-        F.count("*").alias("rows"),
-        F.count(valid_day).alias("valid_rows"),
-        F.min(valid_day).alias("first_date"),
-        F.max(valid_day).alias("last_date"),
+def row_verdicts(checked: DataFrame, dim_stock: DataFrame) -> DataFrame:
+    """The number and date range of checked rows, by ``bad_field`` and by whether their ticker ``is_known``."""
+    tickers = checked.groupBy("ticker", "bad_field").agg(
+        F.count("*").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    return tickers.join(dim_stock, "ticker", "left").agg(
-        *_outcome_counts(), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    matched = tickers.join(dim_stock, "ticker", "left").withColumn("is_known", F.col("stock_id").isNotNull())
+    return matched.groupBy("bad_field", "is_known").agg(
+        F.sum("rows").alias("rows"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
     )
 
 
-def load_summary(checked: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
-    """A dry run of a price load that accounts for every checked row and reads each only once."""
+def load_summary(staged: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
+    """A dry run of a price load, as one row that accounts for every staged row.
+
+    Rows of unknown or missing tickers are skipped whether or not they are valid. Stored and staged
+    bars meet in one aggregation, which spares a join of the two largest tables.
+    """
     valid_day = F.when(F.col("bad_field").isNull(), F.col("date")).alias("date")
-    groups = checked.groupBy("ticker", "sector", valid_day).agg(F.count("*").alias("rows"))
-    stored = fact_prices.select(*FACT_KEY).distinct().withColumn("is_stored", F.lit(True))
-    matched = (
-        groups.withColumn("valid_rows", F.when(F.col("date").isNotNull(), F.col("rows")).otherwise(0))
-        .join(dim_stock, "ticker", "left")
-        .join(stored, FACT_KEY, "left")
+    offered = check_rows(staged).select("ticker", valid_day, F.lit(False).alias("is_stored"))
+    stored = stored_bars(fact_prices, dim_stock).select(*BAR_KEY, F.lit(True).alias("is_stored"))
+    days = (
+        offered.unionByName(stored)
+        .groupBy(*BAR_KEY)
+        .agg(F.count_if(~F.col("is_stored")).alias("rows"), F.bool_or("is_stored").alias("is_stored"))
     )
-    is_new = F.col("stock_id").isNotNull() & F.col("is_stored").isNull()
-    input_rows, *outcomes = _outcome_counts()
-    return matched.agg(
-        input_rows,
-        F.count_distinct("sector").alias("sectors_seen"),
-        F.count_distinct("ticker").alias("stocks_seen"),
-        *outcomes,
-        F.count_distinct(*(F.when(is_new, F.col(name)) for name in FACT_KEY)).alias("inserted"),
+    valid, rows, valid_rows = F.col("date").isNotNull(), F.col("rows"), F.col("valid_rows")
+    tickers = (
+        days.where(rows > 0)
+        .groupBy("ticker")
+        .agg(
+            total(rows).alias("rows"),
+            total(F.when(valid, rows)).alias("valid_rows"),
+            F.count_if(valid & ~F.col("is_stored")).alias("new_days"),
+        )
     )
+    known = F.col("stock_id").isNotNull()
+    summary = tickers.join(dim_stock, "ticker", "left").agg(
+        total(rows).alias("input_rows"),
+        F.count("ticker").alias("stocks_seen"),
+        total(F.when(known, rows - valid_rows)).alias("rejected"),
+        total(F.when(~known, rows)).alias("skipped"),
+        total(F.when(known, valid_rows)).alias("attempted"),
+        total(F.when(known, F.col("new_days"))).alias("inserted"),
+    )
+    sectors_seen = staged.agg(F.count_distinct(blank_to_null(F.col("sector")))).scalar()
+    return summary.select("input_rows", sectors_seen.alias("sectors_seen"), *summary.columns[1:])
 
 
 def ignored_corrections(newest: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
@@ -114,14 +127,3 @@ def restated_facts(newest: DataFrame, fact_prices: DataFrame) -> DataFrame:
 def _pick_versions(valid: DataFrame, order_by: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
     version = pick(F.struct(*order_by, *BAR_VALUES)).alias("version")
     return valid.groupBy(*BAR_KEY).agg(version).select(*BAR_KEY, "version.*")
-
-
-def _outcome_counts() -> list[Column]:
-    known = F.col("stock_id").isNotNull()
-    counts = {
-        "input_rows": F.col("rows"),
-        "rejected": F.when(known, F.col("rows") - F.col("valid_rows")),
-        "skipped": F.when(~known, F.col("rows")),
-        "attempted": F.when(known, F.col("valid_rows")),
-    }
-    return [F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in counts.items()]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.arithmetic import total
+
 
 def fetch_status(symbols: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per symbol: ``ok``, ``empty`` or ``failed``, with the number and date range of its bars or its error."""
@@ -29,7 +31,7 @@ def ingestion_summary(status: DataFrame) -> DataFrame:
         F.count("*").alias("configured_stocks"),
         F.count_distinct("sector").alias("configured_sectors"),
         F.count_if(F.col("status") == "failed").alias("failed_stocks"),
-        F.coalesce(F.sum("bar_count"), F.lit(0)).alias("row_count"),
+        total(F.col("bar_count")).alias("row_count"),
         F.count_if(F.col("status") == "ok").alias("stocks_saved"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),

@@ -14,22 +14,27 @@ def doubles(*prices: str) -> list[Column]:
     return [F.col(name).cast("double") for name in prices]
 
 
+def bar_labels() -> list[Column | str]:
+    """The columns that every per-bar view begins with."""
+    return ["date", "ticker", F.col("company").alias("company_name"), "sector_name"]
+
+
 def moving_averages(panel: DataFrame, lengths: Sequence[int] = series.AVERAGE_LENGTHS) -> DataFrame:
     """Each bar's close with its simple moving averages."""
     averaged = series.with_moving_averages(panel, lengths)
-    return averaged.select(*_bar_labels(), *doubles("close"), *(f"ma_{length}" for length in lengths))
+    return averaged.select(*bar_labels(), *doubles("close"), *(f"ma_{length}" for length in lengths))
 
 
 def daily_returns(panel: DataFrame) -> DataFrame:
     """Each bar's percent change from its stock's preceding close, however long ago that was."""
     previous = F.col("prev_close").cast("double").alias("prev_close_price")
-    return series.with_returns(panel).select(*_bar_labels(), *doubles("close"), previous, "daily_return_pct")
+    return series.with_returns(panel).select(*bar_labels(), *doubles("close"), previous, "daily_return_pct")
 
 
 def rolling_volatility(panel: DataFrame, length: int = series.VOLATILITY_LENGTH) -> DataFrame:
     """Each bar's standard deviation of the latest daily returns."""
     measured = series.with_volatility(series.with_returns(panel), length)
-    return measured.select(*_bar_labels(), f"volatility_{length}d")
+    return measured.select(*bar_labels(), f"volatility_{length}d")
 
 
 def volume_anomaly(
@@ -37,7 +42,7 @@ def volume_anomaly(
 ) -> DataFrame:
     """Each bar's volume against its trailing mean, with a flag on the spikes."""
     return series.with_volume_profile(panel, length, factor).select(
-        *_bar_labels(),
+        *bar_labels(),
         F.col("volume").alias("actual_volume"),
         f"avg_volume_{length}d",
         "volume_ratio",
@@ -69,7 +74,3 @@ def sector_performance(panel: DataFrame) -> DataFrame:
         rounded_ratio(F.col("close_sum"), F.col("stock_count"), 2).alias("avg_close"),
     )
     return performance.orderBy("date", "sector_name")
-
-
-def _bar_labels() -> list[Column | str]:
-    return ["date", "ticker", F.col("company").alias("company_name"), "sector_name"]

@@ -1,4 +1,7 @@
-"""Reports on the market as a whole."""
+"""Reports on the market as a whole.
+
+Those that take a star rather than a panel aggregate the facts first and label what is left.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from closebell.functions.arithmetic import percent_change, rounded_percent_change
 from closebell.operators import series
 from closebell.operators.indicators import doubles
+from closebell.operators.star import Star, attach_stocks
 
 
 def price_history(panel: DataFrame) -> DataFrame:
@@ -14,26 +18,24 @@ def price_history(panel: DataFrame) -> DataFrame:
     return extract.orderBy("ticker", "date")
 
 
-def market_kpis(panel: DataFrame) -> DataFrame:
+def market_kpis(star: Star) -> DataFrame:
     """One row: how many stocks and sectors have prices, and from when to when."""
-    stocks = panel.groupBy(*series.stock_key(panel), "sector_name").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    )
-    return stocks.agg(
+    spans = star.fact_prices.groupBy("stock_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    return attach_stocks(spans, star).agg(
         F.count("*").alias("stock_count"),
         F.count_distinct("sector_name").alias("sector_count"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
     )
 
 
-def total_returns(panel: DataFrame) -> DataFrame:
+def total_returns(star: Star) -> DataFrame:
     """Per stock: its own first and last close and the unrounded percent change between them."""
-    ends = panel.groupBy(*series.stock_key(panel), "sector_name").agg(
+    ends = star.fact_prices.groupBy("stock_id").agg(
         F.min_by("close", "date").alias("first_close"), F.max_by("close", "date").alias("last_close")
     )
-    change = percent_change(F.col("last_close"), F.col("first_close"))
-    return ends.select("ticker", "sector_name", "first_close", "last_close", change.alias("total_return_pct"))
+    change = percent_change(F.col("last_close"), F.col("first_close")).alias("total_return_pct")
+    return attach_stocks(ends, star).select("ticker", "sector_name", "first_close", "last_close", change)
 
 
 def sector_returns(totals: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def market_breadth(panel: DataFrame) -> DataFrame:
         "above_ma_50": close * series.frame_size(50) > F.col("close_sum_50"),
         "spike_count": F.col("is_volume_spike"),
     }
-    sectors = bars.groupBy("date", "sector_name").agg(*(F.count_if(met).alias(name) for name, met in conditions.items()))
+    counts = (F.count_if(met).alias(name) for name, met in conditions.items())
+    sectors = bars.groupBy("date", "sector_name").agg(*counts)
     levels = sectors.groupingSets([["date", "sector_name"], ["date"]], "date", "sector_name")
     return levels.agg(*(F.sum(name).alias(name) for name in conditions))
 

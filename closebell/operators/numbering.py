@@ -1,6 +1,7 @@
 """Numbering rows without sending them, or any one group of them, through a single task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ ID_LANES = 65_536
 
 def highest(column: str, *tables: DataFrame) -> Column:
     """The greatest value that ``column`` has in any of ``tables``, and at least 0."""
-    return F.greatest(F.lit(0), *(table.agg(F.max(column)).scalar() for table in tables))
+    values = reduce(DataFrame.union, (table.select(column) for table in tables))
+    return F.greatest(values.agg(F.max(column)).scalar(), F.lit(0))
 
 
 def with_new_ids(rows: DataFrame, name: str, above: Column, key: Sequence[str]) -> DataFrame:

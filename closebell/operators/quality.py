@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import cents, finite
+from closebell.functions.arithmetic import cents, finite, total
 from closebell.operators import series
 from closebell.operators.dimensions import resolve_stock_ids
 from closebell.operators.indicators import doubles
@@ -91,9 +91,6 @@ def _flag_missing(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Da
 
 
 def _tally(rows: DataFrame, checked: Column, violations: Mapping[str, Column]) -> DataFrame:
-    def total(value: Column) -> Column:
-        return F.coalesce(F.sum(value), F.lit(0))
-
     checks = [
         F.struct(F.lit(name).alias("check_name"), total(checked).alias("checked"), total(found).alias("violations"))
         for name, found in violations.items()

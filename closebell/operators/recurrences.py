@@ -15,14 +15,15 @@ from closebell.operators import series
 
 # The share of yesterday's variance that today's keeps, as customary for daily risk figures.
 VARIANCE_DECAY = 0.94
-_CHUNK_BARS = 200_000
 
 # Takes the bars of whole stocks, in order, and the row at which each stock starts.
 StockKernel = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
-def map_histories(bars: DataFrame, columns: Sequence[str], kernel: StockKernel, schema: str) -> DataFrame:
-    """Run ``kernel`` over ``columns`` of the bars, in chunks of bounded size that never split a stock."""
+def map_histories(
+    bars: DataFrame, columns: Sequence[str], kernel: StockKernel, schema: str, chunk_size: int = 200_000
+) -> DataFrame:
+    """Run ``kernel`` over ``columns`` of the bars, about ``chunk_size`` at a time and never splitting a stock."""
 
     def run(chunk: pa.Table) -> list[pa.RecordBatch]:
         return kernel(chunk, np.flatnonzero(chunk["is_first"])).to_batches() if len(chunk) else []
@@ -31,7 +32,7 @@ def map_histories(bars: DataFrame, columns: Sequence[str], kernel: StockKernel,
         waiting = []
         for batch in batches:
             waiting.append(batch)
-            if sum(map(len, waiting)) >= _CHUNK_BARS:
+            if sum(map(len, waiting)) >= chunk_size:
                 chunk = pa.Table.from_batches(waiting)
                 last_start = np.flatnonzero(chunk["is_first"])[-1]
                 yield from run(chunk.slice(0, last_start))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import percent_change, rounded_percent_change, rounded_ratio
+from closebell.functions.arithmetic import percent_change, round_half_away, rounded_percent_change, rounded_ratio
 
 AVERAGE_LENGTHS = (20, 50)
 VOLATILITY_LENGTH = 30
@@ -94,7 +94,7 @@ def with_volatility(returns: DataFrame, length: int = VOLATILITY_LENGTH) -> Data
     not annualised, and null until there are two.
     """
     deviation = F.stddev_samp("return_pct").over(history(returns).rowsBetween(1 - length, Window.currentRow))
-    return returns.withColumn(f"volatility_{length}d", F.round(deviation, 4))
+    return returns.withColumn(f"volatility_{length}d", round_half_away(deviation, 4))
 
 
 def exact_volume() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import percent_change, rounded_percent_change, rounded_ratio
+from closebell.functions.arithmetic import percent_change, round_half_away, rounded_percent_change, rounded_ratio
 from closebell.operators import series
 from closebell.operators.indicators import doubles
 from closebell.operators.numbering import with_position
@@ -25,13 +25,14 @@ def latest_readings(panel: DataFrame) -> DataFrame:
         return rounded_ratio(F.sum(closes), F.count(closes), 2).alias(f"ma_{length}")
 
     close, volume = F.max(recent(F.col("close"), 1)), F.max(recent(series.exact_volume(), 1))
+    returns = recent(F.col("return_pct"), series.VOLATILITY_LENGTH)
     volumes = recent(series.exact_volume(), series.VOLUME_LENGTH)
     readings = bars.groupBy(*series.stock_key(panel), F.col("company").alias("company_name"), "sector_name").agg(
         F.count("*").alias("bar_count"),
         F.max("date").alias("last_date"),
         close.cast("double").alias("close"),
         *(mean_close(length) for length in series.AVERAGE_LENGTHS),
-        F.round(F.stddev_samp(recent(F.col("return_pct"), series.VOLATILITY_LENGTH)), 4).alias("volatility_30d"),
+        round_half_away(F.stddev_samp(returns), 4).alias("volatility_30d"),
         series.volume_over_mean(volume, F.sum(volumes), F.count(volumes)).alias("volume_ratio"),
         rounded_percent_change(close, F.min_by("close", "date"), 2).alias("total_return_pct"),
     )

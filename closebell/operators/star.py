@@ -1,7 +1,7 @@
 """The star schema and the wide price panel that every view and report starts from.
 
-No join here forces a broadcast. The stock dimension grows with the market, so Spark broadcasts
-it while it is small and otherwise joins by ``stock_id``, a shuffle that the windows then reuse.
+The stock dimension grows with the market. It is broadcast only while it is small; beyond that the
+facts are joined to it by ``stock_id``, a shuffle that the per-stock windows then reuse.
 """
 
 from dataclasses import dataclass, replace
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.schemas import BAR_VALUES
+from closebell.session import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -37,23 +38,32 @@ class Star:
         return replace(self, dim_stock=stock, fact_prices=self.fact_prices.where(F.col("stock_id").isin(ids)))
 
 
-def price_panel(star: Star, keep_unassigned: bool = False) -> DataFrame:
-    """Every fact with its stock's ticker, company and sector.
+def attach_stocks(rows: DataFrame, star: Star, keep_unassigned: bool = False) -> DataFrame:
+    """Add the ticker, company and sector to rows with a ``stock_id``.
 
-    Facts of unknown stocks drop out. So do those of stocks without a known sector, unless
+    Rows of unknown stocks drop out. So do those of stocks without a known sector, unless
     ``keep_unassigned`` is set.
     """
-    stocks = star.dim_stock.join(star.dim_sector, "sector_id", "left" if keep_unassigned else "inner")
-    bars = star.fact_prices.join(stocks, "stock_id")
+    return rows.join(_stocks(star.dim_stock, star.dim_sector, keep_unassigned), "stock_id")
+
+
+def price_panel(star: Star, keep_unassigned: bool = False) -> DataFrame:
+    """The facts with ``attach_stocks`` applied: one labelled row per bar."""
+    bars = attach_stocks(star.fact_prices, star, keep_unassigned)
     return bars.select("stock_id", "date", "ticker", "company", "sector_name", *BAR_VALUES)
 
 
+def labelled_prices(star: Star) -> DataFrame:
+    """The facts of all known stocks by their natural keys, which unlike ids are the same for any load."""
+    return price_panel(star, keep_unassigned=True).select("ticker", "date", "company", "sector_name", *BAR_VALUES)
+
+
 def attach_sector(rows: DataFrame, dim_stock: DataFrame, dim_sector: DataFrame) -> DataFrame:
     """Add the stored ``sector_name`` to rows with a ticker, dropping those that have none.
 
     If the stocks are too many to broadcast, adaptive execution splits the rows of a hot ticker.
     """
-    return rows.join(dim_stock.join(dim_sector, "sector_id").select("ticker", "sector_name"), "ticker")
+    return rows.join(_stocks(dim_stock, dim_sector).select("ticker", "sector_name"), "ticker")
 
 
 def table_counts(star: Star) -> DataFrame:
@@ -63,3 +73,9 @@ def table_counts(star: Star) -> DataFrame:
         for name, table in star.tables().items()
     )
     return reduce(DataFrame.unionByName, counts)
+
+
+def _stocks(dim_stock: DataFrame, dim_sector: DataFrame, keep_unassigned: bool = False) -> DataFrame:
+    stocks = dim_stock.join(dim_sector, "sector_id", "left" if keep_unassigned else "inner")
+    # Spark sizes a join as the product of its sides, so it can't tell by itself that this one is small.
+    return F.broadcast(stocks) if fits_broadcast(dim_stock, dim_sector) else stocks

@@ -1,4 +1,6 @@
-"""Reports on single stocks. Narrow the panel with ``Star.only`` to look at just one."""
+"""Reports on single stocks. Use ``Star.only`` to look at just one."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from closebell.functions.arithmetic import rounded_percent_change
 from closebell.functions.labels import stock_label
 from closebell.operators import indicators, series
 from closebell.operators.indicators import doubles
+from closebell.operators.star import Star, attach_stocks
 
 HISTOGRAM_BINS = 60
 
@@ -25,17 +28,17 @@ def stock_indicators(panel: DataFrame) -> DataFrame:
 
 def stock_ma_series(panel: DataFrame) -> DataFrame:
     """Closes and moving averages in plotting order."""
-    return _plotted(indicators.moving_averages(panel), "close", "ma_20", "ma_50")
+    return _plotted(panel, indicators.moving_averages, "close", "ma_20", "ma_50")
 
 
 def stock_return_series(panel: DataFrame) -> DataFrame:
     """Daily returns in plotting order, with the leading null."""
-    return _plotted(indicators.daily_returns(panel), "daily_return_pct")
+    return _plotted(panel, indicators.daily_returns, "daily_return_pct")
 
 
 def stock_volatility_series(panel: DataFrame) -> DataFrame:
     """Rolling volatility in plotting order, with the leading nulls."""
-    return _plotted(indicators.rolling_volatility(panel), "volatility_30d")
+    return _plotted(panel, indicators.rolling_volatility, "volatility_30d")
 
 
 def return_histogram(panel: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -61,23 +64,24 @@ def return_histogram(panel: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def earliest_rows(panel: DataFrame, count: int = 10) -> DataFrame:
+def earliest_rows(star: Star, count: int = 10) -> DataFrame:
     """Each stock's first bars with their averages and returns, which shows how the indicators warm up."""
-    bars = series.with_moving_averages(series.with_returns(series.earliest_bars(panel, count)))
+    first_bars = series.earliest_bars(star.fact_prices, count)
+    bars = attach_stocks(series.with_moving_averages(series.with_returns(first_bars)), star)
     previous = F.col("prev_close").cast("double").alias("prev_close_price")
     return bars.select("ticker", "date", *doubles("close"), "ma_20", "ma_50", previous, "daily_return_pct")
 
 
-def latest_volatility(panel: DataFrame, count: int = 10) -> DataFrame:
+def latest_volatility(star: Star, count: int = 10) -> DataFrame:
     """Each stock's last volatility readings, computed from only the bars that their frames reach."""
-    reach = series.latest_bars(panel, count + series.VOLATILITY_LENGTH)
-    return series.latest_bars(indicators.rolling_volatility(reach), count)
+    reach = series.latest_bars(star.fact_prices, count + series.VOLATILITY_LENGTH)
+    readings = series.latest_bars(series.with_volatility(series.with_returns(reach)), count)
+    return attach_stocks(readings, star).select(*indicators.bar_labels(), "volatility_30d")
 
 
-def monthly_bars(panel: DataFrame) -> DataFrame:
+def monthly_bars(star: Star) -> DataFrame:
     """Daily bars rolled up by calendar month, with the change from the latest earlier month that has bars."""
-    key = series.stock_key(panel)
-    months = panel.groupBy(*key, F.trunc("date", "month").alias("month_start")).agg(
+    months = star.fact_prices.groupBy("stock_id", F.trunc("date", "month").alias("month_start")).agg(
         F.min_by("open", "date").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -85,11 +89,13 @@ def monthly_bars(panel: DataFrame) -> DataFrame:
         F.try_sum("volume").alias("volume"),
         F.count("*").alias("trading_days"),
     )
-    months = months.withColumn("previous", F.lag("close").over(Window.partitionBy(*key).orderBy("month_start")))
+    months = months.withColumn("previous", F.lag("close").over(Window.partitionBy("stock_id").orderBy("month_start")))
     change = rounded_percent_change(F.col("close"), F.col("previous"), 4).alias("monthly_return_pct")
     prices = doubles("open", "high", "low", "close")
-    return months.select("ticker", "month_start", *prices, "volume", "trading_days", change)
+    return attach_stocks(months, star).select("ticker", "month_start", *prices, "volume", "trading_days", change)
 
 
-def _plotted(view: DataFrame, *measures: str) -> DataFrame:
-    return view.select("ticker", "date", *measures).orderBy("ticker", "date")
+def _plotted(panel: DataFrame, view: Callable[[DataFrame], DataFrame], *measures: str) -> DataFrame:
+    # One shuffle into ranges of tickers serves both the windows and the final order.
+    by_ticker = panel.drop("stock_id").repartitionByRange("ticker")
+    return view(by_ticker).select("ticker", "date", *measures).orderBy("ticker", "date")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import cents, percent_change, rounded_ratio
+from closebell.functions.arithmetic import cents, percent_change, rounded_ratio, total
 from closebell.operators import indicators, series
 
 BOTH_MODES = (True, False)
@@ -28,7 +28,7 @@ def latest_spikes(panel: DataFrame, count: int = 20) -> DataFrame:
 def anomaly_timeline(panel: DataFrame, spikes_only: bool = True) -> DataFrame:
     """The covered days with their volume figures, newest first."""
     covered = indicators.volume_anomaly(panel).where(_covers(spikes_only))
-    return covered.select(*_DETAIL).orderBy(F.desc("date"), "ticker")
+    return _sorted(covered.select(*_DETAIL), F.desc("date"), "ticker")
 
 
 def anomaly_tickers(panel: DataFrame, spikes_only: bool = True) -> DataFrame:
@@ -40,7 +40,7 @@ def anomaly_detail(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> Data
     """The timeline under each of several settings of ``spikes_only``, from one pass over the bars."""
     covering = F.array_compact(F.array(*(F.when(_covers(mode), mode) for mode in modes)))
     days = indicators.volume_anomaly(panel).select(F.explode(covering).alias("spikes_only"), *_DETAIL)
-    return days.orderBy(F.desc("spikes_only"), F.desc("date"), "ticker")
+    return _sorted(days, F.desc("spikes_only"), F.desc("date"), "ticker")
 
 
 def anomaly_counts(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
@@ -48,7 +48,7 @@ def anomaly_counts(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> Data
     counts = [F.struct(F.lit(mode).alias("spikes_only"), _days(mode).alias("anomaly_count")) for mode in modes]
     stocks = _stock_tallies(panel).select("ticker", "sector_name", F.inline(F.array(*counts)))
     affected = stocks.where(F.col("anomaly_count") > 0).select("spikes_only", "ticker", "sector_name", "anomaly_count")
-    return affected.orderBy(F.desc("spikes_only"), F.desc("anomaly_count"), "ticker")
+    return _sorted(affected, F.desc("spikes_only"), F.desc("anomaly_count"), "ticker")
 
 
 def anomaly_kpis(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
@@ -56,7 +56,7 @@ def anomaly_kpis(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFr
     headlines = [
         F.struct(
             F.lit(mode).alias("spikes_only"),
-            F.coalesce(F.sum(_days(mode)), F.lit(0)).alias("anomaly_days"),
+            total(_days(mode)).alias("anomaly_days"),
             F.count_if(_days(mode) > 0).alias("stocks_affected"),
             rounded_ratio(
                 F.sum(_tally(mode)["hundredths"]).cast("decimal(28,0)"), F.sum(_tally(mode)["ratios"]) * 100, 2
@@ -85,6 +85,11 @@ def spike_follow_through(panel: DataFrame, horizons: Sequence[int] = (1, 5, 20))
     return groups.select("sector_name", "is_volume_spike", F.inline("outcomes")).where(F.col("bar_count") > 0)
 
 
+def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
+    # A sort runs its input twice, first to sample it. Behind a shuffle, the windows run only once.
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def _covers(spikes_only: bool) -> Column:
     return F.col("is_volume_spike") if spikes_only else F.lit(True)
 

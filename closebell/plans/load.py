@@ -5,6 +5,7 @@ in one commit, so a load that stopped anywhere is finished by running it again.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -43,23 +44,26 @@ LAYOUTS = {
 
 @dataclass(frozen=True)
 class PriceCounts:
-    """Every input row is skipped (no known ticker), rejected (invalid) or attempted."""
+    """Every input row is skipped (no known ticker), rejected (invalid) or attempted.
+
+    ``faults`` counts the unloadable input by what is wrong with it: a field, the line or the file.
+    """
 
     input_rows: int
     skipped: int
     rejected: int
     attempted: int
     inserted: int
+    faults: dict[str, int]
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``set_aside`` counts the quarantined input by what was wrong with it."""
+    """What a load added, and the size of the three tables afterwards."""
 
     new_sectors: int
     new_stocks: int
     prices: PriceCounts
-    set_aside: dict[str, int]
     table_counts: dict[str, int]
 
 
@@ -72,27 +76,18 @@ def run_load(
 
 
 def load_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]) -> LoadReport:
-    """Load staged text rows: set the bad ones aside, then append new sectors, stocks and prices."""
+    """Load staged text rows: append new sectors, stocks and prices, and set the bad rows aside."""
     with cached(check_rows(staged)) as checked, cached(dimensions.sightings(checked, order_by)) as seen:
-        set_aside = quarantine_rejects(checked, warehouse.quarantine, order_by)
         new_sectors = seed_sectors(seen, warehouse)
         new_stocks = seed_stocks(seen, warehouse, companies, order_by)
         prices = load_prices(checked, warehouse, order_by)
-    report = LoadReport(new_sectors, new_stocks, prices, set_aside, count_tables(warehouse))
+        if prices.faults:
+            quarantine_rejects(checked, warehouse.quarantine, order_by)
+    report = LoadReport(new_sectors, new_stocks, prices, count_tables(warehouse))
     log.info("%s", report)
     return report
 
 
-def quarantine_rejects(checked: DataFrame, quarantine: Table, order_by: Sequence[str]) -> dict[str, int]:
-    """Store the rows that can't be loaded, unless an earlier run did, and count them by ``bad_field``."""
-    counts = dict(checked.dropna(subset="bad_field").groupBy("bad_field").count().collect())
-    if counts:
-        origin = F.to_json(F.struct(*order_by)) if order_by else F.lit(None)
-        rejects = conform(rejected_rows(checked).withColumn("origin", origin), QUARANTINE)
-        quarantine.append(rejects.exceptAll(quarantine.read()))
-    return counts
-
-
 def seed_sectors(seen: DataFrame, warehouse: Warehouse) -> int:
     """Append the unseen sectors among ``dimensions.sightings`` and return their number."""
     dim_sector = warehouse.dim_sector
@@ -108,16 +103,36 @@ def seed_stocks(seen: DataFrame, warehouse: Warehouse, companies: DataFrame, ord
 def load_prices(checked: DataFrame, warehouse: Warehouse, order_by: Sequence[str]) -> PriceCounts:
     """Append the first valid row of each known stock and day that isn't stored, however late it is."""
     star = warehouse.star()
-    outcomes = facts.row_outcomes(checked, star.dim_stock).first()
+    verdicts = facts.row_verdicts(checked, star.dim_stock).collect()
+    loadable = next((verdict for verdict in verdicts if verdict.is_known and not verdict.bad_field), None)
     inserted = 0
-    if outcomes.attempted:
+    if loadable:
         # The bounds let the scan skip stored files that hold none of the staged days.
-        overlap = star.fact_prices.where(F.col("date").between(outcomes.first_date, outcomes.last_date))
+        overlap = star.fact_prices.where(F.col("date").between(loadable.first_date, loadable.last_date))
         bars = facts.first_versions(valid_rows(checked), order_by)
         absent = facts.absent_bars(bars, facts.stored_bars(overlap, star.dim_stock))
         new_facts = facts.as_new_facts(dimensions.resolve_stock_ids(absent, star.dim_stock), star.fact_prices)
         inserted = warehouse.fact_prices.append(new_facts)
-    return PriceCounts(outcomes.input_rows, outcomes.skipped, outcomes.rejected, outcomes.attempted, inserted)
+
+    faults = Counter()
+    for verdict in verdicts:
+        if verdict.bad_field:
+            faults[verdict.bad_field] += verdict.rows
+    return PriceCounts(
+        input_rows=sum(verdict.rows for verdict in verdicts),
+        skipped=sum(verdict.rows for verdict in verdicts if not verdict.is_known),
+        rejected=sum(verdict.rows for verdict in verdicts if verdict.is_known and verdict.bad_field),
+        attempted=loadable.rows if loadable else 0,
+        inserted=inserted,
+        faults=dict(faults),
+    )
+
+
+def quarantine_rejects(checked: DataFrame, quarantine: Table, order_by: Sequence[str]) -> int:
+    """Store the rows that can't be loaded, with where they came from, unless an earlier run did."""
+    origin = F.to_json(F.struct(*order_by)) if order_by else F.lit(None)
+    rejects = conform(rejected_rows(checked).withColumn("origin", origin), QUARANTINE)
+    return quarantine.append(rejects.exceptAll(quarantine.read()))
 
 
 def count_tables(warehouse: Warehouse) -> dict[str, int]:

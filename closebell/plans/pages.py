@@ -1,6 +1,7 @@
 """The four report pages. A page is a set of named tables, each computed only when it is used."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,56 +10,113 @@ from closebell.functions import labels
 from closebell.operators import market_reports, sector_reports, stock_reports, volume_reports
 from closebell.operators.star import Star, price_panel
 
-Page = dict[str, DataFrame]
 
+@dataclass(frozen=True)
+class Page:
+    """A report over a star schema, with one method per section."""
 
-def overview(star: Star) -> Page:
-    """The market at a glance: headline figures, mean return by sector and each stock's total return."""
-    panel = price_panel(star)
-    totals = market_reports.total_returns(panel)
-    date_range = labels.date_range_label(F.col("first_date"), F.col("last_date"))
-    return_label = labels.percent_label(F.col("avg_return_pct"))
-    return {
-        "headline": market_reports.market_kpis(panel).withColumn("date_range", date_range),
-        "sector_returns": market_reports.sector_returns(totals).withColumn("label", return_label),
-        "stocks": market_reports.stocks_against_sectors(totals),
-    }
+    SECTIONS: ClassVar[tuple[str, ...]]
+    star: Star
 
+    def sections(self) -> dict[str, DataFrame]:
+        """All of the page's tables by name, from top to bottom."""
+        return {name: getattr(self, name)() for name in self.SECTIONS}
 
-def stock_detail(star: Star, ticker: str | None = None) -> Page:
-    """The indicators and return histogram of one stock or of all, and the list of stocks to choose from."""
-    panel = price_panel(star.only(ticker))
-    return {
-        "directory": stock_reports.stock_directory(star.dim_stock),
-        "indicators": stock_reports.stock_indicators(panel),
-        "histogram": stock_reports.return_histogram(panel),
-    }
+    def _panel(self, ticker: str | None = None) -> DataFrame:
+        return price_panel(self.star.only(ticker))
 
 
-def sector_compare(star: Star) -> Page:
-    """The sectors' mean closes rebased to 100, and their annualised volatility."""
-    panel = price_panel(star)
-    return {"index": sector_reports.sector_index(panel), "volatility": sector_reports.sector_volatility(panel)}
+@dataclass(frozen=True)
+class Overview(Page):
+    """The market at a glance."""
 
+    SECTIONS = ("headline", "sector_returns", "stocks")
 
-def volume_anomaly(star: Star, ticker: str | None = None, spikes_only: bool = True) -> Page:
+    def headline(self) -> DataFrame:
+        """The number of stocks and sectors, and the date range."""
+        date_range = labels.date_range_label(F.col("first_date"), F.col("last_date"))
+        return market_reports.market_kpis(self.star).withColumn("date_range", date_range)
+
+    def sector_returns(self) -> DataFrame:
+        """The mean total return by sector, best first."""
+        returns = market_reports.sector_returns(market_reports.total_returns(self.star))
+        return returns.withColumn("label", labels.percent_label(F.col("avg_return_pct")))
+
+    def stocks(self) -> DataFrame:
+        """Each stock's total return beside its sector's, best first."""
+        return market_reports.stocks_against_sectors(market_reports.total_returns(self.star))
+
+
+@dataclass(frozen=True)
+class StockDetail(Page):
+    """A close look at one stock, or at all of them."""
+
+    SECTIONS = ("directory", "indicators", "histogram")
+    ticker: str | None = None
+
+    def directory(self) -> DataFrame:
+        """The labelled list of all stocks to choose from."""
+        return stock_reports.stock_directory(self.star.dim_stock)
+
+    def indicators(self) -> DataFrame:
+        """The close, moving averages, return and volatility of each bar."""
+        return stock_reports.stock_indicators(self._panel(self.ticker))
+
+    def histogram(self) -> DataFrame:
+        """The distribution of the daily returns."""
+        return stock_reports.return_histogram(self._panel(self.ticker))
+
+
+@dataclass(frozen=True)
+class SectorCompare(Page):
+    """The sectors side by side."""
+
+    SECTIONS = ("index", "volatility")
+
+    def index(self) -> DataFrame:
+        """Each sector's mean close, rebased to 100."""
+        return sector_reports.sector_index(self._panel())
+
+    def volatility(self) -> DataFrame:
+        """The mean annualised volatility by sector, highest first."""
+        return sector_reports.sector_volatility(self._panel())
+
+
+@dataclass(frozen=True)
+class VolumeAnomaly(Page):
     """The days of unusual volume across the market. ``ticker`` narrows the detail table alone."""
-    panel = price_panel(star)
-    headline = volume_reports.anomaly_kpis(panel, [spikes_only]).drop("spikes_only")
-    return {
-        "headline": headline.withColumn("ratio_label", labels.ratio_label(F.col("avg_volume_ratio"))),
-        "counts": volume_reports.anomaly_counts(panel, [spikes_only]).drop("spikes_only"),
-        "timeline": volume_reports.anomaly_timeline(panel, spikes_only),
-        "tickers": volume_reports.anomaly_tickers(panel, spikes_only),
-        "detail": volume_reports.anomaly_timeline(price_panel(star.only(ticker)), spikes_only),
-    }
-
-
-PAGES: dict[str, Callable[..., Page]] = {
-    "overview": overview,
-    "stock_detail": stock_detail,
-    "sector_compare": sector_compare,
-    "volume_anomaly": volume_anomaly,
+
+    SECTIONS = ("headline", "counts", "timeline", "tickers", "detail")
+    ticker: str | None = None
+    spikes_only: bool = True
+
+    def headline(self) -> DataFrame:
+        """The number of anomaly days and affected stocks, and the mean volume ratio."""
+        figures = volume_reports.anomaly_kpis(self._panel(), [self.spikes_only]).drop("spikes_only")
+        return figures.withColumn("ratio_label", labels.ratio_label(F.col("avg_volume_ratio")))
+
+    def counts(self) -> DataFrame:
+        """The anomaly days per stock, most first."""
+        return volume_reports.anomaly_counts(self._panel(), [self.spikes_only]).drop("spikes_only")
+
+    def timeline(self) -> DataFrame:
+        """All anomaly days, newest first."""
+        return volume_reports.anomaly_timeline(self._panel(), self.spikes_only)
+
+    def tickers(self) -> DataFrame:
+        """The sorted list of affected tickers to choose from."""
+        return volume_reports.anomaly_tickers(self._panel(), self.spikes_only)
+
+    def detail(self) -> DataFrame:
+        """The timeline of the chosen ticker."""
+        return volume_reports.anomaly_timeline(self._panel(self.ticker), self.spikes_only)
+
+
+PAGES: dict[str, type[Page]] = {
+    "overview": Overview,
+    "stock_detail": StockDetail,
+    "sector_compare": SectorCompare,
+    "volume_anomaly": VolumeAnomaly,
 }
 
 

@@ -31,7 +31,7 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars with month-on-month returns."""
-    return stock_reports.monthly_bars(Dataset(spark, data_dir).panel())
+    return stock_reports.monthly_bars(Dataset(spark, data_dir).star())
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:

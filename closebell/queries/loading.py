@@ -65,14 +65,14 @@ def resolve_stock_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen staged sectors, and return the dimension with the new rows marked."""
-    warehouse = branch_warehouse(spark, data_dir, "dim_sector")
+    warehouse = Dataset(spark, data_dir).branch("dim_sector")
     load.seed_sectors(dimensions.sightings(_staged(spark, data_dir)), warehouse)
     return warehouse.dim_sector.read_marked("is_new").select("sector_name", "sector_id", "is_new")
 
 
 def seed_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen staged sectors and tickers, and return the stocks with the new rows marked."""
-    warehouse = branch_warehouse(spark, data_dir, "dim_sector", "dim_stock")
+    warehouse = Dataset(spark, data_dir).branch("dim_sector", "dim_stock")
     with cached(dimensions.sightings(_staged(spark, data_dir), DELIVERY_ORDER)) as seen:
         load.seed_sectors(seen, warehouse)
         load.seed_stocks(seen, warehouse, Dataset(spark, data_dir).table("company_names"), DELIVERY_ORDER)
@@ -82,7 +82,7 @@ def seed_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the staged prices that known stocks lack, and return the inserted facts."""
-    warehouse = branch_warehouse(spark, data_dir, "dim_stock", "fact_prices")
+    warehouse = Dataset(spark, data_dir).branch("dim_stock", "fact_prices")
     with cached(validation.check_rows(_staged(spark, data_dir))) as checked:
         counts = load.load_prices(checked, warehouse, DELIVERY_ORDER)
     log.info("%s", counts)
@@ -92,8 +92,7 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every staged row of a price load, without loading."""
     data = Dataset(spark, data_dir)
-    checked = validation.check_rows(data.table("raw_prices"))
-    return facts.load_summary(checked, data.table("dim_stock"), data.table("fact_prices"))
+    return facts.load_summary(data.table("raw_prices"), data.table("dim_stock"), data.table("fact_prices"))
 
 
 def append_table(spark: SparkSession, data_dir: str, split: date = date(2026, 1, 1)) -> DataFrame:
@@ -107,16 +106,17 @@ def append_table(spark: SparkSession, data_dir: str, split: date = date(2026, 1,
 
 def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw rows as CSV, load them, and return all prices of the warehouse afterwards."""
-    data, warehouse = Dataset(spark, data_dir), branch_warehouse(spark, data_dir)
+    data = Dataset(spark, data_dir)
+    warehouse = data.branch()
     load.run_load(spark, _stage(data), warehouse, data.table("company_names"), layout="deliveries")
-    return labelled_prices(warehouse.star())
+    return star.labelled_prices(warehouse.star())
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from nothing out of the untidy staging files, and return its prices."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, scratch_folder(spark, "warehouse"))
     load.load_rows(parse_staging_files(data.table("staging_files")), warehouse, data.table("company_names"), FILE_ORDER)
-    return labelled_prices(warehouse.star())
+    return star.labelled_prices(warehouse.star())
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +146,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     """Fetch, stage, load and publish, and return where each stock then stands."""
     data = Dataset(spark, data_dir)
     universe = symbols.symbol_universe(data.table("watchlist"), data.table("company_names"))
-    staging, warehouse = scratch_folder(spark, "staging"), branch_warehouse(spark, data_dir)
-    return refresh.daily_refresh(universe, data.provider(), as_of, staging, warehouse).standings
+    staging = scratch_folder(spark, "staging")
+    return refresh.daily_refresh(universe, data.provider(), as_of, staging, data.branch()).standings
 
 
 def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,17 +172,6 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.table_counts(Dataset(spark, data_dir).star())
 
 
-def branch_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A writable warehouse in a scratch folder that starts as the dataset's, or as its named tables."""
-    return Warehouse.branch(Dataset(spark, data_dir).star(*tables), scratch_folder(spark, "warehouse"))
-
-
-def labelled_prices(tables: star.Star) -> DataFrame:
-    """The facts of all known stocks by their natural keys, which unlike ids are the same for any load."""
-    panel = star.price_panel(tables, keep_unassigned=True)
-    return panel.select("ticker", "date", "company", "sector_name", *BAR_VALUES)
-
-
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("raw_prices")
 

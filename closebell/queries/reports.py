@@ -11,22 +11,22 @@ from closebell.sources.dataset import Dataset
 
 def overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's main table: each stock's total return beside its sector's."""
-    return build_page("overview", Dataset(spark, data_dir).star())["stocks"]
+    return build_page("overview", Dataset(spark, data_dir).star()).stocks()
 
 
 def stock_detail_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock page's main table for all stocks: close, averages, return and volatility."""
-    return build_page("stock_detail", Dataset(spark, data_dir).star())["indicators"]
+    return build_page("stock_detail", Dataset(spark, data_dir).star()).indicators()
 
 
 def sector_compare_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector page's main table: mean closes rebased to 100."""
-    return build_page("sector_compare", Dataset(spark, data_dir).star())["index"]
+    return build_page("sector_compare", Dataset(spark, data_dir).star()).index()
 
 
 def volume_anomaly_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume page's main table: the spike days, newest first."""
-    return build_page("volume_anomaly", Dataset(spark, data_dir).star())["timeline"]
+    return build_page("volume_anomaly", Dataset(spark, data_dir).star()).timeline()
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,23 +36,23 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stocks and sectors with prices, and their date range."""
-    return market_reports.market_kpis(Dataset(spark, data_dir).panel())
+    return market_reports.market_kpis(Dataset(spark, data_dir).star())
 
 
 def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's unrounded return from its first close to its last."""
-    totals = market_reports.total_returns(Dataset(spark, data_dir).panel())
+    totals = market_reports.total_returns(Dataset(spark, data_dir).star())
     return totals.select("ticker", "sector_name", *doubles("first_close", "last_close"), "total_return_pct")
 
 
 def stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks ranked by total return."""
-    return market_reports.stock_summary(market_reports.total_returns(Dataset(spark, data_dir).panel()))
+    return market_reports.stock_summary(market_reports.total_returns(Dataset(spark, data_dir).star()))
 
 
 def sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sectors ranked by their stocks' mean total return."""
-    return market_reports.sector_returns(market_reports.total_returns(Dataset(spark, data_dir).panel()))
+    return market_reports.sector_returns(market_reports.total_returns(Dataset(spark, data_dir).star()))
 
 
 def stock_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,12 @@ def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's first ten rows of averages and returns."""
-    return stock_reports.earliest_rows(Dataset(spark, data_dir).panel())
+    return stock_reports.earliest_rows(Dataset(spark, data_dir).star())
 
 
 def latest_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's last ten volatility readings."""
-    return stock_reports.latest_volatility(Dataset(spark, data_dir).panel())
+    return stock_reports.latest_volatility(Dataset(spark, data_dir).star())
 
 
 def sector_avg_close(spark: SparkSession, data_dir: str) -> DataFrame:

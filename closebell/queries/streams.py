@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.operators.facts import stored_bars
-from closebell.queries.loading import branch_warehouse, labelled_prices
+from closebell.operators.star import labelled_prices
 from closebell.session import scratch_folder
 from closebell.sources.dataset import Dataset
 from closebell.streaming.alerts import SpikeAlerts
@@ -17,8 +17,9 @@ from closebell.streaming.replay import replay
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries as they land, and return the prices that they added."""
-    warehouse = branch_warehouse(spark, data_dir)
-    _replay(IncrementalLoad(warehouse, Dataset(spark, data_dir).table("company_names")), data_dir)
+    data = Dataset(spark, data_dir)
+    warehouse = data.branch()
+    _replay(IncrementalLoad(warehouse, data.table("company_names")), data_dir)
     return labelled_prices(replace(warehouse.star(), fact_prices=warehouse.fact_prices.added.read()))
 
 

@@ -11,18 +11,22 @@ from closebell.sources.folders import make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No result depends on any of these.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Split a hot key's side of a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bars compress to a few bytes but take real work, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Sizing is left to the cluster's own configuration."""
-    builder = (
-        SparkSession.builder.appName("closebell")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("closebell").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -54,6 +58,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether the tables together are within the session's broadcast threshold, by Spark's estimate."""
+    threshold = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables) <= threshold
+
+
 def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/closebell/{purpose}-{uuid.uuid4().hex}"
 

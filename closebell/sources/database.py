@@ -16,13 +16,15 @@ from closebell.sources.tables import conform, no_rows
 class Database:
     """A JDBC URL, its connection properties and how hard Spark may press on it.
 
-    The database must take standard double-quoted column names, as PostgreSQL does.
+    The database must take standard double-quoted column names, as PostgreSQL does. ``text_type``,
+    such as ``VARCHAR(2000)``, is for those in which Spark's default text type can't be compared.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 500
+    text_type: str | None = None
 
 
 class DatabaseTable:
@@ -75,7 +77,11 @@ class DatabaseTable:
         return self.spark.read.format("jdbc").options(**self._options(), **source).load()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._options(), dbtable=table).mode(mode).save()
+        writer = rows.write.format("jdbc").options(**self._options(), dbtable=table).mode(mode)
+        texts = [f"{name} {self.database.text_type}" for name, kind in rows.dtypes if kind == "string"]
+        if texts and self.database.text_type:
+            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+        writer.save()
 
     def _execute(self, statement: str) -> int:
         java = self.spark._jvm.java

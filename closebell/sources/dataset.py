@@ -1,4 +1,4 @@
-"""A folder that holds the feeds, the staged rows and the warehouse as ``<table>.parquet``."""
+"""A folder of tables: feeds, staged rows and the star schema as ``<table>.parquet``, or a warehouse."""
 
 from dataclasses import dataclass
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell import schemas
 from closebell.operators.star import Star, price_panel
+from closebell.session import scratch_folder
+from closebell.sources.folders import exists
 from closebell.sources.providers import TableProvider
-from closebell.sources.tables import no_rows
+from closebell.sources.tables import FolderTable, no_rows
+from closebell.sources.warehouse import Warehouse
 
 TABLES = {
     "watchlist": schemas.WATCHLIST,
@@ -33,6 +36,8 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One of ``TABLES``, read with its declared schema."""
+        if exists(self.spark, f"{self.folder}/{name}"):
+            return FolderTable(self.spark, f"{self.folder}/{name}", TABLES[name]).read()
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def star(self, *names: str) -> Star:
@@ -45,6 +50,10 @@ class Dataset:
         """The price panel of one ticker, or of the whole market."""
         return price_panel(self.star().only(ticker))
 
+    def branch(self, *names: str) -> Warehouse:
+        """A writable warehouse in a new scratch folder that starts as ``star(*names)``."""
+        return Warehouse.branch(self.star(*names), scratch_folder(self.spark, "warehouse"))
+
     def provider(self) -> TableProvider:
         """The provider that serves ``provider_bars`` and fails as ``provider_errors`` says."""
         return TableProvider(self.table("provider_bars"), self.table("provider_errors"))

@@ -7,6 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)

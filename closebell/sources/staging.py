@@ -20,7 +20,8 @@ MALFORMED_LINE = "malformed_line"
 FILE_ORDER = ("file_name", "line_id")
 DELIVERY_ORDER = ("batch_date", "line_id")
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+# Quotes are escaped by doubling. Left unset, the last option makes the reader swallow NUL characters.
+_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A file that may hold quoted line breaks is read by one task, so files are kept to about 150 MB.
 _WRITE_OPTIONS = {
     **_DIALECT,
