@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from closebell import schemas
 from closebell.operators.facts import stored_bars
+from closebell.operators.star import Star
 from closebell.operators.symbols import symbol_universe
 from closebell.plans.ingestion import IngestionReport, run_ingestion
 from closebell.plans.load import LAYOUTS, run_load
@@ -22,6 +23,7 @@ from closebell.plans.refresh import daily_refresh
 from closebell.plans.restatement import restate_history
 from closebell.plans.views import register_views, run_query
 from closebell.queries.catalog import all_queries
+from closebell.scratch import scratch_space
 from closebell.session import build_session
 from closebell.sources.database import Database
 from closebell.sources.providers import ClientProvider, ExportProvider, Provider, TableProvider
@@ -42,7 +44,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("closebell").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    with scratch_space(spark):
+        return args.run(spark, args) or 0
 
 
 def ingest(spark: SparkSession, args: Arguments) -> int:
@@ -68,7 +72,7 @@ def restate(spark: SparkSession, args: Arguments) -> None:
     """Write the price history to a new folder with the newest staged version of each bar."""
     layout = LAYOUTS[args.layout]
     staged = layout.read(spark, args.staging)
-    restated = restate_history(staged, _warehouse(spark, args).star(), args.target, layout.order_by)
+    restated = restate_history(staged, _stored_star(_warehouse(spark, args)), args.target, layout.order_by)
     restated.groupBy("outcome").count().show()
 
 
@@ -77,12 +81,12 @@ def page(spark: SparkSession, args: Arguments) -> None:
     choices = {name: vars(args)[name] for name in ("ticker", "spikes_only") if vars(args)[name] is not None}
     if unsupported := choices.keys() - {field.name for field in fields(PAGES[args.name])}:
         raise SystemExit(f"the {args.name} page offers no choice of {' or '.join(sorted(unsupported))}")
-    _deliver(build_page(args.name, _warehouse(spark, args).star(), **choices).sections(), args.output)
+    _deliver(build_page(args.name, _stored_star(_warehouse(spark, args)), **choices).sections(), args.output)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run SQL over the warehouse's tables and views."""
-    register_views(_warehouse(spark, args).star())
+    register_views(_stored_star(_warehouse(spark, args)))
     _deliver({"result": run_query(spark, args.statement, dict(args.param))}, args.output)
 
 
@@ -103,7 +107,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit(f"{args.table} is built from the deliveries alone and takes no --history")
     options = {}
     if args.history:
-        history = Warehouse.at(spark, args.history).star()
+        history = _stored_star(Warehouse.at(spark, args.history))
         options["opening"] = stored_bars(history.fact_prices, history.dim_stock)
     job = {**_BOARDS, **_MONITORS}[args.table](spark, args.state, **options)
     job.start(args.landing, f"{args.state}/checkpoint", args.every).awaitTermination()
@@ -132,9 +136,15 @@ def _provider(spark: SparkSession, args: Arguments) -> Provider:
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    if args.database:
-        return Warehouse.in_database(spark, Database(**json.loads(args.database.read_text())), args.warehouse)
-    return Warehouse.at(spark, args.warehouse)
+    database = Database(**json.loads(args.database.read_text())) if args.database else None
+    return Warehouse.at(spark, args.warehouse, database)
+
+
+def _stored_star(warehouse: Warehouse) -> Star:
+    star = warehouse.star()
+    if star.dim_stock.isEmpty():
+        raise SystemExit("nothing has been loaded into that warehouse")
+    return star
 
 
 def _ingestion_status(report: IngestionReport) -> int:

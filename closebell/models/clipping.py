@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebell.operators import series
-from closebell.session import materialize
+from closebell.scratch import materialize
 
 # Keeps returns that differ from their mean only by rounding error.
 _TOLERANCE = 1e-13
@@ -110,7 +110,7 @@ def _within(returns: DataFrame, cuts: list[dict]) -> DataFrame:
 
 
 def _summarise(returns: DataFrame) -> dict[str, list[Row]]:
-    """Each sector's moments by band. Prices of 18 digits allow fewer than 140 bands."""
+    """Each sector's moments by band: under 140 rows per sector for 18-digit prices, however many bars there are."""
     value = F.col("return_pct")
     bands = returns.groupBy("sector_name", "band").agg(
         F.count(value).alias("size"),

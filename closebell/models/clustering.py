@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators import series
 from closebell.operators.numbering import with_position
-from closebell.session import materialize
+from closebell.scratch import materialize
 
 FIGURES = ("mean_return_pct", "volatility", "spike_share")
 _RANKS = [f"{figure}_rank" for figure in FIGURES]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators import series
-from closebell.session import materialize
+from closebell.scratch import materialize
 
 # Periods are two quarters long and start every quarter, so each day lies in two of them.
 _QUARTER_DAYS = 91
@@ -142,7 +142,7 @@ def _correlations(candidates: DataFrame, histories: DataFrame) -> DataFrame:
 
 
 def _correlate(days_a: np.ndarray, a: np.ndarray, days_b: np.ndarray, b: np.ndarray) -> tuple[int, float | None]:
-    common, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
+    common, in_a, in_b = np.intersect1d(days_a, days_b, return_indices=True)
     if len(common) < 2 or min(a[in_a].var(ddof=1), b[in_b].var(ddof=1)) < _LEAST_VARIANCE:
         return len(common), None
     return len(common), np.corrcoef(a[in_a], b[in_b])[0, 1]

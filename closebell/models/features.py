@@ -20,7 +20,7 @@ def range_pct() -> Column:
 
 
 def with_trailing_means(bars: DataFrame, columns: Sequence[str], lengths: Sequence[int]) -> DataFrame:
-    """Add the means of each column's non-null values: ``<column>_<n>`` over n bars, ``<column>_all`` over all so far."""
+    """Add each column's means, ignoring nulls: ``<column>_<n>`` over n bars and ``<column>_all`` over all so far."""
     running = {}
     means = {}
     for name in columns:

@@ -34,10 +34,11 @@ class Forecast:
 
 
 def fit_linear(estimator: Predictor, examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel | None:
-    """Fit an MLlib linear estimator on all ``examples``; None if there are none."""
-    if examples.isEmpty():
+    """Fit an MLlib linear estimator on all ``examples`` that have a label; None if there are none."""
+    labelled = examples.select(*features, label.cast("double").alias("label")).where(F.col("label").isNotNull())
+    if labelled.isEmpty():
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    fitted = estimator.fit(assembler.transform(examples).select("features", label.cast("double").alias("label")))
+    fitted = estimator.fit(assembler.transform(labelled).select("features", "label"))
     weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients.toArray())
     return LinearModel(round(fitted.intercept, _WEIGHT_PLACES), dict(zip(features, weights)))

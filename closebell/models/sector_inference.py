@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebell.models.features import clamp
 from closebell.operators import series
-from closebell.session import materialize
+from closebell.scratch import materialize
 
 _RETURN_CAP_PCT = 10.0
 _TYPICAL_MOVES_CAP = 3.0

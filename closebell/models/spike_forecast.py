@@ -14,7 +14,7 @@ from closebell.functions.arithmetic import total
 from closebell.models.features import clamp, with_trailing_means
 from closebell.models.linear import Forecast, LinearModel, fit_linear
 from closebell.operators import series
-from closebell.session import materialize
+from closebell.scratch import materialize
 
 _FEATURES = ("today", "this_week", "long_run", "spiked", "is_idle", "past_odds")
 # A stock without a history is taken to spike on one day in twenty.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closebell.models.features import clamp, range_pct, with_trailing_means
 from closebell.models.linear import Forecast, LinearModel, fit_linear
 from closebell.operators import series
-from closebell.session import materialize
+from closebell.scratch import materialize
 
 _MOVE_CAP_PCT = 12.0
 _RANGE_CAP_PCT = 20.0

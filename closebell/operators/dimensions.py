@@ -33,7 +33,7 @@ def distinct_symbols(staged: DataFrame) -> DataFrame:
 def new_sectors(seen: DataFrame, dim_sector: DataFrame, dim_stock: DataFrame) -> DataFrame:
     """Dimension rows for the sectors among ``sightings`` that aren't stored.
 
-    New ids lie above any that a stock refers to, so they never revive a dangling reference.
+    New ids lie above any that a stock refers to, so a new sector never adopts orphaned stocks.
     """
     names = seen.select(F.col("sector").alias("sector_name")).dropna().distinct()
     unseen = names.join(dim_sector, "sector_name", "left_anti")

@@ -1,9 +1,11 @@
-"""Accounting for a fetch: which symbols answered, and with how much."""
+"""Accounting for a fetch: which symbols are due, which answered, and whether the answers agree."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import total
+from closebell.functions.arithmetic import cents, total
 
 
 def fetch_status(symbols: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -36,3 +38,42 @@ def ingestion_summary(status: DataFrame) -> DataFrame:
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
+
+
+def symbol_freshness(symbols: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame, as_of: date) -> DataFrame:
+    """Each watched symbol's last stored day and how many days ago that was, stalest first.
+
+    A symbol whose fetches keep failing or coming back empty raises no error; it only falls behind.
+    """
+    last_days = fact_prices.groupBy("stock_id").agg(F.max("date").alias("last_date")).join(dim_stock, "stock_id")
+    watched = symbols.select("ticker", "sector").join(last_days.select("ticker", "last_date"), "ticker", "left")
+    aged = watched.withColumn("days_behind", F.datediff(F.lit(as_of), "last_date"))
+    return aged.orderBy(F.desc_nulls_first("days_behind"), "ticker")
+
+
+def feed_agreement(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Per ticker: the days on which two cleaned feeds both have a close, and those on which they are at odds.
+
+    A day's gap is the distance between the highest and the lowest close that either feed gives
+    for it. One cent is put down to rounding.
+    """
+    one, other = (
+        feed.select("ticker", "date", cents(F.col("close")).alias("cents"), F.lit(number).alias("feed")).dropna()
+        for number, feed in enumerate((one, other))
+    )
+    days = (
+        one.unionByName(other)
+        .groupBy("ticker", "date")
+        .agg((F.max("cents") - F.min("cents")).alias("gap"), (F.max("feed") > F.min("feed")).alias("in_both"))
+    )
+    disputed_day = F.when(F.col("gap") > 1, F.col("date"))
+    return (
+        days.where("in_both")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("common_days"),
+            F.count(disputed_day).alias("disputed_days"),
+            F.max(disputed_day).alias("last_disputed"),
+            (F.max("gap") / 100).alias("widest_gap"),
+        )
+    )

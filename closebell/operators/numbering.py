@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.session import cached, materialize
+from closebell.scratch import cached, materialize
 
 ID_LANES = 65_536
 

@@ -6,13 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import cents, finite, total
+from closebell.functions.arithmetic import total
 from closebell.operators import series
-from closebell.operators.dimensions import resolve_stock_ids
-from closebell.operators.indicators import doubles
 from closebell.operators.star import Star
 from closebell.schemas import PRICES
 
+UNIQUE_KEYS = {
+    "dim_sector": (["sector_id"], ["sector_name"]),
+    "dim_stock": (["stock_id"], ["ticker"]),
+    "fact_prices": (["price_id"], ["stock_id", "date"]),
+}
+
 
 def warehouse_audit(star: Star) -> DataFrame:
     """Per check for broken references and implausible bars: the rows checked and the violations."""
@@ -39,6 +43,20 @@ def warehouse_audit(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
+def key_audit(star: Star) -> DataFrame:
+    """For each of the ``UNIQUE_KEYS``: the rows checked, and how many repeat an earlier row's key.
+
+    The load keeps these keys unique and the views rely on it, but files enforce nothing, so a
+    second writer or a manual fix could break them.
+    """
+
+    def repeats(name: str, key: list[str]) -> DataFrame:
+        copies = star.tables()[name].groupBy(*key).count()
+        return _tally(copies, F.col("count"), {f"{name}({', '.join(key)})": F.col("count") - 1})
+
+    return reduce(DataFrame.unionByName, (repeats(name, key) for name, keys in UNIQUE_KEYS.items() for key in keys))
+
+
 def trading_gaps(panel: DataFrame) -> DataFrame:
     """The holes in each stock's history, measured in days on which any stock traded."""
     # The calendar has one row per day however many stocks there are, so it fits one task and a broadcast.
@@ -53,37 +71,6 @@ def trading_gaps(panel: DataFrame) -> DataFrame:
     return steps.where(F.col("missing_days") > 0)
 
 
-def announced_splits(provider_bars: DataFrame) -> DataFrame:
-    """One row of ``ticker``, ``date`` and ``split_ratio`` per split that the provider reports."""
-    ratio = finite(F.col("stock_splits"))
-    splits = provider_bars.where((ratio > 0) & (ratio != 1) & F.col("date").isNotNull())
-    return splits.groupBy("ticker", F.col("date").cast("date").alias("date")).agg(F.max(ratio).alias("split_ratio"))
-
-
-def false_split_jumps(splits: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
-    """For each of ``announced_splits``, the stored closes on either side and whether they jump by its ratio.
-
-    Stored history is never adjusted again, so a split after the first load looks like a crash.
-    The splits are slotted in among the bars, where a window in each direction finds their neighbours.
-    """
-    events = resolve_stock_ids(splits, dim_stock)
-    closes = fact_prices.where(F.col("close") > 0).join(events, "stock_id", "left_semi")
-    timeline = events.unionByName(closes.select("stock_id", "date", "close"), allowMissingColumns=True)
-    # A split has no close, which sorts it ahead of its own day's bar.
-    stock, nearest = Window.partitionBy("stock_id"), F.last("close", ignorenulls=True)
-    neighbours = {
-        "close_before": nearest.over(stock.orderBy("date", F.asc_nulls_first("close"))),
-        "close_after": nearest.over(stock.orderBy(F.desc("date"), F.desc_nulls_last("close"))),
-    }
-    flanked = timeline.withColumns(neighbours).dropna(subset=["split_ratio", *neighbours])
-
-    # On a log scale a jump is nearer to the ratio than to 1 if its square lies beyond the ratio.
-    ratio = F.col("split_ratio")
-    excess = cents(F.col("close_before")) ** 2 - ratio * cents(F.col("close_after")) ** 2
-    is_false_jump = F.when(ratio > 1, excess > 0).otherwise(excess < 0).alias("is_false_jump")
-    return flanked.select("ticker", F.col("date").alias("split_date"), ratio, *doubles(*neighbours), is_false_jump)
-
-
 def _flag_missing(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: 1 where no row of ``others`` has the same ``key``, otherwise 0."""
     present = others.select(key).distinct().withColumn(flag, F.lit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.arithmetic import correlation
 from closebell.operators import indicators, series
-from closebell.session import materialize
+from closebell.scratch import materialize
 
 INDEX_BASE = 100
 # Returns closer than this are a draw, and a series whose variance is below the other is constant.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators import series
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, TEXT, layout
-from closebell.session import materialize
+from closebell.scratch import materialize
 from closebell.sources.tables import KeyedTable, conform
 
 _MEASURES = ("ma_20", "ma_50", "daily_return_pct")

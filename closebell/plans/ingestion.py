@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from closebell.operators.bars import LOOKBACK_DAYS, clean_bars, lookback_range
 from closebell.operators.fetching import fetch_status, ingestion_summary
-from closebell.session import materialize
+from closebell.scratch import materialize
 from closebell.sources.providers import Provider
 from closebell.sources.staging import write_raw_csv
 
 log = logging.getLogger(__name__)
 
+_FAILURES_NAMED_IN_LOG = 20
+
 
 @dataclass(frozen=True)
 class IngestionReport:
@@ -52,4 +54,7 @@ def run_ingestion(
     status = materialize(fetch_status(symbols, fetched), "fetch-status")
     report = IngestionReport(**ingestion_summary(status).first().asDict(), status=status)
     log.info("%s", report)
+    if report.failed_stocks:
+        named = [row.ticker for row in report.failed_tickers().take(_FAILURES_NAMED_IN_LOG)]
+        log.warning("%d symbols failed, among them %s", report.failed_stocks, ", ".join(named))
     return report

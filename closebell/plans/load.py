@@ -8,6 +8,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from closebell.operators import dimensions, facts
 from closebell.operators.star import table_counts
 from closebell.operators.validation import check_rows, rejected_rows, valid_rows
 from closebell.schemas import QUARANTINE
-from closebell.session import cached
+from closebell.scratch import cached
 from closebell.sources.staging import DELIVERY_ORDER, FILE_ORDER, read_deliveries, read_raw_csv
 from closebell.sources.tables import Table, conform
-from closebell.sources.untidy import read_untidy_csv
+from closebell.sources.untidy import LINE_ORDER, read_untidy_csv
 from closebell.sources.warehouse import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,8 @@ class StagingLayout:
 
 LAYOUTS = {
     "files": StagingLayout(read_raw_csv, FILE_ORDER),
-    "untidy": StagingLayout(read_untidy_csv, FILE_ORDER),
+    "bulk": StagingLayout(partial(read_raw_csv, line_breaks=False), FILE_ORDER),
+    "untidy": StagingLayout(read_untidy_csv, LINE_ORDER),
     "deliveries": StagingLayout(read_deliveries, DELIVERY_ORDER),
     # A parallel fetch writes its rows in no particular order, so conflicts are settled by value.
     "fetched": StagingLayout(read_raw_csv, ()),

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.operators.dimensions import resolve_stock_ids
@@ -10,7 +11,7 @@ from closebell.operators.facts import newest_versions, restated_facts
 from closebell.operators.star import Star
 from closebell.operators.validation import coerce_prices
 from closebell.schemas import FACT_PRICES, TEXT, layout
-from closebell.session import cached
+from closebell.scratch import cached
 from closebell.sources.tables import FolderTable
 
 RESTATED_FACTS = StructType([*FACT_PRICES, *layout(outcome=TEXT)])
@@ -19,13 +20,19 @@ RESTATED_FACTS = StructType([*FACT_PRICES, *layout(outcome=TEXT)])
 def restate_history(staged: DataFrame, star: Star, target: str, order_by: Sequence[str]) -> DataFrame:
     """Write the facts to ``target`` with each bar's newest staged version in place of the stored one.
 
-    The stored table is left alone, and ``target`` must hold no table yet. The result, which is
-    read back, has an ``outcome`` per row and can serve as the ``fact_prices`` of a warehouse.
-    The same input always gives the same table, ids included.
+    The stored table is left alone. The result, which is read back, has an ``outcome`` per row and
+    can serve as the ``fact_prices`` of a warehouse. The same input always gives the same table,
+    ids included, so a repeat finds its work done; any other table at ``target`` is an error.
     """
     table = FolderTable(staged.sparkSession, target, RESTATED_FACTS)
-    if not table.read().isEmpty():
-        raise FileExistsError(f"{target} holds a table already; restate into a new location")
     with cached(resolve_stock_ids(newest_versions(coerce_prices(staged), order_by), star.dim_stock)) as newest:
-        table.append(restated_facts(newest, star.fact_prices))
+        restated = restated_facts(newest, star.fact_prices)
+        if table.read().isEmpty():
+            table.append(restated)
+        elif _checksum(table.read()) != _checksum(restated):
+            raise FileExistsError(f"{target} holds another table; restate into a new location")
     return table.read()
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*RESTATED_FACTS.names))).first()

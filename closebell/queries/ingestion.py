@@ -9,7 +9,7 @@ from closebell.operators import bars, fetching, symbols
 from closebell.plans import ingestion
 from closebell.queries import AS_OF
 from closebell.schemas import PRICES, STAGED_BARS, STAGING_COLUMNS
-from closebell.session import scratch_folder
+from closebell.scratch import scratch_folder
 from closebell.sources import staging, untidy
 from closebell.sources.dataset import Dataset
 from closebell.sources.exports import parse_exports

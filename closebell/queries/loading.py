@@ -14,12 +14,13 @@ from closebell.plans import load, refresh, restatement
 from closebell.plans.indicator_table import IndicatorTable
 from closebell.queries import AS_OF
 from closebell.schemas import BAR_VALUES, FACT_PRICES, STAGING_COLUMNS
-from closebell.session import cached, materialize, scratch_folder
+from closebell.scratch import cached, materialize, scratch_folder
+from closebell.sources.database import Database
 from closebell.sources.dataset import Dataset
-from closebell.sources.staging import DELIVERY_ORDER, FILE_ORDER, land_deliveries
-from closebell.sources.tables import FolderTable, Table
-from closebell.sources.untidy import parse_staging_files
-from closebell.sources.warehouse import Warehouse
+from closebell.sources.staging import DELIVERY_ORDER, land_deliveries
+from closebell.sources.tables import Table
+from closebell.sources.untidy import LINE_ORDER, parse_staging_files
+from closebell.sources.warehouse import Warehouse, open_table
 
 log = logging.getLogger(__name__)
 
@@ -95,13 +96,22 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_summary(data.table("raw_prices"), data.table("dim_stock"), data.table("fact_prices"))
 
 
-def append_table(spark: SparkSession, data_dir: str, split: date = date(2026, 1, 1)) -> DataFrame:
-    """Copy the facts into a new table in two appends, the history and then the rest, and read it back."""
+def append_table(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    database: Database | None = None,
+    split: date = date(2026, 1, 1),
+) -> DataFrame:
+    """Copy the facts in two appends, those before ``split`` and the rest, and read them back.
+
+    ``target`` is a folder, by default a new one, or the name of a table in ``database``.
+    """
     prices = Dataset(spark, data_dir).table("fact_prices")
-    target = FolderTable(spark, scratch_folder(spark, "prices"), FACT_PRICES)
-    target.append(prices.where(F.col("date") < split))
-    target.append(prices.where(F.col("date") >= split))
-    return target.read()
+    table = open_table(spark, target or scratch_folder(spark, "prices"), FACT_PRICES, database)
+    table.append(prices.where(F.col("date") < split))
+    table.append(prices.where(F.col("date") >= split))
+    return table.read()
 
 
 def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +125,7 @@ def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from nothing out of the untidy staging files, and return its prices."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, scratch_folder(spark, "warehouse"))
-    load.load_rows(parse_staging_files(data.table("staging_files")), warehouse, data.table("company_names"), FILE_ORDER)
+    load.load_rows(parse_staging_files(data.table("staging_files")), warehouse, data.table("company_names"), LINE_ORDER)
     return star.labelled_prices(warehouse.star())
 
 

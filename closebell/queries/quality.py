@@ -1,12 +1,17 @@
-"""Queries that check the warehouse and hold staging against it."""
+"""Queries that check the warehouse and hold the feeds and staging against it."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.parsing import blank_to_null
-from closebell.operators import facts, quality, sketches, star
+from closebell.operators import bars, facts, fetching, quality, sketches, splits, star
 from closebell.operators.validation import coerce_prices
+from closebell.queries import AS_OF
+from closebell.scratch import materialize
 from closebell.sources.dataset import Dataset
+from closebell.sources.exports import parse_exports
 from closebell.sources.staging import DELIVERY_ORDER
 
 
@@ -15,6 +20,11 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.warehouse_audit(Dataset(spark, data_dir).star())
 
 
+def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of rows that repeat a key which should be unique."""
+    return quality.key_audit(Dataset(spark, data_dir).star())
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each stock's history."""
     return quality.trading_gaps(Dataset(spark, data_dir).panel())
@@ -23,8 +33,27 @@ def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def false_split_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's splits, and whether each left a false jump in the stored prices."""
     data = Dataset(spark, data_dir)
-    splits = quality.announced_splits(data.table("provider_bars"))
-    return quality.false_split_jumps(splits, data.table("dim_stock"), data.table("fact_prices"))
+    announced = splits.announced_splits(data.table("provider_bars"))
+    return splits.false_split_jumps(announced, data.table("dim_stock"), data.table("fact_prices"))
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices with those false jumps taken out."""
+    data, jumps = Dataset(spark, data_dir), materialize(false_split_jumps(spark, data_dir), "split-jumps")
+    return splits.split_adjusted_prices(jumps, data.table("dim_stock"), data.table("fact_prices"))
+
+
+def symbol_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How far each watched symbol's stored prices lag behind."""
+    data = Dataset(spark, data_dir)
+    return fetching.symbol_freshness(data.table("watchlist"), data.table("dim_stock"), data.table("fact_prices"), as_of)
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the provider's table and its text exports agree on each ticker's adjusted closes."""
+    data = Dataset(spark, data_dir)
+    feeds = bars.adjust_prices(data.table("provider_bars")), parse_exports(data.table("provider_files"))
+    return fetching.feed_agreement(*map(bars.clean_bars, feeds))
 
 
 def attach_sector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ measures AS (
                AS volatility_30d,
            volume AS actual_volume,
            (sign(volume_20) * ((2 * abs(volume_20) + n_20) // (2 * n_20)))::BIGINT AS avg_volume_20d,
-           sign(volume) * sign(volume_20) * ((200 * abs(volume * n_20) + abs(volume_20)) // nullif(2 * abs(volume_20), 0))
+           sign(volume) * sign(volume_20)
+               * ((200 * abs(volume * n_20) + abs(volume_20)) // nullif(2 * abs(volume_20), 0))
                / 100 AS volume_ratio,
            volume * n_20 > 2 * volume_20 AS is_volume_spike
     FROM returns
@@ -155,4 +156,25 @@ loaded_stocks AS (
     UNION ALL
     SELECT ticker, coalesce(company, ticker), sector_name
     FROM first_sectors LEFT JOIN company_names USING (ticker) ANTI JOIN dim_stock USING (ticker)
+),
+
+-- The provider's splits, held against the stored closes.
+splits AS (
+    SELECT ticker, date::DATE AS split_date, max(stock_splits) AS split_ratio
+    FROM provider_bars
+    WHERE date IS NOT NULL AND isfinite(stock_splits) AND stock_splits > 0 AND stock_splits <> 1
+    GROUP BY ALL
+),
+flanked_splits AS (
+    SELECT ticker, split_date, split_ratio,
+           (arg_max(close, date) FILTER (date < split_date))::DOUBLE AS close_before,
+           (arg_min(close, date) FILTER (date >= split_date))::DOUBLE AS close_after
+    FROM splits JOIN stored_bars USING (ticker)
+    WHERE close > 0
+    GROUP BY ticker, split_date, split_ratio
+),
+split_jumps AS (
+    SELECT *, abs(ln(close_before / close_after / split_ratio)) < abs(ln(close_before / close_after)) AS is_false_jump
+    FROM flanked_splits
+    WHERE close_before IS NOT NULL AND close_after IS NOT NULL
 )

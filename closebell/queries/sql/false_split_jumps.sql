@@ -1,17 +1 @@
-WITH splits AS (
-    SELECT ticker, date::DATE AS split_date, max(stock_splits) AS split_ratio
-    FROM provider_bars
-    WHERE date IS NOT NULL AND isfinite(stock_splits) AND stock_splits > 0 AND stock_splits <> 1
-    GROUP BY ALL
-),
-flanked AS (
-    SELECT ticker, split_date, split_ratio,
-           (arg_max(close, date) FILTER (date < split_date))::DOUBLE AS close_before,
-           (arg_min(close, date) FILTER (date >= split_date))::DOUBLE AS close_after
-    FROM splits JOIN stored_bars USING (ticker)
-    WHERE close > 0
-    GROUP BY ticker, split_date, split_ratio
-)
-SELECT *, abs(ln(close_before / close_after / split_ratio)) < abs(ln(close_before / close_after)) AS is_false_jump
-FROM flanked
-WHERE close_before IS NOT NULL AND close_after IS NOT NULL
+SELECT * FROM split_jumps

@@ -11,6 +11,7 @@ judged AS (
     GROUP BY ticker, date, batch_date, volume
 )
 SELECT ticker, date, batch_date, volume AS actual_volume,
-       sign(scaled) * sign(total) * ((200 * abs(scaled) + abs(total)) // nullif(2 * abs(total), 0)) / 100 AS volume_ratio
+       sign(scaled) * sign(total) * ((200 * abs(scaled) + abs(total)) // nullif(2 * abs(total), 0)) / 100
+           AS volume_ratio
 FROM judged
 WHERE scaled > 2 * total

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.operators.facts import stored_bars
 from closebell.operators.star import labelled_prices
-from closebell.session import scratch_folder
+from closebell.scratch import scratch_folder
 from closebell.sources.dataset import Dataset
 from closebell.streaming.alerts import SpikeAlerts
 from closebell.streaming.boards import LatestBars, LiveIndicators, SectorCloses

@@ -53,4 +53,5 @@ RAW_PRICES = layout(line_id=LONG, batch_date=DAY, **dict.fromkeys(STAGING_COLUMN
 DIM_SECTOR = layout(sector_id=LONG, sector_name=TEXT)
 DIM_STOCK = layout(stock_id=LONG, ticker=TEXT, company=TEXT, sector_id=LONG)
 FACT_PRICES = layout(price_id=LONG, stock_id=LONG, date=DAY, **dict.fromkeys(PRICES, MONEY), volume=LONG)
+STAR_TABLES = {"dim_sector": DIM_SECTOR, "dim_stock": DIM_STOCK, "fact_prices": FACT_PRICES}
 QUARANTINE = layout(origin=TEXT, bad_field=TEXT, bad_value=TEXT, **dict.fromkeys(STAGING_COLUMNS, TEXT))

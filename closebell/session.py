@@ -1,16 +1,9 @@
-"""The Spark session, and the shared scratch space in which jobs keep intermediate tables."""
+"""The Spark session."""
 
-import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.sources.folders import make_folder
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 # No result depends on any of these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,50 +23,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the space that all executors share."""
-    folder = _unused_path(spark, purpose)
-    make_folder(spark, folder)
-    return folder
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
-
-    The copy outlives any executor. It also tells Spark the true size of the rows, so a join
-    broadcasts them only if they turned out to be small.
-    """
-    path = _unused_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def fits_broadcast(*tables: DataFrame) -> bool:
     """Whether the tables together are within the session's broadcast threshold, by Spark's estimate."""
     threshold = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return sum(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables) <= threshold
-
-
-def _unused_path(spark: SparkSession, purpose: str) -> str:
-    return f"{_shared_folder(spark).rstrip('/')}/closebell/{purpose}-{uuid.uuid4().hex}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebell-"))
-    return context.getCheckpointDir()

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from closebell.session import materialize
+from closebell.scratch import materialize
 from closebell.sources.tables import conform, no_rows
 
 

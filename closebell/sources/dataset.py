@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell import schemas
 from closebell.operators.star import Star, price_panel
-from closebell.session import scratch_folder
+from closebell.scratch import scratch_folder
 from closebell.sources.folders import exists
 from closebell.sources.providers import TableProvider
 from closebell.sources.tables import FolderTable, no_rows
@@ -20,11 +20,8 @@ TABLES = {
     "provider_files": schemas.PROVIDER_FILES,
     "staging_files": schemas.STAGING_FILES,
     "raw_prices": schemas.RAW_PRICES,
-    "dim_sector": schemas.DIM_SECTOR,
-    "dim_stock": schemas.DIM_STOCK,
-    "fact_prices": schemas.FACT_PRICES,
+    **schemas.STAR_TABLES,
 }
-_STAR_TABLES = ("dim_sector", "dim_stock", "fact_prices")
 
 
 @dataclass(frozen=True)
@@ -42,9 +39,11 @@ class Dataset:
 
     def star(self, *names: str) -> Star:
         """The star schema. If tables are named, the others are left empty."""
-        wanted = names or _STAR_TABLES
-        tables = (self.table(name) if name in wanted else no_rows(self.spark, TABLES[name]) for name in _STAR_TABLES)
-        return Star(*tables)
+        tables = {
+            name: no_rows(self.spark, schema) if names and name not in names else self.table(name)
+            for name, schema in schemas.STAR_TABLES.items()
+        }
+        return Star(**tables)
 
     def panel(self, ticker: str | None = None) -> DataFrame:
         """The price panel of one ticker, or of the whole market."""

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,16 +28,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder inside ``parent`` that readers ignore. What isn't published from it is discarded."""
-    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """An unused path inside ``parent``. Whatever the block writes there and leaves behind is discarded."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     try:
-        yield draft
+        yield folder
     finally:
-        file_system, path = _resolve(spark, draft)
+        file_system, path = _resolve(spark, folder)
         file_system.delete(path, True)
 
 
+def draft_folder(spark: SparkSession, parent: str) -> AbstractContextManager[str]:
+    """A ``temporary_folder`` that readers of ``parent`` ignore, from which to ``publish``."""
+    return temporary_folder(spark, parent, "_draft")
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Make all files of a draft visible at once, by renaming it to ``target``, which must not exist."""
     file_system, draft_path = _resolve(spark, draft)

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType
 from closebell.functions.parsing import parse_day, parse_volume
 from closebell.operators.bars import adjust_prices, between_days, normalize_columns, plain_name, union_bars
 from closebell.schemas import DOUBLE, PRICES, STAGING_COLUMNS, TEXT, layout
-from closebell.session import materialize
+from closebell.scratch import materialize
 from closebell.sources.exports import parse_exports
 
 FETCHED_COLUMNS = (*STAGING_COLUMNS, "error")

@@ -17,7 +17,7 @@ from closebell.sources.folders import draft_folder, list_folder, make_folder, pu
 MALFORMED_LINE = "malformed_line"
 
 # The columns that put staged rows in order of arrival.
-FILE_ORDER = ("file_name", "line_id")
+FILE_ORDER = ("file_name", "block_start", "line_id")
 DELIVERY_ORDER = ("batch_date", "line_id")
 
 # Quotes are escaped by doubling. Left unset, the last option makes the reader swallow NUL characters.
@@ -53,10 +53,18 @@ def write_raw_csv(bars: DataFrame, folder: str) -> bool:
     return True
 
 
-def read_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged rows of a folder or file, with the ``FILE_ORDER`` columns."""
-    lines = spark.read.schema(_STAGING_FILE).options(**_READ_OPTIONS).csv(folder)
-    arrival = {"file_name": F.col("_metadata.file_name"), "line_id": F.monotonically_increasing_id()}
+def read_raw_csv(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
+    """The staged rows of a folder or file, with the ``FILE_ORDER`` columns.
+
+    Turn ``line_breaks`` off for very large files that have none inside their fields: Spark can
+    then split each file over many tasks.
+    """
+    lines = spark.read.schema(_STAGING_FILE).options(**_READ_OPTIONS).csv(folder, multiLine=line_breaks)
+    arrival = {
+        "file_name": F.col("_metadata.file_name"),
+        "block_start": F.col("_metadata.file_block_start"),
+        "line_id": F.monotonically_increasing_id(),
+    }
     return _mark_malformed(lines.withColumns(arrival))
 
 

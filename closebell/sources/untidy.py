@@ -13,6 +13,7 @@ from closebell.schemas import STAGING_COLUMNS
 from closebell.sources.staging import MALFORMED_LINE
 
 REFUSED_FILE = "refused_file"
+LINE_ORDER = ("file_name", "line_id")
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def read_untidy_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_staging_files(files: DataFrame) -> DataFrame:
-    """The lines of ``files`` as staged rows, with ``file_name`` and ``line_id`` for their order.
+    """The lines of ``files`` as staged rows, with the ``LINE_ORDER`` columns.
 
     What doesn't fit gives a row with null fields, a ``fault`` and the offending ``fault_text``:
     once for a file whose header lacks a staging column, and once for each line with more fields

@@ -3,9 +3,10 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from closebell import schemas
 from closebell.operators.star import Star
+from closebell.schemas import QUARANTINE, STAR_TABLES
 from closebell.sources.database import Database, DatabaseTable
 from closebell.sources.tables import BranchTable, FolderTable, Table
 
@@ -21,25 +22,13 @@ class Warehouse:
     quarantine: Table
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Warehouse":
-        """The warehouse kept as Parquet folders under ``location``."""
-        return cls(
-            spark,
-            FolderTable(spark, f"{location}/dim_sector", schemas.DIM_SECTOR),
-            FolderTable(spark, f"{location}/dim_stock", schemas.DIM_STOCK),
-            FolderTable(spark, f"{location}/fact_prices", schemas.FACT_PRICES),
-            FolderTable(spark, f"{location}/quarantine", schemas.QUARANTINE),
-        )
-
-    @classmethod
-    def in_database(cls, spark: SparkSession, database: Database, location: str) -> "Warehouse":
-        """The warehouse whose three tables are in ``database``, with its quarantine under ``location``."""
-        return replace(
-            cls.at(spark, location),
-            dim_sector=DatabaseTable(spark, database, "dim_sector", schemas.DIM_SECTOR),
-            dim_stock=DatabaseTable(spark, database, "dim_stock", schemas.DIM_STOCK),
-            fact_prices=DatabaseTable(spark, database, "fact_prices", schemas.FACT_PRICES),
-        )
+    def at(cls, spark: SparkSession, location: str, database: Database | None = None) -> "Warehouse":
+        """The warehouse in Parquet folders under ``location``. With a ``database``, only the quarantine is there."""
+        tables = {
+            name: open_table(spark, name if database else f"{location}/{name}", schema, database)
+            for name, schema in STAR_TABLES.items()
+        }
+        return cls(spark, **tables, quarantine=FolderTable(spark, f"{location}/quarantine", QUARANTINE))
 
     @classmethod
     def branch(cls, star: Star, location: str) -> "Warehouse":
@@ -48,18 +37,18 @@ class Warehouse:
         It lets a load run against read-only or production tables without copying them.
         """
         added = cls.at(star.fact_prices.sparkSession, location)
-        return replace(
-            added,
-            dim_sector=BranchTable(star.dim_sector, added.dim_sector),
-            dim_stock=BranchTable(star.dim_stock, added.dim_stock),
-            fact_prices=BranchTable(star.fact_prices, added.fact_prices),
-        )
+        return replace(added, **{name: BranchTable(base, getattr(added, name)) for name, base in star.tables().items()})
 
     def star(self) -> Star:
         """The three tables as they stand now."""
         return Star(self.dim_sector.read(), self.dim_stock.read(), self.fact_prices.read())
 
 
+def open_table(spark: SparkSession, target: str, schema: StructType, database: Database | None = None) -> Table:
+    """The table in the folder ``target`` or, given a ``database``, the table of that name there."""
+    return DatabaseTable(spark, database, target, schema) if database else FolderTable(spark, target, schema)
+
+
 def open_warehouse(spark: SparkSession, warehouse: Warehouse | str) -> Warehouse:
     """``warehouse`` itself, or the one at that location."""
     return Warehouse.at(spark, warehouse) if isinstance(warehouse, str) else warehouse

@@ -11,7 +11,7 @@ from closebell.operators.facts import first_versions
 from closebell.operators.indicators import doubles
 from closebell.operators.validation import check_rows, coerce_prices, valid_rows
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, LONG, MONEY, TEXT, layout
-from closebell.session import cached
+from closebell.scratch import cached
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable, KeyedTable
 from closebell.streaming.job import DeliveryJob

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebell.operators.validation import check_rows, valid_rows
 from closebell.plans.load import load_rows
 from closebell.schemas import DAY, LONG, layout
-from closebell.session import cached
+from closebell.scratch import cached
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable
 from closebell.sources.warehouse import Warehouse, open_warehouse

@@ -77,8 +77,10 @@ def _feeds() -> dict[str, list[tuple]]:
         bar("ZERO.QV", midnight(303), split=2.0),
     ]
     bodies = [
-        "Price,Close,High,Low,Open,Volume\r\nTicker,A,A,A,A,A\r\nDate,,,,,\r\n2025-01-02 00:00:00+05:30,4,2,3,1,5.9\r\n",
-        "when,VOLUME,close,Close,Adj Close\n2025-01-03,1e3,7,8,9\n2025-01-03,1e3,7,8,9\n\n2025-02-30,1,1,1,1\n2025-01-04",
+        "Price,Close,High,Low,Open,Volume\r\nTicker,A,A,A,A,A\r\nDate,,,,,\r\n"
+        + "2025-01-02 00:00:00+05:30,4,2,3,1,5.9\r\n",
+        "when,VOLUME,close,Close,Adj Close\n2025-01-03,1e3,7,8,9\n2025-01-03,1e3,7,8,9\n\n"
+        + "2025-02-30,1,1,1,1\n2025-01-04",
         "Date,Open,High,Low,Close,Volume\n2025-01-05,null,NaN,-,1e999,99999999999999999999\n2025-01-06, 1 ,2,3,4,5,6",
         "2025-01-07,1,2,3,4,5\n2025-01-08,1,2,3,4,5",
         "Date\n2025-01-09,Open",

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from closebell import schemas
 from closebell.operators.star import Star, price_panel
 from closebell.sources.dataset import TABLES
 

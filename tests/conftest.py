@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from closebell.session import SHARED_FOLDER_SETTING, build_session
+from closebell.scratch import SHARED_FOLDER_SETTING
+from closebell.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
 
@@ -23,7 +24,8 @@ _SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in which a failed task is tried once more, as on a cluster."""
-    session = build_session("local[*,2]", _SETTINGS)
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*,2]", _SETTINGS | catalog)
     session.sparkContext.setLogLevel("FATAL")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

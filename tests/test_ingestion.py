@@ -67,7 +67,8 @@ def test_a_client_s_replies_are_tidied_and_its_failures_contained(spark, tmp_pat
         ],
     )
     assert all(path.read_text().startswith(f"{HEADER}\n") for path in staging.glob("*.csv"))
-    assert dict(tuples(report.status, "ticker", "status")) == dict(zip(replies, ["ok", "ok", "empty", "empty", "failed"]))
+    status = dict(tuples(report.status, "ticker", "status"))
+    assert status == {"LEVELS": "ok", "TRADED": "ok", "EMPTY": "empty", "NOTHING": "empty", "BROKEN": "failed"}
     assert tuples(report.failed_tickers()) == [("BROKEN", "TimeoutError: no answer")]
     assert (report.configured_stocks, report.row_count, report.stocks_saved) == (5, 3, 2)
     assert (report.first_date, report.last_date) == (date(2024, 6, 10), date(2026, 6, 9))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.operators.numbering import with_new_ids
+from closebell.operators.quality import key_audit
 from closebell.operators.star import labelled_prices
 from closebell.operators.validation import check_rows
 from closebell.plans.indicator_table import IndicatorTable
@@ -134,6 +135,13 @@ def test_new_ids_lie_above_dangling_references(spark, tmp_path):
     assert min(stock.stock_id, stock.sector_id) > 10**12
 
 
+def test_the_key_audit_finds_what_a_second_writer_would_leave(spark):
+    star = star_of(spark, history("AAA", [1, 2]))
+    doubled = star.fact_prices.union(star.fact_prices.withColumn("price_id", F.lit(99)))
+    findings = key_audit(replace(star, fact_prices=doubled)).where("violations > 0")
+    assert sorted(tuples(findings)) == [("fact_prices(price_id)", 4, 1), ("fact_prices(stock_id, date)", 4, 2)]
+
+
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):
     def ids(partitions):
         rows = spark.range(200_000).repartition(partitions).withColumn("lead", F.col("id") % 70_000)
@@ -148,13 +156,13 @@ def test_restating_is_repeatable_and_never_writes_over_a_table(spark, tmp_path):
     star = star_of(spark, history("AAA", [10, 20]))
     rows = delivered([staged_row(day(n), "AAA", 1) for n in (0, 1, 2)], [staged_row(day(0), "AAA", 10)])
     staged = frame(spark, RAW_PRICES, rows)
-    first, second = (restate_history(staged, star, str(tmp_path / name), DELIVERY_ORDER) for name in "ab")
-    assert sorted(tuples(first)) == sorted(tuples(second))
+    first, again, elsewhere = (restate_history(staged, star, str(tmp_path / name), DELIVERY_ORDER) for name in "aab")
+    assert sorted(tuples(first)) == sorted(tuples(again)) == sorted(tuples(elsewhere))
     restated = tuples(first.orderBy("date"), "price_id", "close", "outcome")
     assert restated == [(2, 10, "kept"), (1, 1, "updated"), (restated[2][0], 1, "inserted")]
     assert restated[2][0] > 2
     with pytest.raises(FileExistsError):
-        restate_history(staged, star, str(tmp_path / "a"), DELIVERY_ORDER)
+        restate_history(frame(spark, RAW_PRICES, rows[:1]), star, str(tmp_path / "a"), DELIVERY_ORDER)
 
 
 def test_a_refreshed_indicator_table_equals_a_full_recomputation(spark, tmp_path):

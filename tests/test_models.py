@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.models import comoving_pairs
 from closebell.models.clipping import clipped_volatility
 from closebell.models.clustering import FIGURES, risk_clusters
+from closebell.models.comoving_pairs import comoving_stock_pairs
 from closebell.models.sector_inference import infer_sectors
 from closebell.models.spike_forecast import forecast_spikes
 from closebell.models.unusual_bars import unusual_bar_scores
@@ -84,6 +84,11 @@ def test_forecasts_cope_with_nothing_to_learn(spark, cutoff):
     assert all(0 <= row.spike_probability < 0.05 for row in forecast_spikes(panel, cutoff).predictions.collect())
 
 
+def test_examples_without_an_outcome_are_not_learned_from(spark):
+    panel = panel_of(spark, history("GONE", [*range(1, 20), *[0] * 80]) + history("FLAT", [5] * 100))
+    assert forecast_volatility(panel, day(90)).predictions.count() == 10
+
+
 def test_risk_clusters_describe_each_stock(spark, awkward_dir):
     expected = []
     for ticker, bars in stocks_of(Dataset(spark, awkward_dir).panel()).items():
@@ -122,10 +127,11 @@ def test_sector_inference_recovers_stored_sectors(spark, large_dir):
 def test_a_stock_s_own_sector_has_no_say(spark):
     dice = np.random.default_rng(5)
     factors = {sector: dice.normal(size=90) for sector in ("Bank", "Farm", "Tech")}
-    closes = {f"{sector}{n}": walk(move + dice.normal(size=90) / 2) for sector, move in factors.items() for n in range(4)}
-    others = [bar for ticker in closes if ticker != "Bank0" for bar in history(ticker, closes[ticker], sector=ticker[:4])]
+    closes = {f"{name}{n}": walk(move + dice.normal(size=90) / 2) for name, move in factors.items() for n in range(4)}
+    suspect = closes.pop("Bank0")
+    others = [bar for ticker in closes for bar in history(ticker, closes[ticker], sector=ticker[:4])]
     for stored in ("Bank", "Tech", "Its Own", None):
-        stocks = infer_sectors(panel_of(spark, others + history("Bank0", closes["Bank0"], sector=stored)))
+        stocks = infer_sectors(panel_of(spark, others + history("Bank0", suspect, sector=stored)))
         assert dict(tuples(stocks, "ticker", "predicted_sector"))["Bank0"] == "Bank"
 
 
@@ -202,8 +208,8 @@ def test_comoving_pairs_among_copies_late_listings_and_shared_jumps(spark, monke
     panel = panel_of(spark, [bar for ticker, series in closes.items() for bar in history(ticker, series)])
     expected = list(pairs_by_hand(panel))
     assert len(expected) == math.comb(16, 2) + 2
-    monkeypatch.setattr(comoving_pairs, "_TILE_SIZE", 3)
-    assert_same_rows(comoving_pairs.comoving_stock_pairs(panel).collect(), expected)
+    monkeypatch.setattr("closebell.models.comoving_pairs._TILE_SIZE", 3)
+    assert_same_rows(comoving_stock_pairs(panel).collect(), expected)
 
 
 def test_planted_oddities_get_the_highest_scores(spark):
@@ -230,6 +236,6 @@ def test_every_bar_gets_a_finite_score(spark, awkward_dir):
     assert all(math.isfinite(score) and score >= 0 for score in scores)
 
 
-@pytest.mark.parametrize("model", [risk_clusters, infer_sectors, clipped_volatility, comoving_pairs.comoving_stock_pairs])
+@pytest.mark.parametrize("model", [risk_clusters, infer_sectors, clipped_volatility, comoving_stock_pairs])
 def test_a_single_bar_gives_no_rows(spark, model):
     assert model(panel_of(spark, history("A", [1]))).collect() == []

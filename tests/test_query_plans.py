@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from closebell.operators.bars import lookback
 from closebell.operators.facts import absent_bars, first_versions, stored_bars
+from closebell.operators.indicators import moving_averages
 from closebell.operators.numbering import with_position
-from closebell.operators.star import attach_sector
+from closebell.operators.star import attach_sector, price_panel
 from closebell.operators.validation import coerce_prices
+from closebell.plans.bucketing import save_bucketed
 from closebell.queries.catalog import all_queries
 from closebell.sources.dataset import Dataset
 from closebell.sources.staging import DELIVERY_ORDER
@@ -56,6 +58,17 @@ def test_large_dimensions_are_not_broadcast_and_the_windows_reuse_their_join(spa
     assert "Exchange" not in steps[: steps.index("SortMergeJoin")]
 
 
+def test_a_bucketed_warehouse_needs_no_shuffle_of_the_facts(spark, sample_dir, plan, tmp_path):
+    data = Dataset(spark, sample_dir)
+    spark.sql(f"CREATE SCHEMA reporting LOCATION '{tmp_path}'")
+    bucketed = save_bucketed(data.star(), "reporting", buckets=8)
+    with settings(spark, NOTHING_IS_SMALL):
+        averages = moving_averages(price_panel(bucketed))
+        steps = plan(averages)
+    assert "Exchange" not in steps[: steps.index("reporting.fact_prices")]
+    assert sorted(tuples(averages)) == sorted(tuples(moving_averages(data.panel())))
+
+
 @pytest.mark.parametrize("name", ["market_kpis", "total_returns", "monthly_bars", "earliest_rows", "latest_volatility"])
 def test_summaries_shrink_the_facts_before_any_shuffle(spark, plan, name):
     with settings(spark, NOTHING_IS_SMALL):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def data_dir(request):
 def test_return_quantiles(spark, data_dir):
     returns = {name: sorted(values) for name, values in sector_returns_of(Dataset(spark, data_dir).panel()).items()}
     estimates = analytics.approx_return_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in estimates) == [(name, point) for name in sorted(returns) for point in PERCENT_POINTS]
+    assert sorted(row[:2] for row in estimates) == list(product(sorted(returns), PERCENT_POINTS))
     for sector, point, count, estimate in estimates:
         assert count == len(returns[sector])
         lowest = max(math.floor((point / 100 - 0.001) * count), 1)
@@ -45,7 +46,8 @@ def test_staging_profile(spark, data_dir):
 
 
 def test_heavy_tickers(spark, data_dir):
-    counts = Counter(ticker for (ticker,) in connect(data_dir).sql("SELECT ticker FROM raw_prices").fetchall() if ticker)
+    staged = connect(data_dir).sql("SELECT ticker FROM raw_prices").fetchall()
+    counts = Counter(ticker for (ticker,) in staged if ticker)
     total = counts.total()
     expected = [(ticker, rows, total) for ticker, rows in counts.items() if 100 * rows >= total]
     assert sorted(tuples(quality.approx_heavy_tickers(spark, data_dir))) == sorted(expected)

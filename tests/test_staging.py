@@ -12,7 +12,7 @@ from closebell.queries import expected_sql, ingestion, loading
 from closebell.schemas import RAW_PRICES, STAGED_TEXT, STAGING_COLUMNS
 from closebell.sources import staging, untidy
 from tests.awkward import HEADER, awkward_tables
-from tests.builders import delivered, frame, staged_row, tuples, write_dataset
+from tests.builders import delivered, frame, settings, staged_row, tuples, write_dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -77,6 +77,16 @@ def test_the_strict_reader_marks_lines_of_the_wrong_length(spark, tmp_path):
     assert tuples(rows.select("ticker").dropna()) == [("A",)]
 
 
+def test_a_large_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):
+    lines = [f"2025-01-02,A,X,1,1,1,1,{number}" for number in range(5000)]
+    (tmp_path / "all.csv").write_text("\n".join([HEADER, *lines, "cut,off"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = staging.read_raw_csv(spark, str(tmp_path), line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 10
+        read_back = tuples(rows.orderBy(*staging.FILE_ORDER), "volume", "fault")
+    assert read_back == [(str(number), None) for number in range(5000)] + [(None, "malformed_line")]
+
+
 def test_deliveries_keep_their_order_and_land_only_once(spark, tmp_path):
     rows = delivered([staged_row("a", "A"), staged_row("b", "B")], [staged_row("c", "C")])
     staging.land_deliveries(frame(spark, RAW_PRICES, rows), str(tmp_path))
@@ -106,7 +116,7 @@ def test_untidy_files_are_read_from_a_folder(spark, tmp_path):
     for name, body in files:
         (tmp_path / name).write_bytes((body or "").encode())
     rows = untidy.intact_rows(untidy.read_untidy_csv(spark, str(tmp_path)))
-    assert tuples(rows.orderBy(*staging.FILE_ORDER), "file_name", *STAGING_COLUMNS) == list(lines_by_csv_module(files))
+    assert tuples(rows.orderBy(*untidy.LINE_ORDER), "file_name", *STAGING_COLUMNS) == list(lines_by_csv_module(files))
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])

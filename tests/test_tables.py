@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from closebell.operators.star import labelled_prices
 from closebell.plans.load import load_rows
 from closebell.schemas import COMPANY_NAMES, LONG, RAW_PRICES, layout
-from closebell.session import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from closebell.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_space
 from closebell.sources.database import Database, DatabaseTable
+from closebell.sources.folders import exists
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import BranchTable, FolderTable, KeyedTable, no_rows
 from closebell.sources.warehouse import Warehouse
@@ -75,7 +76,7 @@ def test_a_database_refuses_a_whole_append_for_one_bad_row(spark, database):
 
 
 def test_the_load_runs_against_a_database(spark, database, tmp_path):
-    warehouse = Warehouse.in_database(spark, database, str(tmp_path))
+    warehouse = Warehouse.at(spark, str(tmp_path), database)
     for rows in ([staged_row(day(1), "A", 5)], [staged_row(day(1), "A", 6), staged_row(day(2), "A", 7)]):
         load_rows(frame(spark, RAW_PRICES, delivered(rows)), warehouse, no_rows(spark, COMPANY_NAMES), DELIVERY_ORDER)
     prices = tuples(labelled_prices(warehouse.star()), "ticker", "sector_name", "date", "close")
@@ -114,6 +115,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in materialize(pairs(spark, 0, 4), "test").inputFiles())
 
 
+def test_a_scratch_space_discards_only_its_own_folders(spark):
+    earlier = scratch_folder(spark, "test")
+    with scratch_space(spark):
+        inside = scratch_folder(spark, "test")
+        assert exists(spark, inside)
+    assert exists(spark, earlier) and not exists(spark, inside)
+
+
 def test_a_cluster_gets_no_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
