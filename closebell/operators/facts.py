@@ -19,14 +19,14 @@ from closebell.schemas import BAR_KEY, BAR_VALUES, FACT_PRICES
 FACT_KEY = ["stock_id", "date"]
 
 
-def first_versions(valid: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first row of each ticker and day in arrival order; without one, the row with the least values."""
-    return _pick_versions(valid, order_by, F.min)
+def first_versions(valid: DataFrame, order_by: Sequence[str], values: Sequence[str] = BAR_VALUES) -> DataFrame:
+    """The first row of each ticker and day in arrival order; without one, the row with the least ``values``."""
+    return _pick_versions(valid, [*order_by, *values], F.min)
 
 
 def newest_versions(valid: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """The last row of each ticker and day in arrival order."""
-    return _pick_versions(valid, order_by, F.max)
+    return _pick_versions(valid, [*order_by, *BAR_VALUES], F.max)
 
 
 def stored_bars(fact_prices: DataFrame, dim_stock: DataFrame) -> DataFrame:
@@ -124,6 +124,6 @@ def restated_facts(newest: DataFrame, fact_prices: DataFrame) -> DataFrame:
     return overlaid.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
 
 
-def _pick_versions(valid: DataFrame, order_by: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
-    version = pick(F.struct(*order_by, *BAR_VALUES)).alias("version")
+def _pick_versions(valid: DataFrame, columns: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
+    version = pick(F.struct(*columns)).alias("version")
     return valid.groupBy(*BAR_KEY).agg(version).select(*BAR_KEY, "version.*")

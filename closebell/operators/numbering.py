@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.scratch import cached, materialize
+from closebell.scratch import materialize, stored
 
 ID_LANES = 65_536
 
@@ -37,8 +37,8 @@ def with_position(rows: DataFrame, name: str, group: str, order: Sequence[Column
     slice plus the sizes of its group's earlier slices. The sorted rows are stored, because
     sorting again could cut elsewhere.
     """
-    with cached(rows):
-        ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    with stored(rows, "unsorted") as unsorted:
+        ordered = unsorted.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
         tagged = ordered.withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
         sliced = materialize(tagged, "positions")
     sizes = sliced.groupBy(group, "slice").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))

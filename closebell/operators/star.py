@@ -44,7 +44,7 @@ def attach_stocks(rows: DataFrame, star: Star, keep_unassigned: bool = False) ->
     Rows of unknown stocks drop out. So do those of stocks without a known sector, unless
     ``keep_unassigned`` is set.
     """
-    return rows.join(_stocks(star.dim_stock, star.dim_sector, keep_unassigned), "stock_id")
+    return _join_dimensions(rows, "stock_id", star.dim_stock, star.dim_sector, "left" if keep_unassigned else "inner")
 
 
 def price_panel(star: Star, keep_unassigned: bool = False) -> DataFrame:
@@ -63,7 +63,8 @@ def attach_sector(rows: DataFrame, dim_stock: DataFrame, dim_sector: DataFrame)
 
     If the stocks are too many to broadcast, adaptive execution splits the rows of a hot ticker.
     """
-    return rows.join(_stocks(dim_stock, dim_sector).select("ticker", "sector_name"), "ticker")
+    members = dim_stock.select("ticker", "sector_id")
+    return _join_dimensions(rows, "ticker", members, dim_sector, "inner").drop("sector_id")
 
 
 def table_counts(star: Star) -> DataFrame:
@@ -75,7 +76,8 @@ def table_counts(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _stocks(dim_stock: DataFrame, dim_sector: DataFrame, keep_unassigned: bool = False) -> DataFrame:
-    stocks = dim_stock.join(dim_sector, "sector_id", "left" if keep_unassigned else "inner")
-    # Spark sizes a join as the product of its sides, so it can't tell by itself that this one is small.
-    return F.broadcast(stocks) if fits_broadcast(dim_stock, dim_sector) else stocks
+def _join_dimensions(rows: DataFrame, key: str, dim_stock: DataFrame, dim_sector: DataFrame, how: str) -> DataFrame:
+    if fits_broadcast(dim_stock, dim_sector):
+        return rows.join(F.broadcast(dim_stock), key).join(F.broadcast(dim_sector), "sector_id", how)
+    # Sectors are joined to the stocks, not to the rows, which are never to be shuffled by sector.
+    return rows.join(dim_stock.join(dim_sector, "sector_id", how), key)

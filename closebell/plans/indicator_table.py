@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators import series
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, TEXT, layout
-from closebell.scratch import materialize
+from closebell.scratch import materialize, stored
 from closebell.sources.tables import KeyedTable, conform
 
 _MEASURES = ("ma_20", "ma_50", "daily_return_pct")
@@ -33,15 +33,18 @@ class IndicatorTable:
         A late bar also shifts the frames of the bars after it. The upserted rows are returned,
         with an ``outcome`` of ``inserted`` or ``updated``. A repeat changes nothing.
         """
-        nearby = series.around_additions(held.select(*_INPUTS), added.select(*_INPUTS), max(series.AVERAGE_LENGTHS))
-        fresh = conform(_measured(nearby).where("is_affected"), INDICATORS)
-        stored = self.read().select(*BAR_KEY, F.struct(*_MEASURES).alias("stored"))
-        changed = fresh.join(stored, list(BAR_KEY), "left").where(~F.col("stored").eqNullSafe(F.struct(*_MEASURES)))
-        outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("outcome")
-        changes = materialize(changed.select(*INDICATORS.names, outcome), "indicator-changes")
+        with stored(added.select(*_INPUTS), "added-bars") as new_bars:
+            nearby = series.around_additions(held.select(*_INPUTS), new_bars, max(series.AVERAGE_LENGTHS))
+            changes = materialize(self._changes(_measured(nearby).where("is_affected")), "indicator-changes")
         self.table.upsert(changes)
         return changes
 
+    def _changes(self, recomputed: DataFrame) -> DataFrame:
+        measures, old = F.struct(*_MEASURES), F.col("old")
+        current = self.read().select(*BAR_KEY, measures.alias("old"))
+        changed = conform(recomputed, INDICATORS).join(current, list(BAR_KEY), "left").where(~old.eqNullSafe(measures))
+        return changed.withColumn("outcome", F.when(old.isNull(), "inserted").otherwise("updated")).drop("old")
+
 
 def _measured(bars: DataFrame) -> DataFrame:
     return series.with_moving_averages(series.with_returns(bars))

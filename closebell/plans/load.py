@@ -17,7 +17,7 @@ from closebell.operators import dimensions, facts
 from closebell.operators.star import table_counts
 from closebell.operators.validation import check_rows, rejected_rows, valid_rows
 from closebell.schemas import QUARANTINE
-from closebell.scratch import cached
+from closebell.scratch import stored
 from closebell.sources.staging import DELIVERY_ORDER, FILE_ORDER, read_deliveries, read_raw_csv
 from closebell.sources.tables import Table, conform
 from closebell.sources.untidy import LINE_ORDER, read_untidy_csv
@@ -79,7 +79,10 @@ def run_load(
 
 def load_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]) -> LoadReport:
     """Load staged text rows: append new sectors, stocks and prices, and set the bad rows aside."""
-    with cached(check_rows(staged)) as checked, cached(dimensions.sightings(checked, order_by)) as seen:
+    with (
+        stored(check_rows(staged), "checked") as checked,
+        stored(dimensions.sightings(checked, order_by), "sightings") as seen,
+    ):
         new_sectors = seed_sectors(seen, warehouse)
         new_stocks = seed_stocks(seen, warehouse, companies, order_by)
         prices = load_prices(checked, warehouse, order_by)

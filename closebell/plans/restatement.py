@@ -11,7 +11,7 @@ from closebell.operators.facts import newest_versions, restated_facts
 from closebell.operators.star import Star
 from closebell.operators.validation import coerce_prices
 from closebell.schemas import FACT_PRICES, TEXT, layout
-from closebell.scratch import cached
+from closebell.scratch import stored
 from closebell.sources.tables import FolderTable
 
 RESTATED_FACTS = StructType([*FACT_PRICES, *layout(outcome=TEXT)])
@@ -25,7 +25,8 @@ def restate_history(staged: DataFrame, star: Star, target: str, order_by: Sequen
     ids included, so a repeat finds its work done; any other table at ``target`` is an error.
     """
     table = FolderTable(staged.sparkSession, target, RESTATED_FACTS)
-    with cached(resolve_stock_ids(newest_versions(coerce_prices(staged), order_by), star.dim_stock)) as newest:
+    bars = resolve_stock_ids(newest_versions(coerce_prices(staged), order_by), star.dim_stock)
+    with stored(bars.drop("ticker", *order_by), "newest-bars") as newest:
         restated = restated_facts(newest, star.fact_prices)
         if table.read().isEmpty():
             table.append(restated)

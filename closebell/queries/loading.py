@@ -14,7 +14,7 @@ from closebell.plans import load, refresh, restatement
 from closebell.plans.indicator_table import IndicatorTable
 from closebell.queries import AS_OF
 from closebell.schemas import BAR_VALUES, FACT_PRICES, STAGING_COLUMNS
-from closebell.scratch import cached, materialize, scratch_folder
+from closebell.scratch import scratch_folder, stored
 from closebell.sources.database import Database
 from closebell.sources.dataset import Dataset
 from closebell.sources.staging import DELIVERY_ORDER, land_deliveries
@@ -32,8 +32,10 @@ def coerce_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid staged rows whole, and return each with the field at fault."""
-    quarantined = materialize(validation.rejected_rows(validation.check_rows(_staged(spark, data_dir))), "quarantine")
-    return quarantined.select("line_id", "batch_date", "ticker", "bad_field", "bad_value")
+    rejects = validation.rejected_rows(validation.check_rows(_staged(spark, data_dir)))
+    quarantine = open_table(spark, scratch_folder(spark, "quarantine"), rejects.schema)
+    quarantine.append(rejects)
+    return quarantine.read().select("line_id", "batch_date", "ticker", "bad_field", "bad_value")
 
 
 def distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def seed_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen staged sectors and tickers, and return the stocks with the new rows marked."""
     warehouse = Dataset(spark, data_dir).branch("dim_sector", "dim_stock")
-    with cached(dimensions.sightings(_staged(spark, data_dir), DELIVERY_ORDER)) as seen:
+    with stored(dimensions.sightings(_staged(spark, data_dir), DELIVERY_ORDER), "sightings") as seen:
         load.seed_sectors(seen, warehouse)
         load.seed_stocks(seen, warehouse, Dataset(spark, data_dir).table("company_names"), DELIVERY_ORDER)
     stocks = warehouse.dim_stock.read_marked("is_new").join(warehouse.dim_sector.read(), "sector_id", "left")
@@ -84,7 +86,7 @@ def seed_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the staged prices that known stocks lack, and return the inserted facts."""
     warehouse = Dataset(spark, data_dir).branch("dim_stock", "fact_prices")
-    with cached(validation.check_rows(_staged(spark, data_dir))) as checked:
+    with stored(validation.check_rows(_staged(spark, data_dir)), "checked") as checked:
         counts = load.load_prices(checked, warehouse, DELIVERY_ORDER)
     log.info("%s", counts)
     return warehouse.fact_prices.added.read()
@@ -162,19 +164,19 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts anew with each bar's newest staged version, and return them with what happened to each."""
-    stored, target = Dataset(spark, data_dir).star("dim_stock", "fact_prices"), scratch_folder(spark, "restated")
-    return restatement.restate_history(_staged(spark, data_dir), stored, target, DELIVERY_ORDER).drop("price_id")
+    tables, target = Dataset(spark, data_dir).star("dim_stock", "fact_prices"), scratch_folder(spark, "restated")
+    return restatement.restate_history(_staged(spark, data_dir), tables, target, DELIVERY_ORDER).drop("price_id")
 
 
 def refresh_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indicators, add the staged bars of stored stocks, and return the rows that this changes."""
-    stored = Dataset(spark, data_dir).star()
-    held = star.price_panel(stored)
+    tables = Dataset(spark, data_dir).star()
+    held = star.price_panel(tables)
     table = IndicatorTable(spark, scratch_folder(spark, "indicators"))
     table.build(held)
     bars = facts.first_versions(validation.coerce_prices(_staged(spark, data_dir)), DELIVERY_ORDER)
-    added = star.attach_sector(facts.absent_bars(bars, held), stored.dim_stock, stored.dim_sector)
-    return table.refresh(held, materialize(added.select("ticker", "date", "close"), "added-bars"))
+    added = star.attach_sector(facts.absent_bars(bars, held), tables.dim_stock, tables.dim_sector)
+    return table.refresh(held, added)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

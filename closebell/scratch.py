@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate results: the folder that all executors share, or Spark's cache."""
+"""Intermediate results, kept in the folder that all executors share so that they outlive any of them."""
 
 import tempfile
 import uuid
@@ -24,12 +24,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
-    The copy outlives any executor. It also tells Spark the true size of the rows, so a join
-    broadcasts them only if they turned out to be small.
+    Besides cutting the lineage, this tells Spark the true size of the rows, so a join broadcasts
+    them only if they turned out to be small.
     """
-    path = _unused_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _unused_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the actions inside a block, after which the copy is discarded."""
+    with temporary_folder(rows.sparkSession, _space(rows.sparkSession), purpose) as path:
+        yield _write_and_read(rows, path)
 
 
 @contextmanager
@@ -47,19 +52,17 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _open_spaces.remove(space)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _unused_path(spark: SparkSession, purpose: str) -> str:
-    space = _open_spaces[-1] if _open_spaces else f"{_shared_folder(spark)}/closebell"
-    return f"{space}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_space(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _space(spark: SparkSession) -> str:
+    return _open_spaces[-1] if _open_spaces else f"{_shared_folder(spark)}/closebell"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -11,7 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress to a few bytes but take real work, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that follow a landing folder of daily deliveries.
 
-Bars may come years late and must still count, so there are no watermarks. State is kept in
-stored tables rather than in the state store, where it can be queried, is pruned by column and
-date, and is pre-aggregated against however skewed a batch.
+Bars may come years late and must still count, so there are no watermarks and nothing expires.
+State that large is kept in Parquet tables rather than in Spark's state store: there it can be
+queried, a batch reads only the columns and days it needs, and a warehouse can serve as its start.
 """

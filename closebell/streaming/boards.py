@@ -9,13 +9,12 @@ from closebell.operators import dimensions, series
 from closebell.operators.bars import union_bars
 from closebell.operators.facts import first_versions
 from closebell.operators.indicators import doubles
-from closebell.operators.validation import check_rows, coerce_prices, valid_rows
+from closebell.operators.validation import coerce_prices, valid_rows
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, LONG, MONEY, TEXT, layout
-from closebell.scratch import cached
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable, KeyedTable
 from closebell.streaming.job import DeliveryJob
-from closebell.streaming.ledger import BarLedger
+from closebell.streaming.ledger import LIVE_VALUES, BarLedger, checked_batch, first_day
 
 _TWO_NEWEST_BARS = layout(ticker=TEXT, date=DAY, close=MONEY, volume=LONG, prev_date=DAY, prev_close=MONEY)
 _MEMBERS = layout(ticker=TEXT, sector_name=TEXT)
@@ -45,7 +44,8 @@ class LatestBars(DeliveryJob):
         newest = F.struct("date", "close", "volume")
         second = F.struct(F.col("prev_date").alias("date"), F.col("prev_close").alias("close"), "volume")
         held = self.board.read(before=batch_id).select("ticker", F.inline(F.array(newest, second))).dropna()
-        bars = union_bars(held, series.latest_bars(first_versions(coerce_prices(staged), DELIVERY_ORDER), 2))
+        arrived = first_versions(coerce_prices(staged), DELIVERY_ORDER, LIVE_VALUES)
+        bars = union_bars(held, series.latest_bars(arrived, 2))
 
         # A held bar has no batch date, which sorts it ahead of a repeat of its day.
         newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"), F.asc_nulls_first("batch_date"))
@@ -76,10 +76,10 @@ class SectorCloses(DeliveryJob):
         return self.totals.read().withColumn("avg_close", mean).drop("close_sum")
 
     def process(self, staged: DataFrame, batch_id: int) -> None:
-        with cached(check_rows(staged)) as checked:
+        with checked_batch(staged) as checked:
             tickers = dimensions.first_sectors(dimensions.sightings(checked, DELIVERY_ORDER), DELIVERY_ORDER)
             self.members.append(tickers.join(self.members.read(), "ticker", "left_anti"), batch_id)
-            _, added = self.ledger.admit(valid_rows(checked), batch_id)
+            _, added = self.ledger.admit(valid_rows(checked), batch_id, since=first_day(checked))
         gains = added.join(self.members.read().dropna(), "ticker").withColumns(
             {"stock_count": F.lit(1), "close_sum": F.col("close"), "is_gain": F.lit(True)}
         )

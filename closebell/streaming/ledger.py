@@ -1,13 +1,20 @@
 """The bars that a stream has seen, against which it tells new ones from repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebell.operators.bars import union_bars
 from closebell.operators.facts import absent_bars, first_versions
-from closebell.schemas import DAY, LONG, MONEY, TEXT, layout
+from closebell.operators.validation import check_rows
+from closebell.schemas import BAR_KEY, DAY, LONG, MONEY, TEXT, layout
+from closebell.scratch import stored
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable, no_rows
 
+# The only values of a bar that the live tables use.
+LIVE_VALUES = ("close", "volume")
 _ARRIVED_BARS = layout(ticker=TEXT, date=DAY, close=MONEY, volume=LONG, batch_date=DAY)
 
 
@@ -18,12 +25,26 @@ class BarLedger:
         self.arrivals = FolderTable(spark, path, _ARRIVED_BARS)
         self.opening = no_rows(spark, _ARRIVED_BARS) if opening is None else opening
 
-    def admit(self, valid: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def admit(self, valid: DataFrame, batch_id: int, since: Column | None = None) -> tuple[DataFrame, DataFrame]:
         """Record a micro-batch's valid rows. Returns the bars held before it and the bars it added.
 
-        Both come from storage and are the same however often the batch is replayed.
+        Both come from storage and are the same however often the batch is replayed. A job that
+        needs no older bars passes the batch's first day as ``since``, which lets scans skip them.
         """
         earlier = self.arrivals.read_commits(self.arrivals.commits(before=batch_id))
         held = union_bars(self.opening, earlier).select(*_ARRIVED_BARS.names)
-        self.arrivals.append(absent_bars(first_versions(valid, DELIVERY_ORDER), held), batch_id)
+        if since is not None:
+            held = held.where(F.col("date") >= since)
+        self.arrivals.append(absent_bars(first_versions(valid, DELIVERY_ORDER, LIVE_VALUES), held), batch_id)
         return held, self.arrivals.read_commits([batch_id])
+
+
+def checked_batch(staged: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A micro-batch validated once and stored, for a job that reads it several times."""
+    needed = (*BAR_KEY, *DELIVERY_ORDER, *LIVE_VALUES, "sector", "bad_field")
+    return stored(check_rows(staged).select(*needed), "checked")
+
+
+def first_day(bars: DataFrame) -> Column:
+    """The earliest date among ``bars``."""
+    return bars.agg(F.min("date")).scalar()

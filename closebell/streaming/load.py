@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebell.operators.validation import check_rows, valid_rows
+from closebell.operators.validation import valid_rows
 from closebell.plans.load import load_rows
 from closebell.schemas import DAY, LONG, layout
-from closebell.scratch import cached
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable
 from closebell.sources.warehouse import Warehouse, open_warehouse
 from closebell.streaming.job import DeliveryJob
-from closebell.streaming.ledger import BarLedger
+from closebell.streaming.ledger import BarLedger, checked_batch, first_day
 
 _AUDIT = layout(batch_date=DAY, input_rows=LONG, rejected=LONG, inserted=LONG, conflicts=LONG, late_inserts=LONG)
 
@@ -48,8 +47,8 @@ class LoadAudit(DeliveryJob):
         return self.audit.read()
 
     def process(self, staged: DataFrame, batch_id: int) -> None:
-        with cached(check_rows(staged)) as checked:
-            held, added = self.ledger.admit(valid_rows(checked), batch_id)
+        with checked_batch(staged) as checked:
+            held, added = self.ledger.admit(valid_rows(checked), batch_id, since=first_day(checked))
             rows = checked.groupBy("batch_date").agg(
                 F.count("*").alias("input_rows"), F.count("bad_field").alias("rejected")
             )
