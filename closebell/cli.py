@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from closebell import schemas
 from closebell.operators.facts import stored_bars
-from closebell.operators.star import Star
+from closebell.operators.star import Star, price_panel
 from closebell.operators.symbols import symbol_universe
+from closebell.plans.indicator_table import IndicatorTable
 from closebell.plans.ingestion import IngestionReport, run_ingestion
 from closebell.plans.load import LAYOUTS, run_load
 from closebell.plans.pages import PAGES, build_page
@@ -76,6 +77,12 @@ def restate(spark: SparkSession, args: Arguments) -> None:
     restated.groupBy("outcome").count().show()
 
 
+def indicators(spark: SparkSession, args: Arguments) -> None:
+    """Bring a stored table of moving averages and returns up to date with the warehouse."""
+    changes = IndicatorTable(spark, args.table).catch_up(price_panel(_stored_star(_warehouse(spark, args))))
+    changes.groupBy("outcome").count().show()
+
+
 def page(spark: SparkSession, args: Arguments) -> None:
     """Produce all tables of a report page."""
     choices = {name: vars(args)[name] for name in ("ticker", "spikes_only") if vars(args)[name] is not None}
@@ -181,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command(restate, _staging_options, _warehouse_options)
     options.add_argument("--target", required=True, help="new folder for the restated fact table")
 
+    options = command(indicators, _warehouse_options)
+    options.add_argument("--table", required=True, help="folder of the indicator table, which may be new")
+
     options = command(page, _warehouse_options, _output_options)
     options.add_argument("name", choices=PAGES)
     options.add_argument("--ticker", help="one stock instead of all")

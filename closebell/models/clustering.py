@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators import series
+from closebell.operators.joins import look_up
 from closebell.operators.numbering import with_position
 from closebell.scratch import materialize
 
@@ -48,7 +49,7 @@ def _with_ranks(profiles: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("figure") == figure, F.col(column)))
 
     return (
-        placed.join(ranks, ["figure", "value"])
+        look_up(placed, ranks, ["figure", "value"])
         .groupBy("ticker")
         .agg(
             *(pick(figure, "value").alias(figure) for figure in FIGURES),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators import series
+from closebell.operators.joins import look_up
 from closebell.scratch import materialize
 
 # Periods are two quarters long and start every quarter, so each day lies in two of them.
@@ -111,7 +112,7 @@ def _with_leaders(histories: DataFrame) -> DataFrame:
     fingerprint = F.struct(F.xxhash64("days", "returns"), F.xxhash64("returns", "days"))
     stocks = histories.select("stock_id", "ticker", fingerprint.alias("fingerprint"))
     groups = stocks.groupBy("fingerprint").agg(F.min("stock_id").alias("leader"), _tile_count())
-    return stocks.join(groups, "fingerprint").drop("fingerprint")
+    return look_up(stocks, groups, "fingerprint").drop("fingerprint")
 
 
 def _candidates(leaders: DataFrame, hashing: _Hashing) -> DataFrame:
@@ -121,7 +122,7 @@ def _candidates(leaders: DataFrame, hashing: _Hashing) -> DataFrame:
     hashes = materialize(signatures, "signatures").select("*", F.posexplode("hashes").alias("slot", "hash"))
     entries = hashes.select(F.xxhash64("period", "slot", "hash").alias("bucket"), "id", "front", "back")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), _tile_count())
-    shared = entries.join(buckets.where(F.col("size") > 1).drop("size"), "bucket")
+    shared = look_up(entries, buckets.where(F.col("size") > 1).drop("size"), "bucket")
 
     left, right = (shared.withColumnsRenamed({c: f"{c}_{side}" for c in ("id", "front", "back")}) for side in "ab")
     met = _tiled_join(left, "id_a", right, "id_b", on="bucket")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closebell.functions.arithmetic import percent_change, rounded_percent_change
 from closebell.operators import series
 from closebell.operators.indicators import doubles
+from closebell.operators.joins import look_up
 from closebell.operators.star import Star, attach_stocks
 
 
@@ -55,7 +56,7 @@ def stock_summary(totals: DataFrame) -> DataFrame:
 def stocks_against_sectors(totals: DataFrame) -> DataFrame:
     """``stock_summary`` with the mean return of each stock's sector beside it, to one place."""
     sectors = sector_returns(totals).select("sector_name", F.round("avg_return_pct", 1).alias("sector_return_pct"))
-    return stock_summary(totals.join(sectors, "sector_name").select(*totals.columns, "sector_return_pct"))
+    return stock_summary(look_up(totals, sectors, "sector_name").select(*totals.columns, "sector_return_pct"))
 
 
 def market_breadth(panel: DataFrame) -> DataFrame:

@@ -43,5 +43,6 @@ def with_position(rows: DataFrame, name: str, group: str, order: Sequence[Column
         sliced = materialize(tagged, "positions")
     sizes = sliced.groupBy(group, "slice").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     rows_so_far = F.sum("size").over(Window.partitionBy(group).orderBy("slice"))
-    shifts = materialize(sizes.select(group, "slice", (rows_so_far - F.col("last_serial")).alias("shift")), "shifts")
-    return sliced.join(shifts, [group, "slice"]).select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+    shifts = sizes.select(F.struct(group, "slice").alias("part"), (rows_so_far - F.col("last_serial")).alias("shift"))
+    shifted = sliced.withColumn("part", F.struct(group, "slice")).join(materialize(shifts, "shifts"), "part")
+    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))

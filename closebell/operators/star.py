@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.operators.joins import fits_broadcast
 from closebell.schemas import BAR_VALUES
-from closebell.session import fits_broadcast
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.operators.joins import look_up
 from closebell.schemas import COMPANY_NAMES, WATCHLIST
 
 
@@ -29,4 +30,4 @@ def universe_from_mappings(spark: SparkSession, sectors: Mapping[str, str], comp
 
 def tag_bars(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Stamp each bar with its symbol's ``sector``; null for symbols that aren't watched."""
-    return bars.join(symbols.select("ticker", "sector"), "ticker", "left")
+    return look_up(bars, symbols.select("ticker", "sector"), "ticker", "left")

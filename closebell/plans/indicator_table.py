@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators import series
+from closebell.operators.facts import absent_bars
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, TEXT, layout
 from closebell.scratch import materialize, stored
 from closebell.sources.tables import KeyedTable, conform
@@ -39,6 +40,11 @@ class IndicatorTable:
         self.table.upsert(changes)
         return changes
 
+    def catch_up(self, panel: DataFrame) -> DataFrame:
+        """``refresh`` with whichever bars of ``panel`` the table lacks, however many loads ago they came."""
+        with stored(absent_bars(panel.select(*_INPUTS), self.read()), "missing-bars") as added:
+            return self.refresh(absent_bars(panel, added), added)
+
     def _changes(self, recomputed: DataFrame) -> DataFrame:
         measures, old = F.struct(*_MEASURES), F.col("old")
         current = self.read().select(*BAR_KEY, measures.alias("old"))

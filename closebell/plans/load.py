@@ -49,6 +49,7 @@ class PriceCounts:
     """Every input row is skipped (no known ticker), rejected (invalid) or attempted.
 
     ``faults`` counts the unloadable input by what is wrong with it: a field, the line or the file.
+    A malformed line or refused file counts as one skipped row.
     """
 
     input_rows: int
@@ -60,12 +61,18 @@ class PriceCounts:
 
 
 @dataclass(frozen=True)
-class LoadReport:
-    """What a load added, and the size of the three tables afterwards."""
+class Additions:
+    """What a load added to each table."""
 
     new_sectors: int
     new_stocks: int
     prices: PriceCounts
+
+
+@dataclass(frozen=True)
+class LoadReport(Additions):
+    """The additions, and the size of the three tables afterwards."""
+
     table_counts: dict[str, int]
 
 
@@ -78,7 +85,14 @@ def run_load(
 
 
 def load_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]) -> LoadReport:
-    """Load staged text rows: append new sectors, stocks and prices, and set the bad rows aside."""
+    """``add_rows``, verified by counting the stored tables."""
+    report = LoadReport(**vars(add_rows(staged, warehouse, companies, order_by)), table_counts=count_tables(warehouse))
+    log.info("rows stored: %s", report.table_counts)
+    return report
+
+
+def add_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]) -> Additions:
+    """Append the new sectors, stocks and prices among staged text rows, and set the bad rows aside."""
     with (
         stored(check_rows(staged), "checked") as checked,
         stored(dimensions.sightings(checked, order_by), "sightings") as seen,
@@ -88,9 +102,9 @@ def load_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, ord
         prices = load_prices(checked, warehouse, order_by)
         if prices.faults:
             quarantine_rejects(checked, warehouse.quarantine, order_by)
-    report = LoadReport(new_sectors, new_stocks, prices, count_tables(warehouse))
-    log.info("%s", report)
-    return report
+    additions = Additions(new_sectors, new_stocks, prices)
+    log.info("%s", additions)
+    return additions
 
 
 def seed_sectors(seen: DataFrame, warehouse: Warehouse) -> int:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # No result depends on any of these.
 DEFAULT_SETTINGS = {
@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress to a few bytes but take real work, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A load compiles more classes than the default cache holds, and a stream needs them again every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,9 +22,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session for the library's jobs. Sizing is left to the cluster's own configuration."""
     builder = SparkSession.builder.appName("closebell").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def fits_broadcast(*tables: DataFrame) -> bool:
-    """Whether the tables together are within the session's broadcast threshold, by Spark's estimate."""
-    threshold = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables) <= threshold

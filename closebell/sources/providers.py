@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType
 
 from closebell.functions.parsing import parse_day, parse_volume
 from closebell.operators.bars import adjust_prices, between_days, normalize_columns, plain_name, union_bars
+from closebell.operators.joins import look_up
 from closebell.schemas import DOUBLE, PRICES, STAGING_COLUMNS, TEXT, layout
 from closebell.scratch import materialize
 from closebell.sources.exports import parse_exports
@@ -52,8 +53,8 @@ class TableProvider:
         reason = F.coalesce(F.max(F.struct("failed_at", "message"))["message"], F.lit("request failed"))
         failures = self.errors.groupBy("ticker").agg(reason.alias("error")).join(symbols, "ticker")
         answered = symbols.join(self.errors.select("ticker").distinct(), "ticker", "left_anti")
-        bars = adjust_prices(between_days(normalize_columns(self.bars), start, end)).join(answered, "ticker")
-        return union_bars(bars, failures).select(*FETCHED_COLUMNS)
+        bars = adjust_prices(between_days(normalize_columns(self.bars), start, end))
+        return union_bars(look_up(bars, answered, "ticker"), failures).select(*FETCHED_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class ExportProvider:
 
     def fetch(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
         """An unreadable export counts as an empty answer."""
-        bars = between_days(parse_exports(self.files), start, end).join(symbols, "ticker")
+        bars = look_up(between_days(parse_exports(self.files), start, end), symbols, "ticker")
         return bars.select(*STAGING_COLUMNS, F.lit(None).cast(TEXT).alias("error"))
 
 

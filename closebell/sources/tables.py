@@ -114,12 +114,18 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given revision."""
         snapshot, changes = self._live_commits(before)
-        rows = self.snapshots.read_commits(snapshot).unionByName(self.changes.read_commits(changes))
-        if len(snapshot + changes) > 1:
-            values = [name for name in self.schema.names if name not in self.key]
+        if snapshot:
+            oldest = self.snapshots.read_commits(snapshot)
+        else:
+            oldest, changes = self.changes.read_commits(changes[:1]), changes[1:]
+        later = self.changes.read_commits(changes)
+        # While the later changes are few, Spark broadcasts their keys and the bulk is never shuffled.
+        untouched = oldest.join(later, list(self.key), "left_anti")
+        if len(changes) > 1:
+            values = [name for name in later.columns if name not in self.key]
             newest = F.max_by(F.struct(*values), "revision").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return rows.select(*self.schema.names)
+            later = later.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return untouched.unionByName(later).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> int:
         """Insert or replace ``rows``, one per key. Repeating a stored ``revision`` does nothing."""

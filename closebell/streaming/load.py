@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.operators.validation import valid_rows
-from closebell.plans.load import load_rows
+from closebell.plans.load import add_rows
 from closebell.schemas import DAY, LONG, layout
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable
@@ -24,7 +24,7 @@ class IncrementalLoad(DeliveryJob):
         self.companies = companies
 
     def process(self, staged: DataFrame, batch_id: int) -> None:
-        load_rows(staged, self.warehouse, self.companies, DELIVERY_ORDER)
+        add_rows(staged, self.warehouse, self.companies, DELIVERY_ORDER)
 
 
 def incremental_load(

@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    # These two only shorten the planning of the many tiny queries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Far from UTC, so that any dependence on the time zone shifts a date.
     "spark.sql.session.timeZone": "Pacific/Honolulu",
 }

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebell.cli import main
+from closebell.plans.indicator_table import IndicatorTable
 from closebell.schemas import PROVIDER_BARS, RAW_PRICES
 from closebell.sources.staging import land_deliveries
 from closebell.sources.warehouse import Warehouse
@@ -61,12 +62,14 @@ def test_fetching_nothing_is_a_failure(run, fetch_options):
     assert run(f"refresh {fetch_options} --as-of 2020-01-01 --warehouse @warehouse") == 1
 
 
-def test_follow_watch_and_restate(spark, run, output, tmp_path):
+def test_commands_that_start_from_deliveries(spark, run, output, tmp_path):
     rows = delivered([staged_row(day(1), "A", 10)], [staged_row(day(1), "A", 11), staged_row(day(2), "A", 12)])
     land_deliveries(frame(spark, RAW_PRICES, rows), str(tmp_path / "landing"))
     run("follow --landing @landing --warehouse @warehouse --checkpoint @checkpoint")
     run("watch load-audit --landing @landing --state @audit --history @warehouse --output @out")
     assert output("out/load-audit", "input_rows", "conflicts") == [(1, 1), (2, 2)]
+    run("indicators --warehouse @warehouse --table @indicators")
+    assert sorted(tuples(IndicatorTable(spark, str(tmp_path / "indicators")).read(), "ma_20")) == [(10,), (11,)]
     run("restate --staging @landing --layout deliveries --warehouse @warehouse --target @restated")
     assert output("restated", "close", "outcome") == [(11, "updated"), (12, "kept")]
 

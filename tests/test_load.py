@@ -173,7 +173,7 @@ def test_a_refreshed_indicator_table_equals_a_full_recomputation(spark, tmp_path
     recomputed.build(panel_of(spark, bars))
     table.build(held)
 
-    changes = table.refresh(held, added).collect()
+    changes = table.catch_up(panel_of(spark, bars)).collect()
 
     assert_same_rows(table.read().collect(), recomputed.read().collect())
     assert sum(row.outcome == "inserted" for row in changes) == len(late)

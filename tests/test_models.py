@@ -177,10 +177,12 @@ def pairs_by_hand(panel):
             yield a, b, len(returns[[a, b]].dropna()), correlation
 
 
-def test_comoving_pairs_equal_a_comparison_of_all_pairs(spark, large_dir):
-    expected = list(pairs_by_hand(Dataset(spark, large_dir).panel()))
-    assert len(expected) > 20
-    assert_same_rows(models.comoving_stock_pairs(spark, large_dir).collect(), expected)
+@pytest.mark.parametrize(("dataset", "at_least"), [("sample_dir", 3), ("large_dir", 21)])
+def test_comoving_pairs_equal_a_comparison_of_all_pairs(spark, request, dataset, at_least):
+    data_dir = request.getfixturevalue(dataset)
+    expected = list(pairs_by_hand(Dataset(spark, data_dir).panel()))
+    assert len(expected) >= at_least
+    assert_same_rows(models.comoving_stock_pairs(spark, data_dir).collect(), expected)
 
 
 def test_comoving_pairs_among_copies_late_listings_and_shared_jumps(spark, monkeypatch):

@@ -1,7 +1,7 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from closebell.operators.bars import lookback
 from closebell.operators.facts import absent_bars, first_versions, stored_bars
 from closebell.operators.indicators import moving_averages
+from closebell.operators.joins import look_up
 from closebell.operators.numbering import with_position
 from closebell.operators.star import attach_sector, price_panel
 from closebell.operators.validation import coerce_prices
 from closebell.plans.bucketing import save_bucketed
 from closebell.queries.catalog import all_queries
+from closebell.schemas import PROVIDER_ERRORS
 from closebell.sources.dataset import Dataset
+from closebell.sources.providers import TableProvider
 from closebell.sources.staging import DELIVERY_ORDER
-from tests.builders import history, settings, star_of, tuples
+from tests.builders import day, frame, history, settings, star_of, tuples
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 PER_STOCK = [
@@ -99,24 +102,41 @@ def test_staged_fields_are_parsed_once_and_repeats_dropped_before_the_shuffle(sp
     assert "partial_min" in steps[: steps.index("FileScan")].rpartition("Exchange")[2]
 
 
-def test_a_hot_ticker_s_rows_are_split_over_tasks(spark):
+def joined_to_stocks(bars, star):
+    return attach_sector(bars, star.dim_stock, star.dim_sector)
+
+
+def fetched_for_stocks(bars, star):
+    errors = frame(bars.sparkSession, PROVIDER_ERRORS, [("OTHER", datetime(2025, 1, 1), None)])
+    return TableProvider(bars, errors).fetch(star.dim_stock.withColumn("sector", F.lit("Tech")), day(0), day(1))
+
+
+def joined_to_own_counts(bars, star):
+    return look_up(bars, bars.groupBy("ticker").count(), "ticker")
+
+
+@pytest.mark.parametrize("join", [joined_to_stocks, fetched_for_stocks, joined_to_own_counts])
+def test_a_hot_ticker_s_rows_are_split_over_tasks(spark, join):
     star = star_of(spark, [bar for n in range(200) for bar in history(str(n), [1])])
-    ticker = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 200).cast("string")
-    rows = spark.range(300_000, numPartitions=16).select(ticker.alias("ticker"), F.xxhash64("id").alias("payload"))
+    bars = spark.range(300_000, numPartitions=16).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 200).cast("string").alias("ticker"),
+        F.lit(day(0)).alias("date"),
+        F.xxhash64("id").alias("volume"),
+    )
     in_miniature = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
     }
     with settings(spark, NOTHING_IS_SMALL | in_miniature):
-        tasks = attach_sector(rows, star.dim_stock, star.dim_sector).withColumn("task", F.spark_partition_id())
-        sizes = [row.rows for row in tasks.groupBy("task").agg(F.count("*").alias("rows"), F.max("payload")).collect()]
+        tasks = join(bars, star).withColumn("task", F.spark_partition_id())
+        sizes = [row.rows for row in tasks.groupBy("task").agg(F.count("*").alias("rows"), F.max("volume")).collect()]
     assert sum(sizes) == 300_000
     assert max(sizes) < 30_000
 
 
 def test_positions_run_on_across_the_slices_of_a_hot_group(spark):
-    group = F.when(F.col("id") % 3 > 0, "hot").otherwise((F.col("id") % 5).cast("string"))
+    group = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 5 > 0, (F.col("id") % 5).cast("string"))
     rows = spark.range(3000).withColumns({"group": group, "score": F.col("id") % 7})
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         placed = tuples(with_position(rows, "place", "group", [F.desc("score"), "id"]))
