@@ -104,8 +104,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Load deliveries into the warehouse as they land."""
-    job = IncrementalLoad(_warehouse(spark, args), _companies(spark, args))
-    job.start(args.landing, args.checkpoint, args.every).awaitTermination()
+    job = IncrementalLoad(_warehouse(spark, args), args.checkpoint, _companies(spark, args))
+    job.start(args.landing, args.every).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -117,7 +117,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         history = _stored_star(Warehouse.at(spark, args.history))
         options["opening"] = stored_bars(history.fact_prices, history.dim_stock)
     job = {**_BOARDS, **_MONITORS}[args.table](spark, args.state, **options)
-    job.start(args.landing, f"{args.state}/checkpoint", args.every).awaitTermination()
+    job.start(args.landing, args.every).awaitTermination()
     _deliver({args.table: job.read()}, args.output)
 
 
@@ -210,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(watch, _stream_options, _output_options)
     options.add_argument("table", choices=[*_BOARDS, *_MONITORS])
     options.add_argument("--state", required=True, help="folder for the live table and its checkpoint")
-    options.add_argument("--history", help="warehouse whose bars count as held before the first delivery")
+    options.add_argument("--history", help="warehouse whose bars count as held; watch a delivery before loading it")
     return parser
 
 

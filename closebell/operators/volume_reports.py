@@ -45,26 +45,22 @@ def anomaly_detail(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> Data
 
 def anomaly_counts(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
     """The number of covered days per stock under each setting of ``spikes_only``, largest first."""
-    counts = [F.struct(F.lit(mode).alias("spikes_only"), _days(mode).alias("anomaly_count")) for mode in modes]
-    stocks = _stock_tallies(panel).select("ticker", "sector_name", F.inline(F.array(*counts)))
-    affected = stocks.where(F.col("anomaly_count") > 0).select("spikes_only", "ticker", "sector_name", "anomaly_count")
-    return _sorted(affected, F.desc("spikes_only"), F.desc("anomaly_count"), "ticker")
+    affected = _stock_tallies(panel, modes).where(F.col("anomaly_count") > 0)
+    counts = affected.select("spikes_only", "ticker", "sector_name", "anomaly_count")
+    return _sorted(counts, F.desc("spikes_only"), F.desc("anomaly_count"), "ticker")
 
 
 def anomaly_kpis(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
     """One row per setting of ``spikes_only``: covered days, their stocks, and the mean of their shown ratios."""
-    headlines = [
-        F.struct(
-            F.lit(mode).alias("spikes_only"),
-            total(_days(mode)).alias("anomaly_days"),
-            F.count_if(_days(mode) > 0).alias("stocks_affected"),
-            rounded_ratio(
-                F.sum(_tally(mode)["hundredths"]).cast("decimal(28,0)"), F.sum(_tally(mode)["ratios"]) * 100, 2
-            ).alias("avg_volume_ratio"),
-        )
-        for mode in modes
-    ]
-    return _stock_tallies(panel).agg(F.array(*headlines).alias("headlines")).select(F.inline("headlines"))
+    # A blank tally per mode keeps its row even when there are no bars.
+    blanks = panel.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(modes))).alias("spikes_only"))
+    tallies = _stock_tallies(panel, modes).unionByName(blanks, allowMissingColumns=True)
+    mean_ratio = rounded_ratio(F.sum("hundredths").cast("decimal(28,0)"), F.sum("ratios") * 100, 2)
+    return tallies.groupBy("spikes_only").agg(
+        total(F.col("anomaly_count")).alias("anomaly_days"),
+        F.count_if(F.col("anomaly_count") > 0).alias("stocks_affected"),
+        mean_ratio.alias("avg_volume_ratio"),
+    )
 
 
 def spike_follow_through(panel: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
@@ -94,24 +90,17 @@ def _covers(spikes_only: bool) -> Column:
     return F.col("is_volume_spike") if spikes_only else F.lit(True)
 
 
-def _stock_tallies(panel: DataFrame) -> DataFrame:
+def _stock_tallies(panel: DataFrame, modes: Sequence[bool]) -> DataFrame:
     """Per stock and mode: its covered days, and the number and exact sum of their ratios."""
 
     def tally(spikes_only: bool) -> Column:
         hundredths = F.when(_covers(spikes_only), cents(F.col("volume_ratio")))
         return F.struct(
-            F.count_if(_covers(spikes_only)).alias("days"),
+            F.lit(spikes_only).alias("spikes_only"),
+            F.count_if(_covers(spikes_only)).alias("anomaly_count"),
             F.count(hundredths).alias("ratios"),
             F.sum(hundredths).alias("hundredths"),
         )
 
     stocks = series.with_volume_profile(panel).groupBy(*series.stock_key(panel), "sector_name")
-    return stocks.agg(tally(True).alias("spikes"), tally(False).alias("all_days"))
-
-
-def _tally(spikes_only: bool) -> Column:
-    return F.col("spikes" if spikes_only else "all_days")
-
-
-def _days(spikes_only: bool) -> Column:
-    return _tally(spikes_only)["days"]
+    return stocks.agg(F.array(*map(tally, modes)).alias("tallies")).select("ticker", "sector_name", F.inline("tallies"))

@@ -19,7 +19,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries as they land, and return the prices that they added."""
     data = Dataset(spark, data_dir)
     warehouse = data.branch()
-    _replay(IncrementalLoad(warehouse, data.table("company_names")), data_dir)
+    _replay(IncrementalLoad(warehouse, scratch_folder(spark, "checkpoint"), data.table("company_names")), data_dir)
     return labelled_prices(replace(warehouse.star(), fact_prices=warehouse.fact_prices.added.read()))
 
 
@@ -64,5 +64,4 @@ def _opening_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(job: DeliveryJob, data_dir: str) -> None:
-    folder = scratch_folder(job.spark, "replay")
-    replay(job, Dataset(job.spark, data_dir).table("raw_prices"), f"{folder}/landing", f"{folder}/checkpoint")
+    replay(job, Dataset(job.spark, data_dir).table("raw_prices"), scratch_folder(job.spark, "landing"))

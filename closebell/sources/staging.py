@@ -7,7 +7,7 @@ with the wrong number of fields comes back with null fields, ``fault`` set and t
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,12 +60,19 @@ def read_raw_csv(spark: SparkSession, folder: str, line_breaks: bool = True) ->
     then split each file over many tasks.
     """
     lines = spark.read.schema(_STAGING_FILE).options(**_READ_OPTIONS).csv(folder, multiLine=line_breaks)
-    arrival = {
-        "file_name": F.col("_metadata.file_name"),
+    return _mark_malformed(lines.withColumns(file_position()))
+
+
+def file_position() -> dict[str, Column]:
+    """The ``FILE_ORDER`` columns for the rows of a file scan."""
+    # Spark percent-encodes the name, but leaves plus signs as they are.
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return {
+        "file_name": F.when(name.contains("%"), decoded).otherwise(name),
         "block_start": F.col("_metadata.file_block_start"),
         "line_id": F.monotonically_increasing_id(),
     }
-    return _mark_malformed(lines.withColumns(arrival))
 
 
 def land_deliveries(rows: DataFrame, landing: str) -> None:

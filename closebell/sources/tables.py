@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -56,12 +56,12 @@ class FolderTable:
         if commit in stored:
             return 0
         number = max(stored, default=-1) + 1 if commit is None else commit
-        written = Observation()
         with draft_folder(self.spark, self.path) as draft:
-            conform(rows, self.schema).observe(written, F.count("*").alias("rows")).write.parquet(draft)
-            row_count = written.get["rows"]
+            written = f"{draft}/rows"
+            conform(rows, self.schema).write.parquet(written)
+            row_count = self._scan([written]).count()
             if row_count:
-                publish(self.spark, draft, self._commit_path(number))
+                publish(self.spark, written, self._commit_path(number))
         return row_count
 
     def _commit_path(self, number: int) -> str:

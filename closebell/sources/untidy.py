@@ -1,61 +1,45 @@
-"""Staging CSV from other hands: many small files, each with its own idea of the header.
+"""Staging CSV from other hands, where each file has its own idea of the header.
 
 Spark's CSV source binds all files of a folder to one column order, so these files are taken as
-text and bound by header name one by one.
+text and bound by header name one by one. Short lines are padded with nulls and empty lines are
+ignored. What doesn't fit gives a row with null fields, a ``fault`` and the offending
+``fault_text``: once for a file whose header lacks a staging column, and once for each line with
+more fields than its header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.csv_text import csv_fields, csv_records, position_of
 from closebell.functions.parsing import blank_to_null
+from closebell.operators.joins import look_up
 from closebell.schemas import STAGING_COLUMNS
-from closebell.sources.staging import MALFORMED_LINE
+from closebell.scratch import materialize
+from closebell.sources.staging import FILE_ORDER, MALFORMED_LINE, file_position
 
 REFUSED_FILE = "refused_file"
-LINE_ORDER = ("file_name", "line_id")
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``body`` per file of a folder. Spark skips files of zero bytes."""
-    files = spark.read.text(folder, wholetext=True)
-    # The metadata column is percent-encoded, but leaves plus signs as they are.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+def read_untidy_csv(spark: SparkSession, folder: str, whole_up_to: int = 32 * 2**20) -> DataFrame:
+    """The staged rows of a folder, with the ``FILE_ORDER`` columns. Spark skips files of zero bytes.
 
-
-def read_untidy_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_staging_files`` over the files of a folder."""
-    return parse_staging_files(read_text_files(spark, folder))
+    Files of more than ``whole_up_to`` bytes are split over tasks by line, so only smaller ones
+    can have line breaks inside their fields.
+    """
+    is_small = F.col("_metadata.file_size") <= whole_up_to
+    small = spark.read.text(folder, wholetext=True).where(is_small)
+    bodies = small.select(file_position()["file_name"].alias("file_name"), F.col("value").alias("body"))
+    lines = spark.read.text(folder).where(~is_small & (F.col("value") != ""))
+    return parse_staging_files(bodies).unionByName(_parse_large_files(lines))
 
 
 def parse_staging_files(files: DataFrame) -> DataFrame:
-    """The lines of ``files`` as staged rows, with the ``LINE_ORDER`` columns.
-
-    What doesn't fit gives a row with null fields, a ``fault`` and the offending ``fault_text``:
-    once for a file whose header lacks a staging column, and once for each line with more fields
-    than its header. Short lines are padded with nulls and empty lines are ignored.
-    """
-    lines = _with_layout(files).select(
-        "file_name",
-        "header_text",
-        "width",
-        "positions",
-        "accepted",
-        F.posexplode_outer(F.when(F.col("accepted"), F.col("records"))).alias("line_id", "line"),
-    )
-    lines = lines.where(~F.col("accepted") | (F.col("line_id") > 0)).withColumn("fields", csv_fields(F.col("line")))
-    fits = F.col("accepted") & (F.size("fields") <= F.col("width"))
-    return lines.select(
-        "file_name",
-        F.col("line_id").cast("long"),
-        *(
-            F.when(fits, blank_to_null(F.try_element_at("fields", F.col("positions")[index]))).alias(name)
-            for index, name in enumerate(STAGING_COLUMNS)
-        ),
-        F.when(~F.col("accepted"), REFUSED_FILE).when(~fits, MALFORMED_LINE).alias("fault"),
-        F.when(~F.col("accepted"), F.col("header_text")).when(~fits, F.col("line")).alias("fault_text"),
-    )
+    """The staged rows of files given as a ``file_name`` and a ``body``, with the ``FILE_ORDER`` columns."""
+    records = files.select("file_name", F.array_remove(csv_records(F.col("body")), "").alias("records"))
+    headed = _with_layout(records.withColumn("header_text", F.get("records", 0)))
+    numbered = F.posexplode_outer(F.when(F.col("accepted"), F.col("records"))).alias("line_id", "line")
+    lines = headed.select("*", numbered).where(~F.col("accepted") | (F.col("line_id") > 0))
+    return _bind(lines.withColumns({"block_start": F.lit(0).cast("long"), "line_id": F.col("line_id").cast("long")}))
 
 
 def intact_rows(staged: DataFrame) -> DataFrame:
@@ -68,12 +52,38 @@ def set_aside(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("fault").isNotNull()).select("file_name", "line_id", "fault", "fault_text")
 
 
+def _parse_large_files(text: DataFrame) -> DataFrame:
+    def lines_where(condition: Column) -> DataFrame:
+        return text.where(condition).withColumns(file_position()).select(*FILE_ORDER, F.col("value").alias("line"))
+
+    # Only a file's first block is gathered, to tell the header from the lines after it.
+    in_first_block = file_position()["block_start"] == 0
+    is_header = F.row_number().over(Window.partitionBy("file_name").orderBy("line_id")) == 1
+    openings = materialize(lines_where(in_first_block).withColumn("is_header", is_header), "first-blocks")
+    headers = _with_layout(openings.where("is_header").withColumn("header_text", F.col("line")))
+    layouts = materialize(headers.where("accepted").drop("block_start", "line_id", "line"), "headers")
+    lines = openings.where(~F.col("is_header")).drop("is_header").unionByName(lines_where(~in_first_block))
+    return _bind(look_up(lines, layouts, "file_name").unionByName(headers.where(~F.col("accepted"))))
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
-    records = files.select("file_name", F.array_remove(csv_records(F.col("body")), "").alias("records"))
+    """Add what a ``header_text`` says: its ``width``, the staging columns' ``positions``, and if it has all."""
     header = F.col("header")
     return (
-        records.withColumn("header_text", F.get("records", 0))
-        .withColumn("header", csv_fields(F.col("header_text")))
+        files.withColumn("header", csv_fields(F.col("header_text")))
         .withColumn("positions", F.array(*(position_of(name, header) for name in STAGING_COLUMNS)))
         .withColumns({"width": F.size(header), "accepted": F.forall("positions", lambda at: at.isNotNull())})
     )
+
+
+def _bind(lines: DataFrame) -> DataFrame:
+    refused, fits = ~F.col("accepted"), F.col("accepted") & (F.size("fields") <= F.col("width"))
+    return lines.withColumn("fields", csv_fields(F.col("line"))).select(
+        *FILE_ORDER,
+        *(
+            F.when(fits, blank_to_null(F.try_element_at("fields", F.col("positions")[index]))).alias(name)
+            for index, name in enumerate(STAGING_COLUMNS)
+        ),
+        F.when(refused, REFUSED_FILE).when(~fits, MALFORMED_LINE).alias("fault"),
+        F.when(refused, F.col("header_text")).when(~fits, F.col("line")).alias("fault_text"),
+    )

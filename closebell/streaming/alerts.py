@@ -7,17 +7,17 @@ from closebell.operators import series
 from closebell.operators.validation import coerce_prices
 from closebell.schemas import DAY, DOUBLE, LONG, TEXT, layout
 from closebell.sources.tables import FolderTable
-from closebell.streaming.job import DeliveryJob
+from closebell.streaming.job import LiveTable
 from closebell.streaming.ledger import BarLedger
 
 _ALERTS = layout(ticker=TEXT, date=DAY, batch_date=DAY, actual_volume=LONG, volume_ratio=DOUBLE)
 
 
-class SpikeAlerts(DeliveryJob):
+class SpikeAlerts(LiveTable):
     """Judges each new bar once, by the ``opening`` bars and the deliveries up to and including its own."""
 
     def __init__(self, spark: SparkSession, output: str, opening: DataFrame | None = None):
-        super().__init__(spark)
+        super().__init__(spark, output)
         self.ledger = BarLedger(spark, f"{output}/bars", opening)
         self.alerts = FolderTable(spark, f"{output}/alerts", _ALERTS)
 

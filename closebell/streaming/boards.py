@@ -13,7 +13,7 @@ from closebell.operators.validation import coerce_prices, valid_rows
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, LONG, MONEY, TEXT, layout
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable, KeyedTable
-from closebell.streaming.job import DeliveryJob
+from closebell.streaming.job import LiveTable
 from closebell.streaming.ledger import LIVE_VALUES, BarLedger, checked_batch, first_day
 
 _TWO_NEWEST_BARS = layout(ticker=TEXT, date=DAY, close=MONEY, volume=LONG, prev_date=DAY, prev_close=MONEY)
@@ -22,11 +22,11 @@ _SECTOR_TOTALS = layout(sector_name=TEXT, date=DAY, stock_count=LONG, close_sum=
 _INDICATORS = layout(ticker=TEXT, date=DAY, close=DOUBLE, ma_20=DOUBLE, ma_50=DOUBLE, volatility_30d=DOUBLE)
 
 
-class LatestBars(DeliveryJob):
+class LatestBars(LiveTable):
     """Each ticker's newest bar and its return. Two bars per ticker are all the state that takes."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark)
+        super().__init__(spark, output)
         self.board = KeyedTable(spark, f"{output}/board", _TWO_NEWEST_BARS, ("ticker",))
 
     def read(self) -> DataFrame:
@@ -61,11 +61,11 @@ class LatestBars(DeliveryJob):
         self.board.upsert(paired.where((F.col("place") == 1) & has_changed), batch_id)
 
 
-class SectorCloses(DeliveryJob):
+class SectorCloses(LiveTable):
     """Each sector's number of stocks and mean close per day. A ticker keeps the sector of its first row."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark)
+        super().__init__(spark, output)
         self.ledger = BarLedger(spark, f"{output}/bars")
         self.members = FolderTable(spark, f"{output}/members", _MEMBERS)
         self.totals = KeyedTable(spark, f"{output}/totals", _SECTOR_TOTALS, ("sector_name", "date"))
@@ -91,11 +91,11 @@ class SectorCloses(DeliveryJob):
         self.totals.upsert(totals.where("grew"), batch_id)
 
 
-class LiveIndicators(DeliveryJob):
+class LiveIndicators(LiveTable):
     """Moving averages and volatility per bar. A late bar revises the rows whose frames it enters."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark)
+        super().__init__(spark, output)
         self.ledger = BarLedger(spark, f"{output}/bars")
         self.indicators = KeyedTable(spark, f"{output}/indicators", _INDICATORS, BAR_KEY)
 

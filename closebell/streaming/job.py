@@ -11,23 +11,38 @@ from closebell.sources.staging import stream_deliveries
 class DeliveryJob(ABC):
     """A job that is fed whole deliveries in date order, one or several at a time.
 
-    Its results don't depend on how the deliveries fall into micro-batches. A job's tables and its
-    checkpoint belong together: start both afresh or neither.
+    Its results don't depend on how the deliveries fall into micro-batches.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
+        self.checkpoint = checkpoint
 
     @abstractmethod
     def process(self, staged: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. After a failure Spark passes it again, which must double nothing."""
 
-    def start(self, landing: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Resume from ``checkpoint``, then stop when caught up or look again ``every`` so often."""
-        writer = stream_deliveries(self.spark, landing).writeStream.option("checkpointLocation", checkpoint)
+    def start(self, landing: str, every: str | None = None) -> StreamingQuery:
+        """Resume from the checkpoint, then stop when caught up or look again ``every`` so often."""
+        writer = stream_deliveries(self.spark, landing).writeStream.option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.foreachBatch(self.process).trigger(**trigger).start()
 
-    def catch_up(self, landing: str, checkpoint: str) -> None:
+    def catch_up(self, landing: str) -> None:
         """Process all deliveries that have landed since the last run, and stop."""
-        self.start(landing, checkpoint).awaitTermination()
+        self.start(landing).awaitTermination()
+
+
+class LiveTable(DeliveryJob):
+    """A job that maintains one table under ``output``.
+
+    Its commits are numbered by micro-batch, so its checkpoint is kept in the same folder: neither
+    can be reset without the other.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, f"{output}/checkpoint")
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands."""

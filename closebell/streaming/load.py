@@ -9,7 +9,7 @@ from closebell.schemas import DAY, LONG, layout
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable
 from closebell.sources.warehouse import Warehouse, open_warehouse
-from closebell.streaming.job import DeliveryJob
+from closebell.streaming.job import DeliveryJob, LiveTable
 from closebell.streaming.ledger import BarLedger, checked_batch, first_day
 
 _AUDIT = layout(batch_date=DAY, input_rows=LONG, rejected=LONG, inserted=LONG, conflicts=LONG, late_inserts=LONG)
@@ -18,8 +18,8 @@ _AUDIT = layout(batch_date=DAY, input_rows=LONG, rejected=LONG, inserted=LONG, c
 class IncrementalLoad(DeliveryJob):
     """The batch load, run on each micro-batch. It adds only what is missing, so a replay adds nothing."""
 
-    def __init__(self, warehouse: Warehouse, companies: DataFrame):
-        super().__init__(warehouse.spark)
+    def __init__(self, warehouse: Warehouse, checkpoint: str, companies: DataFrame):
+        super().__init__(warehouse.spark, checkpoint)
         self.warehouse = warehouse
         self.companies = companies
 
@@ -31,14 +31,14 @@ def incremental_load(
     spark: SparkSession, landing: str, warehouse: Warehouse | str, checkpoint: str, companies: DataFrame
 ) -> None:
     """Load the deliveries that have landed since the last call with this checkpoint."""
-    IncrementalLoad(open_warehouse(spark, warehouse), companies).catch_up(landing, checkpoint)
+    IncrementalLoad(open_warehouse(spark, warehouse), checkpoint, companies).catch_up(landing)
 
 
-class LoadAudit(DeliveryJob):
+class LoadAudit(LiveTable):
     """One stored row per delivery that says what became of its rows, given the ``opening`` bars."""
 
     def __init__(self, spark: SparkSession, output: str, opening: DataFrame | None = None):
-        super().__init__(spark)
+        super().__init__(spark, output)
         self.ledger = BarLedger(spark, f"{output}/bars", opening)
         self.audit = FolderTable(spark, f"{output}/audit", _AUDIT)
 

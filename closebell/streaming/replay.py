@@ -7,7 +7,7 @@ from closebell.sources.staging import land_deliveries
 from closebell.streaming.job import DeliveryJob
 
 
-def replay(job: DeliveryJob, archive: DataFrame, landing: str, checkpoint: str, deliveries_per_run: int = 5) -> None:
+def replay(job: DeliveryJob, archive: DataFrame, landing: str, deliveries_per_run: int = 5) -> None:
     """Land archived deliveries in date order, by default a trading week at a time, and let ``job`` catch up.
 
     The job stops after each lot and resumes from its checkpoint, just as under a scheduler.
@@ -15,4 +15,4 @@ def replay(job: DeliveryJob, archive: DataFrame, landing: str, checkpoint: str,
     days = sorted(row.batch_date for row in archive.select("batch_date").distinct().collect())
     for start in range(0, len(days), deliveries_per_run):
         land_deliveries(archive.where(F.col("batch_date").isin(days[start : start + deliveries_per_run])), landing)
-        job.catch_up(landing, checkpoint)
+        job.catch_up(landing)

@@ -116,7 +116,20 @@ def test_untidy_files_are_read_from_a_folder(spark, tmp_path):
     for name, body in files:
         (tmp_path / name).write_bytes((body or "").encode())
     rows = untidy.intact_rows(untidy.read_untidy_csv(spark, str(tmp_path)))
-    assert tuples(rows.orderBy(*untidy.LINE_ORDER), "file_name", *STAGING_COLUMNS) == list(lines_by_csv_module(files))
+    assert tuples(rows.orderBy(*staging.FILE_ORDER), "file_name", *STAGING_COLUMNS) == list(lines_by_csv_module(files))
+
+
+def test_large_untidy_files_are_split_over_tasks_with_the_same_result(spark, sample_dir, tmp_path):
+    files = [(name, (body + "\n") * 5) for name, body in stored_rows(sample_dir, "staging_files") if body]
+    for name, body in files:
+        (tmp_path / name).write_bytes(body.encode())
+    whole = untidy.read_untidy_csv(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1"}):
+        split = untidy.read_untidy_csv(spark, str(tmp_path), whole_up_to=1000).orderBy(*staging.FILE_ORDER).collect()
+    columns = ("file_name", *STAGING_COLUMNS, "fault", "fault_text")
+    assert [tuple(row[name] for name in columns) for row in split] == tuples(whole.sort(*staging.FILE_ORDER), *columns)
+    assert len({row.block_start for row in split}) > 3
+    assert {row.fault for row in split} == {None, "malformed_line", "refused_file"}
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])

@@ -33,16 +33,16 @@ def replay_with_crashes(monkeypatch, tmp_path):
     def run(job, archive, deliveries_per_run):
         catch_up = job.catch_up
 
-        def keep_trying(*folders):
+        def keep_trying(landing):
             while True:
                 try:
-                    return catch_up(*folders)
+                    return catch_up(landing)
                 except StreamingQueryException as error:
                     assert "power cut" in str(error) and len(crashes) < 20
 
         monkeypatch.setattr(tables, "publish", publish_and_die)
         monkeypatch.setattr(job, "catch_up", keep_trying)
-        replay(job, archive, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), deliveries_per_run)
+        replay(job, archive, str(tmp_path / "landing"), deliveries_per_run)
         assert len(crashes) >= 3
 
     return run
@@ -66,10 +66,10 @@ def test_a_live_table_survives_crashes(spark, awkward_dir, tmp_path, replay_with
     assert_matches_sql(job.read(), awkward_dir, expected_sql(query))
 
 
-def test_the_incremental_load_survives_crashes(spark, awkward_dir, replay_with_crashes):
+def test_the_incremental_load_survives_crashes(spark, awkward_dir, tmp_path, replay_with_crashes):
     data = Dataset(spark, awkward_dir)
     warehouse = data.branch()
-    job = IncrementalLoad(warehouse, data.table("company_names"))
+    job = IncrementalLoad(warehouse, str(tmp_path / "checkpoint"), data.table("company_names"))
     replay_with_crashes(job, data.table("raw_prices"), deliveries_per_run=4)
     assert_matches_sql(labelled_prices(warehouse.star()), awkward_dir, expected_sql("run_load"))
     faults = f"SELECT bad_field FROM ({expected_sql('rejected_prices')})"
@@ -90,7 +90,7 @@ def test_a_running_stream_follows_deliveries_into_an_empty_folder(spark, tmp_pat
     board = LatestBars(spark, str(tmp_path / "board"))
     arrivals = [(5, 50), (1, 10), (5, 99), (3, 40), (2, 20), (6, 25)]
     shown = []
-    stream = board.start(landing, str(tmp_path / "checkpoint"), every="100 milliseconds")
+    stream = board.start(landing, every="100 milliseconds")
     try:
         for row in delivered(*([staged_row(day(number), "A", close)] for number, close in arrivals)):
             land_deliveries(frame(spark, RAW_PRICES, [row]), landing)
