@@ -1,6 +1,7 @@
 """Array routines that tasks use on a batch of texts."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
+_Part = TypeVar("_Part", bound=Sized)
 _SPANS_AT_ONCE = 1 << 14
 _power_tables: dict[int, np.ndarray] = {}
 
@@ -23,6 +25,24 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Itera
             yield batch.slice(start, end - start)
 
 
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of some rows, or of none."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def in_bundles(parts: Iterable[_Part], size: int) -> Iterator[list[_Part]]:
+    """Gather consecutive parts until they have ``size`` rows. No bundle is without rows."""
+    bundle, rows = [], 0
+    for part in parts:
+        bundle.append(part)
+        rows += len(part)
+        if rows >= size:
+            yield bundle
+            bundle, rows = [], 0
+    if rows:
+        yield bundle
+
+
 def starts_group(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs from the row before it in any column."""
     starts = np.ones(len(columns[0]), bool)
@@ -70,6 +90,11 @@ def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """The hash that ``rolling_hashes`` gives the values of each row."""
+    return np.einsum("ij,j->i", rows, _powers(_BASE, rows.shape[1]) * np.uint64(_INVERSE_BASE) * _MIXER)
+
+
 def window_minima(priorities: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive 64-bit priorities, the index of the first with the least upper half."""
     least = (priorities & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(priorities), dtype=np.uint64)
