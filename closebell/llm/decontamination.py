@@ -16,17 +16,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.llm.arrays import text_slices
+from closebell.llm.bitmap import Bitmap
 from closebell.llm.corpus import hashed_texts, text_bytes, without
 from closebell.llm.words import AT_PUNCTUATION, Words
 from closebell.operators.joins import look_up
 from closebell.scratch import materialize
 
-_BITMAP_BITS = 25
 _DOCUMENT = "document"
 _PROBE = pa.struct([("token", pa.int64()), ("position", pa.int64()), ("lead", pa.int32()), ("context", pa.binary())])
 _PROBES_SCHEMA = (
@@ -37,18 +36,21 @@ _PROBES_SCHEMA = (
 
 @dataclass(frozen=True)
 class _ShingleFilter:
-    """A bitmap over the leading bits of shingle hashes, and the lengths that those shingles have."""
+    """The hashes of some shingles, and the lengths that those shingles have."""
 
-    bitmap: Broadcast
+    bitmap: Bitmap
     lengths: list[int]
 
+    @classmethod
+    def of(cls, shingles: DataFrame) -> "_ShingleFilter":
+        return cls(Bitmap.of(shingles, "token"), shingles.agg(F.collect_set("shingle_words")).first()[0])
+
     def find(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length, the first words and the hashes of the shingles that pass."""
         for length in self.lengths:
-            hashes = words.shingle_hashes(length)
-            bits = (hashes >> np.uint64(64 - _BITMAP_BITS)).view(np.int64)
-            found = np.flatnonzero((self.bitmap.value[bits >> 6] >> (bits & 63)) & words.in_one_text(length))
-            yield found, hashes[found].view(np.int64)
+            hashes = words.shingle_hashes(length).view(np.int64)
+            found = np.flatnonzero(self.bitmap.may_hold(hashes) & words.in_one_text(length))
+            yield found, hashes[found]
 
 
 def find_contamination(
@@ -76,7 +78,7 @@ def find_contamination(
     )
     item_windows = materialize(item_windows, "benchmark-windows")
     prefixes = materialize(_prefixes(item_windows, texts, containment), "window-prefixes")
-    probe = partial(_find_probes, wanted=_shingle_filter(prefixes), reach=window_words - 1)
+    probe = partial(_find_probes, wanted=_ShingleFilter.of(prefixes), reach=window_words - 1)
     probed = materialize(texts.mapInArrow(probe, _PROBES_SCHEMA), "probes")
     probed = probed.withColumn(_DOCUMENT, F.struct("doc_id", "text_hash"))
 
@@ -106,7 +108,7 @@ def _prefixes(item_windows: DataFrame, texts: DataFrame, containment: float) ->
         .select("*", size.alias("size"), needed.alias("needed"), F.posexplode("tokens").alias("place", "token"))
         .drop("tokens")
     )
-    count = partial(_count_shingles, wanted=_shingle_filter(shingles))
+    count = partial(_count_shingles, wanted=_ShingleFilter.of(shingles))
     counts = texts.select("text").mapInArrow(count, "token long, count long")
     counts = counts.groupBy("token").agg(F.sum("count").alias("count"))
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "token", "place"))
@@ -141,21 +143,6 @@ def _shared_shingles(span: Column, window: Column) -> Column:
     return F.aggregate(F.zip_with(span, window, lambda left, right: left == right), start, step)["found"]
 
 
-def _shingle_filter(shingles: DataFrame) -> _ShingleFilter:
-    """Spark builds the bitmap cell by cell, so no more than its 4 MiB of cells are collected."""
-    bit = F.shiftrightunsigned("token", 64 - _BITMAP_BITS)
-    cells = (
-        shingles.select(F.shiftright(bit, 6).alias("cell"), (bit % 64).cast("int").alias("bit"))
-        .groupBy("cell")
-        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(1 << (_BITMAP_BITS - 6), np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    lengths = shingles.agg(F.collect_set("shingle_words")).first()[0]
-    return _ShingleFilter(shingles.sparkSession.sparkContext.broadcast(bitmap), lengths)
-
-
 def _cut_windows(batches: Iterable[pa.RecordBatch], window_words: int, shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(batch["text"].to_pylist(), AT_PUNCTUATION)
