@@ -4,11 +4,26 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 operator returns texts or token ids, the query reduces them to digests that are easy to compare between runs.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.llm.decontamination import find_contamination
+from closebell.llm.licenses import scan_licenses
+from closebell.llm.mixing import schedule_mix, tempered_weights
+from closebell.llm.neighbours import nearest_neighbours
+from closebell.llm.passages import remove_passages
+from closebell.llm.rans import ID_TYPE
 from closebell.llm.simhash import near_duplicate_groups
+from closebell.llm.spans import total_length
+from closebell.llm.suffix_dedup import remove_repeats
+from closebell.llm.token_store import read_documents, write_tokens
+from closebell.llm.tokenizing import Vocabulary
+from closebell.scratch import scratch_folder
+
+VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +50,69 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "group_size")
+
+
+def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every 100-byte string that also starts earlier is removed."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("text") + total_length("spans")).alias("n_bytes"),
+        total_length("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in a new token store."""
+    return stored_token_digests(read_table(spark, data_dir, "documents"))
+
+
+def stored_token_digests(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` to a token store and describe each document as it is read back.
+
+    The store goes to a new scratch folder unless ``folder`` is given. The
+    vocabulary is read from ``tokenizer_dir``, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    folder = folder or f"{scratch_folder(docs.sparkSession, 'tokens')}/store"
+    write_tokens(docs, folder, Vocabulary.from_file(path, END_ID, by_word=True))
+    return read_documents(docs.sparkSession, folder).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def fuzzy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its passages of fifty words or more that are four fifths like an earlier one."""
+    cleaned = remove_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        (F.size("passages") > 0).alias("has_repeat"),
+        F.size("passages").cast("long").alias("n_passages"),
+        total_length("spans").alias("n_removed"),
+        F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, with the sentences that say so."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 100 == 0), embeddings)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a mix that damps the sources of more than the mean size."""
+    docs = read_table(spark, data_dir, "documents")
+    schedule = schedule_mix(docs, tempered_weights(docs))
+    return schedule.select("document.doc_id", "document.source", *schedule.drop("document").columns)
