@@ -62,6 +62,11 @@ def places_in_groups(starts: np.ndarray) -> np.ndarray:
     return rows - np.maximum.accumulate(np.where(starts, rows, 0))
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Chances from log odds, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one so that every bit depends on all of them."""
     values = (values ^ (values >> np.uint64(32))) * _MIXER
