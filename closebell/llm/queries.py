@@ -7,7 +7,7 @@ operator returns texts or token ids, the query reduces them to digests that are
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.llm.decontamination import find_contamination
@@ -15,15 +15,18 @@ from closebell.llm.licenses import scan_licenses
 from closebell.llm.mixing import schedule_mix, tempered_weights
 from closebell.llm.neighbours import nearest_neighbours
 from closebell.llm.passages import remove_passages
+from closebell.llm.quality import fit_quality, score_quality
 from closebell.llm.rans import ID_TYPE
 from closebell.llm.simhash import near_duplicate_groups
 from closebell.llm.spans import total_length
 from closebell.llm.suffix_dedup import remove_repeats
 from closebell.llm.token_store import read_documents, write_tokens
 from closebell.llm.tokenizing import Vocabulary
+from closebell.llm.toxicity import fit_toxicity, score_toxicity
 from closebell.scratch import scratch_folder
 
 VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 2
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +34,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels no model learns from. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, with its source as the host and its language as the path."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir)), docs["source"], docs["lang"])
+    return scores.drop("text_hash").withColumn("held_out", is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and the verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
