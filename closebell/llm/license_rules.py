@@ -113,7 +113,7 @@ SENTENCES = {
 
 _BSD = ("bsd-grant", "bsd-source", "bsd-binary")
 
-RULES = (
+_LICENSE_TEXTS = (
     Rule("MIT", "permissive", ("mit-grant", "mit-notice")),
     Rule("MIT", "permissive", ("mit-grant", "mit-notice", "as-is")),
     Rule("MIT-0", "permissive", ("mit-grant", "as-is")),
@@ -126,9 +126,12 @@ RULES = (
     Rule("MPL-2.0", "copyleft", ("mpl-grant",)),
     Rule("Unlicense", "public-domain", ("unlicense-release", "unlicense-grant")),
     *(Rule(spdx, "copyleft", (f"grant-{spdx}", *more)) for spdx in _GNU_NAMES for more in ((), ("gnu-warranty",))),
+)
+
+RULES = (
+    *_LICENSE_TEXTS,
+    # A copyright line that leads into a licence's own text is part of it, not a finding against it.
+    *(rule._replace(sentences=("rights-reserved", *rule.sentences)) for rule in _LICENSE_TEXTS),
     *(Rule(spdx, category, (f"under-{spdx}",)) for spdx, (category, _) in _NAMES.items()),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", ("rights-reserved",)),
 )
-
-# A sentence that may open any rule without being a finding of its own: licence headers often begin with it.
-PREAMBLE = "rights-reserved"

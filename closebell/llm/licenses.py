@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.license_rules import CATEGORIES, PREAMBLE, RULES, SENTENCES, Rule
+from closebell.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule
 
 _UNKNOWN = "?"
-# A stop before white space, unless it belongs to an abbreviation that is usual in notices.
-_SENTENCE_END = r"[.!?](?=\s)(?<!\bv\.|\binc\.|\bltd\.|\bcorp\.)"
+# A stop or colon before white space, except where notices usually go on after one.
+_SENTENCE_END = r"[.!?:](?=\s)(?<!\bv\.|\binc\.|\bltd\.|\bcorp\.|software:|identifier:|license:)"
 
 
 def scan_licenses(
@@ -83,4 +83,4 @@ def _whole_lines(pattern: str) -> str:
 
 def _rule_pattern(rule: Rule, max_gap: int) -> str:
     gap = f"(?:<{re.escape(_UNKNOWN)}>){{0,{max_gap}}}"
-    return f"(?:<{re.escape(PREAMBLE)}>)?" + gap.join(f"<{re.escape(name)}>" for name in rule.sentences)
+    return gap.join(f"<{re.escape(name)}>" for name in rule.sentences)
