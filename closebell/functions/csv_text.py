@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 # A field counts as quoted only if its closing quote ends it, so a stray quote spoils one line at most.
-_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\r?\z)'
+_INSIDE = r'(?:[^"]++|"")*+'
+_CLOSED = rf'{_INSIDE}"(?=,|\r?\n|\r?\z)'
+_QUOTED = f'"{_CLOSED}'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)\r?\n?"
@@ -14,10 +16,24 @@ _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)\r?\n?"
 
 def csv_records(body: Column) -> Column:
     """The records of a file, without line ends or byte-order mark. Quoted line breaks stay inside."""
-    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    return split_records(F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body))
+
+
+def split_records(text: Column) -> Column:
+    """``csv_records`` for a part of a file that begins with a record."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
+def may_open_field(line: Column) -> Column:
+    """Whether a line can end inside a quoted field that starts on it; null if it has no unpaired quote."""
+    return _if_quoted(line, rf'(?:\A|,)"{_INSIDE}\z')
+
+
+def may_close_field(line: Column) -> Column:
+    """Whether a line can end a quoted field that started above it; null if it has no unpaired quote."""
+    return _if_quoted(line, rf"\A{_CLOSED}")
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of a record, unquoted but otherwise untouched."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
@@ -29,6 +45,10 @@ def position_of(name: str, header: Column) -> Column:
     return F.nullif(F.array_position(header, name), F.lit(0)).cast("int")
 
 
+def _if_quoted(line: Column, pattern: str) -> Column:
+    return F.when(line.contains('"') & ~line.rlike(rf"\A{_INSIDE}\z"), line.rlike(pattern))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{_QUOTED}"), inside).otherwise(field)

@@ -55,15 +55,15 @@ def resolve_sector_ids(stocks: DataFrame, dim_sector: DataFrame) -> DataFrame:
     return stocks.join(dim_sector, "sector_name", "left")
 
 
-def new_stocks(stocks: DataFrame, companies: DataFrame, star: Star) -> DataFrame:
+def new_stocks(stocks: DataFrame, companies: DataFrame, star: Star, highest_in_facts: int) -> DataFrame:
     """Dimension rows for the tickers of ``first_sectors`` that aren't stored.
 
     New ids lie above any that a fact refers to, so a new stock never adopts orphaned prices.
     """
     unseen = stocks.join(star.dim_stock, "ticker", "left_anti")
     described = resolve_sector_ids(attach_company(unseen, companies), star.dim_sector)
-    numbered = with_new_ids(described, "stock_id", highest("stock_id", star.dim_stock, star.fact_prices), ["ticker"])
-    return numbered.select(*DIM_STOCK.names)
+    above = F.greatest(highest("stock_id", star.dim_stock), F.lit(highest_in_facts))
+    return with_new_ids(described, "stock_id", above, ["ticker"]).select(*DIM_STOCK.names)
 
 
 def resolve_stock_ids(bars: DataFrame, dim_stock: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ ticker and day, starting inside each scan task, before they are joined to anythi
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.arithmetic import total
+from closebell.functions.day_sets import day_bit, day_block, lacks_day
 from closebell.functions.parsing import blank_to_null
 from closebell.operators.dimensions import resolve_stock_ids
 from closebell.operators.numbering import highest, with_new_ids
@@ -19,6 +21,18 @@ from closebell.schemas import BAR_KEY, BAR_VALUES, FACT_PRICES
 FACT_KEY = ["stock_id", "date"]
 
 
+class HighestIds(NamedTuple):
+    """The greatest ids that any fact mentions, and at least 0."""
+
+    stock_id: int
+    price_id: int
+
+    @classmethod
+    def of(cls, fact_prices: DataFrame) -> "HighestIds":
+        """Both, from one scan."""
+        return cls(*fact_prices.agg(*(F.greatest(F.max(name), F.lit(0)) for name in cls._fields)).first())
+
+
 def first_versions(valid: DataFrame, order_by: Sequence[str], values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The first row of each ticker and day in arrival order; without one, the row with the least ``values``."""
     return _pick_versions(valid, [*order_by, *values], F.min)
@@ -39,19 +53,33 @@ def absent_bars(bars: DataFrame, held: DataFrame) -> DataFrame:
     return bars.join(held, list(BAR_KEY), "left_anti")
 
 
-def as_new_facts(bars: DataFrame, fact_prices: DataFrame) -> DataFrame:
-    """Bars with a ``stock_id`` as fact rows with unused ids, sorted so that scans can skip by stock."""
-    numbered = with_new_ids(bars, "price_id", highest("price_id", fact_prices), FACT_KEY)
-    return numbered.select(*FACT_PRICES.names).sortWithinPartitions(*FACT_KEY)
+def unstored_bars(bars: DataFrame, fact_prices: DataFrame) -> DataFrame:
+    """The ``bars`` whose ``stock_id`` and day no fact has.
+
+    The scan folds the facts into one row per stock and 64 days, and only those rows are shuffled, once.
+    """
+    block = day_block("date").alias("block")
+    held = fact_prices.groupBy("stock_id", block).agg(F.bit_or(day_bit("date")).alias("held_days"))
+    compared = bars.select("*", block).join(held, ["stock_id", "block"], "left")
+    return compared.where(lacks_day(F.col("held_days"), "date")).select(*bars.columns)
+
+
+def as_new_facts(bars: DataFrame, above: Column) -> DataFrame:
+    """Bars with a ``stock_id`` as fact rows with ids ``above`` a number, clustered so that scans can skip by stock."""
+    return with_new_ids(bars, "price_id", above, FACT_KEY).select(*FACT_PRICES.names).sortWithinPartitions(*FACT_KEY)
 
 
-def row_verdicts(checked: DataFrame, dim_stock: DataFrame) -> DataFrame:
-    """The number and date range of checked rows, by ``bad_field`` and by whether their ticker ``is_known``."""
+def staged_tickers(checked: DataFrame, dim_stock: DataFrame) -> DataFrame:
+    """The number and date range of checked rows by ticker and ``bad_field``, with the ``stock_id`` of known tickers."""
     tickers = checked.groupBy("ticker", "bad_field").agg(
         F.count("*").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    matched = tickers.join(dim_stock, "ticker", "left").withColumn("is_known", F.col("stock_id").isNotNull())
-    return matched.groupBy("bad_field", "is_known").agg(
+    return tickers.join(dim_stock.select("ticker", "stock_id"), "ticker", "left")
+
+
+def row_verdicts(tickers: DataFrame) -> DataFrame:
+    """``staged_tickers`` summed up by ``bad_field`` and by whether the ticker ``is_known``."""
+    return tickers.groupBy("bad_field", F.col("stock_id").isNotNull().alias("is_known")).agg(
         F.sum("rows").alias("rows"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
     )
 
@@ -120,7 +148,7 @@ def restated_facts(newest: DataFrame, fact_prices: DataFrame) -> DataFrame:
         *(F.coalesce(F.col("staged")[name], name).alias(name) for name in BAR_VALUES),
         F.when(F.col("staged") != F.struct(*BAR_VALUES), "updated").otherwise("kept").alias("outcome"),
     )
-    inserted = as_new_facts(newest.join(fact_prices, FACT_KEY, "left_anti"), fact_prices)
+    inserted = as_new_facts(newest.join(fact_prices, FACT_KEY, "left_anti"), highest("price_id", fact_prices))
     return overlaid.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
 
 

@@ -18,3 +18,18 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     forget any partitioning that it has from an earlier join or aggregation.
     """
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table.hint("rebalance"), on, how)
+
+
+def day_spans(bars: DataFrame, key: str) -> DataFrame:
+    """The ``first_date`` and ``last_date`` of each ``key``."""
+    return bars.groupBy(key).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+def thinned_to(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """``rows`` without those outside their key's ``day_spans``, if the spans can be broadcast; otherwise all.
+
+    Before a join by key and day, this keeps one late bar from bringing in the history of every other key.
+    """
+    spans = spans.select(F.col(key).alias("span_key"), "first_date", "last_date")
+    in_span = (F.col(key) == F.col("span_key")) & F.col("date").between(F.col("first_date"), F.col("last_date"))
+    return rows.join(F.broadcast(spans), in_span, "left_semi") if fits_broadcast(spans) else rows

@@ -4,18 +4,22 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import LOOKBACK_DAYS, clean_bars, lookback_range
 from closebell.operators.fetching import fetch_status, ingestion_summary
-from closebell.scratch import materialize
+from closebell.schemas import DAY, LONG, TEXT, layout
+from closebell.scratch import stored
 from closebell.sources.providers import Provider
-from closebell.sources.staging import write_raw_csv
+from closebell.sources.staging import history_folder, write_raw_csv
+from closebell.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
 
-_FAILURES_NAMED_IN_LOG = 20
+_FETCH_LOG = layout(
+    as_of=DAY, ticker=TEXT, sector=TEXT, status=TEXT, bar_count=LONG, first_date=DAY, last_date=DAY, error=TEXT
+)
 
 
 @dataclass(frozen=True)
@@ -41,20 +45,27 @@ def fetch_bars(symbols: DataFrame, provider: Provider, as_of: date, days: int =
     return provider.fetch(symbols.select("ticker", "sector"), *lookback_range(as_of, days))
 
 
+def fetch_log(spark: SparkSession, staging: str) -> FolderTable:
+    """How every symbol fared in each run into ``staging``, with one commit per run."""
+    return FolderTable(spark, f"{history_folder(staging)}/fetch_status", _FETCH_LOG)
+
+
 def run_ingestion(
     symbols: DataFrame, provider: Provider, as_of: date, staging: str, days: int = LOOKBACK_DAYS
 ) -> IngestionReport:
     """Fetch every symbol's recent bars, round them to cents and replace the staging CSV with them.
 
-    Symbols that fail or have no bars don't stop the others. If no symbol has any, the earlier
-    staging is left as it is.
+    Symbols that fail or have no bars don't stop the others, and all are recorded in the ``fetch_log``.
+    If no symbol has any bars, the earlier staging is left as it is.
     """
-    fetched = fetch_bars(symbols, provider, as_of, days)
-    write_raw_csv(clean_bars(fetched.where(F.col("error").isNull())), staging)
-    status = materialize(fetch_status(symbols, fetched), "fetch-status")
+    runs = fetch_log(symbols.sparkSession, staging)
+    run = max(runs.commits(), default=-1) + 1
+    with stored(fetch_bars(symbols, provider, as_of, days), "fetched") as fetched:
+        runs.append(fetch_status(symbols, fetched).withColumn("as_of", F.lit(as_of)), run)
+        write_raw_csv(clean_bars(fetched.where(F.col("error").isNull())), staging)
+    status = runs.read_commits([run]).drop("as_of")
     report = IngestionReport(**ingestion_summary(status).first().asDict(), status=status)
     log.info("%s", report)
     if report.failed_stocks:
-        named = [row.ticker for row in report.failed_tickers().take(_FAILURES_NAMED_IN_LOG)]
-        log.warning("%d symbols failed, among them %s", report.failed_stocks, ", ".join(named))
+        log.warning("%d symbols failed; commit %d of %s lists them", report.failed_stocks, run, runs.path)
     return report

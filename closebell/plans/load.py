@@ -8,17 +8,24 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators import dimensions, facts
+from closebell.operators.joins import thinned_to
 from closebell.operators.star import table_counts
 from closebell.operators.validation import check_rows, rejected_rows, valid_rows
 from closebell.schemas import QUARANTINE
 from closebell.scratch import stored
-from closebell.sources.staging import DELIVERY_ORDER, FILE_ORDER, read_deliveries, read_raw_csv
+from closebell.sources.staging import (
+    DELIVERY_ORDER,
+    FILE_ORDER,
+    is_fetched,
+    read_deliveries,
+    read_fetched_csv,
+    read_raw_csv,
+)
 from closebell.sources.tables import Table, conform
 from closebell.sources.untidy import read_untidy_csv
 from closebell.sources.warehouse import Warehouse, open_warehouse
@@ -36,12 +43,11 @@ class StagingLayout:
 
 LAYOUTS = {
     "files": StagingLayout(read_raw_csv, FILE_ORDER),
-    "bulk": StagingLayout(partial(read_raw_csv, line_breaks=False), FILE_ORDER),
     "untidy": StagingLayout(read_untidy_csv, FILE_ORDER),
     "deliveries": StagingLayout(read_deliveries, DELIVERY_ORDER),
-    # A parallel fetch writes its rows in no particular order, so conflicts are settled by value.
-    "fetched": StagingLayout(read_raw_csv, ()),
 }
+# A parallel fetch writes its rows in no particular order, so conflicts are settled by value.
+_FETCHED = StagingLayout(read_fetched_csv, ())
 
 
 @dataclass(frozen=True)
@@ -76,11 +82,17 @@ class LoadReport(Additions):
     table_counts: dict[str, int]
 
 
+def staging_layout(spark: SparkSession, staging: str, name: str) -> StagingLayout:
+    """One of the ``LAYOUTS`` by name, unless ingestion wrote the folder: its rows are always settled by value."""
+    named = LAYOUTS[name]
+    return _FETCHED if is_fetched(spark, staging) else named
+
+
 def run_load(
     spark: SparkSession, staging: str, warehouse: Warehouse | str, companies: DataFrame, layout: str = "files"
 ) -> LoadReport:
     """Load a staging folder, laid out in one of the ``LAYOUTS``, into a warehouse or its location."""
-    chosen = LAYOUTS[layout]
+    chosen = staging_layout(spark, staging, layout)
     return load_rows(chosen.read(spark, staging), open_warehouse(spark, warehouse), companies, chosen.order_by)
 
 
@@ -93,13 +105,19 @@ def load_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, ord
 
 def add_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]) -> Additions:
     """Append the new sectors, stocks and prices among staged text rows, and set the bad rows aside."""
-    with (
-        stored(check_rows(staged), "checked") as checked,
-        stored(dimensions.sightings(checked, order_by), "sightings") as seen,
-    ):
+    with stored(check_rows(staged), "checked") as checked:
+        return add_checked_rows(checked, warehouse, companies, order_by)
+
+
+def add_checked_rows(
+    checked: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]
+) -> Additions:
+    """``add_rows`` for the stored result of ``check_rows``."""
+    with stored(dimensions.sightings(checked, order_by), "sightings") as seen:
+        used = facts.HighestIds.of(warehouse.fact_prices.read())
         new_sectors = seed_sectors(seen, warehouse)
-        new_stocks = seed_stocks(seen, warehouse, companies, order_by)
-        prices = load_prices(checked, warehouse, order_by)
+        new_stocks = seed_stocks(seen, warehouse, companies, order_by, used)
+        prices = load_prices(checked, warehouse, order_by, used)
         if prices.faults:
             quarantine_rejects(checked, warehouse.quarantine, order_by)
     additions = Additions(new_sectors, new_stocks, prices)
@@ -113,25 +131,35 @@ def seed_sectors(seen: DataFrame, warehouse: Warehouse) -> int:
     return dim_sector.append(dimensions.new_sectors(seen, dim_sector.read(), warehouse.dim_stock.read()))
 
 
-def seed_stocks(seen: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]) -> int:
+def seed_stocks(
+    seen: DataFrame,
+    warehouse: Warehouse,
+    companies: DataFrame,
+    order_by: Sequence[str],
+    used: facts.HighestIds | None = None,
+) -> int:
     """Append the unseen tickers, after ``seed_sectors``, and return their number."""
-    stocks = dimensions.first_sectors(seen, order_by)
-    return warehouse.dim_stock.append(dimensions.new_stocks(stocks, companies, warehouse.star()))
+    star, stocks = warehouse.star(), dimensions.first_sectors(seen, order_by)
+    used = used or facts.HighestIds.of(star.fact_prices)
+    return warehouse.dim_stock.append(dimensions.new_stocks(stocks, companies, star, used.stock_id))
 
 
-def load_prices(checked: DataFrame, warehouse: Warehouse, order_by: Sequence[str]) -> PriceCounts:
+def load_prices(
+    checked: DataFrame, warehouse: Warehouse, order_by: Sequence[str], used: facts.HighestIds | None = None
+) -> PriceCounts:
     """Append the first valid row of each known stock and day that isn't stored, however late it is."""
-    star = warehouse.star()
-    verdicts = facts.row_verdicts(checked, star.dim_stock).collect()
-    loadable = next((verdict for verdict in verdicts if verdict.is_known and not verdict.bad_field), None)
+    dim_stock, fact_prices = warehouse.dim_stock.read(), warehouse.fact_prices.read()
     inserted = 0
-    if loadable:
-        # The bounds let the scan skip stored files that hold none of the staged days.
-        overlap = star.fact_prices.where(F.col("date").between(loadable.first_date, loadable.last_date))
-        bars = facts.first_versions(valid_rows(checked), order_by)
-        absent = facts.absent_bars(bars, facts.stored_bars(overlap, star.dim_stock))
-        new_facts = facts.as_new_facts(dimensions.resolve_stock_ids(absent, star.dim_stock), star.fact_prices)
-        inserted = warehouse.fact_prices.append(new_facts)
+    with stored(facts.staged_tickers(checked, dim_stock), "staged-tickers") as tickers:
+        verdicts = facts.row_verdicts(tickers).collect()
+        loadable = next((verdict for verdict in verdicts if verdict.is_known and not verdict.bad_field), None)
+        if loadable:
+            # The bounds let the scan skip stored files that hold none of the staged days.
+            overlap = fact_prices.where(F.col("date").between(loadable.first_date, loadable.last_date))
+            overlap = thinned_to(overlap, valid_rows(tickers), "stock_id")
+            bars = dimensions.resolve_stock_ids(facts.first_versions(valid_rows(checked), order_by), dim_stock)
+            above = F.lit((used or facts.HighestIds.of(fact_prices)).price_id)
+            inserted = warehouse.fact_prices.append(facts.as_new_facts(facts.unstored_bars(bars, overlap), above))
 
     faults = Counter()
     for verdict in verdicts:

@@ -30,7 +30,7 @@ def daily_refresh(
     spark = universe.sparkSession
     target = open_warehouse(spark, warehouse)
     ingestion = run_ingestion(universe, provider, as_of, staging)
-    load = run_load(spark, staging, target, universe, layout="fetched") if ingestion.row_count else None
+    load = run_load(spark, staging, target, universe) if ingestion.row_count else None
     star = target.star()
     register_views(star)
     standings = latest_readings(price_panel(star)).select(

@@ -42,7 +42,7 @@ def run_ingestion(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     """Stage the watchlist's last two years as CSV, and return the staged rows."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "staging")
     ingestion.run_ingestion(data.table("watchlist"), data.provider(), as_of, folder)
-    return conform(staging.read_raw_csv(spark, folder), STAGED_BARS)
+    return conform(staging.read_fetched_csv(spark, folder), STAGED_BARS)
 
 
 def lookback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -78,10 +78,14 @@ def union_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("feed", "ticker", "sector", "date", *PRICES, "adj_close", "volume")
 
 
-def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the untidy staging files, bound to the staging columns by header name."""
+def read_raw_csv(spark: SparkSession, data_dir: str, faults_folder: str | None = None) -> DataFrame:
+    """The lines of the untidy staging files, bound to the staging columns by header name.
+
+    Refused files and malformed lines are stored in ``faults_folder``, by default a new one that the log names.
+    """
     staged = untidy.parse_staging_files(Dataset(spark, data_dir).table("staging_files"))
-    return untidy.intact_rows(staged).select("file_name", *STAGING_COLUMNS)
+    intact = untidy.sift(staged, faults_folder or f"{scratch_folder(spark, 'staging')}/faults")
+    return intact.select("file_name", *STAGING_COLUMNS)
 
 
 def staging_faults(spark: SparkSession, data_dir: str) -> DataFrame:

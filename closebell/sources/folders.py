@@ -13,12 +13,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
+def list_folder(spark: SparkSession, folder: str, only_folders: bool = False) -> list[str]:
     """The sorted names of a folder's entries; none if it doesn't exist."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    entries = file_system.listStatus(path)
+    return sorted(entry.getPath().getName() for entry in entries if not only_folders or entry.isDirectory())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -53,6 +54,19 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not rename {draft} to {target}")
 
 
+def swap_in(spark: SparkSession, draft: str, target: str, keep_as: str) -> None:
+    """``publish`` a draft in place of ``target``, whose earlier content is kept as ``keep_as``."""
+    if not exists(spark, target):
+        publish(spark, draft, target)
+        return
+    publish(spark, target, keep_as)
+    try:
+        publish(spark, draft, target)
+    except Exception:
+        publish(spark, keep_as, target)
+        raise
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

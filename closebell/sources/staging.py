@@ -6,23 +6,27 @@ with the wrong number of fields comes back with null fields, ``fault`` set and t
 """
 
 import re
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebell.functions.csv_text import csv_fields
+from closebell.functions.parsing import blank_to_null
 from closebell.schemas import DAY, LONG, STAGED_TEXT, STAGING_COLUMNS, TEXT, layout
-from closebell.sources.folders import draft_folder, list_folder, make_folder, publish
+from closebell.sources.folders import draft_folder, list_folder, make_folder, publish, swap_in
+from closebell.sources.records import read_records
 
 MALFORMED_LINE = "malformed_line"
 
 # The columns that put staged rows in order of arrival.
-FILE_ORDER = ("file_name", "block_start", "line_id")
+FILE_ORDER = ("file_name", "line_id")
 DELIVERY_ORDER = ("batch_date", "line_id")
 
 # Quotes are escaped by doubling. Left unset, the last option makes the reader swallow NUL characters.
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-# A file that may hold quoted line breaks is read by one task, so files are kept to about 150 MB.
+# Spark's CSV source reads a file that may hold quoted line breaks in one task, so files are kept to about 150 MB.
 _WRITE_OPTIONS = {
     **_DIALECT,
     "lineSep": "\n",
@@ -38,41 +42,47 @@ _DELIVERY_FILE = StructType([*STAGED_TEXT, *layout(line_id=LONG, fault_text=TEXT
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
+def history_folder(folder: str) -> str:
+    """The folder beside a staging folder that keeps what earlier runs staged and reported."""
+    return f"{folder.rstrip('/')}.history"
+
+
 def write_raw_csv(bars: DataFrame, folder: str) -> bool:
     """Replace the staging CSV in ``folder`` with ``bars``; returns whether anything was written.
 
-    With no rows the earlier staging stays. A folder that holds anything but an earlier write is
-    refused, so that a mistyped path costs no data.
+    With no rows, or if the write fails, the earlier staging stays. Otherwise it moves to the
+    ``history_folder``. A folder that holds anything but an earlier write is refused.
     """
+    spark, history = bars.sparkSession, history_folder(folder)
     if bars.isEmpty():
         return False
-    for name in list_folder(bars.sparkSession, folder):
-        if not _WRITTEN_BY_SPARK.fullmatch(name):
-            raise FileExistsError(f"{folder} holds {name}, so it is not a staging folder")
-    bars.select(*STAGING_COLUMNS).write.options(**_WRITE_OPTIONS).csv(folder, mode="overwrite")
+    if foreign := _foreign_files(spark, folder):
+        raise FileExistsError(f"{folder} holds {foreign[0]}, so it is not a staging folder")
+    with draft_folder(spark, history) as draft:
+        bars.select(*STAGING_COLUMNS).write.options(**_WRITE_OPTIONS).csv(draft)
+        swap_in(spark, draft, folder, f"{history}/replaced-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
     return True
 
 
-def read_raw_csv(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
-    """The staged rows of a folder or file, with the ``FILE_ORDER`` columns.
+def is_fetched(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds what ``write_raw_csv`` wrote and nothing else. Such rows have no order of arrival."""
+    return "_SUCCESS" in list_folder(spark, folder) and not _foreign_files(spark, folder)
 
-    Turn ``line_breaks`` off for very large files that have none inside their fields: Spark can
-    then split each file over many tasks.
-    """
-    lines = spark.read.schema(_STAGING_FILE).options(**_READ_OPTIONS).csv(folder, multiLine=line_breaks)
-    return _mark_malformed(lines.withColumns(file_position()))
 
+def read_fetched_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``write_raw_csv`` staged, without a shuffle, since its files are small enough for a task each."""
+    return _mark_malformed(spark.read.schema(_STAGING_FILE).options(**_READ_OPTIONS).csv(folder))
 
-def file_position() -> dict[str, Column]:
-    """The ``FILE_ORDER`` columns for the rows of a file scan."""
-    # Spark percent-encodes the name, but leaves plus signs as they are.
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return {
-        "file_name": F.when(name.contains("%"), decoded).otherwise(name),
-        "block_start": F.col("_metadata.file_block_start"),
-        "line_id": F.monotonically_increasing_id(),
-    }
+
+def read_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged rows of any folder or file, with the ``FILE_ORDER`` columns. Large files are split over tasks."""
+    headers, lines = read_records(spark, folder)
+    if other := headers.where(csv_fields(F.col("line")) != F.lit(list(STAGING_COLUMNS))).first():
+        raise ValueError(f"{other.file_name}: the header does not conform to the staging columns: {other.line}")
+    fields = (blank_to_null(F.get("fields", index)).alias(name) for index, name in enumerate(STAGING_COLUMNS))
+    fault_text = F.when(F.size("fields") != len(STAGING_COLUMNS), F.col("line")).alias("fault_text")
+    split = lines.withColumn("fields", csv_fields(F.col("line")))
+    return _mark_malformed(split.select(*FILE_ORDER, *fields, fault_text))
 
 
 def land_deliveries(rows: DataFrame, landing: str) -> None:
@@ -101,6 +111,10 @@ def stream_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     return _mark_malformed(spark.readStream.schema(_DELIVERY_FILE).options(**_READ_OPTIONS).csv(landing))
 
 
+def _foreign_files(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_folder(spark, folder) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+
+
 def _mark_malformed(lines: DataFrame) -> DataFrame:
     intact = F.col("fault_text").isNull()
     fields = {name: F.when(intact, F.col(name)) for name in STAGING_COLUMNS}

@@ -7,30 +7,29 @@ ignored. What doesn't fit gives a row with null fields, a ``fault`` and the offe
 more fields than its header.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.csv_text import csv_fields, csv_records, position_of
 from closebell.functions.parsing import blank_to_null
 from closebell.operators.joins import look_up
 from closebell.schemas import STAGING_COLUMNS
-from closebell.scratch import materialize
-from closebell.sources.staging import FILE_ORDER, MALFORMED_LINE, file_position
+from closebell.sources.records import read_records
+from closebell.sources.staging import FILE_ORDER, MALFORMED_LINE
 
-REFUSED_FILE = "refused_file"
+log = logging.getLogger(__name__)
 
+REFUSED_FILE = "refused_file"
 
-def read_untidy_csv(spark: SparkSession, folder: str, whole_up_to: int = 32 * 2**20) -> DataFrame:
-    """The staged rows of a folder, with the ``FILE_ORDER`` columns. Spark skips files of zero bytes.
 
-    Files of more than ``whole_up_to`` bytes are split over tasks by line, so only smaller ones
-    can have line breaks inside their fields.
-    """
-    is_small = F.col("_metadata.file_size") <= whole_up_to
-    small = spark.read.text(folder, wholetext=True).where(is_small)
-    bodies = small.select(file_position()["file_name"].alias("file_name"), F.col("value").alias("body"))
-    lines = spark.read.text(folder).where(~is_small & (F.col("value") != ""))
-    return parse_staging_files(bodies).unionByName(_parse_large_files(lines))
+def read_untidy_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged rows of a folder, with the ``FILE_ORDER`` columns. Large files are split over tasks."""
+    headers, lines = read_records(spark, folder)
+    headers = _with_layout(headers.withColumn("header_text", F.col("line")))
+    accepted = look_up(lines, headers.where("accepted").drop("line_id", "line"), "file_name")
+    return _bind(accepted.unionByName(headers.where(~F.col("accepted"))))
 
 
 def parse_staging_files(files: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def parse_staging_files(files: DataFrame) -> DataFrame:
     headed = _with_layout(records.withColumn("header_text", F.get("records", 0)))
     numbered = F.posexplode_outer(F.when(F.col("accepted"), F.col("records"))).alias("line_id", "line")
     lines = headed.select("*", numbered).where(~F.col("accepted") | (F.col("line_id") > 0))
-    return _bind(lines.withColumns({"block_start": F.lit(0).cast("long"), "line_id": F.col("line_id").cast("long")}))
+    return _bind(lines.withColumn("line_id", F.col("line_id").cast("long")))
 
 
 def intact_rows(staged: DataFrame) -> DataFrame:
@@ -52,18 +51,13 @@ def set_aside(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("fault").isNotNull()).select("file_name", "line_id", "fault", "fault_text")
 
 
-def _parse_large_files(text: DataFrame) -> DataFrame:
-    def lines_where(condition: Column) -> DataFrame:
-        return text.where(condition).withColumns(file_position()).select(*FILE_ORDER, F.col("value").alias("line"))
-
-    # Only a file's first block is gathered, to tell the header from the lines after it.
-    in_first_block = file_position()["block_start"] == 0
-    is_header = F.row_number().over(Window.partitionBy("file_name").orderBy("line_id")) == 1
-    openings = materialize(lines_where(in_first_block).withColumn("is_header", is_header), "first-blocks")
-    headers = _with_layout(openings.where("is_header").withColumn("header_text", F.col("line")))
-    layouts = materialize(headers.where("accepted").drop("block_start", "line_id", "line"), "headers")
-    lines = openings.where(~F.col("is_header")).drop("is_header").unionByName(lines_where(~in_first_block))
-    return _bind(look_up(lines, layouts, "file_name").unionByName(headers.where(~F.col("accepted"))))
+def sift(staged: DataFrame, faults_folder: str) -> DataFrame:
+    """The ``intact_rows``, after what is ``set_aside`` has been written as Parquet to a new folder."""
+    set_aside(staged).write.parquet(faults_folder)
+    counts = dict(staged.sparkSession.read.parquet(faults_folder).groupBy("fault").count().collect())
+    if counts:
+        log.warning("set aside in %s: %s", faults_folder, counts)
+    return intact_rows(staged)
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small inputs that tests spell out."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
@@ -120,3 +121,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def watching_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many tasks the first stage inside the block had."""
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+
+    def tasks_of_first_stage() -> int:
+        first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group)))
+        return tracker.getStageInfo(min(first_job.stageIds)).numTasks
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks_of_first_stage
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

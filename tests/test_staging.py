@@ -7,12 +7,13 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from closebell.queries import expected_sql, ingestion, loading
-from closebell.schemas import RAW_PRICES, STAGED_TEXT, STAGING_COLUMNS
+from closebell.schemas import RAW_PRICES, STAGED_TEXT, STAGING_COLUMNS, STAGING_FILES
 from closebell.sources import staging, untidy
 from tests.awkward import HEADER, awkward_tables
-from tests.builders import delivered, frame, settings, staged_row, tuples, write_dataset
+from tests.builders import delivered, frame, settings, staged_row, tuples, watching_jobs, write_dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -38,10 +39,11 @@ def hostile_rows():
     return [*rows, (None,) * 8, ("",) * 8, STAGING_COLUMNS, ("x" * 100_000,) * 8]
 
 
-def test_any_text_survives_staging(spark, tmp_path):
+@pytest.mark.parametrize("read", [staging.read_raw_csv, staging.read_fetched_csv])
+def test_any_text_survives_staging(spark, tmp_path, read):
     rows = hostile_rows()
     assert staging.write_raw_csv(frame(spark, STAGED_TEXT, rows), str(tmp_path))
-    read_back = tuples(staging.read_raw_csv(spark, str(tmp_path)), *STAGING_COLUMNS)
+    read_back = tuples(read(spark, str(tmp_path)), *STAGING_COLUMNS)
     assert_same_rows(read_back, [tuple(value or None for value in row) for row in rows])
 
 
@@ -52,6 +54,15 @@ def test_a_write_replaces_the_last_but_an_empty_one_does_not(spark, tmp_path):
     assert tuples(staging.read_raw_csv(spark, str(tmp_path)), "date") == [("new",)]
 
 
+def test_a_failed_write_leaves_the_earlier_staging(spark, tmp_path):
+    folder = str(tmp_path / "staging")
+    staging.write_raw_csv(frame(spark, STAGED_TEXT, [staged_row("old", "A")]), folder)
+    value = F.when(F.col("id") == 99, F.raise_error("disk on fire")).otherwise("new")
+    with pytest.raises(Exception, match="disk on fire"):
+        staging.write_raw_csv(spark.range(100).withColumns(dict.fromkeys(STAGING_COLUMNS, value)), folder)
+    assert tuples(staging.read_fetched_csv(spark, folder), "date") == [("old",)]
+
+
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
@@ -80,9 +91,9 @@ def test_the_strict_reader_marks_lines_of_the_wrong_length(spark, tmp_path):
 def test_a_large_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):
     lines = [f"2025-01-02,A,X,1,1,1,1,{number}" for number in range(5000)]
     (tmp_path / "all.csv").write_text("\n".join([HEADER, *lines, "cut,off"]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        rows = staging.read_raw_csv(spark, str(tmp_path), line_breaks=False)
-        assert rows.rdd.getNumPartitions() > 10
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}), watching_jobs(spark) as tasks_of_first_stage:
+        rows = staging.read_raw_csv(spark, str(tmp_path))
+        assert tasks_of_first_stage() > 10
         read_back = tuples(rows.orderBy(*staging.FILE_ORDER), "volume", "fault")
     assert read_back == [(str(number), None) for number in range(5000)] + [(None, "malformed_line")]
 
@@ -115,20 +126,28 @@ def test_untidy_files_are_read_from_a_folder(spark, tmp_path):
     files = awkward_tables()["staging_files"]
     for name, body in files:
         (tmp_path / name).write_bytes((body or "").encode())
-    rows = untidy.intact_rows(untidy.read_untidy_csv(spark, str(tmp_path)))
+    staged = untidy.read_untidy_csv(spark, str(tmp_path))
+    rows = untidy.sift(staged, str(tmp_path / "faults"))
+    refused = spark.read.parquet(str(tmp_path / "faults")).where("fault = 'refused_file'")
+    assert sorted(tuples(refused, "file_name")) == [(f"desk {n}+.csv",) for n in (4, 5, 6, 8, 9)]
+    assert any(not body for _, body in files)
     assert tuples(rows.orderBy(*staging.FILE_ORDER), "file_name", *STAGING_COLUMNS) == list(lines_by_csv_module(files))
 
 
 def test_large_untidy_files_are_split_over_tasks_with_the_same_result(spark, sample_dir, tmp_path):
     files = [(name, (body + "\n") * 5) for name, body in stored_rows(sample_dir, "staging_files") if body]
+    dice, pieces = random.Random(5), ["a", ",", ",", '"', '""', ',"', '",', "\n", "\n", "\r\n", "\r"]
+    files += [(f"noise{n}.csv", HEADER + "\n" + "".join(dice.choices(pieces, k=12_000))) for n in range(3)]
+    files.append(("breaks.csv", HEADER + '\n2025-01-02,A,"Food\nDrink",1,2,3,4,5' * 999 + '\nx,"' + "long\n" * 5000 + '"'))
     for name, body in files:
         (tmp_path / name).write_bytes(body.encode())
-    whole = untidy.read_untidy_csv(spark, str(tmp_path))
+    whole = untidy.parse_staging_files(frame(spark, STAGING_FILES, files))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1"}):
-        split = untidy.read_untidy_csv(spark, str(tmp_path), whole_up_to=1000).orderBy(*staging.FILE_ORDER).collect()
+        split = untidy.read_untidy_csv(spark, str(tmp_path))
+    split = split.orderBy(*staging.FILE_ORDER).collect()
     columns = ("file_name", *STAGING_COLUMNS, "fault", "fault_text")
     assert [tuple(row[name] for name in columns) for row in split] == tuples(whole.sort(*staging.FILE_ORDER), *columns)
-    assert len({row.block_start for row in split}) > 3
+    assert [row.line_id for row in split if row.file_name == "breaks.csv"] == list(range(1, 2000, 2))
     assert {row.fault for row in split} == {None, "malformed_line", "refused_file"}
 
 
