@@ -23,12 +23,11 @@ def stock_key(bars: DataFrame) -> list[str]:
     """The columns that identify a stock: ``stock_id``, ``ticker`` or both, as far as ``bars`` has them.
 
     The id lets a window reuse the shuffle of the dimension join. The ticker lets a filter on a
-    view pass through the window and reach the scan. A ``known_on`` column, if there is one, keeps
-    apart the versions of one history that were known on different days.
+    view pass through the window and reach the scan.
     """
     if not {"stock_id", "ticker"} & set(bars.columns):
         raise ValueError("bars need a stock_id or a ticker column")
-    return [name for name in ("stock_id", "ticker", "known_on") if name in bars.columns]
+    return [name for name in ("stock_id", "ticker") if name in bars.columns]
 
 
 def history(bars: DataFrame) -> WindowSpec:
@@ -140,8 +139,7 @@ def around_additions(held: DataFrame, added: DataFrame, length: int) -> DataFram
     ``is_added`` marks the new bars, and ``is_affected`` all whose frame holds a new one. The other
     rows are the history that those frames reach back to.
     """
-    touched = held.join(added.select(*stock_key(added)).distinct(), stock_key(added), "left_semi")
-    bars = touched.withColumn("is_added", F.lit(False)).unionByName(added.withColumn("is_added", F.lit(True)))
+    bars = held.withColumn("is_added", F.lit(False)).unionByName(added.withColumn("is_added", F.lit(True)))
     additions = F.count_if("is_added")
     counted = bars.withColumns({"so_far": additions.over(so_far(bars)), "in_all": additions.over(whole_history(bars))})
     soon = F.coalesce(F.lead("so_far", length - 1).over(history(bars)), "in_all")

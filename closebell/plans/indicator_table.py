@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from closebell.operators import series
 from closebell.operators.facts import absent_bars
+from closebell.operators.joins import day_spans, thinned_to
+from closebell.plans.tails import Tails
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, TEXT, layout
 from closebell.scratch import materialize, stored
 from closebell.sources.tables import KeyedTable, conform
 
 _MEASURES = ("ma_20", "ma_50", "daily_return_pct")
-_INPUTS = (*BAR_KEY, "close")
+_INPUTS = (*BAR_KEY, "close", "volume")
 INDICATORS = layout(ticker=TEXT, date=DAY, close=DOUBLE, **dict.fromkeys(_MEASURES, DOUBLE))
 
 
@@ -19,6 +21,7 @@ class IndicatorTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, INDICATORS, BAR_KEY)
+        self.tails = Tails(spark, f"{path}/tails")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -26,17 +29,24 @@ class IndicatorTable:
 
     def build(self, panel: DataFrame) -> int:
         """Compute and store the rows of all bars, and return their number."""
+        self.tails.extend(panel)
         return self.table.upsert(_measured(panel))
 
     def refresh(self, held: DataFrame, added: DataFrame) -> DataFrame:
         """Bring the table up to date after the bars ``added`` joined the bars ``held``.
 
-        A late bar also shifts the frames of the bars after it. The upserted rows are returned,
+        New days are measured from each ticker's stored tail. ``held`` is read only for tickers with a
+        late bar, which also shifts the frames of the bars after it. The upserted rows are returned,
         with an ``outcome`` of ``inserted`` or ``updated``. A repeat changes nothing.
         """
+        frame = max(series.AVERAGE_LENGTHS)
+        self.tails.open_with(held)
         with stored(added.select(*_INPUTS), "added-bars") as new_bars:
-            nearby = series.around_additions(held.select(*_INPUTS), new_bars, max(series.AVERAGE_LENGTHS))
-            changes = materialize(self._changes(_measured(nearby).where("is_affected")), "indicator-changes")
+            nearby = series.around_additions(self.tails.context(new_bars, held, frame), new_bars, frame)
+            with stored(conform(_measured(nearby).where("is_affected"), INDICATORS), "recomputed") as recomputed:
+                changes = self._changes(recomputed)
+            # The tails go first, since ``catch_up`` repeats a refresh only while the table lacks its bars.
+            self.tails.extend(new_bars)
         self.table.upsert(changes)
         return changes
 
@@ -47,9 +57,11 @@ class IndicatorTable:
 
     def _changes(self, recomputed: DataFrame) -> DataFrame:
         measures, old = F.struct(*_MEASURES), F.col("old")
-        current = self.read().select(*BAR_KEY, measures.alias("old"))
-        changed = conform(recomputed, INDICATORS).join(current, list(BAR_KEY), "left").where(~old.eqNullSafe(measures))
-        return changed.withColumn("outcome", F.when(old.isNull(), "inserted").otherwise("updated")).drop("old")
+        outcome = F.when(old.isNull(), "inserted").otherwise("updated")
+        with stored(day_spans(recomputed, "ticker"), "recomputed-days") as spans:
+            current = thinned_to(self.read(), spans, "ticker").select(*BAR_KEY, measures.alias("old"))
+            changed = recomputed.join(current, list(BAR_KEY), "left").where(~old.eqNullSafe(measures))
+            return materialize(changed.withColumn("outcome", outcome).drop("old"), "indicator-changes")
 
 
 def _measured(bars: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +33,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def stored(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the actions inside a block, after which the copy is discarded."""
     with temporary_folder(rows.sparkSession, _space(rows.sparkSession), purpose) as path:
-        yield _write_and_read(rows, path)
+        yield _write_and_read(rows, path, partition_by)
 
 
 @contextmanager
@@ -52,8 +54,8 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _open_spaces.remove(space)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -72,5 +74,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closebell-"))
-    return context.getCheckpointDir()
+    return Path(_single_machine_folder().name).as_uri()
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the setting under a local master, and is discarded when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="closebell-", ignore_cleanup_errors=True)

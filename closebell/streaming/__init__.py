@@ -2,5 +2,5 @@
 
 Bars may come years late and must still count, so there are no watermarks and nothing expires.
 State that large is kept in Parquet tables rather than in Spark's state store: there it can be
-queried, a batch reads only the columns and days it needs, and a warehouse can serve as its start.
+queried, a delivery reads little more than one row per ticker, and a warehouse can serve as its start.
 """

@@ -1,10 +1,11 @@
 """Alerts on volume spikes, raised as their bars arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators import series
-from closebell.operators.validation import coerce_prices
 from closebell.schemas import DAY, DOUBLE, LONG, TEXT, layout
 from closebell.sources.tables import FolderTable
 from closebell.streaming.job import LiveTable
@@ -18,22 +19,15 @@ class SpikeAlerts(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str, opening: DataFrame | None = None):
         super().__init__(spark, output)
-        self.ledger = BarLedger(spark, f"{output}/bars", opening)
+        self.ledger = BarLedger(spark, output, opening)
         self.alerts = FolderTable(spark, f"{output}/alerts", _ALERTS)
 
     def read(self) -> DataFrame:
         """All alerts so far. Later deliveries never revise one."""
         return self.alerts.read()
 
-    def process(self, staged: DataFrame, batch_id: int) -> None:
-        held, added = self.ledger.admit(coerce_prices(staged), batch_id)
-        judged = series.with_volume_profile(_as_known(series.around_additions(held, added, series.VOLUME_LENGTH)))
-        spikes = judged.where(F.col("is_volume_spike") & (F.col("batch_date") == F.col("known_on")))
-        self.alerts.append(spikes.withColumnRenamed("volume", "actual_volume"), batch_id)
-
-
-def _as_known(nearby: DataFrame) -> DataFrame:
-    """One version of a ticker's bars for each delivery of the micro-batch that added to them."""
-    deliveries = F.collect_set(F.when(F.col("is_added"), F.col("batch_date"))).over(series.whole_history(nearby))
-    versions = nearby.withColumn("known_on", deliveries).withColumn("known_on", F.explode("known_on"))
-    return versions.where(~F.col("is_added") | (F.col("batch_date") <= F.col("known_on")))
+    def take(self, checked: DataFrame, day: date, step: int) -> None:
+        self.ledger.admit(checked, step)
+        judged = series.with_volume_profile(self.ledger.around_additions(step, series.VOLUME_LENGTH))
+        spikes = judged.where(F.col("is_volume_spike") & F.col("is_added")).withColumn("batch_date", F.lit(day))
+        self.alerts.append(spikes.withColumnRenamed("volume", "actual_volume"), step)

@@ -1,5 +1,7 @@
 """Live tables that are upserted as deliveries land. The first version of a bar stands, however late it is."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -9,12 +11,12 @@ from closebell.operators import dimensions, series
 from closebell.operators.bars import union_bars
 from closebell.operators.facts import first_versions
 from closebell.operators.indicators import doubles
-from closebell.operators.validation import coerce_prices, valid_rows
+from closebell.operators.validation import valid_rows
 from closebell.schemas import BAR_KEY, DAY, DOUBLE, LONG, MONEY, TEXT, layout
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable, KeyedTable
 from closebell.streaming.job import LiveTable
-from closebell.streaming.ledger import LIVE_VALUES, BarLedger, checked_batch, first_day
+from closebell.streaming.ledger import LIVE_VALUES, BarLedger
 
 _TWO_NEWEST_BARS = layout(ticker=TEXT, date=DAY, close=MONEY, volume=LONG, prev_date=DAY, prev_close=MONEY)
 _MEMBERS = layout(ticker=TEXT, sector_name=TEXT)
@@ -40,11 +42,11 @@ class LatestBars(LiveTable):
             rounded_percent_change(close, previous, 4).alias("daily_return_pct"),
         )
 
-    def process(self, staged: DataFrame, batch_id: int) -> None:
+    def take(self, checked: DataFrame, day: date, step: int) -> None:
         newest = F.struct("date", "close", "volume")
         second = F.struct(F.col("prev_date").alias("date"), F.col("prev_close").alias("close"), "volume")
-        held = self.board.read(before=batch_id).select("ticker", F.inline(F.array(newest, second))).dropna()
-        arrived = first_versions(coerce_prices(staged), DELIVERY_ORDER, LIVE_VALUES)
+        held = self.board.read(before=step).select("ticker", F.inline(F.array(newest, second))).dropna()
+        arrived = first_versions(valid_rows(checked), DELIVERY_ORDER, LIVE_VALUES)
         bars = union_bars(held, series.latest_bars(arrived, 2))
 
         # A held bar has no batch date, which sorts it ahead of a repeat of its day.
@@ -58,7 +60,7 @@ class LatestBars(LiveTable):
             }
         )
         has_changed = F.coalesce("batch_date", "prev_batch_date").isNotNull()
-        self.board.upsert(paired.where((F.col("place") == 1) & has_changed), batch_id)
+        self.board.upsert(paired.where((F.col("place") == 1) & has_changed), step)
 
 
 class SectorCloses(LiveTable):
@@ -66,7 +68,7 @@ class SectorCloses(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.ledger = BarLedger(spark, f"{output}/bars")
+        self.ledger = BarLedger(spark, output, tail=1)
         self.members = FolderTable(spark, f"{output}/members", _MEMBERS)
         self.totals = KeyedTable(spark, f"{output}/totals", _SECTOR_TOTALS, ("sector_name", "date"))
 
@@ -75,20 +77,19 @@ class SectorCloses(LiveTable):
         mean = rounded_ratio(F.col("close_sum"), F.col("stock_count"), 2)
         return self.totals.read().withColumn("avg_close", mean).drop("close_sum")
 
-    def process(self, staged: DataFrame, batch_id: int) -> None:
-        with checked_batch(staged) as checked:
-            tickers = dimensions.first_sectors(dimensions.sightings(checked, DELIVERY_ORDER), DELIVERY_ORDER)
-            self.members.append(tickers.join(self.members.read(), "ticker", "left_anti"), batch_id)
-            _, added = self.ledger.admit(valid_rows(checked), batch_id, since=first_day(checked))
+    def take(self, checked: DataFrame, day: date, step: int) -> None:
+        tickers = dimensions.first_sectors(dimensions.sightings(checked, DELIVERY_ORDER), DELIVERY_ORDER)
+        self.members.append(tickers.join(self.members.read(), "ticker", "left_anti"), step)
+        added = self.ledger.admit(checked, step)
         gains = added.join(self.members.read().dropna(), "ticker").withColumns(
             {"stock_count": F.lit(1), "close_sum": F.col("close"), "is_gain": F.lit(True)}
         )
         totals = (
-            union_bars(gains, self.totals.read(before=batch_id))
+            union_bars(gains, self.totals.read(before=step))
             .groupBy("sector_name", "date")
             .agg(*(F.sum(name).alias(name) for name in ("stock_count", "close_sum")), F.max("is_gain").alias("grew"))
         )
-        self.totals.upsert(totals.where("grew"), batch_id)
+        self.totals.upsert(totals.where("grew"), step)
 
 
 class LiveIndicators(LiveTable):
@@ -96,16 +97,16 @@ class LiveIndicators(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.ledger = BarLedger(spark, f"{output}/bars")
+        self.ledger = BarLedger(spark, output)
         self.indicators = KeyedTable(spark, f"{output}/indicators", _INDICATORS, BAR_KEY)
 
     def read(self) -> DataFrame:
         """The indicators, as if all bars so far had come together."""
         return self.indicators.read()
 
-    def process(self, staged: DataFrame, batch_id: int) -> None:
-        held, added = self.ledger.admit(coerce_prices(staged), batch_id)
+    def take(self, checked: DataFrame, day: date, step: int) -> None:
+        self.ledger.admit(checked, step)
         longest_frame = max(*series.AVERAGE_LENGTHS, series.VOLATILITY_LENGTH + 1)
-        nearby = series.around_additions(held, added, longest_frame)
+        nearby = self.ledger.around_additions(step, longest_frame)
         measured = series.with_volatility(series.with_moving_averages(series.with_returns(nearby)))
-        self.indicators.upsert(measured.where("is_affected"), batch_id)
+        self.indicators.upsert(measured.where("is_affected"), step)

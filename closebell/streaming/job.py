@@ -1,17 +1,24 @@
 """What all streaming jobs share: the source, the trigger and the checkpoint."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from closebell.operators.validation import check_rows
+from closebell.scratch import stored
 from closebell.sources.staging import stream_deliveries
 
+# More deliveries than any backlog holds.
+_STEPS_PER_BATCH = 100_000
+
 
 class DeliveryJob(ABC):
-    """A job that is fed whole deliveries in date order, one or several at a time.
+    """A job that is fed whole deliveries one at a time, in date order.
 
-    Its results don't depend on how the deliveries fall into micro-batches.
+    Neither its results nor its work depend on how the deliveries fall into micro-batches.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str):
@@ -19,8 +26,18 @@ class DeliveryJob(ABC):
         self.checkpoint = checkpoint
 
     @abstractmethod
+    def take(self, checked: DataFrame, day: date, step: int) -> None:
+        """Take in the checked rows of the delivery of ``day``. Steps are positive and ascend, with gaps.
+
+        After a failure the delivery comes again with the same step, which must double nothing.
+        """
+
     def process(self, staged: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. After a failure Spark passes it again, which must double nothing."""
+        """Validate a micro-batch once, and pass each of its deliveries to ``take``."""
+        with stored(check_rows(staged), "checked", partition_by="batch_date") as checked:
+            days = sorted(row.batch_date for row in checked.select("batch_date").distinct().collect())
+            for step, day in enumerate(days, batch_id * _STEPS_PER_BATCH + 1):
+                self.take(checked.where(F.col("batch_date") == day), day, step)
 
     def start(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, then stop when caught up or look again ``every`` so often."""
@@ -36,7 +53,7 @@ class DeliveryJob(ABC):
 class LiveTable(DeliveryJob):
     """A job that maintains one table under ``output``.
 
-    Its commits are numbered by micro-batch, so its checkpoint is kept in the same folder: neither
+    Its commits are numbered by step, so its checkpoint is kept in the same folder: neither
     can be reset without the other.
     """
 

@@ -1,50 +1,49 @@
 """The bars that a stream has seen, against which it tells new ones from repeats."""
 
-from contextlib import AbstractContextManager
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType
 
+from closebell.operators import series
 from closebell.operators.bars import union_bars
-from closebell.operators.facts import absent_bars, first_versions
-from closebell.operators.validation import check_rows
+from closebell.operators.facts import first_versions
+from closebell.operators.validation import valid_rows
+from closebell.plans.tails import TAIL_LENGTH, Tails
 from closebell.schemas import BAR_KEY, DAY, LONG, MONEY, TEXT, layout
-from closebell.scratch import stored
 from closebell.sources.staging import DELIVERY_ORDER
-from closebell.sources.tables import FolderTable, no_rows
+from closebell.sources.tables import FolderTable
 
 # The only values of a bar that the live tables use.
 LIVE_VALUES = ("close", "volume")
-_ARRIVED_BARS = layout(ticker=TEXT, date=DAY, close=MONEY, volume=LONG, batch_date=DAY)
+_ARRIVED_BARS = layout(ticker=TEXT, date=DAY, close=MONEY, volume=LONG, is_late=BooleanType())
 
 
 class BarLedger:
-    """The first version of every bar, with the delivery that brought it; none for ``opening`` bars."""
-
-    def __init__(self, spark: SparkSession, path: str, opening: DataFrame | None = None):
-        self.arrivals = FolderTable(spark, path, _ARRIVED_BARS)
-        self.opening = no_rows(spark, _ARRIVED_BARS) if opening is None else opening
-
-    def admit(self, valid: DataFrame, batch_id: int, since: Column | None = None) -> tuple[DataFrame, DataFrame]:
-        """Record a micro-batch's valid rows. Returns the bars held before it and the bars it added.
-
-        Both come from storage and are the same however often the batch is replayed. A job that
-        needs no older bars passes the batch's first day as ``since``, which lets scans skip them.
-        """
-        earlier = self.arrivals.read_commits(self.arrivals.commits(before=batch_id))
-        held = union_bars(self.opening, earlier).select(*_ARRIVED_BARS.names)
-        if since is not None:
-            held = held.where(F.col("date") >= since)
-        self.arrivals.append(absent_bars(first_versions(valid, DELIVERY_ORDER, LIVE_VALUES), held), batch_id)
-        return held, self.arrivals.read_commits([batch_id])
-
-
-def checked_batch(staged: DataFrame) -> AbstractContextManager[DataFrame]:
-    """A micro-batch validated once and stored, for a job that reads it several times."""
-    needed = (*BAR_KEY, *DELIVERY_ORDER, *LIVE_VALUES, "sector", "bad_field")
-    return stored(check_rows(staged).select(*needed), "checked")
-
-
-def first_day(bars: DataFrame) -> Column:
-    """The earliest date among ``bars``."""
-    return bars.agg(F.min("date")).scalar()
+    """The first version of every bar, starting from the ``opening`` bars.
+
+    Repeats are recognised, and new bars are measured, by each ticker's ``Tails``. The bars themselves are
+    kept only for the tickers that one day deliver an old bar.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, opening: DataFrame | None = None, tail: int = TAIL_LENGTH):
+        self.arrivals = FolderTable(spark, f"{output}/bars", _ARRIVED_BARS)
+        self.tails = Tails(spark, f"{output}/tails", tail)
+        self.opening = opening
+
+    def admit(self, checked: DataFrame, step: int) -> DataFrame:
+        """Record a delivery and return the bars that it added, which are the same however often it is replayed."""
+        if self.opening is not None or self.arrivals.commits(before=step):
+            self.tails.open_with(self._history(step))
+        bars = first_versions(valid_rows(checked), DELIVERY_ORDER, LIVE_VALUES)
+        self.arrivals.append(self.tails.absent(bars, before=step), step)
+        added = self.arrivals.read_commits([step])
+        self.tails.extend(added, step)
+        return added
+
+    def around_additions(self, step: int, frame: int) -> DataFrame:
+        """``series.around_additions`` for the bars that were admitted at ``step``."""
+        added = self.arrivals.read_commits([step]).select(*BAR_KEY, *LIVE_VALUES)
+        return series.around_additions(self.tails.context(added, self._history(step), frame, step), added, frame)
+
+    def _history(self, before: int) -> DataFrame:
+        arrived = self.arrivals.read_commits(self.arrivals.commits(before))
+        return arrived if self.opening is None else union_bars(self.opening, arrived)

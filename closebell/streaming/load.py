@@ -1,30 +1,31 @@
 """Loading deliveries into the warehouse as they land, and keeping account of them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.operators.validation import valid_rows
-from closebell.plans.load import add_rows
+from closebell.plans.load import add_checked_rows
 from closebell.schemas import DAY, LONG, layout
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable
 from closebell.sources.warehouse import Warehouse, open_warehouse
 from closebell.streaming.job import DeliveryJob, LiveTable
-from closebell.streaming.ledger import BarLedger, checked_batch, first_day
+from closebell.streaming.ledger import BarLedger
 
 _AUDIT = layout(batch_date=DAY, input_rows=LONG, rejected=LONG, inserted=LONG, conflicts=LONG, late_inserts=LONG)
 
 
 class IncrementalLoad(DeliveryJob):
-    """The batch load, run on each micro-batch. It adds only what is missing, so a replay adds nothing."""
+    """The batch load, run on each delivery. It adds only what is missing, so a replay adds nothing."""
 
     def __init__(self, warehouse: Warehouse, checkpoint: str, companies: DataFrame):
         super().__init__(warehouse.spark, checkpoint)
         self.warehouse = warehouse
         self.companies = companies
 
-    def process(self, staged: DataFrame, batch_id: int) -> None:
-        add_rows(staged, self.warehouse, self.companies, DELIVERY_ORDER)
+    def take(self, checked: DataFrame, day: date, step: int) -> None:
+        add_checked_rows(checked, self.warehouse, self.companies, DELIVERY_ORDER)
 
 
 def incremental_load(
@@ -39,30 +40,22 @@ class LoadAudit(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str, opening: DataFrame | None = None):
         super().__init__(spark, output)
-        self.ledger = BarLedger(spark, f"{output}/bars", opening)
+        self.ledger = BarLedger(spark, output, opening, tail=1)
         self.audit = FolderTable(spark, f"{output}/audit", _AUDIT)
 
     def read(self) -> DataFrame:
         """Per delivery, its rows as rejected, inserted or in conflict, and the inserts that came late."""
         return self.audit.read()
 
-    def process(self, staged: DataFrame, batch_id: int) -> None:
-        with checked_batch(staged) as checked:
-            held, added = self.ledger.admit(valid_rows(checked), batch_id, since=first_day(checked))
-            rows = checked.groupBy("batch_date").agg(
-                F.count("*").alias("input_rows"), F.count("bad_field").alias("rejected")
-            )
-            account = rows.join(_insert_counts(held, added), "batch_date", "left").fillna(0)
-            conflicts = F.col("input_rows") - F.col("rejected") - F.col("inserted")
-            self.audit.append(account.withColumn("conflicts", conflicts), batch_id)
-
-
-def _insert_counts(held: DataFrame, added: DataFrame) -> DataFrame:
-    """Per delivery: its added bars, and how many precede their ticker's newest day before it."""
-    newest_held = held.groupBy("ticker").agg(F.max("date").alias("newest_held"))
-    earlier_deliveries = (
-        Window.partitionBy("ticker").orderBy(F.unix_date("batch_date")).rangeBetween(Window.unboundedPreceding, -1)
-    )
-    newest = F.greatest("newest_held", F.max("date").over(earlier_deliveries))
-    bars = added.join(newest_held, "ticker", "left").withColumn("is_late", F.col("date") < newest)
-    return bars.groupBy("batch_date").agg(F.count("*").alias("inserted"), F.count_if("is_late").alias("late_inserts"))
+    def take(self, checked: DataFrame, day: date, step: int) -> None:
+        rows = checked.select(F.col("bad_field").isNull().alias("is_valid"))
+        added = self.ledger.admit(checked, step).select("is_late")
+        account = rows.unionByName(added, allowMissingColumns=True).agg(
+            F.lit(day).alias("batch_date"),
+            F.count("is_valid").alias("input_rows"),
+            F.count_if(~F.col("is_valid")).alias("rejected"),
+            F.count("is_late").alias("inserted"),
+            (F.count_if("is_valid") - F.count("is_late")).alias("conflicts"),
+            F.count_if("is_late").alias("late_inserts"),
+        )
+        self.audit.append(account, step)

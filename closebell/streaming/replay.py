@@ -10,7 +10,7 @@ from closebell.streaming.job import DeliveryJob
 def replay(job: DeliveryJob, archive: DataFrame, landing: str, deliveries_per_run: int = 5) -> None:
     """Land archived deliveries in date order, by default a trading week at a time, and let ``job`` catch up.
 
-    The job stops after each lot and resumes from its checkpoint, just as under a scheduler.
+    The job takes each delivery on its own, stops after each lot and resumes from its checkpoint.
     """
     days = sorted(row.batch_date for row in archive.select("batch_date").distinct().collect())
     for start in range(0, len(days), deliveries_per_run):

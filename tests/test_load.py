@@ -75,6 +75,15 @@ def test_the_first_write_wins_and_a_repeat_changes_nothing(spark, tmp_path):
     assert contents(warehouse) == before
 
 
+def test_a_reload_with_another_file_adds_a_very_late_bar_but_no_second_reject(spark, tmp_path):
+    location, companies = str(tmp_path / "warehouse"), frame(spark, COMPANY_NAMES, [])
+    staging = stage(tmp_path / "staging", [staged_row(day(0), "AAA"), staged_row("soon", "AAA")])
+    run_load(spark, staging, location, companies)
+    (tmp_path / "staging" / "+.csv").write_text("\n".join([HEADER, *[",".join(staged_row(day(-730), "AAA"))] * 9]))
+    assert run_load(spark, staging, location, companies).prices.inserted == 1
+    assert tuples(Warehouse.at(spark, location).quarantine.read(), "origin") == [('{"file_name":"0.csv","line_id":2}',)]
+
+
 def test_prices_of_unseeded_tickers_are_skipped(spark, tmp_path):
     warehouse = Warehouse.branch(star_of(spark, history("AAA", [1])), str(tmp_path))
     checked = check_rows(frame(spark, RAW_PRICES, delivered([staged_row(day(1), "ZZZ")])))
@@ -179,3 +188,12 @@ def test_a_refreshed_indicator_table_equals_a_full_recomputation(spark, tmp_path
     assert sum(row.outcome == "inserted" for row in changes) == len(late)
     assert not [row for row in changes if row.ticker == "BBB" or day(50) <= row.date < day(120)]
     assert table.refresh(held, added).isEmpty()
+
+
+def test_new_days_are_measured_without_reading_the_history(spark, tmp_path):
+    bars = history("AAA", range(1, 201))
+    table = IndicatorTable(spark, str(tmp_path))
+    table.build(panel_of(spark, bars[:-1]))
+    unreadable = panel_of(spark, bars[:-1]).where(F.raise_error("the history was read").isNull())
+    changes = table.refresh(unreadable, panel_of(spark, bars[-1:] + history("NEW", [7])))
+    assert sorted(tuples(changes, "ticker", "ma_20", "ma_50")) == [("AAA", 190.5, 175.5), ("NEW", 7, 7)]

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from closebell.operators.facts import stored_bars
 from closebell.operators.star import labelled_prices
+from closebell.plans.tails import TAIL_LENGTH
 from closebell.queries import expected_sql
 from closebell.schemas import COMPANY_NAMES, RAW_PRICES
 from closebell.sources import tables
@@ -16,7 +17,7 @@ from closebell.streaming.alerts import SpikeAlerts
 from closebell.streaming.boards import LatestBars, LiveIndicators, SectorCloses
 from closebell.streaming.load import IncrementalLoad, LoadAudit, incremental_load
 from closebell.streaming.replay import replay
-from tests.builders import day, delivered, frame, staged_row, tuples
+from tests.builders import day, delivered, frame, history, panel_of, staged_row, tuples
 from tests.comparison import assert_matches_sql
 
 
@@ -31,14 +32,14 @@ def replay_with_crashes(monkeypatch, tmp_path):
         raise ConnectionError("power cut")
 
     def run(job, archive, deliveries_per_run):
-        catch_up = job.catch_up
+        catch_up, deliveries = job.catch_up, archive.select("batch_date").distinct().count()
 
         def keep_trying(landing):
             while True:
                 try:
                     return catch_up(landing)
                 except StreamingQueryException as error:
-                    assert "power cut" in str(error) and len(crashes) < 20
+                    assert "power cut" in str(error) and len(set(crashes)) == len(crashes) <= 4 * deliveries
 
         monkeypatch.setattr(tables, "publish", publish_and_die)
         monkeypatch.setattr(job, "catch_up", keep_trying)
@@ -76,6 +77,25 @@ def test_the_incremental_load_survives_crashes(spark, awkward_dir, tmp_path, rep
     assert_matches_sql(warehouse.quarantine.read().select("bad_field"), awkward_dir, faults)
 
 
+def test_a_backlog_is_taken_by_delivery_and_only_an_old_bar_needs_the_history(spark, tmp_path, monkeypatch):
+    opening = panel_of(spark, history("A", [10] * 200) + history("B", [10] * 30 + [None] + [10] * 169))
+    job, contexts = SpikeAlerts(spark, str(tmp_path / "alerts"), opening), []
+    context = job.ledger.tails.context
+
+    def watched_context(*arguments):
+        contexts.append(dict(context(*arguments).groupBy("ticker").count().collect()))
+        return context(*arguments)
+
+    monkeypatch.setattr(job.ledger.tails, "context", watched_context)
+    rows = delivered(
+        [staged_row(day(200), "A", volume=2100), staged_row(day(200), "B"), staged_row(day(3), "B", volume=9999)],
+        [staged_row(day(201), "A"), staged_row(day(30), "B", volume=600)],
+    )
+    replay(job, frame(spark, RAW_PRICES, rows), str(tmp_path / "landing"))
+    assert contexts == [{"A": TAIL_LENGTH, "B": TAIL_LENGTH}, {"A": TAIL_LENGTH, "B": 200}]
+    assert sorted(tuples(job.read(), "ticker", "date", "volume_ratio")) == [("A", day(200), 10.5), ("B", day(30), 4.8)]
+
+
 def test_a_lost_checkpoint_makes_the_load_add_nothing(spark, tmp_path):
     landing, location = str(tmp_path / "landing"), str(tmp_path / "warehouse")
     land_deliveries(frame(spark, RAW_PRICES, delivered([staged_row(day(1), "A"), staged_row("", "A")])), landing)
