@@ -1,10 +1,11 @@
 """Ingest, load and report on daily share prices."""
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 from pathlib import Path
@@ -18,7 +19,7 @@ from closebell.operators.star import Star, price_panel
 from closebell.operators.symbols import symbol_universe
 from closebell.plans.indicator_table import IndicatorTable
 from closebell.plans.ingestion import IngestionReport, run_ingestion
-from closebell.plans.load import LAYOUTS, run_load
+from closebell.plans.load import LAYOUTS, run_load, staging_layout
 from closebell.plans.pages import PAGES, build_page
 from closebell.plans.refresh import daily_refresh
 from closebell.plans.restatement import restate_history
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def ingest(spark: SparkSession, args: Arguments) -> int:
     """Fetch the watchlist's last two years of bars and stage them as CSV."""
     watchlist = _read(spark, args.watchlist, schemas.WATCHLIST)
-    return _ingestion_status(run_ingestion(watchlist, _provider(spark, args), args.as_of, args.staging))
+    return _ingestion_status(run_ingestion(watchlist, _provider(spark, args), args.as_of, args.staging), args.output)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -66,12 +67,12 @@ def refresh(spark: SparkSession, args: Arguments) -> int:
     universe = symbol_universe(_read(spark, args.watchlist, schemas.WATCHLIST), _companies(spark, args))
     report = daily_refresh(universe, _provider(spark, args), args.as_of, args.staging, _warehouse(spark, args))
     _deliver({"standings": report.standings}, args.output)
-    return _ingestion_status(report.ingestion)
+    return _ingestion_status(report.ingestion, args.output)
 
 
 def restate(spark: SparkSession, args: Arguments) -> None:
     """Write the price history to a new folder with the newest staged version of each bar."""
-    layout = LAYOUTS[args.layout]
+    layout = staging_layout(spark, args.staging, args.layout)
     staged = layout.read(spark, args.staging)
     restated = restate_history(staged, _stored_star(_warehouse(spark, args)), args.target, layout.order_by)
     restated.groupBy("outcome").count().show()
@@ -85,21 +86,25 @@ def indicators(spark: SparkSession, args: Arguments) -> None:
 
 def page(spark: SparkSession, args: Arguments) -> None:
     """Produce all tables of a report page."""
-    choices = {name: vars(args)[name] for name in ("ticker", "spikes_only") if vars(args)[name] is not None}
-    if unsupported := choices.keys() - {field.name for field in fields(PAGES[args.name])}:
-        raise SystemExit(f"the {args.name} page offers no choice of {' or '.join(sorted(unsupported))}")
+    choices = _choices(args, ("ticker", "spikes_only"), (field.name for field in fields(PAGES[args.name])))
     _deliver(build_page(args.name, _stored_star(_warehouse(spark, args)), **choices).sections(), args.output)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run SQL over the warehouse's tables and views."""
     register_views(_stored_star(_warehouse(spark, args)))
-    _deliver({"result": run_query(spark, args.statement, dict(args.param))}, args.output)
+    _deliver({"result": run_query(spark, args.statement, dict(args.param), args.ticker)}, args.output)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries on a warehouse or dataset folder."""
-    _deliver({args.name: all_queries()[args.name](spark, args.data)}, args.output)
+    function = all_queries()[args.name]
+    offered = inspect.signature(function).parameters
+    today = {"as_of": date.today()} if "as_of" in offered else {}
+    choices = today | _choices(args, ("ticker", "as_of"), offered)
+    if "ticker" in offered and offered["ticker"].default is not None and args.ticker is None:
+        raise SystemExit(f"{args.name} is about one stock; name it with --ticker")
+    _deliver({args.name: function(spark, args.data, **choices)}, args.output)
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
@@ -121,6 +126,13 @@ def watch(spark: SparkSession, args: Arguments) -> None:
     _deliver({args.table: job.read()}, args.output)
 
 
+def _choices(args: Arguments, names: Iterable[str], offered: Iterable[str]) -> dict[str, object]:
+    chosen = {name: vars(args)[name] for name in names if vars(args)[name] is not None}
+    if unsupported := chosen.keys() - set(offered):
+        raise SystemExit(f"{args.name} offers no choice of {' or '.join(sorted(unsupported))}")
+    return chosen
+
+
 def _read(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     if path is None:
         return no_rows(spark, schema)
@@ -154,9 +166,12 @@ def _stored_star(warehouse: Warehouse) -> Star:
     return star
 
 
-def _ingestion_status(report: IngestionReport) -> int:
-    if report.failed_stocks:
-        _deliver({"failed tickers": report.failed_tickers()}, None)
+def _ingestion_status(report: IngestionReport, output: str | None) -> int:
+    if output:
+        _deliver({"failed_tickers": report.failed_tickers()}, output)
+    else:
+        for ticker, error in report.failed_tickers().toLocalIterator():
+            print(f"failed: {ticker}: {error}")
     return 0 if report.row_count else 1
 
 
@@ -181,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command(ingest, _fetch_options)
+    command(ingest, _fetch_options, _output_options)
     command(load, _staging_options, _warehouse_options, _company_options)
     command(refresh, _fetch_options, _warehouse_options, _company_options, _output_options)
 
@@ -199,10 +214,13 @@ def _parser() -> argparse.ArgumentParser:
     options = command(sql, _warehouse_options, _output_options)
     options.add_argument("statement", help="SQL, with :name for each parameter")
     options.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    options.add_argument("--ticker", help="limit the per-stock views to this stock, so that only its bars are read")
 
     options = command(query, _output_options)
     options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
     options.add_argument("--data", required=True, help="folder that holds the tables")
+    options.add_argument("--ticker", help="the stock, for a query that takes one")
+    options.add_argument("--as-of", type=date.fromisoformat, help="the day, for a query that takes one; default: today")
 
     options = command(follow, _stream_options, _warehouse_options, _company_options)
     options.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")

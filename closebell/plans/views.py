@@ -1,12 +1,13 @@
 """The SQL surface: the warehouse's tables and five analytical views, by name."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.operators import indicators
 from closebell.operators.star import Star, price_panel
+from closebell.schemas import STAR_TABLES
 
 # Each view's definition, and the measure by which ``check_views`` tells that it answers.
 VIEWS = {
@@ -16,6 +17,7 @@ VIEWS = {
     "vw_sector_performance": (indicators.sector_performance, "avg_daily_return_pct"),
     "vw_volume_anomaly": (indicators.volume_anomaly, "volume_ratio"),
 }
+_PER_STOCK_VIEWS = [name for name in VIEWS if name != "vw_sector_performance"]
 
 _VIEW_CHECK = """
     SELECT '{view}' AS view_name, count(*) AS row_count, min(date) AS first_date, max(date) AS last_date,
@@ -31,17 +33,37 @@ def register_views(star: Star) -> None:
     """
     for name, table in star.tables().items():
         table.createOrReplaceTempView(name)
-    panel = price_panel(star)
-    for name, (define, _) in VIEWS.items():
-        define(panel).createOrReplaceTempView(name)
+    _define_views(star, VIEWS)
 
 
-def run_query(spark: SparkSession, sql: str, params: Mapping[str, Any] | Sequence[Any] = ()) -> DataFrame:
-    """Run SQL whose ``:name`` or ``?`` markers are bound to ``params``, always as values and never as SQL."""
-    return spark.sql(sql, args=dict(params) if isinstance(params, Mapping) else list(params))
+def run_query(
+    spark: SparkSession, sql: str, params: Mapping[str, Any] | Sequence[Any] = (), ticker: str | None = None
+) -> DataFrame:
+    """Run SQL whose ``:name`` or ``?`` markers are bound to ``params``, always as values and never as SQL.
+
+    With a ``ticker``, the per-stock views hold only that stock for this one statement, and their scans of the
+    facts skip all others. A filter in the SQL can't do that, since the facts don't know their tickers.
+    """
+    values = dict(params) if isinstance(params, Mapping) else list(params)
+    if ticker is None:
+        return spark.sql(sql, args=values)
+    star = Star(**{name: spark.table(name) for name in STAR_TABLES})
+    mentioned = [name for name in _PER_STOCK_VIEWS if name in sql.lower()]
+    try:
+        _define_views(star.only(ticker), mentioned)
+        return spark.sql(sql, args=values)
+    finally:
+        _define_views(star, mentioned)
 
 
 def check_views(spark: SparkSession) -> DataFrame:
     """One row per registered view: its rows, its dates, and the count and absolute sum of one measure."""
     checks = (_VIEW_CHECK.format(view=view, measure=measure) for view, (_, measure) in VIEWS.items())
     return run_query(spark, "UNION ALL".join(checks))
+
+
+def _define_views(star: Star, names: Iterable[str]) -> None:
+    panel = price_panel(star)
+    for name in names:
+        define, _ = VIEWS[name]
+        define(panel).createOrReplaceTempView(name)

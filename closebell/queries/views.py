@@ -64,4 +64,4 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_query(spark: SparkSession, data_dir: str, ticker: str = BELLWETHER) -> DataFrame:
     """One stock's returns and volatility, by SQL on the views with the ticker as a bound parameter."""
     views.register_views(Dataset(spark, data_dir).star())
-    return views.run_query(spark, RETURNS_WITH_VOLATILITY, {"ticker": ticker})
+    return views.run_query(spark, RETURNS_WITH_VOLATILITY, {"ticker": ticker}, ticker)

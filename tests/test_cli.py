@@ -1,13 +1,14 @@
 """The command line, from a watchlist to reports."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from closebell.cli import main
 from closebell.plans.indicator_table import IndicatorTable
-from closebell.schemas import PROVIDER_BARS, RAW_PRICES
+from closebell.plans.ingestion import fetch_log
+from closebell.schemas import PROVIDER_BARS, PROVIDER_ERRORS, RAW_PRICES
 from closebell.sources.staging import land_deliveries
 from closebell.sources.warehouse import Warehouse
 from tests.builders import arrow_table, day, delivered, frame, staged_row, tuples
@@ -48,6 +49,33 @@ def test_ingest_load_and_report(run, output, fetch_options, tmp_path, capsys):
     assert output("sql/result") == [("Alpha", 15.0)]
     run("query stock_directory --data @warehouse")
     assert "A — Alpha" in capsys.readouterr().out
+    run("query stock_ma_series --data @warehouse --ticker A --output @query")
+    assert output("query/stock_ma_series", "ma_20") == [(10,), (15,)]
+
+
+def test_a_query_takes_a_day_and_insists_on_a_stock(run, output, sample_dir):
+    run(f"query symbol_freshness --data {sample_dir} --as-of 2026-05-26 --output @query")
+    assert (date(2026, 5, 25), 1) in [row[2:] for row in output("query/symbol_freshness")]
+    with pytest.raises(SystemExit, match="name it with --ticker"):
+        run(f"query stock_ma_series --data {sample_dir}")
+
+
+def test_ingest_then_load_stores_what_refresh_does_and_both_list_every_failure(spark, run, output, tmp_path, capsys):
+    failing = sorted(f"F{number}" for number in range(40))
+    (tmp_path / "watchlist.csv").write_text("ticker,sector\n" + "".join(f"{name},Tech\n" for name in ["A", *failing]))
+    versions = [("A", datetime(2025, 1, 2, hour), *[close] * 5, 100, 0.0, 0.0) for hour, close in ((0, 9.0), (5, 8.0))]
+    pq.write_table(arrow_table(PROVIDER_BARS, versions), tmp_path / "bars")
+    pq.write_table(arrow_table(PROVIDER_ERRORS, [(name, None, "timeout") for name in failing]), tmp_path / "errors")
+    options = "--watchlist @watchlist.csv --bars @bars --errors @errors --staging @staging --as-of 2025-01-03"
+
+    run(f"ingest {options}")
+    assert capsys.readouterr().out.splitlines() == [f"failed: {name}: timeout" for name in failing]
+    run("load --staging @staging --warehouse @stepwise")
+    run(f"refresh {options} --warehouse @at_once --output @out")
+    for name in ("stepwise", "at_once"):
+        assert tuples(Warehouse.at(spark, str(tmp_path / name)).fact_prices.read(), "close") == [(8,)]
+    assert output("out/failed_tickers", "ticker") == [(name,) for name in failing]
+    assert fetch_log(spark, str(tmp_path / "staging")).read().where("status = 'failed'").count() == 80
 
 
 def test_a_repeated_refresh_adds_nothing(spark, run, output, fetch_options, tmp_path):

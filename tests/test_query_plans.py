@@ -12,8 +12,9 @@ from closebell.operators.indicators import moving_averages
 from closebell.operators.joins import look_up
 from closebell.operators.numbering import with_position
 from closebell.operators.star import attach_sector, price_panel
-from closebell.operators.validation import coerce_prices
+from closebell.operators.validation import check_rows, coerce_prices
 from closebell.plans.bucketing import save_bucketed
+from closebell.plans.load import load_prices
 from closebell.queries.catalog import all_queries
 from closebell.schemas import PROVIDER_ERRORS
 from closebell.sources.dataset import Dataset
@@ -83,12 +84,29 @@ def test_summaries_shrink_the_facts_before_any_shuffle(spark, plan, name):
 def test_scans_read_only_the_columns_and_rows_needed(spark, sample_dir, plan):
     assert "ReadSchema: struct<stock_id:bigint,date:date,close:decimal(18,2)>" in plan("moving_averages", "formatted")
     assert "EqualTo(stock_id," in plan("stock_ma_series", "formatted")
-    assert "EqualTo(ticker," in plan("run_query", "formatted")
     assert "GreaterThanOrEqual(date,2024-06-10" in plan("fetch_bars", "formatted")
     recent_facts = lookback(Dataset(spark, sample_dir).table("fact_prices"), date(2026, 1, 11), 10)
     assert "GreaterThanOrEqual(date,2026-01-01" in plan(recent_facts, "formatted")
 
 
+def test_sql_about_one_stock_skips_the_other_facts_and_leaves_the_views_whole(spark, plan):
+    scans = [step for step in plan("run_query", "formatted").split("\n\n") if "fact_prices.parquet" in step]
+    assert len(scans) == 2 and all("EqualTo(stock_id," in scan for scan in scans)
+    assert spark.table("vw_volatility").select("ticker").distinct().count() > 50
+
+
+def test_a_load_shuffles_the_stored_facts_once_and_only_in_summary(spark, sample_dir, plan, monkeypatch):
+    data, plans = Dataset(spark, sample_dir), []
+    warehouse = data.branch()
+    monkeypatch.setattr(warehouse.fact_prices, "append", lambda rows: plans.append(plan(rows)))
+    with settings(spark, NOTHING_IS_SMALL):
+        load_prices(check_rows(data.table("raw_prices")), warehouse, DELIVERY_ORDER)
+    assert plans[0].count("fact_prices") == 1
+    above_the_scan = plans[0][: plans[0].index("fact_prices")].rpartition("FileScan")[0].rpartition("FileScan")[2]
+    assert above_the_scan.count("Exchange") == 1 and "Join" not in above_the_scan
+    assert "partial_bit_or" in above_the_scan.partition("Exchange")[2]
+
+
 def test_daily_leaders_are_picked_before_the_shuffle_by_day(plan):
     assert re.search(r"Exchange hashpartitioning\(date.*\n.*WindowGroupLimit.*Partial", plan("daily_top_movers"))
 
