@@ -1,80 +1,30 @@
 """Finding stocks whose returns move almost as one, without comparing every stock with every other.
 
 1. Stocks with the very same returns are set aside behind one leader.
-2. Each leader's returns are hashed by random hyperplanes (Charikar, 2002), half a year at a time,
-   so that a late listing or a false jump outside the common days hides no pair.
-3. Leaders that share a bucket and have similar sketches are candidates. The hashes grow longer
-   with the market, which keeps chance meetings per stock about level.
+2. Each leader's returns are hashed; see ``return_hashing``.
+3. Leaders that share a bucket and have similar sketches are candidates. Chance meetings per stock stay
+   level as the market grows. The price is more hashes per stock: about twice as many for ten times the stocks.
 4. Every candidate's correlation is computed exactly, and the copies are put back.
 
 So every reported pair is true, while a true pair can be missed with a small probability.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.models.return_hashing import LEAST_VARIANCE, SIGNATURES, Hashing
 from closebell.operators import series
 from closebell.operators.joins import look_up
 from closebell.scratch import materialize
 
-# Periods are two quarters long and start every quarter, so each day lies in two of them.
-_QUARTER_DAYS = 91
-_LEAST_RETURNS_PER_PERIOD = 10
-_RECALL_PER_PERIOD = 0.95
-# One period's correlation may fall this far short of the whole history's.
-_PERIOD_SLACK = 0.02
-_SKETCH_BITS = 128
-_LEAST_VARIANCE = 1e-12
+_SAMPLED_STOCKS = 500
 _TILE_SIZE = 512
 
 
-@dataclass(frozen=True)
-class _Hashing:
-    """How many hashes of how many bits a period gets, and how far two sketches may differ."""
-
-    bits: int
-    hashes: int
-    sketch_distance: int
-    seed: int
-
-    @classmethod
-    def sized_for(cls, stock_count: int, min_correlation: float, seed: int) -> "_Hashing":
-        differ = math.acos(min_correlation - _PERIOD_SLACK) / math.pi
-        bits = stock_count.bit_length() + 4
-        hashes = math.ceil(math.log(1 - _RECALL_PER_PERIOD) / math.log1p(-((1 - differ) ** bits)))
-        distance = _SKETCH_BITS * differ + 4 * math.sqrt(_SKETCH_BITS * differ * (1 - differ))
-        return cls(bits, hashes, math.ceil(distance), seed)
-
-    def sign(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per stock and period: a sketch in two halves, and its hashes."""
-        for stocks in batches:
-            days, returns = np.concatenate(stocks["days"].to_list()), np.concatenate(stocks["returns"].to_list())
-            rows = np.repeat(np.arange(len(stocks)), stocks["days"].map(len))
-            quarters = np.unique(days // _QUARTER_DAYS)
-            for period in np.union1d(quarters - 1, quarters).tolist():
-                offsets = days - period * _QUARTER_DAYS
-                inside = (offsets >= 0) & (offsets < 2 * _QUARTER_DAYS)
-                grid = np.full((len(stocks), 2 * _QUARTER_DAYS), np.nan)
-                grid[rows[inside], offsets[inside]] = returns[inside]
-                yield self._sign_period(period, pd.DataFrame(grid, index=stocks["stock_id"]))
-
-    def _sign_period(self, period: int, grid: pd.DataFrame) -> pd.DataFrame:
-        grid = grid[(grid.count(axis=1) >= _LEAST_RETURNS_PER_PERIOD) & (grid.var(axis=1) >= _LEAST_VARIANCE)]
-        centred = grid.sub(grid.mean(axis=1), axis=0).fillna(0).to_numpy()
-        random = np.random.default_rng([self.seed, period % 2**32])
-        sides = centred @ random.standard_normal((grid.shape[1], _SKETCH_BITS + self.hashes * self.bits)) > 0
-        front, back = np.ascontiguousarray(np.packbits(sides[:, :_SKETCH_BITS], axis=1)).view(np.int64).T
-        hashes = sides[:, _SKETCH_BITS:].reshape(-1, self.hashes, self.bits) @ (1 << np.arange(self.bits))
-        columns = {"id": grid.index, "period": period, "front": front, "back": back}
-        return pd.DataFrame(columns).assign(hashes=pd.Series(list(hashes), dtype=object))
-
-
 def comoving_stock_pairs(
     panel: DataFrame, min_correlation: float = 0.95, min_days: int = 250, seed: int = 0
 ) -> DataFrame:
@@ -85,9 +35,10 @@ def comoving_stock_pairs(
     histories = materialize(_histories(panel, min_days), "return-histories")
     members = materialize(_with_leaders(histories), "copies")
     followers = members.where(F.col("stock_id") != F.col("leader"))
-    hashing = _Hashing.sized_for(members.count(), min_correlation, seed)
+    leaders = histories.join(followers, "stock_id", "left_anti").drop("ticker")
+    sample = leaders.orderBy(F.xxhash64("stock_id")).limit(_SAMPLED_STOCKS).toArrow().to_pandas()
 
-    near = _candidates(histories.join(followers, "stock_id", "left_anti"), hashing)
+    near = _candidates(leaders, Hashing.sized_for(members.count(), sample, min_correlation, seed))
     twins = followers.select(F.col("leader").alias("id_a"), F.col("leader").alias("id_b"))
     measured = _correlations(near.unionByName(twins).distinct(), histories)
     pairs = measured.where((F.col("common_days") >= min_days) & (F.col("correlation") >= min_correlation))
@@ -101,7 +52,7 @@ def _histories(panel: DataFrame, min_days: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "return_pct"))).alias("history"),
         F.var_samp("return_pct").alias("variance"),
     )
-    eligible = stocks.where((F.size("history") >= min_days) & (F.col("variance") >= _LEAST_VARIANCE))
+    eligible = stocks.where((F.size("history") >= min_days) & (F.col("variance") >= LEAST_VARIANCE))
     return eligible.select(
         "stock_id", "ticker", F.col("history.day").alias("days"), F.col("history.return_pct").alias("returns")
     )
@@ -115,10 +66,8 @@ def _with_leaders(histories: DataFrame) -> DataFrame:
     return look_up(stocks, groups, "fingerprint").drop("fingerprint")
 
 
-def _candidates(leaders: DataFrame, hashing: _Hashing) -> DataFrame:
-    signatures = leaders.select("stock_id", "days", "returns").mapInPandas(
-        hashing.sign, "id long, period int, front long, back long, hashes array<long>"
-    )
+def _candidates(leaders: DataFrame, hashing: Hashing) -> DataFrame:
+    signatures = leaders.mapInPandas(hashing.sign, SIGNATURES)
     hashes = materialize(signatures, "signatures").select("*", F.posexplode("hashes").alias("slot", "hash"))
     entries = hashes.select(F.xxhash64("period", "slot", "hash").alias("bucket"), "id", "front", "back")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), _tile_count())
@@ -131,22 +80,27 @@ def _candidates(leaders: DataFrame, hashing: _Hashing) -> DataFrame:
 
 
 def _correlations(candidates: DataFrame, histories: DataFrame) -> DataFrame:
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pairs in batches:
-            figures = map(_correlate, pairs["days_a"], pairs["returns_a"], pairs["days_b"], pairs["returns_b"])
-            yield pairs[["id_a", "id_b"]].join(pd.DataFrame(figures, columns=["common_days", "correlation"]))
-
     for side in "ab":
         arrays = histories.select("stock_id", "days", "returns").toDF(f"id_{side}", f"days_{side}", f"returns_{side}")
         candidates = candidates.join(arrays, f"id_{side}")
-    return candidates.mapInPandas(measure, "id_a long, id_b long, common_days long, correlation double")
-
-
-def _correlate(days_a: np.ndarray, a: np.ndarray, days_b: np.ndarray, b: np.ndarray) -> tuple[int, float | None]:
-    common, in_a, in_b = np.intersect1d(days_a, days_b, return_indices=True)
-    if len(common) < 2 or min(a[in_a].var(ddof=1), b[in_b].var(ddof=1)) < _LEAST_VARIANCE:
-        return len(common), None
-    return len(common), np.corrcoef(a[in_a], b[in_b])[0, 1]
+    return candidates.mapInPandas(_correlate, "id_a long, id_b long, common_days long, correlation double")
+
+
+def _correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each pair's common days and its correlation over them, for a whole batch at once."""
+    for pairs in batches:
+        numbers, keys = np.arange(len(pairs)), []
+        for days in (pairs["days_a"], pairs["days_b"]):
+            keys.append(np.repeat(numbers << 32, days.map(len)) | np.concatenate(days.to_list()).astype(np.uint32))
+        common, *places = np.intersect1d(*keys, return_indices=True)
+        pair = common >> 32
+        counts = np.bincount(pair, minlength=len(pairs))
+        a, b = (np.concatenate(pairs[f"returns_{side}"].to_list())[at] for side, at in zip("ab", places))
+        a, b = (returns - np.bincount(pair, returns)[pair] / counts[pair] for returns in (a, b))
+        squares_a, squares_b, products = (np.bincount(pair, values, len(pairs)) for values in (a * a, b * b, a * b))
+        both_move = np.minimum(squares_a, squares_b) >= LEAST_VARIANCE * np.maximum(counts - 1, 1)
+        correlations = products / np.sqrt(np.where(both_move, squares_a * squares_b, np.nan))
+        yield pairs[["id_a", "id_b"]].assign(common_days=counts, correlation=correlations.clip(-1, 1))
 
 
 def _with_copies(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closebell.models.clipping import clipped_volatility
 from closebell.models.clustering import FIGURES, risk_clusters
 from closebell.models.comoving_pairs import comoving_stock_pairs
+from closebell.models.return_hashing import Hashing
 from closebell.models.sector_inference import infer_sectors
 from closebell.models.spike_forecast import forecast_spikes
 from closebell.models.unusual_bars import unusual_bar_scores
@@ -214,6 +215,35 @@ def test_comoving_pairs_among_copies_late_listings_and_shared_jumps(spark, monke
     assert_same_rows(comoving_stock_pairs(panel).collect(), expected)
 
 
+def test_thinly_traded_twins_are_found(spark):
+    dice = np.random.default_rng(8)
+    shared = dice.normal(size=300)
+    closes = {ticker: walk(shared + noise * dice.normal(size=300)) for ticker, noise in (("A", 0.1), ("B", 0.1), ("C", 2))}
+    bars = [bar._replace(date=day(30 * n)) for name in closes for n, bar in enumerate(history(name, closes[name]))]
+    assert [row[:3] for row in comoving_stock_pairs(panel_of(spark, bars)).collect()] == [("A", "B", 299)]
+
+
+def test_chance_meetings_stay_level_in_a_tenfold_market_with_sectors():
+    def meetings_and_recall(stocks, twins=50):
+        dice = np.random.default_rng(stocks)
+        sectors = dice.normal(size=(10, 270))[np.arange(stocks) % 10]
+        returns = 0.7 * dice.normal(size=270) + 0.7 * sectors + dice.normal(size=(stocks, 270))
+        returns[:twins] = returns[-twins:] + 0.43 * dice.normal(size=(twins, 270))
+        market = pd.DataFrame({"stock_id": range(stocks), "days": [np.arange(270)] * stocks, "returns": list(returns)})
+        signed = pd.concat(Hashing.sized_for(stocks, market[twins:500], 0.95, 0).sign([market]))
+        meetings, found = 0, np.zeros(twins, bool)
+        for _, period in signed.groupby("period"):
+            hashes = np.stack(period.sort_values("id")["hashes"].to_list())
+            meetings += sum((np.unique(column, return_counts=True)[1] ** 2).sum() - stocks for column in hashes.T)
+            agree = hashes[:twins] == hashes[-twins:]
+            meetings, found = meetings - 2 * agree.sum(), found | agree.any(axis=1)
+        return meetings / len(signed), found.mean()
+
+    (few, recall_in_small), (many, recall_in_large) = meetings_and_recall(1000), meetings_and_recall(10_000)
+    assert many < 1.5 * few < 4
+    assert min(recall_in_small, recall_in_large) >= 0.95
+
+
 def test_planted_oddities_get_the_highest_scores(spark):
     dice = np.random.default_rng(7)
     mood = dice.normal(size=400)
