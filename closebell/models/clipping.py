@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebell.operators import series
-from closebell.scratch import materialize
+from closebell.scratch import stored
 
 # Keeps returns that differ from their mean only by rounding error.
 _TOLERANCE = 1e-13
@@ -75,7 +75,18 @@ def clipped_volatility(panel: DataFrame, sigmas: float = 4, periods: int = serie
     """Per sector with two or more returns: how many survive clipping, their mean and annualised deviation."""
     if sigmas < 1:
         raise ValueError("clipping at less than one standard deviation could discard every return")
-    returns = materialize(_banded_returns(panel), "banded-returns")
+    with stored(_banded_returns(panel), "banded-returns") as returns:
+        sectors = _clip(returns, sigmas)
+    results = [
+        (name, it.all.size, it.kept.size, it.passes, it.kept.mean, it.kept.deviation * math.sqrt(periods))
+        for name, it in sectors.items()
+        if it.all.size > 1
+    ]
+    table = pa.Table.from_pylist([dict(zip(_RESULT.names, result)) for result in results], _RESULT)
+    return panel.sparkSession.createDataFrame(table)
+
+
+def _clip(returns: DataFrame, sigmas: float) -> dict[str, _Sector]:
     sectors = {name: _Sector(bands) for name, bands in _summarise(returns).items()}
     unsettled = sectors
     while unsettled:
@@ -86,14 +97,7 @@ def clipped_volatility(panel: DataFrame, sigmas: float = 4, periods: int = serie
         ]
         remainders = _summarise(_within(returns, cuts)) if cuts else {}
         unsettled = {name: sector for name, sector in unsettled.items() if sector.recount(remainders.get(name, []))}
-
-    results = [
-        (name, it.all.size, it.kept.size, it.passes, it.kept.mean, it.kept.deviation * math.sqrt(periods))
-        for name, it in sectors.items()
-        if it.all.size > 1
-    ]
-    table = pa.Table.from_pylist([dict(zip(_RESULT.names, result)) for result in results], _RESULT)
-    return panel.sparkSession.createDataFrame(table)
+    return sectors
 
 
 def _banded_returns(panel: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.arithmetic import cents, total
@@ -54,26 +54,29 @@ def symbol_freshness(symbols: DataFrame, dim_stock: DataFrame, fact_prices: Data
 def feed_agreement(one: DataFrame, other: DataFrame) -> DataFrame:
     """Per ticker: the days on which two cleaned feeds both have a close, and those on which they are at odds.
 
-    A day's gap is the distance between the highest and the lowest close that either feed gives
-    for it. One cent is put down to rounding.
+    A feed that gives several closes for a day is taken at the one nearest to the other feed, and the day counts
+    among the ``inconsistent_days``. The gap is the distance between the two feeds. One cent is put down to rounding.
     """
     one, other = (
         feed.select("ticker", "date", cents(F.col("close")).alias("cents"), F.lit(number).alias("feed")).dropna()
         for number, feed in enumerate((one, other))
     )
-    days = (
-        one.unionByName(other)
-        .groupBy("ticker", "date")
-        .agg((F.max("cents") - F.min("cents")).alias("gap"), (F.max("feed") > F.min("feed")).alias("in_both"))
-    )
+    by_price = Window.partitionBy("ticker", "date").orderBy("cents")
+    changes_feed = F.col("feed") != F.lag("feed").over(by_price)
+    closes = one.unionByName(other).distinct()
+    steps = closes.withColumn("gap", F.when(changes_feed, F.col("cents") - F.lag("cents").over(by_price)))
+    own_closes = (F.when(F.col("feed") == number, F.col("cents")) for number in (0, 1))
+    spread = F.greatest(*(F.max(own) - F.min(own) for own in own_closes))
+    days = steps.groupBy("ticker", "date").agg(F.min("gap").alias("gap"), spread.alias("spread"))
     disputed_day = F.when(F.col("gap") > 1, F.col("date"))
     return (
-        days.where("in_both")
+        days.dropna(subset="gap")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("common_days"),
             F.count(disputed_day).alias("disputed_days"),
             F.max(disputed_day).alias("last_disputed"),
             (F.max("gap") / 100).alias("widest_gap"),
+            F.count_if(F.col("spread") > 1).alias("inconsistent_days"),
         )
     )

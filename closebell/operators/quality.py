@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from closebell.functions.arithmetic import total
 from closebell.operators import series
+from closebell.operators.joins import look_up
 from closebell.operators.star import Star
 from closebell.schemas import PRICES
+from closebell.scratch import materialize
 
 UNIQUE_KEYS = {
     "dim_sector": (["sector_id"], ["sector_name"]),
@@ -59,10 +61,10 @@ def key_audit(star: Star) -> DataFrame:
 
 def trading_gaps(panel: DataFrame) -> DataFrame:
     """The holes in each stock's history, measured in days on which any stock traded."""
-    # The calendar has one row per day however many stocks there are, so it fits one task and a broadcast.
+    # The calendar has one row per day however many stocks there are, so it fits one task.
     calendar = panel.select("date").distinct().withColumn("day_number", F.row_number().over(Window.orderBy("date")))
     history = series.history(panel)
-    steps = panel.join(F.broadcast(calendar), "date").select(
+    steps = look_up(panel, materialize(calendar, "calendar"), "date").select(
         "ticker",
         F.lag("date").over(history).alias("prev_date"),
         F.col("date").alias("next_date"),

@@ -17,36 +17,40 @@ def announced_splits(provider_bars: DataFrame) -> DataFrame:
 
 
 def false_split_jumps(splits: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
-    """For each of ``announced_splits``, the stored closes on either side and whether they jump by its ratio.
-
-    The splits are slotted in among the bars, where a window in each direction finds their neighbours.
-    """
-    events = resolve_stock_ids(splits, dim_stock)
-    closes = fact_prices.where(F.col("close") > 0).join(events, "stock_id", "left_semi")
-    timeline = events.unionByName(closes.select("stock_id", "date", "close"), allowMissingColumns=True)
-    # A split has no close, which sorts it ahead of its own day's bar.
-    stock, nearest = Window.partitionBy("stock_id"), F.last("close", ignorenulls=True)
-    neighbours = {
-        "close_before": nearest.over(stock.orderBy("date", F.asc_nulls_first("close"))),
-        "close_after": nearest.over(stock.orderBy(F.desc("date"), F.desc_nulls_last("close"))),
-    }
-    flanked = timeline.withColumns(neighbours).dropna(subset=["split_ratio", *neighbours])
-
+    """For each of ``announced_splits``, the stored closes on either side and whether they jump by its ratio."""
     # On a log scale a jump is nearer to the ratio than to 1 if its square lies beyond the ratio.
     ratio = F.col("split_ratio")
     excess = cents(F.col("close_before")) ** 2 - ratio * cents(F.col("close_after")) ** 2
     is_false_jump = F.when(ratio > 1, excess > 0).otherwise(excess < 0).alias("is_false_jump")
-    return flanked.select("ticker", F.col("date").alias("split_date"), ratio, *doubles(*neighbours), is_false_jump)
+    return _flanked(splits, dim_stock, fact_prices).select(
+        "ticker", "split_date", ratio, *doubles("close_before", "close_after"), is_false_jump
+    )
+
 
+def unadjusted_splits(splits: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
+    """The ``stock_id``, ``split_date`` and ``split_ratio`` of the ``announced_splits`` that the stored prices show.
+
+    Splits between the same two bars share one jump, so they are judged together. The earlier bar may have been
+    adjusted for the first few of them; the rest are as many of the last as come nearest to the jump.
+    """
+    gap = Window.partitionBy("stock_id", "date_before")
+    jump = F.log(cents(F.col("close_before")) / cents(F.col("close_after")))
+    misfit = F.abs(jump - F.sum(F.log("split_ratio")).over(gap.orderBy(F.desc("split_date"))))
+    # Rounding lets an exact tie leave the prices alone.
+    judged = _flanked(splits, dim_stock, fact_prices).withColumn("gain", F.round(F.abs(jump) - misfit, 12))
+    best = judged.withColumn("best", F.max(F.struct("gain", "split_date")).over(gap))
+    shown = best.where((F.col("best.gain") > 0) & (F.col("split_date") >= F.col("best.split_date")))
+    return shown.select("stock_id", "split_date", "split_ratio")
 
-def split_adjusted_prices(jumps: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
-    """The stored bars of known stocks with the ``false_split_jumps`` taken out.
 
-    Each price is divided by ``split_factor``, the product of the ratios of its stock's later false
-    jumps. As in the provider's own adjustment, volume stays.
+def split_adjusted_prices(unadjusted: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
+    """The stored bars of known stocks with the jumps of the ``unadjusted_splits`` taken out.
+
+    Each price is divided by ``split_factor``, the product of the ratios of its stock's later such
+    splits. As in the provider's own adjustment, volume stays.
     """
     latest_first = Window.partitionBy("stock_id").orderBy(F.desc("split_date"))
-    spans = resolve_stock_ids(jumps.where("is_false_jump"), dim_stock).select(
+    spans = unadjusted.select(
         F.col("stock_id").alias("split_stock"),
         F.lead("split_date").over(latest_first).alias("since"),
         F.col("split_date").alias("until"),
@@ -57,3 +61,20 @@ def split_adjusted_prices(jumps: DataFrame, dim_stock: DataFrame, fact_prices: D
     bars = fact_prices.join(spans, in_span, "left").join(dim_stock, "stock_id").fillna({"split_factor": 1.0})
     prices = ((F.col(name).cast("double") / F.col("split_factor")).alias(name) for name in PRICES)
     return bars.select("ticker", "date", *prices, "volume", "split_factor")
+
+
+def _flanked(splits: DataFrame, dim_stock: DataFrame, fact_prices: DataFrame) -> DataFrame:
+    """Slot the splits in among the bars, where a window in each direction finds their neighbours."""
+    events = resolve_stock_ids(splits, dim_stock)
+    closes = fact_prices.where(F.col("close") > 0).join(events, "stock_id", "left_semi")
+    timeline = events.unionByName(closes.select("stock_id", "date", "close"), allowMissingColumns=True)
+    # A split has no close, which sorts it ahead of its own day's bar.
+    stock, nearest = Window.partitionBy("stock_id"), F.last("close", ignorenulls=True)
+    forwards = stock.orderBy("date", F.asc_nulls_first("close"))
+    neighbours = {
+        "date_before": F.max(F.when(F.col("close").isNotNull(), F.col("date"))).over(forwards),
+        "close_before": nearest.over(forwards),
+        "close_after": nearest.over(stock.orderBy(F.desc("date"), F.desc_nulls_last("close"))),
+    }
+    flanked = timeline.withColumns(neighbours).dropna(subset=["split_ratio", *neighbours])
+    return flanked.withColumnRenamed("date", "split_date")

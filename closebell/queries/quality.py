@@ -39,8 +39,10 @@ def false_split_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices with those false jumps taken out."""
-    data, jumps = Dataset(spark, data_dir), materialize(false_split_jumps(spark, data_dir), "split-jumps")
-    return splits.split_adjusted_prices(jumps, data.table("dim_stock"), data.table("fact_prices"))
+    data = Dataset(spark, data_dir)
+    tables = data.table("dim_stock"), data.table("fact_prices")
+    unadjusted = splits.unadjusted_splits(splits.announced_splits(data.table("provider_bars")), *tables)
+    return splits.split_adjusted_prices(materialize(unadjusted, "unadjusted-splits"), *tables)
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from closebell.scratch import materialize
+from closebell.scratch import stored
 from closebell.sources.tables import conform, no_rows
 
 
@@ -53,9 +53,8 @@ class DatabaseTable:
         Spark commits task by task, so the tasks fill a draft table that one statement then copies.
         A retried task writes the same rows again, which the copy takes only once.
         """
-        settled = materialize(conform(rows, self.schema), "database-append")
         columns = ", ".join(f'"{name}"' for name in self.schema.names)
-        with self._draft_table() as draft:
+        with stored(conform(rows, self.schema), "database-append") as settled, self._draft_table() as draft:
             self._write(settled, draft, mode="append")
             return self._execute(f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {draft}")
 

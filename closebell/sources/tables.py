@@ -1,5 +1,6 @@
 """Parquet tables whose appends are all-or-nothing. Each table takes one writer at a time."""
 
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ class FolderTable:
     """An append-only table with one ``commit=<n>`` subfolder per append.
 
     Rows are written to a hidden draft that is then renamed, so a failed job leaves nothing to be
-    read. Parquet files that were in the folder beforehand count as part of the table.
+    read. Parquet files that were in the folder beforehand count as part of the table, with the
+    values of the partition folders that they lie in.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -34,8 +36,14 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """The rows stored at the time of the call. Later appends don't change the result."""
-        names = list_folder(self.spark, self.path)
-        return self._scan([f"{self.path}/{name}" for name in names if not name.startswith(("_", "."))])
+        names = [name for name in list_folder(self.spark, self.path) if not name.startswith(("_", "."))]
+        adopted = {name for name in names if not name.startswith("commit=")}
+        folders = sorted(adopted.intersection(list_folder(self.spark, self.path, only_folders=True))) if adopted else []
+        parts = [self._scan([f"{self.path}/{name}" for name in names if name not in folders])]
+        parts += [FolderTable(self.spark, f"{self.path}/{name}", self.schema).read() for name in folders if "=" not in name]
+        if partitions := [f"{self.path}/{name}" for name in folders if "=" in name]:
+            parts.append(self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*partitions))
+        return reduce(DataFrame.union, (part.select(*self.schema.names) for part in parts))
 
     def commits(self, before: int | None = None) -> list[int]:
         """The numbers of the stored commits, optionally only those below ``before``."""
@@ -70,7 +78,7 @@ class FolderTable:
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class BranchTable:
