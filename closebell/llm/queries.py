@@ -28,6 +28,52 @@ from closebell.scratch import scratch_folder
 VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 2
 TOXIC_FROM = 0.7
 
+# The results of two queries as exhaustive DuckDB SQL, which the tests compare them with.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT row_number() OVER () AS doc, doc_id, text FROM documents UNION ALL BY NAME FROM benchmark)
+),
+placed AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT item_id, least(len(words), 10) AS size,
+           unnest([words[n:n + 9] FOR n IN range(1, len(words) - size + 2)]) AS run
+    FROM texts WHERE doc IS NULL AND len(words) > 0
+),
+following AS (
+    SELECT doc, place, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    FROM placed WHERE doc IS NOT NULL
+),
+hits AS (
+    SELECT doc, item_id, unnest(range(place, place + size)) AS place
+    FROM following JOIN windows ON ten[1] = run[1] AND ten[1:size] = run
+),
+totals AS (
+    SELECT doc, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
+    FROM hits GROUP BY doc
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN totals USING (doc) WHERE doc IS NOT NULL
+"""
+
+EMBEDDING_NEIGHBOURS_SQL = """
+WITH usable AS (
+    SELECT vec_id, min(embedding)::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([isfinite(x) IS TRUE FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+    GROUP BY vec_id
+),
+pairs AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.vector, c.vector) AS score
+    FROM usable AS q JOIN usable AS c ON len(q.vector) = len(c.vector) AND q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INTEGER AS rank, vec_id, score
+FROM pairs QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
