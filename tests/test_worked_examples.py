@@ -9,7 +9,15 @@ from closebell.operators.indicators import moving_averages
 from closebell.queries.catalog import all_queries
 from closebell.schemas import DAY, DOUBLE, TEXT, layout
 from closebell.sources.dataset import Dataset
-from tests.builders import day, delivered, frame, history, staged_row, star_of, star_rows, tuples, write_dataset
+from tests.builders import day, delivered, frame, history, money, staged_row, star_of, star_rows, tuples, write_dataset
+from tests.comparison import assert_same_rows
+
+# Returns in percent: A 10 and -10, B 30 and 0, C 0 and 20.
+MARKET = [
+    *history("A", [100, 110, 99], [100, 100, 1000]),
+    *history("B", [20, 26, 26]),
+    *history("C", [10, 10, 12], sector="Bank"),
+]
 
 
 @pytest.fixture
@@ -84,6 +92,57 @@ def test_ignored_corrections_and_the_load_summary(run):
     )
 
 
+def test_warehouse_audit(run):
+    upside_down = history("B", [5], sector=None)[0]._replace(reach=money(-1))
+    bars = [*history("A", [0, 1], [5, 0]), upside_down, *history("ORPHAN", [1])]
+    stocks, sectors = [(1, "A", "", 1), (2, "B", "", None), (9, "IDLE", "", 1)], [(1, "Tech"), (2, "Void")]
+    assert sorted(tuples(run("warehouse_audit", bars, dim_stock=stocks, dim_sector=sectors))) == [
+        ("inconsistent_range", 4, 1),
+        ("nonpositive_price", 4, 1),
+        ("nonpositive_volume", 4, 1),
+        ("orphan_fact", 4, 1),
+        ("sector_without_stocks", 2, 1),
+        ("stock_without_facts", 3, 1),
+        ("stock_without_sector", 3, 1),
+    ]
+
+
+def test_stock_screener(run):
+    assert sorted(tuples(run("stock_screener", MARKET))) == [
+        ("A", "Tech", day(2), 99, 103, 103, 14.1421, 2.5, -1, 2),
+        ("B", "Tech", day(2), 26, 24, 24, 21.2132, 1, 30, 1),
+        ("C", "Bank", day(2), 12, 10.67, 10.67, 14.1421, 1, 20, 1),
+    ]
+
+
+def test_monthly_bars(run):
+    months = run("monthly_bars", history("A", [10, 14, 8, 9, 12], start=28) + history("A", [6], start=100))
+    assert sorted(tuples(months)) == [
+        ("A", day(0), 10, 14, 8, 8, 300, 3, None),
+        ("A", day(31), 9, 12, 9, 12, 200, 2, 50),
+        ("A", day(90), 6, 6, 6, 6, 100, 1, -50),
+    ]
+
+
+def test_market_breadth(run):
+    assert sorted(tuples(run("market_breadth", MARKET).where("sector_name IS NULL"))) == [
+        (day(0), None, 3, 0, 0, 0, 0),
+        (day(1), None, 3, 2, 0, 2, 0),
+        (day(2), None, 3, 1, 1, 2, 1),
+    ]
+
+
+def test_sector_head_to_head_and_the_chained_index(run):
+    assert_same_rows(run("sector_head_to_head", MARKET).collect(), [("Bank", "Tech", 2, 1, 1, -1.0)])
+    index = run("chained_sector_index", MARKET).where("sector_name = 'Tech'").drop("sector_name")
+    assert_same_rows(index.collect(), [(day(0), None, 100.0), (day(1), 20.0, 120.0), (day(2), -5.0, 114.0)])
+
+
+def test_spike_follow_through(run):
+    moves = run("spike_follow_through", history("A", [100, 110, 99, 198], [100, 100, 1000, 100]))
+    assert_same_rows(moves.collect(), [("Tech", False, 1, 2, 0.0, 10.0), ("Tech", True, 1, 1, 100.0, 100.0)])
+
+
 def test_facts_in_date_folders_give_the_same_views_as_flat_ones(spark, tmp_path):
     star = star_of(spark, history("A", [10, 20, 60]))
     for name, table in star.tables().items():
