@@ -65,12 +65,14 @@ def _normalised_sentences(text: Column) -> Column:
 
 def _identify(normalised: Column, sentences: Mapping[str, str]) -> Column:
     """The identifiers of the sentences in order, with ``_UNKNOWN`` for one that holds no known sentence."""
-    known = F.array([F.struct(F.lit(name), F.lit(_whole_lines(pattern))) for name, pattern in sentences.items()])
     any_known = _whole_lines("|".join(f"(?:{pattern})" for pattern in sentences.values()))
 
     def identifiers(sentence: Column) -> Column:
-        places = F.transform(known, lambda one: F.struct(F.regexp_instr(sentence, one["col2"]).alias("at"), one["col1"]))
-        found = F.sort_array(F.filter(places.cast("array<struct<at: int, id: string>>"), lambda one: one["at"] > 0))
+        places = [
+            F.struct(F.regexp_instr(sentence, F.lit(_whole_lines(pattern))).alias("at"), F.lit(name).alias("id"))
+            for name, pattern in sentences.items()
+        ]
+        found = F.sort_array(F.filter(F.array(places), lambda place: place["at"] > 0))
         return F.when(sentence.rlike(any_known), found["id"]).otherwise(F.array(F.lit(_UNKNOWN)))
 
     return F.flatten(F.transform(normalised, identifiers))
