@@ -58,10 +58,11 @@ class Hashing:
 
     def sign(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """``SIGNATURES`` from ``stock_id``, ``days`` and ``returns``: per period a sketch in two halves, and hashes."""
-        parts = (batch[first:][:_STOCKS_AT_ONCE] for batch in batches for first in range(0, len(batch), _STOCKS_AT_ONCE))
+        parts = (batch[row:][:_STOCKS_AT_ONCE] for batch in batches for row in range(0, len(batch), _STOCKS_AT_ONCE))
+        planes = _SKETCH_BITS + self.hashes * self.bits
         for period, ids, directions in (period for stocks in parts for period in _periods(stocks)):
             random = np.random.default_rng([self.seed, period])
-            sides = directions @ random.standard_normal((directions.shape[1], _SKETCH_BITS + self.hashes * self.bits)) > 0
+            sides = directions @ random.standard_normal((directions.shape[1], planes)) > 0
             front, back = np.ascontiguousarray(np.packbits(sides[:, :_SKETCH_BITS], axis=1)).view(np.int64).T
             hashes = sides[:, _SKETCH_BITS:].reshape(-1, self.hashes, self.bits) @ (1 << np.arange(self.bits))
             columns = {"id": ids, "period": period, "front": front, "back": back}

@@ -40,7 +40,8 @@ class FolderTable:
         adopted = {name for name in names if not name.startswith("commit=")}
         folders = sorted(adopted.intersection(list_folder(self.spark, self.path, only_folders=True))) if adopted else []
         parts = [self._scan([f"{self.path}/{name}" for name in names if name not in folders])]
-        parts += [FolderTable(self.spark, f"{self.path}/{name}", self.schema).read() for name in folders if "=" not in name]
+        plain = (f"{self.path}/{name}" for name in folders if "=" not in name)
+        parts += [FolderTable(self.spark, folder, self.schema).read() for folder in plain]
         if partitions := [f"{self.path}/{name}" for name in folders if "=" in name]:
             parts.append(self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*partitions))
         return reduce(DataFrame.union, (part.select(*self.schema.names) for part in parts))

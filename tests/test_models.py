@@ -218,7 +218,8 @@ def test_comoving_pairs_among_copies_late_listings_and_shared_jumps(spark, monke
 def test_thinly_traded_twins_are_found(spark):
     dice = np.random.default_rng(8)
     shared = dice.normal(size=300)
-    closes = {ticker: walk(shared + noise * dice.normal(size=300)) for ticker, noise in (("A", 0.1), ("B", 0.1), ("C", 2))}
+    noises = {"A": 0.1, "B": 0.1, "C": 2}
+    closes = {ticker: walk(shared + noise * dice.normal(size=300)) for ticker, noise in noises.items()}
     bars = [bar._replace(date=day(30 * n)) for name in closes for n, bar in enumerate(history(name, closes[name]))]
     assert [row[:3] for row in comoving_stock_pairs(panel_of(spark, bars)).collect()] == [("A", "B", 299)]
 

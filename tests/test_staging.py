@@ -138,7 +138,8 @@ def test_large_untidy_files_are_split_over_tasks_with_the_same_result(spark, sam
     files = [(name, (body + "\n") * 5) for name, body in stored_rows(sample_dir, "staging_files") if body]
     dice, pieces = random.Random(5), ["a", ",", ",", '"', '""', ',"', '",', "\n", "\n", "\r\n", "\r"]
     files += [(f"noise{n}.csv", HEADER + "\n" + "".join(dice.choices(pieces, k=12_000))) for n in range(3)]
-    files.append(("breaks.csv", HEADER + '\n2025-01-02,A,"Food\nDrink",1,2,3,4,5' * 999 + '\nx,"' + "long\n" * 5000 + '"'))
+    breaks = '\n2025-01-02,A,"Food\nDrink",1,2,3,4,5' * 999 + '\nx,"' + "long\n" * 5000 + '"'
+    files.append(("breaks.csv", HEADER + breaks))
     for name, body in files:
         (tmp_path / name).write_bytes(body.encode())
     whole = untidy.parse_staging_files(frame(spark, STAGING_FILES, files))
