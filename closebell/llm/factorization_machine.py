@@ -65,8 +65,9 @@ def fit_machine(
             rates = _LEARNING_RATE * (1 - step / steps) / (np.sqrt(energy / (1 - _SMOOTHING**step)) + 1e-6)
             rates[:, 1:] *= _FACTOR_RATE
             parameters -= rates * momentum
-            weights[:] = np.sign(weights) * np.maximum(np.abs(weights) - rates[:-1, 0] * weight_penalties / len(labels), 0)
-            factors /= 1 + rates[:-1, 1:] * factor_penalties[:, None] / len(labels)
+            decay = rates[:-1] / len(labels)
+            weights[:] = np.sign(weights) * np.maximum(np.abs(weights) - decay[:, 0] * weight_penalties, 0)
+            factors /= 1 + decay[:, 1:] * factor_penalties[:, None]
             # Subnormal numbers are very slow to multiply.
             factors[np.abs(factors) < 1e-8], momentum[np.abs(momentum) < 1e-15] = 0, 0
     return FactorizationMachine(float(parameters[-1, 0]), weights.astype(np.float64), factors.astype(np.float64))

@@ -115,16 +115,15 @@ def _tickets(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     totals = weighted.agg(F.struct(F.sum(weight).alias("sum"), F.every(weight % 1 == 0).alias("whole"))).scalar()
     scaled = F.floor(F.round(weight / totals["sum"] * RESOLUTION, 6))
     earned = F.when(totals["whole"] & (totals["sum"] <= RESOLUTION), weight.cast("long")).otherwise(scaled)
-    return weighted.select("stream", "blocks", F.greatest(earned, F.lit(1)).alias("tickets"), (earned > 0).alias("binds"))
+    return weighted.withColumns({"tickets": F.greatest(earned, F.lit(1)), "binds": earned > 0}).drop("weight")
 
 
 def _timetable(tickets: DataFrame) -> DataFrame:
     """Each source's ``slots`` within one ``period``, and the slot ``mix_end`` at which the mix runs dry."""
     sources = F.sort_array(F.collect_list(F.struct(*tickets.columns)))
     plan = tickets.agg(sources.alias("sources"), F.sum("tickets").alias("period"))
-    turns = plan.withColumn("counts", F.col("sources.tickets")).select(
-        "sources", "period", F.posexplode(_earliest_deadline_first(F.col("counts"), F.col("period"))).alias("slot", "turn")
-    )
+    turn = F.posexplode(_earliest_deadline_first(F.col("counts"), F.col("period"))).alias("slot", "turn")
+    turns = plan.withColumn("counts", F.col("sources.tickets")).select("sources", "period", turn)
     owners = turns.select(F.get("sources", "turn").alias("owner"), "period", "slot").select("owner.*", "period", "slot")
     slots = owners.groupBy(*tickets.columns, "period").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     slots = materialize(slots, "mix-timetable")

@@ -25,14 +25,14 @@ from closebell.llm.alignment import align_chain
 from closebell.llm.bitmap import Bitmap
 from closebell.llm.chaining import collinear_chains
 from closebell.llm.corpus import DOCUMENT_KEY, ordered_texts
-from closebell.llm.repeats import elect_leaders, with_repeated_keys
+from closebell.llm.repeats import KEYED_ROWS, elect_leaders, with_repeated_keys
 from closebell.llm.spans import SPANS_TYPE, cut_spans
 from closebell.llm.words import AT_WHITESPACE, Words
 from closebell.operators.joins import look_up
 from closebell.scratch import materialize, stored
 
 _SOURCE_KEY = ["source_ordinal", "source_variant"]
-_SEEDS = "key long, ordinal long, variant long, offset long, count long"
+_SEEDS = f"{KEYED_ROWS}, offset long"
 _SEEDS_PER_REPEAT = 3
 _BYTES_PER_LONG_WORD = 16
 _CHAINS = pa.schema(
@@ -80,7 +80,8 @@ def remove_passages(docs: DataFrame, min_words: int = 50, min_identity: float =
         raise ValueError("a passage must hold three seeds, and its identity must be from 0.5 to 1")
     texts = ordered_texts(docs)
     passages = _find_passages(texts, search)
-    listed = passages.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct(*_PLACES, "identity"))).alias("all"))
+    passage = F.struct(*_PLACES, "identity")
+    listed = passages.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(passage)).alias("all"))
     may_change = _may_be_in(passages)
     changed = look_up(texts.where(may_change), listed, DOCUMENT_KEY, "left").select(
         "doc_id",
@@ -125,7 +126,7 @@ def _unexplained(matches: DataFrame, passages: DataFrame) -> DataFrame:
     gathered = both.groupBy(*DOCUMENT_KEY).agg(
         F.flatten(F.collect_list("offsets")).alias("offsets"), F.collect_list("span").alias("spans")
     )
-    outside = F.filter("offsets", lambda at: ~F.exists("spans", lambda span: (span["start"] <= at) & (at < span["end"])))
+    outside = F.filter("offsets", lambda at: ~F.exists("spans", lambda span: at.between(span["start"], span["end"])))
     return gathered.select(*DOCUMENT_KEY, outside.alias("offsets")).where(F.size("offsets") >= _SEEDS_PER_REPEAT - 1)
 
 
@@ -133,27 +134,33 @@ def _chain_and_align(matches: DataFrame, texts: DataFrame, search: _Search, min_
     chain = partial(_chain, gap_cost=1 / (2 * search.reach), min_seeds=min_seeds)
     chains = matches.where(F.size("matches") >= min_seeds).repartition(*DOCUMENT_KEY)
     with stored(chains.mapInArrow(chain, from_arrow_schema(_CHAINS)), "chains") as chains:
-        sides = [
-            F.struct(F.lit(side).alias("side"), *(F.col(side + name).alias(name) for name in [*DOCUMENT_KEY, "offsets"]))
-            for side in ("", "source_")
-        ]
-        requests = chains.select(F.struct(*DOCUMENT_KEY, F.array_min("offsets")).alias("chain"), F.inline(F.array(sides)))
-        origin = F.greatest(F.array_min("offsets") - search.reach, F.lit(0))
-        end = F.array_max("offsets") + search.reach
-        excerpt = F.struct(
-            "side",
-            "doc_id",
-            "offsets",
-            origin.alias("origin"),
-            (end < F.octet_length("text")).alias("is_cut"),
-            F.substring("text", origin + 1, end - origin).alias("text"),
-        )
-        excerpts = look_up(texts.where(_may_be_in(requests)), requests, DOCUMENT_KEY).select("chain", excerpt.alias("one"))
-        pairs = excerpts.groupBy("chain").agg(F.min("one").alias("later"), F.max("one").alias("source"))
+        pairs = _excerpts(chains, texts, search.reach).groupBy("chain")
+        pairs = pairs.agg(F.min("excerpt").alias("later"), F.max("excerpt").alias("source"))
         pairs = pairs.select("chain.ordinal", "chain.variant", "later.*", "source")
         return materialize(pairs.mapInArrow(partial(_align, search=search), from_arrow_schema(_PASSAGES)), "passages")
 
 
+def _excerpts(chains: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Two rows per ``chain``: an ``excerpt`` of the later document, and a greater one of its source."""
+
+    def side(prefix: str) -> Column:
+        fields = (F.col(prefix + name).alias(name) for name in [*DOCUMENT_KEY, "offsets"])
+        return F.struct(F.lit(prefix).alias("side"), *fields)
+
+    chain = F.struct(*DOCUMENT_KEY, F.array_min("offsets")).alias("chain")
+    requests = chains.select(chain, F.inline(F.array(side(""), side("source_"))))
+    origin, end = F.greatest(F.array_min("offsets") - reach, F.lit(0)), F.array_max("offsets") + reach
+    excerpt = F.struct(
+        "side",
+        "doc_id",
+        "offsets",
+        origin.alias("origin"),
+        (end < F.octet_length("text")).alias("is_cut"),
+        F.substring("text", origin + 1, end - origin).alias("text"),
+    )
+    return look_up(texts.where(_may_be_in(requests)), requests, DOCUMENT_KEY).select("chain", excerpt.alias("excerpt"))
+
+
 def _choose_seeds(words: Words, search: _Search) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all k-mers and, for every run of ``choices`` k-mers, the first word of the chosen one."""
     hashes = words.shingle_hashes(search.seed_words)
@@ -171,8 +178,8 @@ def _seed_rows(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, hashes:
     keys[order] += arrays.places_in_groups(is_new)
     owners = words.owners[firsts]
     offsets = words.starts[firsts] - words.origins[owners]
-    columns = [keys, *(batch[name].take(owners) for name in DOCUMENT_KEY), offsets, np.ones_like(keys)]
-    return pa.record_batch(columns, ["key", *DOCUMENT_KEY, "offset", "count"])
+    columns = [keys, *(batch[name].take(owners) for name in DOCUMENT_KEY), np.ones_like(keys), offsets]
+    return pa.record_batch(columns, ["key", *DOCUMENT_KEY, "count", "offset"])
 
 
 def _winnowed_seeds(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:

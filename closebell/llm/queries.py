@@ -4,6 +4,7 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 operator returns texts or token ids, the query reduces them to digests that are easy to compare between runs.
 """
 
+import logging
 import os
 from pathlib import Path
 
@@ -25,6 +26,8 @@ from closebell.llm.tokenizing import Vocabulary
 from closebell.llm.toxicity import fit_toxicity, score_toxicity
 from closebell.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 2
 TOXIC_FROM = 0.7
 
@@ -152,6 +155,7 @@ def stored_token_digests(docs: DataFrame, folder: str | None = None, tokenizer_d
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     folder = folder or f"{scratch_folder(docs.sparkSession, 'tokens')}/store"
     write_tokens(docs, folder, Vocabulary.from_file(path, END_ID, by_word=True))
+    log.info("token ids are stored in %s", folder)
     return read_documents(docs.sparkSession, folder).select(
         "doc_id",
         "start",

@@ -80,7 +80,8 @@ class Codec:
         parts = [np.empty(0, ID_TYPE)]
         for number in range(start // segment, -(-end // segment)):
             first_word, checksum, states = checkpoints[number]
-            parts.append(self._decode_segment(stream[first_word:], states.copy(), min(segment, count - number * segment)))
+            size = min(segment, count - number * segment)
+            parts.append(self._decode_segment(stream[first_word:], states.copy(), size))
             if zlib.crc32(parts[-1]) != checksum:
                 raise CorruptBlockError(f"segment {number} fails its checksum")
         return np.concatenate(parts)[start % segment :][: max(end - start, 0)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm.arrays import in_bundles, starts_group
 
+KEYED_ROWS = "key long, ordinal long, variant long, count long"
 _ROWS_PER_ELECTION = 500_000
 
 

@@ -52,7 +52,8 @@ def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, ROWS)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter(row for row in ROWS if not brute_force.contamination(row[1], ITEMS)[1])
+    clean = [row for row in ROWS if not brute_force.contamination(row[1], ITEMS)[1]]
+    assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
 def test_empty_tables(spark):

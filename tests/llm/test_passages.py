@@ -85,8 +85,8 @@ def test_an_alignment_never_claims_fewer_edits_than_it_takes(seed):
     source = draw.choices("abcde", k=120)
     text = edited(source, draw.randint(2, 12))
     for found in align_chain(text, source, [(at, at) for at in range(0, 110, 10)], 0.8):
-        assert edit_distance(text[found.start : found.end], source[found.source_start : found.source_end]) <= found.edits
-        assert found.identity >= 0.8
+        fewest = edit_distance(text[found.start : found.end], source[found.source_start : found.source_end])
+        assert found.edits >= fewest and found.identity >= 0.8
 
 
 def test_later_copies_go_to_the_word_whether_exact_or_edited(left):

@@ -72,13 +72,17 @@ def test_every_repeat_of_fifty_words_is_caught_and_clean_documents_are_left_alon
 
     rows = queries.fuzzy_passages(spark, sample_dir).collect()
     caught = {row.doc_id for row in rows if row.has_repeat}
-    assert {later for later, first in repeating(50) if later != first} <= caught <= {later for later, _ in repeating(12)}
+    assert {later for later, first in repeating(50) if later != first} <= caught
+    assert caught <= {later for later, _ in repeating(12)}
     assert all((row.text != texts[row.doc_id]) == row.has_repeat for row in rows)
 
 
 @pytest.mark.parametrize(
     "query, label, verdict, precision, recall",
-    [(queries.quality_scores, "quality", "keep", 0.99, 0.99), (queries.toxicity_scores, "toxic", "predicted", 0.95, 0.8)],
+    [
+        (queries.quality_scores, "quality", "keep", 0.99, 0.99),
+        (queries.toxicity_scores, "toxic", "predicted", 0.95, 0.8),
+    ],
 )
 def test_held_out_accuracy(spark, large_dir, query, label, verdict, precision, recall):
     labels, rows = column_by_id(large_dir, "labels", label), query(spark, large_dir).collect()
