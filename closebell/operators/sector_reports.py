@@ -49,7 +49,9 @@ def sector_volatility(panel: DataFrame, periods: int = series.TRADING_DAYS_PER_Y
 
 def latest_sector_performance(panel: DataFrame, count: int = 30) -> DataFrame:
     """The newest rows, not days, of the sector performance view."""
-    return indicators.sector_performance(panel).orderBy(F.desc("date"), "sector_name").limit(count)
+    # They span no more than ``count`` days, and a return needs one bar before those.
+    recent = series.latest_bars(panel, count + 1)
+    return indicators.sector_performance(recent).orderBy(F.desc("date"), "sector_name").limit(count)
 
 
 def sector_head_to_head(panel: DataFrame) -> DataFrame:

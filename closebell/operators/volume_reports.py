@@ -1,6 +1,7 @@
 """Reports on unusual volume.
 
-With ``spikes_only`` they cover the flagged days; without it, every day of the anomaly view.
+With ``spikes_only`` they cover the flagged days; without it, every day of the anomaly view. A ``profile``
+is the result of ``series.with_volume_profile`` on the panel, so that several reports can share one.
 """
 
 from collections.abc import Sequence
@@ -25,36 +26,36 @@ def latest_spikes(panel: DataFrame, count: int = 20) -> DataFrame:
     return volume_spikes(panel).orderBy(F.desc("date"), "ticker").limit(count)
 
 
-def anomaly_timeline(panel: DataFrame, spikes_only: bool = True) -> DataFrame:
+def anomaly_timeline(profile: DataFrame, spikes_only: bool = True) -> DataFrame:
     """The covered days with their volume figures, newest first."""
-    covered = indicators.volume_anomaly(panel).where(_covers(spikes_only))
+    covered = profile.withColumnRenamed("volume", "actual_volume").where(_covers(spikes_only))
     return _sorted(covered.select(*_DETAIL), F.desc("date"), "ticker")
 
 
-def anomaly_tickers(panel: DataFrame, spikes_only: bool = True) -> DataFrame:
+def anomaly_tickers(profile: DataFrame, spikes_only: bool = True) -> DataFrame:
     """The sorted tickers that have a covered day."""
-    return anomaly_counts(panel, [spikes_only]).select("ticker").orderBy("ticker")
+    return anomaly_counts(profile, [spikes_only]).select("ticker").orderBy("ticker")
 
 
-def anomaly_detail(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
+def anomaly_detail(profile: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
     """The timeline under each of several settings of ``spikes_only``, from one pass over the bars."""
     covering = F.array_compact(F.array(*(F.when(_covers(mode), mode) for mode in modes)))
-    days = indicators.volume_anomaly(panel).select(F.explode(covering).alias("spikes_only"), *_DETAIL)
-    return _sorted(days, F.desc("spikes_only"), F.desc("date"), "ticker")
+    days = profile.withColumnRenamed("volume", "actual_volume").withColumn("spikes_only", F.explode(covering))
+    return _sorted(days.select("spikes_only", *_DETAIL), F.desc("spikes_only"), F.desc("date"), "ticker")
 
 
-def anomaly_counts(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
+def anomaly_counts(profile: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
     """The number of covered days per stock under each setting of ``spikes_only``, largest first."""
-    affected = _stock_tallies(panel, modes).where(F.col("anomaly_count") > 0)
+    affected = _stock_tallies(profile, modes).where(F.col("anomaly_count") > 0)
     counts = affected.select("spikes_only", "ticker", "sector_name", "anomaly_count")
     return _sorted(counts, F.desc("spikes_only"), F.desc("anomaly_count"), "ticker")
 
 
-def anomaly_kpis(panel: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
+def anomaly_kpis(profile: DataFrame, modes: Sequence[bool] = BOTH_MODES) -> DataFrame:
     """One row per setting of ``spikes_only``: covered days, their stocks, and the mean of their shown ratios."""
     # A blank tally per mode keeps its row even when there are no bars.
-    blanks = panel.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(modes))).alias("spikes_only"))
-    tallies = _stock_tallies(panel, modes).unionByName(blanks, allowMissingColumns=True)
+    blanks = profile.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(modes))).alias("spikes_only"))
+    tallies = _stock_tallies(profile, modes).unionByName(blanks, allowMissingColumns=True)
     mean_ratio = rounded_ratio(F.sum("hundredths").cast("decimal(28,0)"), F.sum("ratios") * 100, 2)
     return tallies.groupBy("spikes_only").agg(
         total(F.col("anomaly_count")).alias("anomaly_days"),
@@ -90,7 +91,7 @@ def _covers(spikes_only: bool) -> Column:
     return F.col("is_volume_spike") if spikes_only else F.lit(True)
 
 
-def _stock_tallies(panel: DataFrame, modes: Sequence[bool]) -> DataFrame:
+def _stock_tallies(profile: DataFrame, modes: Sequence[bool]) -> DataFrame:
     """Per stock and mode: its covered days, and the number and exact sum of their ratios."""
 
     def tally(spikes_only: bool) -> Column:
@@ -102,5 +103,5 @@ def _stock_tallies(panel: DataFrame, modes: Sequence[bool]) -> DataFrame:
             F.sum(hundredths).alias("hundredths"),
         )
 
-    stocks = series.with_volume_profile(panel).groupBy(*series.stock_key(panel), "sector_name")
+    stocks = profile.groupBy(*series.stock_key(profile), "sector_name")
     return stocks.agg(F.array(*map(tally, modes)).alias("tallies")).select("ticker", "sector_name", F.inline("tallies"))

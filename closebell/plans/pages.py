@@ -1,14 +1,15 @@
 """The four report pages. A page is a set of named tables, each computed only when it is used."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import labels
-from closebell.operators import market_reports, sector_reports, stock_reports, volume_reports
+from closebell.operators import market_reports, sector_reports, series, stock_reports, volume_reports
 from closebell.operators.star import Star, price_panel
+from closebell.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -89,27 +90,39 @@ class VolumeAnomaly(Page):
     SECTIONS = ("headline", "counts", "timeline", "tickers", "detail")
     ticker: str | None = None
     spikes_only: bool = True
+    stored_profile: DataFrame | None = field(default=None, repr=False, compare=False)
+
+    def sections(self) -> dict[str, DataFrame]:
+        """All five tables, from one pass of the window over the bars."""
+        covered = self._profile().where("is_volume_spike") if self.spikes_only else self._profile()
+        needed = ("date", "ticker", "sector_name", "volume", "avg_volume_20d", "volume_ratio", "is_volume_spike")
+        return Page.sections(replace(self, stored_profile=materialize(covered.select(*needed), "volume-profile")))
 
     def headline(self) -> DataFrame:
         """The number of anomaly days and affected stocks, and the mean volume ratio."""
-        figures = volume_reports.anomaly_kpis(self._panel(), [self.spikes_only]).drop("spikes_only")
+        figures = volume_reports.anomaly_kpis(self._profile(), [self.spikes_only]).drop("spikes_only")
         return figures.withColumn("ratio_label", labels.ratio_label(F.col("avg_volume_ratio")))
 
     def counts(self) -> DataFrame:
         """The anomaly days per stock, most first."""
-        return volume_reports.anomaly_counts(self._panel(), [self.spikes_only]).drop("spikes_only")
+        return volume_reports.anomaly_counts(self._profile(), [self.spikes_only]).drop("spikes_only")
 
     def timeline(self) -> DataFrame:
         """All anomaly days, newest first."""
-        return volume_reports.anomaly_timeline(self._panel(), self.spikes_only)
+        return volume_reports.anomaly_timeline(self._profile(), self.spikes_only)
 
     def tickers(self) -> DataFrame:
         """The sorted list of affected tickers to choose from."""
-        return volume_reports.anomaly_tickers(self._panel(), self.spikes_only)
+        return volume_reports.anomaly_tickers(self._profile(), self.spikes_only)
 
     def detail(self) -> DataFrame:
         """The timeline of the chosen ticker."""
-        return volume_reports.anomaly_timeline(self._panel(self.ticker), self.spikes_only)
+        return volume_reports.anomaly_timeline(self._profile(self.ticker), self.spikes_only)
+
+    def _profile(self, ticker: str | None = None) -> DataFrame:
+        if self.stored_profile is None:
+            return series.with_volume_profile(self._panel(ticker))
+        return self.stored_profile if ticker is None else self.stored_profile.where(F.col("ticker") == ticker)
 
 
 PAGES: dict[str, type[Page]] = {

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.operators import market_reports, sector_reports, stock_reports, volume_reports
+from closebell.operators import market_reports, sector_reports, series, stock_reports, volume_reports
 from closebell.operators.indicators import doubles
 from closebell.plans.pages import build_page
 from closebell.queries import BELLWETHER
@@ -122,24 +122,28 @@ def latest_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline anomaly figures, for spikes and for all days."""
-    return volume_reports.anomaly_kpis(Dataset(spark, data_dir).panel())
+    return volume_reports.anomaly_kpis(_volume_profile(spark, data_dir))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's number of spikes and of all days."""
-    return volume_reports.anomaly_counts(Dataset(spark, data_dir).panel())
+    return volume_reports.anomaly_counts(_volume_profile(spark, data_dir))
 
 
 def anomaly_detail(spark: SparkSession, data_dir: str, ticker: str | None = BELLWETHER) -> DataFrame:
     """One stock's volume figures, for its spikes and for all its days."""
-    return volume_reports.anomaly_detail(Dataset(spark, data_dir).panel(ticker))
+    return volume_reports.anomaly_detail(_volume_profile(spark, data_dir, ticker))
 
 
 def anomaly_timeline(spark: SparkSession, data_dir: str, spikes_only: bool = False) -> DataFrame:
     """The volume figures of all days, flagged or not, newest first."""
-    return volume_reports.anomaly_timeline(Dataset(spark, data_dir).panel(), spikes_only)
+    return volume_reports.anomaly_timeline(_volume_profile(spark, data_dir), spikes_only)
 
 
 def anomaly_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that have had a spike."""
-    return volume_reports.anomaly_tickers(Dataset(spark, data_dir).panel())
+    return volume_reports.anomaly_tickers(_volume_profile(spark, data_dir))
+
+
+def _volume_profile(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+    return series.with_volume_profile(Dataset(spark, data_dir).panel(ticker))

@@ -6,6 +6,7 @@ import pytest
 
 from closebell.operators.fetching import feed_agreement
 from closebell.operators.indicators import moving_averages
+from closebell.plans.pages import build_page
 from closebell.queries.catalog import all_queries
 from closebell.schemas import DAY, DOUBLE, TEXT, layout
 from closebell.sources.dataset import Dataset
@@ -138,6 +139,13 @@ def test_sector_head_to_head_and_the_chained_index(run):
     assert_same_rows(index.collect(), [(day(0), None, 100.0), (day(1), 20.0, 120.0), (day(2), -5.0, 114.0)])
 
 
+def test_the_whole_volume_page_equals_its_sections_one_by_one(spark):
+    page = build_page("volume_anomaly", star_of(spark, MARKET), ticker="A")
+    sections = {name: tuples(table) for name, table in page.sections().items()}
+    assert sections == {name: tuples(getattr(page, name)()) for name in page.SECTIONS}
+    assert sections["detail"] == [(day(2), "A", "Tech", 1000, 400, 2.5)]
+
+
 def test_spike_follow_through(run):
     moves = run("spike_follow_through", history("A", [100, 110, 99, 198], [100, 100, 1000, 100]))
     assert_same_rows(moves.collect(), [("Tech", False, 1, 2, 0.0, 10.0), ("Tech", True, 1, 1, 100.0, 100.0)])
