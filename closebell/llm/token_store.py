@@ -16,7 +16,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ from closebell.llm.rans import Codec, scale_counts
 from closebell.llm.tokenizing import Encoder, Vocabulary
 from closebell.sources.folders import draft_folder, exists, publish, temporary_folder
 
+_TEXT_BYTES_AT_ONCE = 6_000_000
 _PLAIN_BLOCKS = "shard int, start long, end long, doc_ids array<long>, lengths array<long>, ids binary"
 _BLOCKS = "start long, end long, doc_ids array<long>, lengths array<long>, payload binary, shard int"
 _FREQUENCIES = "token_id long, frequency long"
@@ -51,7 +52,10 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tok
         raise FileExistsError(f"{folder} already exists")
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     texts = hashed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    plain = texts.mapInArrow(partial(_tokenize_shard, vocabulary=vocabulary, block_tokens=block_tokens), _PLAIN_BLOCKS)
+    # A worker keeps a broadcast from task to task, and with it the words that its encoder has met.
+    encoders = spark.sparkContext.broadcast([])
+    tokenize = partial(_tokenize_shard, vocabulary=vocabulary, encoders=encoders, block_tokens=block_tokens)
+    plain = texts.mapInArrow(tokenize, _PLAIN_BLOCKS)
     encoder = Encoder(vocabulary)
     with draft_folder(spark, folder.rpartition("/")[0] or ".") as draft:
         with temporary_folder(spark, draft, "plain") as plain_folder:
@@ -114,10 +118,10 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _tokenize_shard(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, block_tokens: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, encoders: Broadcast, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     """Uncompressed blocks, with places counted from the start of their shard."""
-    encoder = Encoder(vocabulary)
+    encoder = encoders.value.pop() if encoders.value else Encoder(vocabulary)
     documents, start, end = [], 0, 0
 
     def block() -> pa.RecordBatch:
@@ -126,8 +130,8 @@ def _tokenize_shard(
         columns = [shard, [start], [end], pa.array([doc_ids], pa.list_(pa.int64())), [lengths], [b"".join(ids)]]
         return pa.record_batch(columns, ["shard", "start", "end", "doc_ids", "lengths", "ids"])
 
-    for batch in text_slices(batches):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+    for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             length = len(ids) // encoder.id_type.itemsize
             documents.append((doc_id, length, ids))
             end += length
@@ -136,6 +140,7 @@ def _tokenize_shard(
                 documents, start = [], end
     if documents:
         yield block()
+    encoders.value.append(encoder)
 
 
 def _count_ids(batches: Iterable[pa.RecordBatch], id_type: np.dtype, id_count: int) -> Iterator[pa.RecordBatch]:

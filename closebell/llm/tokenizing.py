@@ -1,14 +1,17 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from dataclasses import dataclass
-from itertools import chain, filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 400_000
-_ENCODED_AT_ONCE = 5_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 750_000, 32 << 20
+_WORDS_PER_CALL = 200
+_SEPARATOR = b"\x01"
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,8 @@ class Encoder:
     """Encodes texts under a ``Vocabulary`` into packed ids of the narrowest ``id_type`` that holds them all."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -40,27 +45,49 @@ class Encoder:
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
         self._end = np.array(vocabulary.end_id, self.id_type).tobytes()
         self._by_word = vocabulary.by_word
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, followed by the end id. Bytes that aren't UTF-8 count as U+FFFD."""
-        encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
-        return [ids + self._end for ids in encoded]
-
-    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words tend to be seen first.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        split = [text.split() for text in texts]
-        unknown = list(dict.fromkeys(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        for first in range(0, len(unknown), _ENCODED_AT_ONCE):
-            words = unknown[first : first + _ENCODED_AT_ONCE]
-            self._known.update(zip(words, self._encode_whole(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), self.id_type).tobytes()
-        edges = np.cumsum([0, *map(len, ids)]) * self.id_type.itemsize
-        return [packed[start:end] for start, end in pairwise(edges.tolist())]
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._words, self._word_ids, self._uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, int)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each binary UTF-8 text, followed by the end id. Bytes that aren't UTF-8 count as U+FFFD."""
+        if self._by_word:
+            return [ids + self._end for ids in self._encode_by_word(texts).to_pylist()]
+        return [self._ids(text).tobytes() + self._end for text in texts.to_pylist()]
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        # The remembered words come first, so they keep their numbers and the unknown ones follow them.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        self._words, numbers = numbered.dictionary, numbered.indices[known:]
+        unknown = self._words[known:].view(pa.binary())
+        calls = (unknown[first : first + _WORDS_PER_CALL] for first in range(0, len(unknown), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
+        by_text = pa.ListArray.from_arrays(split.offsets, self._word_ids.take(numbers))
+        self._remember(numbers.to_numpy())
+        pa.default_memory_pool().release_unused()
+        return pc.binary_join(by_text, b"")
+
+    def _remember(self, used: np.ndarray) -> None:
+        """Count the uses of words, and keep the most used that fit."""
+        uses = np.bincount(used, minlength=len(self._words))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
+        if len(uses) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
+            kept = np.argsort(-uses, kind="stable")[:_REMEMBERED_WORDS]
+            kept = kept[np.cumsum(pc.binary_length(self._words).to_numpy()[kept]) <= _REMEMBERED_BYTES]
+            self._words, self._word_ids, self._uses = self._words.take(kept), self._word_ids.take(kept), uses[kept]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so they go in one text, unless the id that parts them is ambiguous."""
+        listed = words.to_pylist()
+        ids = self._ids(b" ".join([b"", _SEPARATOR, b""]).join([*listed, b""]))
+        parts = np.isin(ids, self._separator_ids)
+        if len(self._separator_ids) != 1 or parts.sum() != len(listed):
+            return pa.array([self._ids(word).tobytes() for word in listed], pa.binary())
+        offsets = np.append(0, np.cumsum(~parts)[parts]).astype(np.int32) * self.id_type.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(listed), [None, pa.py_buffer(offsets), pa.py_buffer(ids[~parts])])
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)

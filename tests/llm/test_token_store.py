@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,20 +63,23 @@ def test_damage_is_noticed_and_spares_the_other_segments(codec):
         Codec(scale_counts(np.ones(9, np.int64))).decode(block)
 
 
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary):
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, monkeypatch):
     encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
-    tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "'s", "Σ", "İ", "<|endoftext|>"])
+    monkeypatch.setattr("closebell.llm.tokenizing._REMEMBERED_WORDS", 20)
+    tricky = st.sampled_from([*" \n\x01\x0b\x1c\x85\xa0\u0301Σİ", "'s", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(tricky | st.text(max_size=3)).map("".join))
     def check(text):
-        ids = np.frombuffer(encoder.encode([text.encode()])[0], encoder.id_type).tolist()
+        ids = np.frombuffer(encoder.encode(pa.array([text.encode()]))[0], encoder.id_type).tolist()
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
     check()
 
 
-@pytest.mark.parametrize("name, end_id, by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)])
+@pytest.mark.parametrize(
+    "name, end_id, by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)]
+)
 def test_a_store_gives_back_every_document_in_order(spark, tmp_path, name, end_id, by_word):
     folder, tokenizer = str(tmp_path / "store"), Tokenizer.from_file(str(vocabulary_file(name)))
     write_tokens(documents(spark, ROWS), folder, Vocabulary.from_file(vocabulary_file(name), end_id, by_word), 500)
