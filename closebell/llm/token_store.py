@@ -5,7 +5,7 @@ A store is a folder of two Parquet tables, so that Spark's commit protocol and f
     frequencies         token_id, frequency: the one table that all blocks share
     blocks/shard=<n>    start, end, doc_ids, lengths, payload: whole documents as a ``rans`` block
 
-Shards are ranges of ``doc_id``, and a block runs from ``start`` to ``end`` in the stream of all ids. Writing
+Shards are ranges of the order, and a block runs from ``start`` to ``end`` in the stream of all ids. Writing
 shuffles the texts once and tokenizes them once.
 """
 
@@ -39,19 +39,21 @@ _LARGE_ROWS = {
 }
 
 
-def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 1 << 20) -> None:
-    """Store the ids of every text, each followed by the end id, in ascending order of ``doc_id``.
+def write_tokens(
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 1 << 20, order_by: str = "doc_id"
+) -> None:
+    """Store the ids of every text, each followed by the end id, in ascending order of the column ``order_by``.
 
-    Every row is a document, even a repeated one. Null ids come last, texts under one id are in order
-    of their hash, and a null or empty text is just the end id. A block is closed once it has
+    Every row is a document, even a repeated one. Nulls come last, ties go by id and then by the
+    hash of the text, and a null or empty text is just the end id. A block is closed once it has
     ``block_tokens`` ids, and no document is split. There are as many shards as shuffle partitions at most.
     The store appears at ``folder`` whole or not at all, and an existing folder is refused.
     """
     spark, folder = docs.sparkSession, folder.rstrip("/")
     if exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    texts = hashed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [F.asc_nulls_last("place"), F.asc_nulls_last("doc_id"), "text_hash"]
+    texts = hashed_texts(docs, docs[order_by].alias("place")).repartitionByRange(*order).sortWithinPartitions(*order)
     # A worker keeps a broadcast from task to task, and with it the words that its encoder has met.
     encoders = spark.sparkContext.broadcast([])
     tokenize = partial(_tokenize_shard, vocabulary=vocabulary, encoders=encoders, block_tokens=block_tokens)

@@ -94,6 +94,12 @@ def test_a_store_gives_back_every_document_in_order(spark, tmp_path, name, end_i
     assert sorted(path.name for path in tmp_path.glob("*/*")) == ["blocks", "frequencies"]
 
 
+def test_a_store_can_follow_another_order(spark, tmp_path, vocabulary):
+    docs, folder = documents(spark, ROWS[:5]), str(tmp_path / "store")
+    write_tokens(docs.withColumn("position", docs["doc_id"] % 2), folder, vocabulary, order_by="position")
+    assert [row.doc_id for row in read_documents(spark, folder).orderBy("start").collect()] == [56, 58, 60, 57, 59]
+
+
 def test_an_empty_store_is_readable_and_is_not_overwritten(spark, tmp_path, vocabulary):
     folder = str(tmp_path / "store")
     write_tokens(documents(spark, []), folder, vocabulary)
