@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closebell.operators.validation import check_rows
 from closebell.scratch import stored
+from closebell.sources.folders import exists, make_folder
 from closebell.sources.staging import stream_deliveries
 
 # More deliveries than any backlog holds.
@@ -33,11 +34,13 @@ class DeliveryJob(ABC):
         """
 
     def process(self, staged: DataFrame, batch_id: int) -> None:
-        """Validate a micro-batch once, and pass each of its deliveries to ``take``."""
+        """Validate a micro-batch once, and ``take`` each of its deliveries that no earlier attempt finished."""
         with stored(check_rows(staged), "checked", partition_by="batch_date") as checked:
             days = sorted(row.batch_date for row in checked.select("batch_date").distinct().collect())
             for step, day in enumerate(days, batch_id * _STEPS_PER_BATCH + 1):
-                self.take(checked.where(F.col("batch_date") == day), day, step)
+                if not exists(self.spark, finished := f"{self.checkpoint}/steps/{step}"):
+                    self.take(checked.where(F.col("batch_date") == day), day, step)
+                    make_folder(self.spark, finished)
 
     def start(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, then stop when caught up or look again ``every`` so often."""
