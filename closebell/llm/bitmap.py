@@ -19,23 +19,31 @@ class Bitmap:
 
     @classmethod
     def of(cls, rows: DataFrame, hashes: Column | str) -> "Bitmap":
-        """The bitmap of a column of 64-bit hashes. Spark combines the bits, so only the cells are collected."""
-        bit = F.shiftrightunsigned(hashes, 64 - _LEADING_BITS)
-        bits = rows.select(F.shiftright(bit, 6).alias("cell"), (bit % 64).cast("int").alias("bit"))
-        filled = bits.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-        cells = np.zeros(1 << (_LEADING_BITS - 6), np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(rows.sparkSession.sparkContext.broadcast(cells))
+        """The bitmap of a column of 64-bit hashes."""
+        return cls(rows.sparkSession.sparkContext.broadcast(_cells(rows, hashes)))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each signed 64-bit hash passes."""
         bits = (hashes >> (64 - _LEADING_BITS)) & ((1 << _LEADING_BITS) - 1)
         return ((self.cells.value[bits >> 6] >> (bits & 63)) & 1).astype(bool)
 
-    def passes(self, hashes: Column) -> Column:
-        """``may_hold`` for a column without nulls."""
 
-        def test(values: pa.Array) -> pa.Array:
-            return pa.array(self.may_hold(values.to_numpy()))
+def may_be_among(rows: DataFrame, hashes: Column) -> Column:
+    """A ``Bitmap`` test inside the JVM: whether another table's ``hashes`` may be among those of ``rows``."""
+    cells = rows.sparkSession.createDataFrame(pa.table({"cells": [_cells(rows, hashes)]})).scalar()
+    cell, bit = _place(hashes)
+    return F.bit_get(F.get(cells, cell), bit) == 1
 
-        return F.arrow_udf(test, "boolean")(hashes)
+
+def _place(hashes: Column | str) -> tuple[Column, Column]:
+    leading = F.shiftrightunsigned(hashes, 64 - _LEADING_BITS).cast("int")
+    return F.shiftright(leading, 6), leading % 64
+
+
+def _cells(rows: DataFrame, hashes: Column | str) -> np.ndarray:
+    """Spark combines the bits, so only the cells are collected."""
+    bits = rows.select(*_place(hashes)).toDF("cell", "bit")
+    filled = bits.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    cells = np.zeros(1 << (_LEADING_BITS - 6), np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells

@@ -1,7 +1,7 @@
 """Finding and removing passages that repeat with edits, by collinear chaining.
 
 1. Seeds are k-mers of words, thinned by winnowing so that an exact repeat of the least length shares three.
-   Long k-mers are preferred, since they are the rare ones.
+   K-mers of short words are avoided, since they are the common ones.
 2. Every occurrence of a seed is joined to its earliest occurrence. That is one match each, never all pairs.
 3. The matches between two documents are chained, and each chain is aligned word by word.
 4. Earlier texts that hold only scraps of a passage can draw its seeds away from its true source. Where
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebell.llm import arrays
 from closebell.llm.alignment import align_chain
-from closebell.llm.bitmap import Bitmap
+from closebell.llm.bitmap import may_be_among
 from closebell.llm.chaining import collinear_chains
 from closebell.llm.corpus import DOCUMENT_KEY, ordered_texts
 from closebell.llm.repeats import KEYED_ROWS, elect_leaders, with_repeated_keys
@@ -34,7 +34,7 @@ from closebell.scratch import materialize, stored
 _SOURCE_KEY = ["source_ordinal", "source_variant"]
 _SEEDS = f"{KEYED_ROWS}, offset long"
 _SEEDS_PER_REPEAT = 3
-_BYTES_PER_LONG_WORD = 16
+_BYTES_PER_USUAL_WORD, _BYTES_PER_LONG_WORD = 5, 16
 _CHAINS = pa.schema(
     [
         *((name, pa.int64()) for name in DOCUMENT_KEY + _SOURCE_KEY),
@@ -105,8 +105,7 @@ def _find_passages(texts: DataFrame, search: _Search) -> DataFrame:
 
 
 def _may_be_in(documents: DataFrame) -> Column:
-    key = F.xxhash64(*DOCUMENT_KEY)
-    return Bitmap.of(documents, key).passes(key)
+    return may_be_among(documents, F.xxhash64(*DOCUMENT_KEY))
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
@@ -165,7 +164,8 @@ def _choose_seeds(words: Words, search: _Search) -> tuple[np.ndarray, np.ndarray
     """The hashes of all k-mers and, for every run of ``choices`` k-mers, the first word of the chosen one."""
     hashes = words.shingle_hashes(search.seed_words)
     letters = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-    shortness = 255 - np.minimum(letters[search.seed_words :] - letters[: len(hashes)], 255)
+    sizes = letters[search.seed_words :] - letters[: len(hashes)]
+    shortness = (search.seed_words * _BYTES_PER_USUAL_WORD - sizes).clip(0, 255)
     return hashes, arrays.window_minima(shortness.astype(np.uint64) << 56 | hashes >> 8, search.choices)
 
 
