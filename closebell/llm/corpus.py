@@ -39,6 +39,14 @@ def ordered_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def in_repeatable_order(texts: DataFrame) -> DataFrame:
+    """``ordered_texts`` sorted within each task, for steps whose routing depends on which rows share a batch.
+
+    A task that is run again after an executor was lost then sends the very rows that it sent before.
+    """
+    return texts.sortWithinPartitions(*DOCUMENT_KEY)
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``text_hash`` are in ``chosen``."""
     return _filter(docs, chosen, "left_semi")

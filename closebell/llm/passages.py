@@ -24,7 +24,7 @@ from closebell.llm import arrays
 from closebell.llm.alignment import align_chain
 from closebell.llm.bitmap import may_be_among
 from closebell.llm.chaining import collinear_chains
-from closebell.llm.corpus import DOCUMENT_KEY, ordered_texts
+from closebell.llm.corpus import DOCUMENT_KEY, in_repeatable_order, ordered_texts
 from closebell.llm.repeats import KEYED_ROWS, elect_leaders, with_repeated_keys
 from closebell.llm.spans import SPANS_TYPE, cut_spans
 from closebell.llm.words import AT_WHITESPACE, Words
@@ -94,7 +94,7 @@ def remove_passages(docs: DataFrame, min_words: int = 50, min_identity: float =
 
 
 def _find_passages(texts: DataFrame, search: _Search) -> DataFrame:
-    seeds = texts.mapInArrow(partial(_winnowed_seeds, search=search), _SEEDS)
+    seeds = in_repeatable_order(texts).mapInArrow(partial(_winnowed_seeds, search=search), _SEEDS)
     with stored(with_repeated_keys(seeds).drop("count", "total"), "repeated-seeds") as seeds:
         with stored(_matches(seeds), "seed-matches") as matches:
             passages = _chain_and_align(matches, texts, search, min_seeds=2)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm import arrays
-from closebell.llm.corpus import DOCUMENT_KEY, ordered_texts
+from closebell.llm.corpus import DOCUMENT_KEY, in_repeatable_order, ordered_texts
 from closebell.llm.repeats import KEYED_ROWS, elect_leaders, with_repeated_keys
 from closebell.llm.spans import cut_spans, merge_spans
 from closebell.llm.suffix_runs import HEAD, SPAN, Suffixes, front_code, merge_coded, repeated_windows
@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_size: int = 50_000
     if not 1 <= window <= 10_000 or bucket_size < 1:
         raise ValueError("the window must be from 1 to 10,000 bytes, and a bucket must hold something")
     texts = ordered_texts(docs)
-    anchors = texts.mapInArrow(partial(_count_anchors, window=window), KEYED_ROWS)
+    anchors = in_repeatable_order(texts).mapInArrow(partial(_count_anchors, window=window), KEYED_ROWS)
     anchors = materialize(with_repeated_keys(anchors), "repeated-anchors")
     suffixes = anchors.agg(F.sum("count")).first()[0] or 0
     # No more than _MOST_CROWDED_ANCHORS can each have such a share of the suffixes.
@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_size: int = 50_000
     crowded = docs.sparkSession.sparkContext.broadcast(crowded.select("key").distinct().toArrow()["key"].to_numpy())
 
     wanted = anchors.groupBy(*DOCUMENT_KEY).agg(F.collect_set("key").alias("anchors"))
-    runs = look_up(texts, wanted, DOCUMENT_KEY, "left").mapInArrow(
+    runs = in_repeatable_order(look_up(texts, wanted, DOCUMENT_KEY, "left")).mapInArrow(
         partial(_sort_runs, window=window, buckets=suffixes // bucket_size + 1, crowded=crowded),
         "bucket long, heads binary, rests binary, behind binary, settled binary",
     )
