@@ -26,7 +26,7 @@ from closebell.llm.rans import Codec, scale_counts
 from closebell.llm.tokenizing import Encoder, Vocabulary
 from closebell.sources.folders import draft_folder, exists, publish, temporary_folder
 
-_TEXT_BYTES_AT_ONCE = 6_000_000
+_TEXT_BYTES_AT_ONCE = 20_000_000
 _PLAIN_BLOCKS = "shard int, start long, end long, doc_ids array<long>, lengths array<long>, ids binary"
 _BLOCKS = "start long, end long, doc_ids array<long>, lengths array<long>, payload binary, shard int"
 _FREQUENCIES = "token_id long, frequency long"

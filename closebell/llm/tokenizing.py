@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 750_000, 32 << 20
-_WORDS_PER_CALL = 200
-_SEPARATOR = b"\x01"
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 600_000, 32 << 20
+_WORDS_AT_ONCE, _WORDS_PER_TEXT = 10_000, 200
+_SEPARATOR = b" \x01 "
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ class Encoder:
         numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
         self._words, numbers = numbered.dictionary, numbered.indices[known:]
         unknown = self._words[known:].view(pa.binary())
-        calls = (unknown[first : first + _WORDS_PER_CALL] for first in range(0, len(unknown), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
+        lots = (unknown[first : first + _WORDS_AT_ONCE] for first in range(0, len(unknown), _WORDS_AT_ONCE))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, lots)])
         by_text = pa.ListArray.from_arrays(split.offsets, self._word_ids.take(numbers))
         self._remember(numbers.to_numpy())
         pa.default_memory_pool().release_unused()
@@ -79,9 +79,10 @@ class Encoder:
             self._words, self._word_ids, self._uses = self._words.take(kept), self._word_ids.take(kept), uses[kept]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """A call costs more than a word, so they go in one text, unless the id that parts them is ambiguous."""
+        """A call costs more than a word, so they are joined to texts, unless the id that parts them is ambiguous."""
         listed = words.to_pylist()
-        ids = self._ids(b" ".join([b"", _SEPARATOR, b""]).join([*listed, b""]))
+        groups = (listed[first : first + _WORDS_PER_TEXT] for first in range(0, len(listed), _WORDS_PER_TEXT))
+        ids = np.concatenate([self._ids(_SEPARATOR.join([*group, b""])) for group in groups])
         parts = np.isin(ids, self._separator_ids)
         if len(self._separator_ids) != 1 or parts.sum() != len(listed):
             return pa.array([self._ids(word).tobytes() for word in listed], pa.binary())
