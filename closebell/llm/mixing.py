@@ -55,7 +55,9 @@ def schedule_mix(
     if isinstance(weights, Mapping):
         weights = _weights_table(docs.sparkSession, weights)
     draw = F.xxhash64(F.lit(seed), docs["doc_id"], text_bytes(docs))
-    rows = docs.select(_stream(docs), draw.alias("draw"), F.struct("*").alias("document"))
+    # The caller's columns travel by number, so that none clashes and those that nobody reads are not shuffled.
+    carried = {f"column_{number}": name for number, name in enumerate(docs.columns)}
+    rows = docs.select(_stream(docs), draw, "doc_id", "*").toDF("stream", "draw", "doc_id", *carried)
     rows = rows.withColumn("lane", F.shiftright("draw", 64 - _LANE_BITS))
     lanes = materialize(rows.groupBy("stream", "lane").count(), "mix-lanes")
     sizes = lanes.groupBy("stream").agg(F.ceil(F.sum("count") / block_docs).alias("blocks"))
@@ -65,7 +67,7 @@ def schedule_mix(
 
     # A hot source is ranked in thousands of lanes at once, each starting where the lanes before it end.
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("lane")) - F.col("count")
-    in_lane = F.row_number().over(Window.partitionBy("stream", "lane").orderBy("draw", "document.doc_id")) - 1
+    in_lane = F.row_number().over(Window.partitionBy("stream", "lane").orderBy("draw", "doc_id")) - 1
     ranked = rows.withColumn("in_lane", in_lane).join(lanes.withColumn("before", before), ["stream", "lane"])
     ranked = ranked.withColumn("rank", F.col("before") + F.col("in_lane"))
     ranked = ranked.withColumn("block", _quotient(F.col("rank"), F.lit(block_docs)))
@@ -73,7 +75,7 @@ def schedule_mix(
     block, period, count = F.col("block"), F.col("period"), F.col("tickets")
     # The timetable has one number for each of the at most RESOLUTION + MAX_SOURCES slots of a period.
     return ranked.join(F.broadcast(_timetable(tickets)), "stream", "left").select(
-        "document",
+        F.struct(*(F.col(column).alias(name) for column, name in carried.items())).alias("document"),
         (count / period).alias("share"),
         "block",
         _quotient(block * period, count).alias("release"),
