@@ -1,8 +1,9 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
 Besides a weight for each term, the machine learns how pairs of terms act together, so an insult can count
-for more beside the name of a group than either does alone. Fitting reads a bounded sample. Scoring is one
-scan of the texts, with no shuffle.
+for more beside the name of a group than either does alone. Most abusive words are too rare to earn much weight
+of their own, so the machine also sees tallies of how many of them a text has. Fitting reads a bounded sample.
+Scoring is one scan of the texts, with no shuffle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,13 +28,30 @@ STEM_BYTES = (4, 6, 8)
 # The G statistic from which a term counts as tied to the label: a chance of 1 in 10,000 for an unrelated one.
 _TELLING = 15.1
 _LEAST_PENALTY, _PENALTY_SCALE, _MOST_PENALTY = 0.1, 0.4, 3.0
+# A text has a tally for each of these numbers of different cue words, and each of these densities, that it reaches.
+_CUE_COUNTS, _WORDS_PER_CUE = np.array([1, 2, 3, 4]), np.array([32, 64, 128, 256, 512])
+_TALLIES = len(_CUE_COUNTS) + len(_WORDS_PER_CUE)
+_LOW_HALF = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A machine and, in ascending order, the hash buckets that are its features."""
+class Lexicon:
+    """The hash buckets that are features, in ascending order. Cues are those found mostly in toxic texts."""
 
     buckets: np.ndarray
+    is_cue: np.ndarray
+
+    @property
+    def feature_count(self) -> int:
+        """The number of buckets and of the tallies that follow them."""
+        return len(self.buckets) + _TALLIES
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A machine and the terms that it knows."""
+
+    lexicon: Lexicon
     machine: FactorizationMachine
 
 
@@ -44,7 +62,7 @@ def fit_toxicity(
 
     A text's terms are its words and their stems of ``STEM_BYTES``, hashed to ``HASH_BITS`` bits. Spark
     counts them and keeps ``max_terms`` at most: those tied to the label, and a quarter of frequent ones, which
-    may matter only in pairs. One bit per kept term and sampled text is collected. Without both labels, every
+    may matter only in pairs. One bit per feature and sampled text is collected. Without both labels, every
     text scores the smoothed share of toxic ones. ``rank`` is the number of factors; 0 gives a linear model.
     """
     with stored(labelled_sample(docs, labels, "toxic", max_rows), "toxicity-sample") as sample:
@@ -52,14 +70,15 @@ def fit_toxicity(
         counts = sample.mapInArrow(_count_terms, "bucket long, texts long, toxic long").groupBy("bucket")
         counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("texts > 1")
         with stored(counts.withColumn("g", _g_statistic(rows, toxic_rows)), "term-counts") as terms:
-            buckets, penalties = _choose_terms(terms, max_terms)
-        examples = sample.mapInArrow(partial(_pack_terms, buckets=buckets), "doc_id long, label double, terms binary")
+            lexicon, penalties = _choose_terms(terms, max_terms)
+        examples = sample.mapInArrow(partial(_pack_features, lexicon=lexicon), "doc_id long, label double, bits binary")
         examples = examples.toArrow().sort_by("doc_id")
-    present = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.uint8).reshape(rows, (len(buckets) + 7) // 8)
+    present = np.frombuffer(b"".join(examples["bits"].to_pylist()), np.uint8)
+    present = present.reshape(rows, (lexicon.feature_count + 7) // 8)
     # The more terms a text has, the easier it is for their pairs to memorise it.
     factor_penalties = penalties / _MOST_PENALTY * np.bitwise_count(present).sum() / max(rows, 1)
     machine = fit_machine(present, examples["label"].to_numpy(), penalties, factor_penalties, rank)
-    return ToxicityModel(buckets, machine)
+    return ToxicityModel(lexicon, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -82,54 +101,73 @@ def _g_statistic(rows: int, toxic_rows: int) -> Column:
     return 2 * (split - log_likelihood(F.lit(toxic_rows), F.lit(max(rows, 1))))
 
 
-def _choose_terms(terms: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The kept buckets in order, and their penalties: the more each text with a term tells, the lower."""
+def _choose_terms(terms: DataFrame, max_terms: int) -> tuple[Lexicon, np.ndarray]:
+    """The kept terms, and a penalty for each feature: the more each text with a term tells, the lower."""
     is_telling = F.col("g") >= _TELLING
     telling = terms.where(is_telling).orderBy(F.desc("g"), "bucket").limit(max_terms - max_terms // 4)
     frequent = terms.orderBy(F.desc("texts"), "bucket").limit(max_terms // 4)
     penalty = F.when(is_telling, _PENALTY_SCALE * F.col("texts") / F.col("g")).otherwise(_MOST_PENALTY)
-    kept = telling.union(frequent).select("bucket", penalty.alias("penalty")).distinct().toArrow().sort_by("bucket")
-    return kept["bucket"].to_numpy(), kept["penalty"].to_numpy().clip(_LEAST_PENALTY, _MOST_PENALTY)
+    is_cue = is_telling & (2 * F.col("toxic") >= F.col("texts"))
+    kept = telling.union(frequent).select("bucket", penalty.alias("penalty"), is_cue.alias("is_cue"))
+    kept = kept.distinct().toArrow().sort_by("bucket")
+    penalties = np.append(kept["penalty"].to_numpy(), np.zeros(_TALLIES)).clip(_LEAST_PENALTY, _MOST_PENALTY)
+    return Lexicon(kept["bucket"].to_numpy(), kept["is_cue"].to_numpy()), penalties
+
+
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of (word, bucket) for the first use of each word in each text, in order of bucket and word."""
+    whole = words.hashes()
+    pairs = np.sort(_pairs(whole, np.arange(len(whole))))
+    firsts = np.sort(pairs[starts_group(pairs >> 32, words.owners[pairs & _LOW_HALF])] & _LOW_HALF)
+    found = [_pairs(whole[firsts], firsts)]
+    for length in STEM_BYTES:
+        stemmed = firsts[words.ends[firsts] - words.starts[firsts] >= length]
+        found.append(_pairs(scramble(words.hashes(length)[stemmed]), stemmed))
+    pairs = np.sort(np.concatenate(found))
+    return pairs & _LOW_HALF, pairs >> 32
 
 
-def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of (row, bucket) of a batch, in order of bucket."""
-    words = Words(batch["text"].to_pylist(), AT_PUNCTUATION)
-    hashes, owners = [words.hashes()], [words.owners]
-    for length in STEM_BYTES:
-        has_stem = words.ends - words.starts >= length
-        hashes.append(scramble(words.hashes(length)[has_stem]))
-        owners.append(words.owners[has_stem])
-    pairs = (np.concatenate(hashes) >> (64 - HASH_BITS)).view(np.int64) << 32 | np.concatenate(owners)
-    pairs.sort()
-    pairs = pairs[starts_group(pairs)]
-    return pairs & 0xFFFFFFFF, pairs >> 32
+def _pairs(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A bucket and a word's number in one value, which sorts faster than two."""
+    return (hashes >> (64 - HASH_BITS)).view(np.int64) << 32 | places
+
 
+def _features(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of (row, feature) of a batch."""
+    words = Words(batch["text"].to_pylist(), AT_PUNCTUATION)
+    places, found = _terms(words)
+    terms = np.searchsorted(lexicon.buckets, found)
+    known = np.append(lexicon.buckets, -1)[terms] == found
+    places, terms = places[known], terms[known]
+    rows = words.owners[places]
+    is_new = starts_group(terms, rows)
 
-def _features(batch: pa.RecordBatch, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows, found = _terms(batch)
-    features = np.searchsorted(buckets, found)
-    known = np.append(buckets, -1)[features] == found
-    return rows[known], features[known]
+    cues = np.bincount(words.owners[np.unique(places[lexicon.is_cue[terms]])], minlength=batch.num_rows)[:, None]
+    is_dense = cues * _WORDS_PER_CUE >= np.maximum(words.counts, 1)[:, None]
+    tallied_rows, tallies = np.nonzero(np.hstack([cues >= _CUE_COUNTS, is_dense]))
+    return np.append(rows[is_new], tallied_rows), np.append(terms[is_new], len(lexicon.buckets) + tallies)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        rows, buckets = _terms(batch)
+        words = Words(batch["text"].to_pylist(), AT_PUNCTUATION)
+        places, buckets = _terms(words)
+        is_new = starts_group(buckets, words.owners[places])
+        rows, buckets = words.owners[places[is_new]], buckets[is_new]
         firsts = np.flatnonzero(starts_group(buckets))
         toxic = np.add.reduceat(batch["label"].to_numpy().astype(np.int64)[rows], firsts)
         yield pa.record_batch([buckets[firsts], np.diff(firsts, append=len(rows)), toxic], ["bucket", "texts", "toxic"])
 
 
-def _pack_terms(batches: Iterable[pa.RecordBatch], buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pack_features(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        present = np.zeros((batch.num_rows, len(buckets)), bool)
-        present[_features(batch, buckets)] = True
-        terms = [bits.tobytes() for bits in np.packbits(present, axis=1)]
-        yield batch.drop_columns("text").append_column("terms", pa.array(terms, pa.binary()))
+        present = np.zeros((batch.num_rows, lexicon.feature_count), bool)
+        present[_features(batch, lexicon)] = True
+        packed = [bits.tobytes() for bits in np.packbits(present, axis=1)]
+        yield batch.drop_columns("text").append_column("bits", pa.array(packed, pa.binary()))
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        scores = model.machine.probabilities(*_features(batch, model.buckets), batch.num_rows)
+        scores = model.machine.probabilities(*_features(batch, model.lexicon), batch.num_rows)
         yield batch.drop_columns("text").append_column("score", pa.array(scores))

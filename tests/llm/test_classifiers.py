@@ -106,6 +106,18 @@ def test_pairs_are_learned_that_no_linear_model_can_express(spark):
     assert held_out_accuracy(0) < 0.8
 
 
+def test_several_rare_insults_are_toxic_where_one_repeated_is_not(spark):
+    """The insults are made up for the test. Clean texts quote one of them now and then."""
+    draw, filler = random.Random(0), words(0, 60)
+    insults = [f"{number:02}snarf" for number in range(30)]
+    sizes = draw.choices([0, 1, 2, 3], [15, 1, 2, 2], k=1500)
+    texts = (" ".join([*draw.sample(insults, size) * 3, *draw.sample(filler, 20)]) for size in sizes)
+    docs = documents(spark, enumerate(texts))
+    taught = labels(spark, "toxic", enumerate(int(size > 1) for size in sizes[:1200]))
+    scores = score_toxicity(docs.where("doc_id >= 1200"), fit_toxicity(docs, taught)).collect()
+    assert np.mean([(row.score >= 0.7) == (sizes[row.doc_id] > 1) for row in scores]) > 0.97
+
+
 @pytest.mark.parametrize("taught", [[], [(901, 0), (905, 1), (906, 0), (907, 1)]])
 def test_every_odd_row_gets_a_score(spark, taught):
     docs, ids = documents(spark, odd_documents()), Counter((doc_id,) for doc_id, _ in odd_documents())

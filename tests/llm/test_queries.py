@@ -81,7 +81,7 @@ def test_every_repeat_of_fifty_words_is_caught_and_clean_documents_are_left_alon
     "query, label, verdict, precision, recall",
     [
         (queries.quality_scores, "quality", "keep", 0.99, 0.99),
-        (queries.toxicity_scores, "toxic", "predicted", 0.95, 0.8),
+        (queries.toxicity_scores, "toxic", "predicted", 0.95, 0.88),
     ],
 )
 def test_held_out_accuracy(spark, large_dir, query, label, verdict, precision, recall):
