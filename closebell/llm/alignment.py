@@ -1,10 +1,11 @@
 """Aligning two lists of words along a chain of seeds, by greedy X-drop extension (Zhang et al., 2000)."""
 
 from collections.abc import Iterable, Sequence
-from itertools import count
+from itertools import count, product
 from typing import NamedTuple
 
-_EDITS_BEFORE_GIVING_UP = 6
+_DEEPEST_DROP = 8
+_MOST_EXCESS_EDITS = 16
 _LONGEST_BRIDGE = 20
 
 
@@ -29,19 +30,22 @@ def align_chain(
 ) -> list[Alignment]:
     """The alignments of at least ``min_identity`` around collinear seeds, given as word numbers in both lists.
 
-    Each seed that no alignment covers yet is extended both ways. Two neighbouring alignments are joined
-    across a short gap, all of it counted as edits, if the whole is still similar enough.
+    Each seed that no alignment covers yet is extended both ways, to the longest range that is similar enough.
+    Two neighbouring alignments are joined across a short gap, all of it counted as edits, if the whole still is.
     """
-    edit_cost = 1 / max(1 - min_identity, 1e-9)
     found: list[Alignment] = []
     for x, y in seeds:
         last = found[-1] if found else Alignment(0, 0, 0, 0, 0)
         if x < last.end or words[x] != source[y]:
             continue
         source_floor = last.source_end if last.source_end <= y else 0
-        left = _extend(words, source, range(x - 1, last.end - 1, -1), range(y - 1, source_floor - 1, -1), edit_cost)
-        right = _extend(words, source, range(x, len(words)), range(y, len(source)), edit_cost)
-        new = Alignment(x - left[0], x + right[0], y - left[1], y + right[1], left[2] + right[2])
+        lefts = _extend(words, source, range(x - 1, last.end - 1, -1), range(y - 1, source_floor - 1, -1), min_identity)
+        rights = _extend(words, source, range(x, len(words)), range(y, len(source)), min_identity)
+        ranges = (
+            Alignment(x - left[0], x + right[0], y - left[1], y + right[1], left[2] + right[2])
+            for left, right in product(lefts, rights)
+        )
+        new = max((one for one in ranges if one.identity >= min_identity), key=lambda one: one.end - one.start)
         gap = max(new.start - last.end, new.source_start - last.source_end)
         joined = last._replace(end=new.end, source_end=new.source_end, edits=last.edits + gap + new.edits)
         if found and y >= last.source_end and gap <= _LONGEST_BRIDGE and joined.identity >= min_identity:
@@ -52,14 +56,15 @@ def align_chain(
 
 
 def _extend(
-    words: Sequence[bytes], source: Sequence[bytes], xs: range, ys: range, edit_cost: float
-) -> tuple[int, int, int]:
-    """How far to follow the positions ``xs`` and ``ys`` for the best score, and with how many edits.
+    words: Sequence[bytes], source: Sequence[bytes], xs: range, ys: range, min_identity: float
+) -> list[tuple[int, int, int]]:
+    """Where an alignment along the positions ``xs`` and ``ys`` may stop: the words taken of each, and the edits.
 
-    The score is the length less ``edit_cost`` for each edit. For each number of edits, the front holds the
-    furthest point on every diagonal that hasn't fallen too far behind the best score.
+    A match scores 1 and an edit -1, and each new best score is a stop. For each number of edits, the front holds
+    the furthest point on every diagonal that hasn't fallen too far behind. The search also ends once a stretch
+    has had many more edits than ``min_identity`` allows.
     """
-    best, best_score, front = (0, 0, 0), 0.0, {0: 0}
+    stops, best_score, least_excess, front = [], -1, 0.0, {0: 0}
     for edits in count():
         following: dict[int, int] = {}
         for diagonal, taken in front.items():
@@ -69,12 +74,14 @@ def _extend(
                 if words[x] != source[y]:
                     break
                 taken += 1
-            score = min(taken, taken - diagonal) - edit_cost * edits
+            score = max(taken, taken - diagonal) - 2 * edits
             if score > best_score:
-                best, best_score = (taken, taken - diagonal, edits), score
-            if score > best_score - _EDITS_BEFORE_GIVING_UP * edit_cost:
+                stops.append((taken, taken - diagonal, edits))
+                best_score = score
+            if score > best_score - _DEEPEST_DROP:
                 for neighbour, reach in ((diagonal, taken + 1), (diagonal + 1, taken + 1), (diagonal - 1, taken)):
                     following[neighbour] = max(reach, following.get(neighbour, 0))
-        if not following:
-            return best
-        front = following
+        excess = edits - (1 - min_identity) * stops[-1][0]
+        if not following or excess > least_excess + _MOST_EXCESS_EDITS:
+            return stops
+        front, least_excess = following, min(excess, least_excess)

@@ -102,13 +102,18 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
 
 def window_minima(priorities: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive 64-bit priorities, the index of the first with the least upper half."""
-    least = (priorities & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(priorities), dtype=np.uint64)
+    numbered = (priorities & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(priorities), dtype=np.uint64)
+    return (sliding_minima(numbered, width) & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive rows, column by column."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
+        values = np.minimum(values[:-step], values[step:])
         covered += step
-    return (least & np.uint64(0xFFFFFFFF)).view(np.int64)
+    return values
 
 
 def _prefix_sums(values: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 1. Seeds are k-mers of words, thinned by winnowing so that an exact repeat of the least length shares three.
    K-mers of short words are avoided, since they are the common ones.
 2. Every occurrence of a seed is joined to its earliest occurrence. That is one match each, never all pairs.
-3. The matches between two documents are chained, and each chain is aligned word by word.
+3. The matches between two documents are chained, and each chain is aligned word by word. Edits may leave
+   a passage one seed only, so a lone match is aligned too if sketches of the words beside it agree.
 4. Earlier texts that hold only scraps of a passage can draw its seeds away from its true source. Where
    matched seeds remain unexplained, steps 2 and 3 are run again with every whole window as a seed.
 
@@ -32,8 +33,9 @@ from closebell.operators.joins import look_up
 from closebell.scratch import materialize, stored
 
 _SOURCE_KEY = ["source_ordinal", "source_variant"]
-_SEEDS = f"{KEYED_ROWS}, offset long"
+_SEEDS = f"{KEYED_ROWS}, offset long, flanks long"
 _SEEDS_PER_REPEAT = 3
+_HASHES_PER_FLANK, _HASHES_TO_AGREE = 4, 2
 _BYTES_PER_USUAL_WORD, _BYTES_PER_LONG_WORD = 5, 16
 _CHAINS = pa.schema(
     [
@@ -56,6 +58,11 @@ class _Search:
         """The number of consecutive k-mers of which one becomes a seed."""
         return (self.min_words - self.seed_words + 1) // _SEEDS_PER_REPEAT
 
+    @property
+    def flank_words(self) -> int:
+        """How many words a passage has on one side of a seed at least, wherever in it the seed lies."""
+        return (self.min_words - self.seed_words) // 2
+
     @property
     def reach(self) -> int:
         """The bytes that one seed pays for bridging, and that an alignment may run past a chain's ends."""
@@ -67,7 +74,7 @@ def remove_passages(docs: DataFrame, min_words: int = 50, min_identity: float =
 
     Words are split at ASCII white space, with A-Z lower-cased. Identity is one less the word edits over the
     longer length. Earlier means in a document with a smaller id, or further up in the same one, so the first
-    copy stays. An edited passage is found if two of its seeds survive the edits.
+    copy stays. An edited passage is found if two of its seeds survive the edits, and mostly if one does.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``passages`` (byte ranges ``start``, ``end``,
     ``source_start`` and ``source_end``, with ``source_doc_id``, ``n_words`` and ``identity``), ``spans`` (the
@@ -97,11 +104,11 @@ def _find_passages(texts: DataFrame, search: _Search) -> DataFrame:
     seeds = in_repeatable_order(texts).mapInArrow(partial(_winnowed_seeds, search=search), _SEEDS)
     with stored(with_repeated_keys(seeds).drop("count", "total"), "repeated-seeds") as seeds:
         with stored(_matches(seeds), "seed-matches") as matches:
-            passages = _chain_and_align(matches, texts, search, min_seeds=2)
+            passages = _chain_and_align(matches, texts, search)
             unexplained = materialize(_unexplained(matches, passages), "unexplained-seeds")
     suspects = look_up(texts.where(_may_be_in(unexplained)), unexplained, DOCUMENT_KEY)
     with stored(suspects.mapInArrow(partial(_window_seeds, search=search), _SEEDS), "window-seeds") as windows:
-        return passages.union(_chain_and_align(_matches(windows), texts, search, min_seeds=1))
+        return passages.union(_chain_and_align(_matches(windows), texts, search))
 
 
 def _may_be_in(documents: DataFrame) -> Column:
@@ -110,13 +117,21 @@ def _may_be_in(documents: DataFrame) -> Column:
 
 def _matches(seeds: DataFrame) -> DataFrame:
     """For each document and source, the offsets of the document's seeds that occur first in that source."""
-    place = F.struct(*DOCUMENT_KEY, "offset")
+    place = F.struct(*DOCUMENT_KEY, "offset", "flanks")
     later = look_up(seeds, seeds.groupBy("key").agg(F.min(place).alias("first")), "key").where(place > F.col("first"))
     source = (F.col("first")[name].alias(f"source_{name}") for name in DOCUMENT_KEY)
-    match = F.struct("offset", F.col("first.offset").alias("source_offset"))
+    suffices = _flanks_agree(F.col("flanks"), F.col("first.flanks"))
+    match = F.struct("offset", F.col("first.offset").alias("source_offset"), suffices.alias("suffices"))
     return later.groupBy(*DOCUMENT_KEY, *source).agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
 
+def _flanks_agree(one: Column, other: Column) -> Column:
+    """Whether two ``_flank_sketches`` share enough of their bytes, zeros aside."""
+    lanes = range(2 * _HASHES_PER_FLANK)
+    pairs = ([F.shiftright(sketch, 8 * lane).bitwiseAND(0xFF) for sketch in (one, other)] for lane in lanes)
+    return sum(((left == right) & (left != 0)).cast("int") for left, right in pairs) >= _HASHES_TO_AGREE
+
+
 def _unexplained(matches: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents that have several matched seeds outside their passages, with those seeds' offsets."""
     both = matches.select(*DOCUMENT_KEY, F.col("matches.offset").alias("offsets")).unionByName(
@@ -129,9 +144,9 @@ def _unexplained(matches: DataFrame, passages: DataFrame) -> DataFrame:
     return gathered.select(*DOCUMENT_KEY, outside.alias("offsets")).where(F.size("offsets") >= _SEEDS_PER_REPEAT - 1)
 
 
-def _chain_and_align(matches: DataFrame, texts: DataFrame, search: _Search, min_seeds: int) -> DataFrame:
-    chain = partial(_chain, gap_cost=1 / (2 * search.reach), min_seeds=min_seeds)
-    chains = matches.where(F.size("matches") >= min_seeds).repartition(*DOCUMENT_KEY)
+def _chain_and_align(matches: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    chain = partial(_chain, gap_cost=1 / (2 * search.reach))
+    chains = matches.where((F.size("matches") > 1) | F.col("matches")[0]["suffices"]).repartition(*DOCUMENT_KEY)
     with stored(chains.mapInArrow(chain, from_arrow_schema(_CHAINS)), "chains") as chains:
         pairs = _excerpts(chains, texts, search.reach).groupBy("chain")
         pairs = pairs.agg(F.min("excerpt").alias("later"), F.max("excerpt").alias("source"))
@@ -169,6 +184,20 @@ def _choose_seeds(words: Words, search: _Search) -> tuple[np.ndarray, np.ndarray
     return hashes, arrays.window_minima(shortness.astype(np.uint64) << 56 | hashes >> 8, search.choices)
 
 
+def _flank_sketches(words: Words, firsts: np.ndarray, search: _Search) -> np.ndarray:
+    """For each seed, one-byte MinHashes of the word pairs before it and of those after it, in 64 bits.
+
+    A flank that runs past the edge of its text is all zeros.
+    """
+    size, owners = search.flank_words, words.owners[firsts]
+    least = arrays.sliding_minima(words.shingle_hashes(2).view(np.uint16).reshape(-1, _HASHES_PER_FLANK), size)
+    flanks = firsts[:, None] + [-size, search.seed_words - 1]
+    is_whole = (flanks >= words.firsts[owners, None]) & (flanks + size < words.firsts[owners + 1, None])
+    sketches = np.zeros((*flanks.shape, _HASHES_PER_FLANK), np.uint8)
+    sketches[is_whole] = least[flanks[is_whole]] % 255 + 1
+    return sketches.ravel().view(np.int64)
+
+
 def _seed_rows(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, hashes: np.ndarray, gap: int) -> pa.RecordBatch:
     """Seeds at the words ``firsts``. One that recurs within ``gap`` words is numbered, so that stutter can chain."""
     order = np.argsort(hashes, kind="stable")
@@ -188,7 +217,8 @@ def _winnowed_seeds(batches: Iterable[pa.RecordBatch], search: _Search) -> Itera
         hashes, chosen = _choose_seeds(words, search)
         chosen = chosen[words.in_one_text(search.seed_words + search.choices - 1)]
         firsts = chosen[arrays.starts_group(chosen)]
-        return _seed_rows(batch, words, firsts, hashes[firsts], search.min_words)
+        seeds = _seed_rows(batch, words, firsts, hashes[firsts], search.min_words)
+        return seeds.append_column("flanks", pa.array(_flank_sketches(words, firsts, search)))
 
     return elect_leaders(map(seeds_of, arrays.text_slices(batches)))
 
@@ -197,6 +227,7 @@ def _window_seeds(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterato
     """The windows of ``min_words`` in which all seeds but one are among the unexplained ``offsets``.
 
     Had the first copy of a repeat two seeds that occur nowhere earlier, they would have formed a chain.
+    One window is a passage by itself, so all get the same flanks.
     """
     for batch in arrays.text_slices(batches):
         words = Words(batch["text"].to_pylist(), AT_WHITESPACE)
@@ -208,19 +239,20 @@ def _window_seeds(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterato
         firsts = np.flatnonzero(words.in_one_text(search.min_words))
         lasts = firsts + search.min_words - search.seed_words - search.choices + 1
         firsts = firsts[others[lasts] - others[firsts] + is_other[firsts] <= 1]
-        yield _seed_rows(batch, words, firsts, words.shingle_hashes(search.min_words)[firsts], search.min_words)
+        seeds = _seed_rows(batch, words, firsts, words.shingle_hashes(search.min_words)[firsts], search.min_words)
+        yield seeds.append_column("flanks", pa.array(np.full(len(firsts), -1)))
 
 
-def _chain(batches: Iterable[pa.RecordBatch], gap_cost: float, min_seeds: int) -> Iterator[pa.RecordBatch]:
+def _chain(batches: Iterable[pa.RecordBatch], gap_cost: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        xs, ys = (field.to_numpy() for field in batch["matches"].flatten().flatten())
+        xs, ys, suffices = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())
         ends = np.cumsum(batch["matches"].value_lengths().to_numpy()).tolist()
         documents = zip(*(batch[name].to_pylist() for name in DOCUMENT_KEY + _SOURCE_KEY))
         rows = [
             (*pair, *np.array(chain).T)
             for pair, start, end in zip(documents, [0, *ends], ends)
             for chain in collinear_chains(list(zip(xs[start:end].tolist(), ys[start:end].tolist())), gap_cost)
-            if len(chain) >= min_seeds
+            if len(chain) > 1 or suffices[start + xs[start:end].searchsorted(chain[0][0])]
         ]
         yield arrays.batch_of(rows, _CHAINS)
 

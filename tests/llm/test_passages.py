@@ -89,6 +89,14 @@ def test_an_alignment_never_claims_fewer_edits_than_it_takes(seed):
         assert found.edits >= fewest and found.identity >= 0.8
 
 
+def test_an_alignment_takes_in_edited_ends_as_far_as_the_identity_allows():
+    source = words(4, 60)
+    text = ["other" if place % 3 == 2 and not 17 < place < 41 else word for place, word in enumerate(source)]
+    assert align_chain(text, source, [(25, 25)], 0.75) == [(0, 59, 0, 59, 12)]
+    assert [found.end - found.start for found in align_chain(text, source, [(25, 25)], 0.8)] == [56]
+    assert align_chain(text, source, [(25, 25)], 1) == [(18, 41, 18, 41, 0)]
+
+
 def test_later_copies_go_to_the_word_whether_exact_or_edited(left):
     later = [2, 4, *range(101, 160)]
     assert [left[doc_id] for doc_id in later] == [fillers(doc_id) for doc_id in later]
@@ -109,6 +117,18 @@ def test_a_passage_is_found_although_scraps_of_it_came_first(cleaned):
     assert (row.text, [passage.source_doc_id for passage in row.passages]) == (fillers(23), [22])
 
 
+def test_short_passages_with_scattered_edits_are_found(spark):
+    """Eight edits in sixty words often leave a passage a single seed."""
+    draw, rows = random.Random(0), []
+    for number in range(0, 600, 2):
+        original, places = words(5000 + number, 60), draw.sample(range(3, 57), 8)
+        copy = ["other" if place in places else word for place, word in enumerate(original)]
+        rows += [(number, between_fillers(number, original)), (number + 1, between_fillers(number + 1, copy))]
+    found = remove_passages(documents(spark, rows)).where("size(passages) > 0").collect()
+    assert all(row.doc_id % 2 and row.passages[0].source_doc_id == row.doc_id - 1 for row in found)
+    assert len(found) >= 0.9 * len(rows) / 2
+
+
 def test_passages_point_at_their_source(cleaned):
     for row in (row for row in cleaned if row.doc_id in range(30)):
         for passage in row.passages:
