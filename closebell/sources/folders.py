@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,16 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not rename {draft} to {target}")
 
 
+def history_folder(folder: str) -> str:
+    """The folder beside ``folder`` that keeps what earlier runs wrote and reported."""
+    return f"{folder.rstrip('/')}.history"
+
+
+def replaced_path(folder: str) -> str:
+    """Where to keep the content of ``folder`` if it is replaced now."""
+    return f"{history_folder(folder)}/replaced-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+
 def swap_in(spark: SparkSession, draft: str, target: str, keep_as: str) -> None:
     """``publish`` a draft in place of ``target``, whose earlier content is kept as ``keep_as``."""
     if not exists(spark, target):

@@ -6,7 +6,6 @@ with the wrong number of fields comes back with null fields, ``fault`` set and t
 """
 
 import re
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,15 @@ from pyspark.sql.types import StructType
 from closebell.functions.csv_text import csv_fields
 from closebell.functions.parsing import blank_to_null
 from closebell.schemas import DAY, LONG, STAGED_TEXT, STAGING_COLUMNS, TEXT, layout
-from closebell.sources.folders import draft_folder, list_folder, make_folder, publish, swap_in
+from closebell.sources.folders import (
+    draft_folder,
+    history_folder,
+    list_folder,
+    make_folder,
+    publish,
+    replaced_path,
+    swap_in,
+)
 from closebell.sources.records import read_records
 
 MALFORMED_LINE = "malformed_line"
@@ -42,11 +49,6 @@ _DELIVERY_FILE = StructType([*STAGED_TEXT, *layout(line_id=LONG, fault_text=TEXT
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
-def history_folder(folder: str) -> str:
-    """The folder beside a staging folder that keeps what earlier runs staged and reported."""
-    return f"{folder.rstrip('/')}.history"
-
-
 def write_raw_csv(bars: DataFrame, folder: str) -> bool:
     """Replace the staging CSV in ``folder`` with ``bars``; returns whether anything was written.
 
@@ -60,7 +62,7 @@ def write_raw_csv(bars: DataFrame, folder: str) -> bool:
         raise FileExistsError(f"{folder} holds {foreign[0]}, so it is not a staging folder")
     with draft_folder(spark, history) as draft:
         bars.select(*STAGING_COLUMNS).write.options(**_WRITE_OPTIONS).csv(draft)
-        swap_in(spark, draft, folder, f"{history}/replaced-{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+        swap_in(spark, draft, folder, replaced_path(folder))
     return True
 
 
