@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from closebell.operators import dimensions, facts, star, symbols, validation
 from closebell.plans import load, refresh, restatement
 from closebell.plans.indicator_table import IndicatorTable
+from closebell.plans.sector_history import SectorHistory
 from closebell.queries import AS_OF
 from closebell.schemas import BAR_VALUES, FACT_PRICES, STAGING_COLUMNS
 from closebell.scratch import scratch_folder, stored
@@ -179,6 +180,16 @@ def refresh_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.refresh(held, added)
 
 
+def sector_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each ticker's dated sectors from the earlier deliveries, apply the newest one, and return all versions."""
+    data, history = Dataset(spark, data_dir), SectorHistory(spark, scratch_folder(spark, "sector-history"))
+    staged = data.table("raw_prices")
+    is_newest = F.col("batch_date") == staged.agg(F.max("batch_date")).first()[0]
+    for deliveries in (staged.where(~is_newest), staged.where(is_newest)):
+        history.update(deliveries, data.table("dim_stock"), data.table("dim_sector"))
+    return history.read()
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each warehouse table."""
     return star.table_counts(Dataset(spark, data_dir).star())
