@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.arithmetic import percent_change, round_half_away, rounded_percent_change, rounded_ratio
+from closebell.functions.arithmetic import cents, percent_change, round_half_away, rounded_percent_change, rounded_ratio
 from closebell.operators import series
 from closebell.operators.indicators import doubles
 from closebell.operators.numbering import with_position
@@ -51,13 +51,38 @@ def ma_crossovers(panel: DataFrame) -> DataFrame:
 
     Averages that touch and turn back haven't crossed.
     """
-    short, long = F.col("ma_20"), F.col("ma_50")
-    side = F.when(short > long, "up").when(short < long, "down")
-    bars = series.with_moving_averages(panel).withColumn("direction", side)
-    earlier = series.history(panel).rowsBetween(Window.unboundedPreceding, -1)
-    bars = bars.withColumn("former_side", F.last("direction", ignorenulls=True).over(earlier))
-    crossings = bars.where(F.col("direction") != F.col("former_side"))
-    return crossings.select("ticker", "date", "direction", *doubles("close"), short, long)
+    crossings = _with_crossings(panel).dropna(subset="direction")
+    return crossings.select("ticker", "date", "direction", *doubles("close"), "ma_20", "ma_50")
+
+
+def crossover_backtest(panel: DataFrame) -> DataFrame:
+    """Per stock, what buying on upward ``ma_crossovers`` and selling on downward ones returns, beside holding.
+
+    An order is filled at the first positive close after its crossing, since the crossing is known only once
+    the day has closed. A stock starts in cash, and a position left open is sold at the last positive close.
+    There are no costs, interest or dividends. Stocks without a positive close are left out.
+    """
+    in_order, whole = series.history(panel), series.whole_history(panel)
+    bars = _with_crossings(panel).withColumn("price", F.when(F.col("close") > 0, F.col("close")))
+    bars = bars.withColumns(
+        {
+            "fill": F.expr("lead(price) IGNORE NULLS").over(in_order),
+            "first_price": F.first("price", ignorenulls=True).over(whole),
+            "last_price": F.last("price", ignorenulls=True).over(whole),
+        }
+    )
+    # The first bar is never a crossing. It stands for a stock that has no trades.
+    is_order = F.col("direction").isNotNull() & F.col("fill").isNotNull()
+    orders = bars.where(is_order | (F.col("bar_number") == 1)).dropna(subset="last_price")
+    sale = F.coalesce(F.lead("fill").over(in_order), "last_price")
+    trades = orders.withColumn("growth", F.when(F.col("direction") == "up", cents(sale) / cents(F.col("fill"))))
+    results = trades.groupBy(*series.stock_key(panel), "sector_name").agg(
+        F.count("growth").alias("trade_count"),
+        F.count_if(F.col("growth") > 1).alias("winning_trades"),
+        F.zeroifnull((F.product("growth") - 1) * 100).alias("strategy_return_pct"),
+        percent_change(F.max("last_price"), F.max("first_price")).alias("hold_return_pct"),
+    )
+    return results.drop("stock_id")
 
 
 def max_drawdown(panel: DataFrame) -> DataFrame:
@@ -80,3 +105,12 @@ def max_drawdown(panel: DataFrame) -> DataFrame:
         first_day((day > worst["date"]) & (close >= worst["peak"])).alias("recovery_date"),
     )
     return drawdowns.drop("stock_id")
+
+
+def _with_crossings(panel: DataFrame) -> DataFrame:
+    """Add the moving averages and, on the bars where they cross, the ``direction``. A stock's directions alternate."""
+    short, long = F.col("ma_20"), F.col("ma_50")
+    side = F.when(short > long, "up").when(short < long, "down")
+    earlier = series.history(panel).rowsBetween(Window.unboundedPreceding, -1)
+    former_side = F.last(side, ignorenulls=True).over(earlier)
+    return series.with_moving_averages(panel).withColumn("direction", F.when(side != former_side, side))

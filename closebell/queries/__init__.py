@@ -12,6 +12,7 @@ from importlib.resources import files
 
 # Defaults for the queries that take a day or a stock.
 AS_OF = date(2026, 6, 10)
+VALUED_AS_OF = date(2026, 6, 1)
 HELD_OUT_FROM = date(2026, 1, 1)
 BELLWETHER = "OZMERIK.QV"
 

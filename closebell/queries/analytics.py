@@ -1,5 +1,7 @@
 """Queries for signals, risk figures and sector studies beyond the report pages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.operators import (
@@ -9,8 +11,10 @@ from closebell.operators import (
     signals,
     sketches,
     stock_reports,
+    valuation,
     volume_reports,
 )
+from closebell.queries import VALUED_AS_OF
 from closebell.sources.dataset import Dataset
 
 
@@ -24,6 +28,18 @@ def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.ma_crossovers(Dataset(spark, data_dir).panel())
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trading each stock on the crossings of its averages would have beaten holding it."""
+    return signals.crossover_backtest(Dataset(spark, data_dir).panel())
+
+
+def prices_as_of(
+    spark: SparkSession, data_dir: str, ticker: str | None = None, as_of: date = VALUED_AS_OF
+) -> DataFrame:
+    """The last known close and its age on every calendar day before ``as_of``, for all stocks or a chosen one."""
+    return valuation.prices_as_of(Dataset(spark, data_dir).star().only(ticker), as_of)
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's worst fall from a peak, and when it recovered."""
     return signals.max_drawdown(Dataset(spark, data_dir).panel())
