@@ -17,12 +17,14 @@ from closebell import schemas
 from closebell.operators.facts import stored_bars
 from closebell.operators.star import Star, price_panel
 from closebell.operators.symbols import symbol_universe
+from closebell.plans.compaction import TARGET_FILE_BYTES, compact_facts
 from closebell.plans.indicator_table import IndicatorTable
-from closebell.plans.ingestion import IngestionReport, run_ingestion
+from closebell.plans.ingestion import IngestionReport, failed_tickers, run_ingestion
 from closebell.plans.load import LAYOUTS, run_load, staging_layout
 from closebell.plans.pages import PAGES, build_page
 from closebell.plans.refresh import daily_refresh
 from closebell.plans.restatement import restate_history
+from closebell.plans.sector_history import SectorHistory
 from closebell.plans.views import register_views, run_query
 from closebell.queries.catalog import all_queries
 from closebell.scratch import scratch_space
@@ -57,6 +59,11 @@ def ingest(spark: SparkSession, args: Arguments) -> int:
     return _ingestion_status(run_ingestion(watchlist, _provider(spark, args), args.as_of, args.staging), args.output)
 
 
+def failures(spark: SparkSession, args: Arguments) -> None:
+    """List every symbol that failed in the latest ingestion."""
+    _list_failures(failed_tickers(spark, args.staging), args.output)
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load a staging folder into the warehouse."""
     run_load(spark, args.staging, _warehouse(spark, args), _companies(spark, args), args.layout)
@@ -84,6 +91,18 @@ def indicators(spark: SparkSession, args: Arguments) -> None:
     changes.groupBy("outcome").count().show()
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the fact table into few files, arranged by year and stock."""
+    compact_facts(spark, f"{args.warehouse}/fact_prices", args.file_mb << 20)
+
+
+def sectors(spark: SparkSession, args: Arguments) -> None:
+    """Record the sector moves in a folder of deliveries, and show each ticker's dated sectors."""
+    star, history = _warehouse(spark, args).star(), SectorHistory(spark, args.table)
+    history.update(LAYOUTS["deliveries"].read(spark, args.landing), star.dim_stock, star.dim_sector)
+    _deliver({"sector_history": history.read()}, args.output)
+
+
 def page(spark: SparkSession, args: Arguments) -> None:
     """Produce all tables of a report page."""
     choices = _choices(args, ("ticker", "spikes_only"), (field.name for field in fields(PAGES[args.name])))
@@ -167,12 +186,16 @@ def _stored_star(warehouse: Warehouse) -> Star:
 
 
 def _ingestion_status(report: IngestionReport, output: str | None) -> int:
+    _list_failures(report.failed_tickers(), output)
+    return 0 if report.row_count else 1
+
+
+def _list_failures(failed: DataFrame, output: str | None) -> None:
     if output:
-        _deliver({"failed_tickers": report.failed_tickers()}, output)
+        _deliver({"failed_tickers": failed}, output)
     else:
-        for ticker, error in report.failed_tickers().toLocalIterator():
-            print(f"failed: {ticker}: {error}")
-    return 0 if report.row_count else 1
+        for row in failed.toLocalIterator():
+            print(f"failed: {row.ticker}: {row.message or 'request failed'}")
 
 
 def _deliver(tables: Mapping[str, DataFrame], output: str | None) -> None:
@@ -200,12 +223,23 @@ def _parser() -> argparse.ArgumentParser:
     command(load, _staging_options, _warehouse_options, _company_options)
     command(refresh, _fetch_options, _warehouse_options, _company_options, _output_options)
 
+    options = command(failures, _output_options)
+    options.add_argument("--staging", required=True, help="folder that the ingestion staged into")
+
     options = command(restate, _staging_options, _warehouse_options)
     options.add_argument("--target", required=True, help="new folder for the restated fact table")
 
     options = command(indicators, _warehouse_options)
     options.add_argument("--table", required=True, help="folder of the indicator table, which may be new")
 
+    options = command(compact)
+    options.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    options.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
+
+    options = command(sectors, _warehouse_options, _output_options)
+    options.add_argument("--landing", required=True, help="folder in which the deliveries land")
+    options.add_argument("--table", required=True, help="folder of the sector history, which may be new")
+
     options = command(page, _warehouse_options, _output_options)
     options.add_argument("name", choices=PAGES)
     options.add_argument("--ticker", help="one stock instead of all")

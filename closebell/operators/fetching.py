@@ -9,13 +9,13 @@ from closebell.functions.arithmetic import cents, total
 
 
 def fetch_status(symbols: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Per symbol: ``ok``, ``empty`` or ``failed``, with the number and date range of its bars or its error."""
-    answers = fetched.groupBy("ticker", "error").agg(
+    """Per symbol: ``ok``, ``empty`` or ``failed``, with the number and date range of its bars or its failure."""
+    answers = fetched.groupBy("ticker", "failure").agg(
         F.count("date").alias("bar_count"),
         F.min("date").cast("date").alias("first_date"),
         F.max("date").cast("date").alias("last_date"),
     )
-    status = F.when(F.col("error").isNotNull(), "failed").when(F.col("bar_count") > 0, "ok").otherwise("empty")
+    status = F.when(F.col("failure").isNotNull(), "failed").when(F.col("bar_count") > 0, "ok").otherwise("empty")
     return symbols.join(answers, "ticker", "left").select(
         "ticker",
         "sector",
@@ -23,7 +23,8 @@ def fetch_status(symbols: DataFrame, fetched: DataFrame) -> DataFrame:
         F.zeroifnull("bar_count").alias("bar_count"),
         "first_date",
         "last_date",
-        "error",
+        "failure.failed_at",
+        "failure.message",
     )
 
 

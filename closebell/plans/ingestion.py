@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from closebell.operators.bars import LOOKBACK_DAYS, clean_bars, lookback_range
 from closebell.operators.fetching import fetch_status, ingestion_summary
-from closebell.schemas import DAY, LONG, TEXT, layout
+from closebell.schemas import DAY, LOCAL_TIME, LONG, TEXT, layout
 from closebell.scratch import stored
+from closebell.sources.folders import history_folder
 from closebell.sources.providers import Provider
-from closebell.sources.staging import history_folder, write_raw_csv
+from closebell.sources.staging import write_raw_csv
 from closebell.sources.tables import FolderTable
 
 log = logging.getLogger(__name__)
 
 _FETCH_LOG = layout(
-    as_of=DAY, ticker=TEXT, sector=TEXT, status=TEXT, bar_count=LONG, first_date=DAY, last_date=DAY, error=TEXT
+    as_of=DAY,
+    ticker=TEXT,
+    sector=TEXT,
+    status=TEXT,
+    bar_count=LONG,
+    first_date=DAY,
+    last_date=DAY,
+    failed_at=LOCAL_TIME,
+    message=TEXT,
 )
 
 
@@ -36,12 +45,12 @@ class IngestionReport:
     status: DataFrame = field(repr=False, compare=False)
 
     def failed_tickers(self) -> DataFrame:
-        """The symbols whose request failed, with the provider's reason."""
-        return self.status.where(F.col("status") == "failed").select("ticker", "error").orderBy("ticker")
+        """The symbols whose request failed, each with the time and message of its last error."""
+        return _failures(self.status)
 
 
 def fetch_bars(symbols: DataFrame, provider: Provider, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The adjusted bars of the ``days`` days before ``as_of``, and one ``error`` row per failed symbol."""
+    """The adjusted bars of the ``days`` days before ``as_of``, and one ``failure`` row per failed symbol."""
     return provider.fetch(symbols.select("ticker", "sector"), *lookback_range(as_of, days))
 
 
@@ -50,6 +59,12 @@ def fetch_log(spark: SparkSession, staging: str) -> FolderTable:
     return FolderTable(spark, f"{history_folder(staging)}/fetch_status", _FETCH_LOG)
 
 
+def failed_tickers(spark: SparkSession, staging: str) -> DataFrame:
+    """Every symbol that failed in the latest run into ``staging``, with the time and message of its last error."""
+    runs = fetch_log(spark, staging)
+    return _failures(runs.read_commits(runs.commits()[-1:]))
+
+
 def run_ingestion(
     symbols: DataFrame, provider: Provider, as_of: date, staging: str, days: int = LOOKBACK_DAYS
 ) -> IngestionReport:
@@ -61,11 +76,16 @@ def run_ingestion(
     runs = fetch_log(symbols.sparkSession, staging)
     run = max(runs.commits(), default=-1) + 1
     with stored(fetch_bars(symbols, provider, as_of, days), "fetched") as fetched:
-        runs.append(fetch_status(symbols, fetched).withColumn("as_of", F.lit(as_of)), run)
-        write_raw_csv(clean_bars(fetched.where(F.col("error").isNull())), staging)
+        runs.append(fetch_status(symbols, fetched).withColumn("as_of", F.lit(as_of)), run, even_if_empty=True)
+        write_raw_csv(clean_bars(fetched.where(F.col("failure").isNull())), staging)
     status = runs.read_commits([run]).drop("as_of")
     report = IngestionReport(**ingestion_summary(status).first().asDict(), status=status)
     log.info("%s", report)
     if report.failed_stocks:
         log.warning("%d symbols failed; commit %d of %s lists them", report.failed_stocks, run, runs.path)
     return report
+
+
+def _failures(status: DataFrame) -> DataFrame:
+    failed = status.where(F.col("status") == "failed")
+    return failed.select("ticker", "sector", "failed_at", "message").orderBy("ticker")

@@ -24,8 +24,8 @@ def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_bars(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """What the provider answers for the watchlist: adjusted bars, and an error row per failed symbol."""
-    data = Dataset(spark, data_dir)
-    return ingestion.fetch_bars(data.table("watchlist"), data.provider(), as_of)
+    error = F.when(F.col("failure").isNotNull(), F.coalesce("failure.message", F.lit("request failed")))
+    return _fetched(spark, data_dir, as_of).select(*STAGING_COLUMNS, error.alias("error"))
 
 
 def fetch_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -45,6 +45,13 @@ def run_ingestion(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return conform(staging.read_fetched_csv(spark, folder), STAGED_BARS)
 
 
+def failed_tickers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Stage the watchlist's bars, and return the stored list of the symbols that failed, with their last errors."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "staging")
+    ingestion.run_ingestion(data.table("watchlist"), data.provider(), as_of, folder)
+    return ingestion.failed_tickers(spark, folder)
+
+
 def lookback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The provider's bars of the last two years, for all symbols."""
     return bars.lookback(_provider_bars(spark, data_dir), as_of)
@@ -97,5 +104,10 @@ def _provider_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.normalize_columns(Dataset(spark, data_dir).table("provider_bars"))
 
 
+def _fetched(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return ingestion.fetch_bars(data.table("watchlist"), data.provider(), as_of)
+
+
 def _status(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return fetching.fetch_status(Dataset(spark, data_dir).table("watchlist"), fetch_bars(spark, data_dir, as_of))
+    return fetching.fetch_status(Dataset(spark, data_dir).table("watchlist"), _fetched(spark, data_dir, as_of))

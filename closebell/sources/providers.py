@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Protocol
 
 import pandas as pd
@@ -13,11 +13,12 @@ from pyspark.sql.types import BooleanType
 from closebell.functions.parsing import parse_day, parse_volume
 from closebell.operators.bars import adjust_prices, between_days, normalize_columns, plain_name, union_bars
 from closebell.operators.joins import look_up
-from closebell.schemas import DOUBLE, PRICES, STAGING_COLUMNS, TEXT, layout
+from closebell.schemas import DOUBLE, LOCAL_TIME, PRICES, STAGING_COLUMNS, TEXT, layout
 from closebell.scratch import materialize
 from closebell.sources.exports import parse_exports
 
-FETCHED_COLUMNS = (*STAGING_COLUMNS, "error")
+FETCHED_COLUMNS = (*STAGING_COLUMNS, "failure")
+FAILURE = layout(failed_at=LOCAL_TIME, message=TEXT)
 
 _REPLY = layout(
     ticker=TEXT,
@@ -26,7 +27,8 @@ _REPLY = layout(
     date=TEXT,
     **dict.fromkeys((*PRICES, "adj_close"), DOUBLE),
     volume=TEXT,
-    error=TEXT,
+    failed_at=TEXT,
+    message=TEXT,
 )
 
 
@@ -37,7 +39,7 @@ class Provider(Protocol):
         """Adjusted bars of ``symbols`` from ``start`` up to but not including ``end``.
 
         ``symbols`` has a ``ticker`` and a ``sector``, and the result the ``FETCHED_COLUMNS``.
-        A symbol that fails gives one row with an ``error`` and no bars.
+        A symbol that fails gives no bars, and one row whose ``failure`` is a ``FAILURE``.
         """
 
 
@@ -49,9 +51,13 @@ class TableProvider:
     errors: DataFrame
 
     def fetch(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
-        """A symbol with a logged failure gives no bars, since its history may be cut short."""
-        reason = F.coalesce(F.max(F.struct("failed_at", "message"))["message"], F.lit("request failed"))
-        failures = self.errors.groupBy("ticker").agg(reason.alias("error")).join(symbols, "ticker")
+        """A symbol with a logged failure gives no bars, since its history may be cut short.
+
+        Its latest failure is reported, with the least of the messages logged at that time.
+        """
+        moments = self.errors.groupBy("ticker", "failed_at").agg(F.min("message").alias("message"))
+        latest = F.max(F.struct(*FAILURE.names)).alias("failure")
+        failures = moments.groupBy("ticker").agg(latest).join(symbols, "ticker")
         answered = symbols.join(self.errors.select("ticker").distinct(), "ticker", "left_anti")
         bars = adjust_prices(between_days(normalize_columns(self.bars), start, end))
         return union_bars(look_up(bars, answered, "ticker"), failures).select(*FETCHED_COLUMNS)
@@ -66,7 +72,7 @@ class ExportProvider:
     def fetch(self, symbols: DataFrame, start: date, end: date) -> DataFrame:
         """An unreadable export counts as an empty answer."""
         bars = look_up(between_days(parse_exports(self.files), start, end), symbols, "ticker")
-        return bars.select(*STAGING_COLUMNS, F.lit(None).cast(TEXT).alias("error"))
+        return bars.select(*STAGING_COLUMNS, F.lit(None).cast(FAILURE).alias("failure"))
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,8 @@ class ClientProvider:
                     try:
                         reply = _tidy_reply(self.download(ticker, start, end))
                     except Exception as error:
-                        reply = pd.DataFrame({"error": [f"{type(error).__name__}: {error}"]})
+                        message = f"{type(error).__name__}: {error}"
+                        reply = pd.DataFrame({"failed_at": [datetime.now().isoformat()], "message": [message]})
                     if len(reply):
                         missing = dict.fromkeys(set(_REPLY.names) - set(reply))
                         yield reply.assign(**{**missing, "ticker": ticker, "sector": sector})[_REPLY.names]
@@ -99,7 +106,8 @@ class ClientProvider:
         typed = replies.withColumns({"date": parse_day(F.col("date")), "volume": parse_volume(F.col("volume"))})
         bars = between_days(typed, start, end)
         adjusted = union_bars(adjust_prices(bars.where("as_traded")), bars.where(~F.col("as_traded")))
-        return union_bars(adjusted, typed.dropna(subset="error")).select(*FETCHED_COLUMNS)
+        failures = typed.dropna(subset="failed_at").withColumn("failure", F.struct(*FAILURE.names).cast(FAILURE))
+        return union_bars(adjusted, failures).select(*FETCHED_COLUMNS)
 
 
 def _tidy_reply(reply: pd.DataFrame | None) -> pd.DataFrame:

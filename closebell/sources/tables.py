@@ -56,10 +56,11 @@ class FolderTable:
         """The rows of the given commits. An append of no rows left no commit and gives none."""
         return self._scan([self._commit_path(number) for number in self.commits() if number in numbers])
 
-    def append(self, rows: DataFrame, commit: int | None = None) -> int:
+    def append(self, rows: DataFrame, commit: int | None = None, even_if_empty: bool = False) -> int:
         """Add ``rows`` as the next commit and return their number.
 
         A stream passes its batch id as ``commit``: repeating a stored commit then does nothing.
+        No rows leave no commit, unless ``even_if_empty`` is set.
         """
         stored = self.commits()
         if commit in stored:
@@ -69,7 +70,7 @@ class FolderTable:
             written = f"{draft}/rows"
             conform(rows, self.schema).write.parquet(written)
             row_count = self._scan([written]).count()
-            if row_count:
+            if row_count or even_if_empty:
                 publish(self.spark, written, self._commit_path(number))
         return row_count
 

@@ -75,6 +75,8 @@ def test_ingest_then_load_stores_what_refresh_does_and_both_list_every_failure(s
     for name in ("stepwise", "at_once"):
         assert tuples(Warehouse.at(spark, str(tmp_path / name)).fact_prices.read(), "close") == [(8,)]
     assert output("out/failed_tickers", "ticker") == [(name,) for name in failing]
+    run("failures --staging @staging --output @later")
+    assert output("later/failed_tickers", "ticker", "message") == [(name, "timeout") for name in failing]
     assert fetch_log(spark, str(tmp_path / "staging")).read().where("status = 'failed'").count() == 80
 
 
@@ -96,6 +98,10 @@ def test_commands_that_start_from_deliveries(spark, run, output, tmp_path):
     run("follow --landing @landing --warehouse @warehouse --checkpoint @checkpoint")
     run("watch load-audit --landing @landing --state @audit --history @warehouse --output @out")
     assert output("out/load-audit", "input_rows", "conflicts") == [(1, 1), (2, 2)]
+    run("compact --warehouse @warehouse")
+    assert output("warehouse/fact_prices", "year", "close") == [(2025, 10), (2025, 12)]
+    run("sectors --landing @landing --warehouse @warehouse --table @sectors --output @out")
+    assert output("out/sector_history") == [("A", 1, "Tech", None, None, True)]
     run("indicators --warehouse @warehouse --table @indicators")
     assert sorted(tuples(IndicatorTable(spark, str(tmp_path / "indicators")).read(), "ma_20")) == [(10,), (11,)]
     run("restate --staging @landing --layout deliveries --warehouse @warehouse --target @restated")

@@ -8,9 +8,9 @@ import pytest
 
 from closebell.operators import bars
 from closebell.operators.symbols import universe_from_mappings
-from closebell.plans.ingestion import run_ingestion
-from closebell.schemas import DOUBLE, PROVIDER_FILES, STAGING_COLUMNS, TEXT, layout
-from closebell.sources.providers import ClientProvider, ExportProvider
+from closebell.plans.ingestion import failed_tickers, run_ingestion
+from closebell.schemas import DOUBLE, PROVIDER_BARS, PROVIDER_ERRORS, PROVIDER_FILES, STAGING_COLUMNS, TEXT, layout
+from closebell.sources.providers import ClientProvider, ExportProvider, TableProvider
 from closebell.sources.staging import read_raw_csv
 from tests.awkward import HEADER
 from tests.builders import frame, tuples
@@ -56,6 +56,7 @@ def test_a_client_s_replies_are_tidied_and_its_failures_contained(spark, tmp_pat
         "BROKEN": TimeoutError("no answer"),
     }
     staging, calls = tmp_path / "staging", tmp_path / "calls.txt"
+    started = datetime.now()
     report = ingest(spark, replies, client(replies, calls), staging)
 
     assert_same_rows(
@@ -69,7 +70,9 @@ def test_a_client_s_replies_are_tidied_and_its_failures_contained(spark, tmp_pat
     assert all(path.read_text().startswith(f"{HEADER}\n") for path in staging.glob("*.csv"))
     status = dict(tuples(report.status, "ticker", "status"))
     assert status == {"LEVELS": "ok", "TRADED": "ok", "EMPTY": "empty", "NOTHING": "empty", "BROKEN": "failed"}
-    assert tuples(report.failed_tickers()) == [("BROKEN", "TimeoutError: no answer")]
+    [(ticker, sector, failed_at, message)] = tuples(report.failed_tickers())
+    assert (ticker, sector, message) == ("BROKEN", "Tech", "TimeoutError: no answer")
+    assert started <= failed_at <= datetime.now()
     assert (report.configured_stocks, report.row_count, report.stocks_saved) == (5, 3, 2)
     assert (report.first_date, report.last_date) == (date(2024, 6, 10), date(2026, 6, 9))
     assert sorted(calls.read_text().splitlines()) == [f"{ticker} 2024-06-10 2026-06-10" for ticker in sorted(replies)]
@@ -82,6 +85,17 @@ def test_staging_is_replaced_unless_nothing_was_fetched(spark, tmp_path):
     assert tuples(read_raw_csv(spark, str(tmp_path)), "ticker", "close") == [("B", "1.24")]
 
 
+def test_the_stored_failures_are_the_last_errors_of_the_latest_run(spark, tmp_path):
+    early, late, awkward = datetime(2026, 6, 10, 6), datetime(2026, 6, 10, 7), 'Zeit "aus"\nspäter'
+    errors = [("A", early, "Early"), ("A", late, None), ("A", late, "again"), *[("A", late, awkward)] * 2]
+    errors += [("B", early, "timeout"), ("B", late, None), ("UNWATCHED", late, "timeout")]
+    provider = TableProvider(frame(spark, PROVIDER_BARS, []), frame(spark, PROVIDER_ERRORS, errors))
+    a, b = ("A", "Tech", late, awkward), ("B", "Tech", late, None)
+    for tickers, expected in [("ABC", [a, b]), ("C", []), ("B", [b]), ("", [])]:
+        ingest(spark, tickers, provider, tmp_path / "staging")
+        assert tuples(failed_tickers(spark, str(tmp_path / "staging"))) == expected
+
+
 def test_normalize_columns_renames_fills_and_drops(spark):
     headings = layout(**{"Ticker": TEXT, "Date": TEXT, "Adj Close": DOUBLE, "CLOSE": TEXT, "Div. Yield": DOUBLE})
     table = frame(spark, headings, [("A", "2024-06-03 00:00:00+05:30", 1.0, "2", 3.0)])
