@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEADING_BITS = 25
+# With this many members a bitmap still stops three strangers in five.
+USEFUL_MEMBERS = 1 << (_LEADING_BITS - 1)
 
 
 @dataclass(frozen=True)

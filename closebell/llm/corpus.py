@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.joins import look_up
+from closebell.llm.bitmap import USEFUL_MEMBERS, may_be_among
+from closebell.operators.joins import fits_broadcast, look_up
 from closebell.scratch import materialize
 
 DOCUMENT_KEY = ["ordinal", "variant"]
@@ -49,15 +50,26 @@ def in_repeatable_order(texts: DataFrame) -> DataFrame:
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``text_hash`` are in ``chosen``."""
-    return _filter(docs, chosen, "left_semi")
+    return _filter(docs, _stored_keys(chosen), "left_semi")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``text_hash`` are not in ``rejected``."""
-    return _filter(docs, rejected, "left_anti")
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``text_hash`` are not in ``rejected``.
+
+    Where the rejected are too many to broadcast, a bitmap of their ids lets most other texts pass unshuffled.
+    Only if they would flood the bitmap too do all texts go through the join. The result is the same each way.
+    """
+    keys = _stored_keys(rejected)
+    if fits_broadcast(keys) or keys.count() > USEFUL_MEMBERS:
+        return _filter(docs, keys, "left_anti")
+    is_suspect = may_be_among(keys, F.xxhash64(F.col("doc_id").cast("long")))
+    return docs.where(~is_suspect).union(_filter(docs.where(is_suspect), keys, "left_anti"))
+
+
+def _stored_keys(verdicts: DataFrame) -> DataFrame:
+    return materialize(verdicts.select("doc_id", "text_hash").distinct(), "verdicts")
 
 
-def _filter(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    keys = materialize(verdicts.select("doc_id", "text_hash").distinct(), "verdicts")
+def _filter(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same_row = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(text_bytes(docs)) == keys["text_hash"])
     return docs.join(keys, same_row, how)

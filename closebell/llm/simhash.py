@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm.arrays import text_slices
 from closebell.llm.components import component_roots
-from closebell.llm.corpus import hashed_texts, only, text_bytes
+from closebell.llm.corpus import hashed_texts, only, text_bytes, without
 from closebell.llm.golay import MAX_DISTANCE, fuzzy_keys
 from closebell.operators.joins import look_up
 from closebell.scratch import materialize, stored
@@ -76,9 +76,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Where several rows have the representative's id and text, the one that is least as JSON stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    with stored(groups.where("is_representative").groupBy("doc_id", "text_hash").count(), "representatives") as kept:
-        single, repeated = only(docs, kept.where("count = 1")), only(docs, kept.where("count > 1"))
+    grouped = near_duplicate_groups(docs, shingle_words, max_distance).where("group_size > 1")
+    with stored(grouped.groupBy("doc_id", "text_hash", "is_representative").count(), "copies") as copies:
+        single = without(docs, copies.where("NOT is_representative OR count > 1"))
+        repeated = only(docs, copies.where("is_representative AND count > 1"))
     row = F.struct("*")
     rows = repeated.select("doc_id", F.xxhash64(text_bytes(repeated)).alias("text_hash"), row.alias("row"))
     least = rows.groupBy("doc_id", "text_hash").agg(F.min_by("row", F.to_json("row")).alias("row"))
