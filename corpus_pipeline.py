@@ -4,6 +4,11 @@ Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 All but the last return the rows of ``docs`` that they keep, with the same columns.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.llm.decontamination import drop_contaminated
@@ -11,7 +16,11 @@ from closebell.llm.mixing import mix_sources, tempered_weights
 from closebell.llm.quality import drop_low_quality, fit_quality
 from closebell.llm.queries import read_table, stored_token_digests, training_labels
 from closebell.llm.simhash import drop_near_duplicates
-from closebell.scratch import materialize
+from closebell.scratch import materialize, scratch_space
+from closebell.session import build_session
+from closebell.sources.folders import exists
+
+log = logging.getLogger("closebell.corpus_pipeline")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, tempered_weights(docs))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Write the token store, and describe each document as it is read back."""
-    return stored_token_digests(docs)
+    return stored_token_digests(docs, store)
 
 
 STAGES = [
@@ -48,9 +57,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next.
+
+    The token files go to the new folder ``store``, or else to a scratch folder that the log names.
+    """
+    if store and exists(spark, store):
+        raise FileExistsError(f"{store} already exists")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        apply = partial(stage, store=store) if stage is encode else stage
+        docs = materialize(apply(spark, docs, sf_dir), name)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d documents after %s", docs.count(), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of documents into a token store, and discard the results in between."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("--store", required=True, help="new folder for the token files")
+    parser.add_argument("--master", help="Spark master URL; by default that of spark-submit, or local")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("closebell").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    with scratch_space(spark):
+        run(spark, args.data, args.store)
+
+
+if __name__ == "__main__":
+    main()
