@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from closebell.llm import queries
+from closebell.llm.token_store import read_documents
 from closebell.scratch import materialize
 from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
@@ -114,3 +115,21 @@ def test_the_pipeline_takes_odd_rows_and_extra_columns(spark, tmp_path):
     pq.write_table(pa.table({"item_id": [1, None], "text": [prose(1, 12), None]}), tmp_path / "benchmark.parquet")
     encoded = stage_results(spark, with_clashes(docs), str(tmp_path))["tokens"]
     assert Counter(row.doc_id for row in encoded if row.doc_id != 907) == dict.fromkeys([-908, 901, 904, 905, 906], 1)
+
+
+def test_the_command_leaves_a_token_store_and_refuses_to_replace_it(spark, tmp_path, caplog):
+    kept = {1: prose(1, 50), 4: prose(4, 50)}
+    texts = kept | {2: kept[1], 3: prose(3, 50)}
+    docs = [{"doc_id": doc_id, "text": text, "lang": "en", "source": "web"} for doc_id, text in texts.items()]
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1], "quality": [1]}), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [prose(3, 12)]}), tmp_path / "benchmark.parquet")
+    arguments = ["--data", str(tmp_path), "--store", str(tmp_path / "store")]
+
+    corpus_pipeline.main(arguments)
+    stored = read_documents(spark, str(tmp_path / "store")).collect()
+    digests = [(doc_id, start, len(ids) // 4, zlib.crc32(ids)) for doc_id, start, ids in stored]
+    assert sorted(digests) == list(token_digests(kept))
+    assert {"3 documents after near_duplicates", "2 documents after decontamination"} <= set(caplog.messages)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
