@@ -5,8 +5,8 @@ share ``w`` is released at slot ``floor(j / w)`` and is due before ``ceil((j + 1
 the released block with the earliest deadline meets all deadlines, so every prefix of the mix is less than
 one block from every source's share. Sorting by deadline alone would let a heavy source run ahead.
 
-Shares are whole tickets out of a period, after which the schedule repeats. One period is worked out from
-the weights, and a block's slot then follows from its number, so no step depends on the corpus being in one place.
+How many blocks wait at any time follows from the releases alone, and from that follows which of them wait at
+the start of a span of slots. So all spans are scheduled side by side, with the result of one pass over the mix.
 """
 
 from collections.abc import Mapping
@@ -18,9 +18,12 @@ from closebell.llm.corpus import text_bytes
 from closebell.scratch import materialize
 
 MAX_SOURCES = 4096
-RESOLUTION = 5000
 
 _LANE_BITS = 12
+_SPAN_SLOTS = 1024
+# Leaves 13 of a decimal's 38 digits for the number of a block.
+_TICKET_DIGITS = 25
+_POSITIONS = 2.0**62
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -40,10 +43,9 @@ def schedule_mix(
 ) -> DataFrame:
     """Give each document its place in a mix with the relative ``weights`` (``source``, ``weight``).
 
-    Each source is shuffled by ``seed`` and cut into blocks of ``block_docs``; its last may be shorter. Whole
-    weights that add up to ``RESOLUTION`` or less are met exactly. Others are rounded down to that many parts,
-    or up to one. The mix ends where the first source has no block for its slot. A source whose weight had
-    to be rounded up doesn't end it, and leaves its later slots empty.
+    Each source is shuffled by ``seed`` and cut into blocks of ``block_docs``; its last may be shorter. Weights
+    count as the decimals that they print as, down to the 24th digit of their sum. The mix ends where the first
+    source has no block for its slot. The remaining blocks follow, with gaps, each between its release and deadline.
 
     Returns a row for each row of ``docs``: ``document`` (a struct of all its columns), ``share``, ``block``,
     ``release``, ``deadline``, ``slot``, ``position`` (the document's place) and ``in_mix``. A null source is a
@@ -64,6 +66,8 @@ def schedule_mix(
     tickets = materialize(_tickets(sizes, weights), "mix-tickets")
     if tickets.count() > MAX_SOURCES:
         raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group the small ones")
+    if not tickets.where((F.col("blocks") + 1) * block_docs >= F.col("share") * _POSITIONS).isEmpty():
+        raise ValueError("a weight is so small that its documents' positions don't fit in 64 bits")
 
     # A hot source is ranked in thousands of lanes at once, each starting where the lanes before it end.
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("lane")) - F.col("count")
@@ -72,17 +76,18 @@ def schedule_mix(
     ranked = ranked.withColumn("rank", F.col("before") + F.col("in_lane"))
     ranked = ranked.withColumn("block", _quotient(F.col("rank"), F.lit(block_docs)))
 
-    block, period, count = F.col("block"), F.col("period"), F.col("tickets")
-    # The timetable has one number for each of the at most RESOLUTION + MAX_SOURCES slots of a period.
-    return ranked.join(F.broadcast(_timetable(tickets)), "stream", "left").select(
+    timetable = materialize(_timetable(tickets), "mix-timetable")
+    ends = timetable.join(F.broadcast(tickets), "turn").where(F.col("block") == F.col("blocks"))
+    placed = ranked.join(F.broadcast(tickets), "stream", "left").join(timetable, ["turn", "block"], "left")
+    return placed.select(
         F.struct(*(F.col(column).alias(name) for column, name in carried.items())).alias("document"),
-        (count / period).alias("share"),
+        "share",
         "block",
-        _quotient(block * period, count).alias("release"),
-        _quotient((block + 1) * period + count - 1, count).alias("deadline"),
-        _slot(block).alias("slot"),
-        (_slot(block) * block_docs + F.col("rank") % block_docs).alias("position"),
-        F.coalesce(_slot(block) < F.col("mix_end"), F.lit(False)).alias("in_mix"),
+        _release(F.col("block")).alias("release"),
+        _deadline(F.col("block")).alias("deadline"),
+        "slot",
+        (F.col("slot") * block_docs + F.col("rank") % block_docs).alias("position"),
+        F.coalesce(F.col("slot") < ends.agg(F.min("slot")).scalar(), F.lit(False)).alias("in_mix"),
     )
 
 
@@ -100,9 +105,12 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _slot(block: Column) -> Column:
-    turn = (block % F.col("tickets")).cast("int")
-    return _quotient(block, F.col("tickets")) * F.col("period") + F.get("slots", turn)
+def _release(block: Column) -> Column:
+    return _quotient(block * F.col("period"), F.col("tickets"))
+
+
+def _deadline(block: Column) -> Column:
+    return _quotient((block + 1) * F.col("period") - 1, F.col("tickets")) + 1
 
 
 def _weights_table(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
@@ -111,43 +119,102 @@ def _weights_table(spark: SparkSession, weights: Mapping[str | None, float]) ->
 
 
 def _tickets(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each source's ``share``, also as whole ``tickets`` out of a ``period``, and its ``turn`` when deadlines tie."""
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf")))
     weighted = sizes.join(usable.groupBy(_stream(usable)).agg(F.sum(weight).alias("weight")), "stream")
-    totals = weighted.agg(F.struct(F.sum(weight).alias("sum"), F.every(weight % 1 == 0).alias("whole"))).scalar()
-    scaled = F.floor(F.round(weight / totals["sum"] * RESOLUTION, 6))
-    earned = F.when(totals["whole"] & (totals["sum"] <= RESOLUTION), weight.cast("long")).otherwise(scaled)
-    return weighted.withColumns({"tickets": F.greatest(earned, F.lit(1)), "binds": earned > 0}).drop("weight")
+    total = F.sum(weight).over(Window.partitionBy())
+    # The decimal point is moved in the printed number, since multiplying doubles would round.
+    printed = F.split(F.format_string("%.16e", weight), "e")
+    exponent = printed[1].cast("int") + _TICKET_DIGITS - 2 - F.floor(F.log10(total))
+    tickets = F.format_string("%se%d", printed[0], exponent).cast(f"decimal({_TICKET_DIGITS}, 0)")
+    turn = F.row_number().over(Window.orderBy("stream"))
+    shares = weighted.withColumns({"share": weight / total, "tickets": tickets, "turn": turn}).drop("weight")
+    return shares.withColumn("period", F.sum("tickets").over(Window.partitionBy()))
 
 
 def _timetable(tickets: DataFrame) -> DataFrame:
-    """Each source's ``slots`` within one ``period``, and the slot ``mix_end`` at which the mix runs dry."""
-    sources = F.sort_array(F.collect_list(F.struct(*tickets.columns)))
-    plan = tickets.agg(sources.alias("sources"), F.sum("tickets").alias("period"))
-    turn = F.posexplode(_earliest_deadline_first(F.col("counts"), F.col("period"))).alias("slot", "turn")
-    turns = plan.withColumn("counts", F.col("sources.tickets")).select("sources", "period", turn)
-    owners = turns.select(F.get("sources", "turn").alias("owner"), "period", "slot").select("owner.*", "period", "slot")
-    slots = owners.groupBy(*tickets.columns, "period").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    slots = materialize(slots, "mix-timetable")
-    return slots.withColumn("mix_end", slots.where("binds").agg(F.min(_slot(F.col("blocks")))).scalar())
-
-
-def _earliest_deadline_first(tickets: Column, period: Column) -> Column:
-    """For each slot of a period, the index in ``tickets`` of the source that gets it."""
-
-    def fill(state: Column, slot: Column) -> Column:
-        def deadline_if_released(served: Column, count: Column) -> Column:
-            return F.when(served * period < (slot + 1) * count, _quotient((served + 1) * period + count - 1, count))
-
-        def serve(turn: Column) -> Column:
-            served = F.transform(state["served"], lambda blocks, index: blocks + (index == turn).cast("long"))
-            return F.struct(served.alias("served"), F.concat(state["turns"], F.array(turn)).alias("turns"))
-
-        deadlines = F.array(F.zip_with(state["served"], tickets, deadline_if_released))
-        # Passing a value through an array of one makes Spark evaluate it once.
-        winner = F.transform(deadlines, lambda due: (F.array_position(due, F.array_min(due)) - 1).cast("int"))
-        return F.transform(winner, serve)[0]
-
-    nothing_served = F.array_repeat(F.lit(0).cast("long"), F.size(tickets))
-    start = F.struct(nothing_served.alias("served"), F.array().cast("array<int>").alias("turns"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, fill)["turns"]
+    """The ``slot`` of each ``turn`` and ``block``, and of the block after a source's last, where it runs dry."""
+    arrivals = materialize(_with_backlog(_releases(tickets)), "mix-arrivals")
+    events = arrivals.withColumn("is_own", F.lit(True)).unionByName(_carried_over(arrivals, tickets))
+    event = F.struct("release", "turn", "block", "deadline", "backlog", "is_own")
+    spans = _spread(events, "span").groupBy("span").agg(F.sort_array(F.collect_list(event)).alias("events"))
+    return spans.select(F.inline(_earliest_deadline_first(F.col("events"))))
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are more work than their size tells, so that Spark doesn't gather them in one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _releases(tickets: DataFrame) -> DataFrame:
+    """Every block's ``release`` and ``deadline``, and the ``span`` in which it is released."""
+    first, block = F.col("first"), F.col("block")
+    runs = tickets.withColumn("first", F.explode(F.sequence(F.lit(0), "blocks", F.lit(_SPAN_SLOTS))))
+    numbers = F.explode(F.sequence(first, F.least(first + _SPAN_SLOTS - 1, "blocks")))
+    blocks = _spread(runs, "turn", "first").withColumn("block", numbers)
+    blocks = blocks.select("turn", "block", _release(block).alias("release"), _deadline(block).alias("deadline"))
+    return blocks.withColumn("span", _quotient(F.col("release"), F.lit(_SPAN_SLOTS)))
+
+
+def _with_backlog(blocks: DataFrame) -> DataFrame:
+    """Add, in order of release, the ``backlog``: how many blocks still wait when the next one is released.
+
+    No slot stays empty while a block waits, so the blocks so far are done after as many slots as there are
+    of them, plus the empty ones. Only one row for each span is summed up in one place.
+    """
+    in_span, by_span = Window.partitionBy("span").orderBy("release", "turn"), Window.orderBy("span")
+    blocks = blocks.withColumn("number", F.row_number().over(in_span) - 1)
+    lead = F.col("release") - F.col("number")
+    spans = blocks.groupBy("span").agg(F.count("*"), F.max(lead), F.min("release"))
+    spans = spans.toDF("span", "count", "lead", "start")
+    spans = spans.withColumn("before", F.sum("count").over(by_span) - F.col("count")).select(
+        "span",
+        "before",
+        F.max(F.col("lead") - F.col("before")).over(by_span.rowsBetween(Window.unboundedPreceding, -1)).alias("empty"),
+        F.lead("start").over(by_span).alias("next_start"),
+    )
+    empty = F.greatest("empty", F.max(lead).over(in_span) - F.col("before"))
+    done = F.col("before") + F.col("number") + 1 + empty
+    backlog = F.greatest(done - F.coalesce(F.lead("release").over(in_span), "next_start"), F.lit(0))
+    return blocks.join(spans, "span").select("span", "turn", "block", "release", "deadline", backlog.alias("backlog"))
+
+
+def _carried_over(arrivals: DataFrame, tickets: DataFrame) -> DataFrame:
+    """For each span, the earlier blocks that are not due at its start, with the least ``backlog`` since each came.
+
+    A source has one such block at most. They yield to all other earlier blocks, so one of them is served
+    only when the backlog falls below their number. Replaying just them thus leaves the very blocks that wait.
+    """
+    spans = arrivals.groupBy("span").agg(F.min("release").alias("start"), F.min("backlog").alias("least"))
+    latest = _quotient(F.col("start") * F.col("tickets") - 1, F.col("period"))
+    not_due = spans.where("start > 0").crossJoin(F.broadcast(tickets)).withColumn("block", latest)
+    not_due = not_due.where(_deadline(F.col("block")) > F.col("start")).select("span", "least", "turn", "block")
+    to_span_end = Window.partitionBy("span").orderBy(F.desc("release"), F.desc("turn"))
+    tails = arrivals.withColumn("backlog", F.min("backlog").over(to_span_end))
+    tails = tails.where(F.col("deadline") > (F.col("span") + 1) * _SPAN_SLOTS).drop("span")
+    between = Window.partitionBy("turn", "block").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    replayed = {"backlog": F.least("backlog", F.min("least").over(between)), "is_own": F.lit(False)}
+    return not_due.join(tails, ["turn", "block"]).withColumns(replayed).drop("least")
+
+
+def _earliest_deadline_first(events: Column) -> Column:
+    """The ``turn``, ``block`` and ``slot`` of the blocks served in a span, from its ``events`` in order of release."""
+
+    def admit(state: Column, event: Column) -> Column:
+        entry = F.struct(*(event[name].alias(name) for name in ("deadline", "turn", "block")))
+        queue = F.sort_array(F.concat(state["waiting"], F.array(entry)))
+        length = F.size(state["waiting"]) + 1
+        count = F.greatest(length - event["backlog"], F.lit(0)).cast("int")
+
+        def place(due: Column, index: Column) -> Column:
+            slot = event["release"] + index
+            return F.struct(due["turn"].alias("turn"), due["block"].alias("block"), slot.alias("slot"))
+
+        served = F.concat(state["served"], F.transform(F.slice(queue, 1, count), place))
+        served = F.when(event["is_own"] & (count > 0), served).otherwise(state["served"])
+        return F.struct(F.slice(queue, count + 1, length).alias("waiting"), served.alias("served"))
+
+    waiting = F.array().cast("array<struct<deadline: long, turn: int, block: long>>").alias("waiting")
+    served = F.array().cast("array<struct<turn: int, block: long, slot: long>>").alias("served")
+    return F.aggregate(events, F.struct(waiting, served), admit)["served"]

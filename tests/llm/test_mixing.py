@@ -67,6 +67,38 @@ def test_tempering_cuts_only_the_large_sources(spark):
     assert [row.source for row in mixed] == earliest_deadline_first(weights, sizes)
 
 
+def test_small_sources_of_a_large_corpus_keep_all_their_documents(spark):
+    sizes = {"hot": 20_000, "a": 9001, "b": 4999, "c": 1234, "d": 11, "e": 3, "stray": 1}
+    docs = corpus(spark, sizes)
+    weights = dict(tempered_weights(docs).collect())
+    kept = Counter(row.source for row in mix_sources(docs, tempered_weights(docs)).select("source").collect())
+    assert all(kept[source] == sizes[source] for source in ("b", "c", "d", "e", "stray"))
+    assert all(abs(kept[source] - kept.total() * weights[source] / sum(weights.values())) < 1 for source in sizes)
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"hot": 9973, "a": 4001, "b": 2500, "c": 7, "d": 3, "e": 2, "f": 1},
+        {"hot": 0.6, "a": 1 / 3, "b": 0.1, "c": 0.0007, "d": 0.0003, "e": 0.0001, "f": 1e-12},
+    ],
+)
+def test_a_long_mix_is_that_of_one_pass_with_the_unrounded_weights(spark, weights):
+    sizes = dict.fromkeys(weights, 20) | {"hot": 12_000, "a": 6000, "b": 3000}
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    gaps = {source: sum(exact.values()) / weight for source, weight in exact.items()}
+    order, served = [], Counter()
+    while served <= Counter(sizes):
+        released = [source for source in gaps if served[source] * gaps[source] < len(order) + 1]
+        order.append(min(released, key=lambda source: (math.ceil((served[source] + 1) * gaps[source]), source)))
+        served[order[-1]] += 1
+
+    rows = schedule_mix(corpus(spark, sizes), weights).collect()
+    assert sorted((row.slot, row.document.source) for row in rows if row.in_mix) == list(enumerate(order[:-1]))
+    assert len({row.slot for row in rows}) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_odd_rows_each_get_a_place(spark):
     rows = [(*row, None) for row in odd_documents()]
     assert bag(mix_sources(sourced(spark, rows), {None: 1}), "doc_id", "text", "source") == Counter(rows)
