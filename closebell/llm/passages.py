@@ -5,10 +5,10 @@
 2. Every occurrence of a seed is joined to its earliest occurrence. That is one match each, never all pairs.
 3. The matches between two documents are chained, and each chain is aligned word by word. Edits may leave
    a passage one seed only, so a lone match is aligned too if sketches of the words beside it agree.
-4. Earlier texts that hold only scraps of a passage can draw its seeds away from its true source. Where
-   matched seeds remain unexplained, steps 2 and 3 are run again with every whole window as a seed.
+4. Earlier texts that hold only scraps of a passage can draw its seeds away from its true source. So the whole
+   windows that have matched seeds and are not yet removed are looked up among the windows of all documents.
 
-Only the documents that have a chain are shuffled, and only excerpts of them travel on.
+Only the documents that have repeated seeds are shuffled, and only excerpts of them travel on.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebell.llm import arrays
 from closebell.llm.alignment import align_chain
-from closebell.llm.bitmap import may_be_among
+from closebell.llm.bitmap import Bitmap, may_be_among
 from closebell.llm.chaining import collinear_chains
 from closebell.llm.corpus import DOCUMENT_KEY, in_repeatable_order, ordered_texts
 from closebell.llm.repeats import KEYED_ROWS, elect_leaders, with_repeated_keys
@@ -34,6 +34,7 @@ from closebell.scratch import materialize, stored
 
 _SOURCE_KEY = ["source_ordinal", "source_variant"]
 _SEEDS = f"{KEYED_ROWS}, offset long, flanks long"
+_WINDOWS = "key long, ordinal long, variant long, offset long"
 _SEEDS_PER_REPEAT = 3
 _HASHES_PER_FLANK, _HASHES_TO_AGREE = 4, 2
 _BYTES_PER_USUAL_WORD, _BYTES_PER_LONG_WORD = 5, 16
@@ -103,22 +104,30 @@ def remove_passages(docs: DataFrame, min_words: int = 50, min_identity: float =
 def _find_passages(texts: DataFrame, search: _Search) -> DataFrame:
     seeds = in_repeatable_order(texts).mapInArrow(partial(_winnowed_seeds, search=search), _SEEDS)
     with stored(with_repeated_keys(seeds).drop("count", "total"), "repeated-seeds") as seeds:
-        with stored(_matches(seeds), "seed-matches") as matches:
+        with stored(_matches(seeds, seeds), "seed-matches") as matches:
             passages = _chain_and_align(matches, texts, search)
-            unexplained = materialize(_unexplained(matches, passages), "unexplained-seeds")
-    suspects = look_up(texts.where(_may_be_in(unexplained)), unexplained, DOCUMENT_KEY)
-    with stored(suspects.mapInArrow(partial(_window_seeds, search=search), _SEEDS), "window-seeds") as windows:
-        return passages.union(_chain_and_align(_matches(windows), texts, search))
+            return passages.union(_exact_passages(matches, passages, texts, search))
+
+
+def _exact_passages(matches: DataFrame, passages: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    """The passages around windows of ``min_words`` that repeat exactly and that ``passages`` don't cover."""
+    with stored(_suspects(matches, passages), "suspects") as suspects:
+        suspects = look_up(texts.where(_may_be_in(suspects)), suspects, DOCUMENT_KEY)
+        with stored(suspects.mapInArrow(partial(_open_windows, search=search), _WINDOWS), "open-windows") as wanted:
+            seed = partial(_window_seeds, wanted=Bitmap.of(wanted, "key"), search=search)
+            with stored(texts.mapInArrow(seed, _SEEDS), "window-seeds") as windows:
+                later = windows.join(wanted.drop("key"), [*DOCUMENT_KEY, "offset"], "left_semi")
+                return _chain_and_align(_matches(later, windows), texts, search)
 
 
 def _may_be_in(documents: DataFrame) -> Column:
     return may_be_among(documents, F.xxhash64(*DOCUMENT_KEY))
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
-    """For each document and source, the offsets of the document's seeds that occur first in that source."""
+def _matches(seeds: DataFrame, among: DataFrame) -> DataFrame:
+    """For each document and source, the offsets of the document's ``seeds`` that ``among`` has first in that source."""
     place = F.struct(*DOCUMENT_KEY, "offset", "flanks")
-    later = look_up(seeds, seeds.groupBy("key").agg(F.min(place).alias("first")), "key").where(place > F.col("first"))
+    later = look_up(seeds, among.groupBy("key").agg(F.min(place).alias("first")), "key").where(place > F.col("first"))
     source = (F.col("first")[name].alias(f"source_{name}") for name in DOCUMENT_KEY)
     suffices = _flanks_agree(F.col("flanks"), F.col("first.flanks"))
     match = F.struct("offset", F.col("first.offset").alias("source_offset"), suffices.alias("suffices"))
@@ -132,16 +141,15 @@ def _flanks_agree(one: Column, other: Column) -> Column:
     return sum(((left == right) & (left != 0)).cast("int") for left, right in pairs) >= _HASHES_TO_AGREE
 
 
-def _unexplained(matches: DataFrame, passages: DataFrame) -> DataFrame:
-    """The documents that have several matched seeds outside their passages, with those seeds' offsets."""
+def _suspects(matches: DataFrame, passages: DataFrame) -> DataFrame:
+    """The documents that have several matched seeds, with those seeds' ``offsets`` and their passages' ``spans``."""
     both = matches.select(*DOCUMENT_KEY, F.col("matches.offset").alias("offsets")).unionByName(
         passages.select(*DOCUMENT_KEY, F.struct("start", "end").alias("span")), allowMissingColumns=True
     )
     gathered = both.groupBy(*DOCUMENT_KEY).agg(
         F.flatten(F.collect_list("offsets")).alias("offsets"), F.collect_list("span").alias("spans")
     )
-    outside = F.filter("offsets", lambda at: ~F.exists("spans", lambda span: at.between(span["start"], span["end"])))
-    return gathered.select(*DOCUMENT_KEY, outside.alias("offsets")).where(F.size("offsets") >= _SEEDS_PER_REPEAT - 1)
+    return gathered.where(F.size("offsets") >= _SEEDS_PER_REPEAT - 1)
 
 
 def _chain_and_align(matches: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
@@ -223,23 +231,38 @@ def _winnowed_seeds(batches: Iterable[pa.RecordBatch], search: _Search) -> Itera
     return elect_leaders(map(seeds_of, arrays.text_slices(batches)))
 
 
-def _window_seeds(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
-    """The windows of ``min_words`` in which all seeds but one are among the unexplained ``offsets``.
+def _flatten(lists: pa.ListArray, words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The entries of one list for each text, and the origin in ``words`` of each entry's text."""
+    return lists.flatten(), np.repeat(words.origins[:-1], lists.value_lengths().to_numpy())
 
-    Had the first copy of a repeat two seeds that occur nowhere earlier, they would have formed a chain.
-    One window is a passage by itself, so all get the same flanks.
-    """
+
+def _open_windows(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
+    """The windows of ``min_words`` with a word outside the ``spans`` and all seeds but one among the ``offsets``."""
     for batch in arrays.text_slices(batches):
         words = Words(batch["text"].to_pylist(), AT_WHITESPACE)
-        offsets = batch["offsets"]
-        matched = offsets.flatten().to_numpy() + np.repeat(words.origins[:-1], offsets.value_lengths().to_numpy())
+        offsets, origins = _flatten(batch["offsets"], words)
+        matched = offsets.to_numpy() + origins
+        spans, origins = _flatten(batch["spans"], words)
+        edges = (np.sort(edge.to_numpy() + origins) for edge in spans.flatten())
+        opened, closed = (edge.searchsorted(words.starts, "right") for edge in edges)
+        kept = np.concatenate([[0], np.cumsum(opened == closed)])
         _, chosen = _choose_seeds(words, search)
         is_other = ~np.isin(words.starts[chosen], matched)
         others = np.cumsum(is_other & arrays.starts_group(chosen))
         firsts = np.flatnonzero(words.in_one_text(search.min_words))
         lasts = firsts + search.min_words - search.seed_words - search.choices + 1
         firsts = firsts[others[lasts] - others[firsts] + is_other[firsts] <= 1]
-        seeds = _seed_rows(batch, words, firsts, words.shingle_hashes(search.min_words)[firsts], search.min_words)
+        firsts = firsts[kept[firsts + search.min_words] > kept[firsts]]
+        yield _seed_rows(batch, words, firsts, words.shingle_hashes(search.min_words)[firsts], 0).drop_columns("count")
+
+
+def _window_seeds(batches: Iterable[pa.RecordBatch], wanted: Bitmap, search: _Search) -> Iterator[pa.RecordBatch]:
+    """The windows of ``min_words`` that may be ``wanted``. Each is a passage by itself, so all get the same flanks."""
+    for batch in arrays.text_slices(batches):
+        words = Words(batch["text"].to_pylist(), AT_WHITESPACE)
+        hashes = words.shingle_hashes(search.min_words)
+        firsts = np.flatnonzero(words.in_one_text(search.min_words) & wanted.may_hold(hashes.view(np.int64)))
+        seeds = _seed_rows(batch, words, firsts, hashes[firsts], search.min_words)
         yield seeds.append_column("flanks", pa.array(np.full(len(firsts), -1)))
 
 

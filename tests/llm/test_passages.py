@@ -50,6 +50,9 @@ TEXTS = {
     21: between_fillers(21, SCRAPPED[15:]),
     22: between_fillers(22, SCRAPPED),
     23: between_fillers(23, SCRAPPED),
+    30: between_fillers(30, words(30, 80)),
+    31: between_fillers(31, words(30, 80)),
+    32: between_fillers(32, [*words(30, 80)[-48:], *words(2031, 4)]),
     **{doc_id: between_fillers(doc_id, words(3, 51)) for doc_id in range(100, 160)},
     1000: between_fillers(0, words(905, 20_000)[-60:]),
 }
@@ -117,6 +120,11 @@ def test_a_passage_is_found_although_scraps_of_it_came_first(cleaned):
     assert (row.text, [passage.source_doc_id for passage in row.passages]) == (fillers(23), [22])
 
 
+def test_an_exact_repeat_is_found_although_most_of_its_source_is_a_copy_itself(cleaned):
+    (row,) = (row for row in cleaned if row.doc_id == 32)
+    assert (row.text, [passage.source_doc_id for passage in row.passages]) == (fillers(32), [31])
+
+
 def test_short_passages_with_scattered_edits_are_found(spark):
     """Eight edits in sixty words often leave a passage a single seed."""
     draw, rows = random.Random(0), []
