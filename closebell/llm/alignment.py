@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from itertools import count, product
 from typing import NamedTuple
 
-_DEEPEST_DROP = 8
+DEEPEST_DROP = 8
 _MOST_EXCESS_EDITS = 16
 _LONGEST_BRIDGE = 20
 
@@ -78,7 +78,7 @@ def _extend(
             if score > best_score:
                 stops.append((taken, taken - diagonal, edits))
                 best_score = score
-            if score > best_score - _DEEPEST_DROP:
+            if score > best_score - DEEPEST_DROP:
                 for neighbour, reach in ((diagonal, taken + 1), (diagonal + 1, taken + 1), (diagonal - 1, taken)):
                     following[neighbour] = max(reach, following.get(neighbour, 0))
         excess = edits - (1 - min_identity) * stops[-1][0]

@@ -7,13 +7,18 @@
    a passage one seed only, so a lone match is aligned too if sketches of the words beside it agree.
 4. Earlier texts that hold only scraps of a passage can draw its seeds away from its true source. So the whole
    windows that have matched seeds and are not yet removed are looked up among the windows of all documents.
+5. Each seed that still lies outside all passages gets the earliest of all its earlier occurrences whose
+   surroundings align with its own, and step 3 is run on those matches.
 
 Only the documents that have repeated seeds are shuffled, and only excerpts of them travel on.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,7 @@ from closebell.llm.alignment import align_chain
 from closebell.llm.bitmap import Bitmap, may_be_among
 from closebell.llm.chaining import collinear_chains
 from closebell.llm.corpus import DOCUMENT_KEY, in_repeatable_order, ordered_texts
+from closebell.llm.partners import earliest_partners
 from closebell.llm.repeats import KEYED_ROWS, elect_leaders, with_repeated_keys
 from closebell.llm.spans import SPANS_TYPE, cut_spans
 from closebell.llm.words import AT_WHITESPACE, Words
@@ -35,6 +41,7 @@ from closebell.scratch import materialize, stored
 _SOURCE_KEY = ["source_ordinal", "source_variant"]
 _SEEDS = f"{KEYED_ROWS}, offset long, flanks long"
 _WINDOWS = "key long, ordinal long, variant long, offset long"
+_CONTEXTS = f"{_WINDOWS}, is_open boolean, context binary"
 _SEEDS_PER_REPEAT = 3
 _HASHES_PER_FLANK, _HASHES_TO_AGREE = 4, 2
 _BYTES_PER_USUAL_WORD, _BYTES_PER_LONG_WORD = 5, 16
@@ -44,6 +51,7 @@ _CHAINS = pa.schema(
         *((name, pa.list_(pa.int64())) for name in ("offsets", "source_offsets")),
     ]
 )
+_PARTNERS = pa.schema([(name, pa.int64()) for name in [*DOCUMENT_KEY, "offset", *_SOURCE_KEY, "source_offset"]])
 _PLACES = ["start", "end", "source_doc_id", "source_start", "source_end", "n_words"]
 _PASSAGES = pa.schema([*((name, pa.int64()) for name in [*DOCUMENT_KEY, *_PLACES]), ("identity", pa.float64())])
 
@@ -64,6 +72,11 @@ class _Search:
         """How many words a passage has on one side of a seed at least, wherever in it the seed lies."""
         return (self.min_words - self.seed_words) // 2
 
+    @property
+    def context_words(self) -> int:
+        """How many words on either side of a seed's first hold any passage of the least length, with its edits."""
+        return math.ceil(self.min_words / self.min_identity)
+
     @property
     def reach(self) -> int:
         """The bytes that one seed pays for bridging, and that an alignment may run past a chain's ends."""
@@ -106,7 +119,8 @@ def _find_passages(texts: DataFrame, search: _Search) -> DataFrame:
     with stored(with_repeated_keys(seeds).drop("count", "total"), "repeated-seeds") as seeds:
         with stored(_matches(seeds, seeds), "seed-matches") as matches:
             passages = _chain_and_align(matches, texts, search)
-            return passages.union(_exact_passages(matches, passages, texts, search))
+            passages = passages.union(_exact_passages(matches, passages, texts, search))
+        return passages.union(_diverted_passages(seeds, passages, texts, search))
 
 
 def _exact_passages(matches: DataFrame, passages: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
@@ -120,6 +134,34 @@ def _exact_passages(matches: DataFrame, passages: DataFrame, texts: DataFrame, s
                 return _chain_and_align(_matches(later, windows), texts, search)
 
 
+def _diverted_passages(seeds: DataFrame, passages: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    """The passages that seeds outside ``passages`` have with any of their earlier occurrences.
+
+    Of the occurrences with the same context the first stands for all, since the others are exact repeats of it.
+    """
+    with stored(_contested_seeds(seeds, passages), "contested-seeds") as contested:
+        holders = look_up(texts.where(_may_be_in(contested)), contested, DOCUMENT_KEY)
+        contexts = holders.mapInArrow(partial(_contexts, search=search), _CONTEXTS).groupBy("key", "context")
+        distinct = contexts.agg(F.min(F.struct(*DOCUMENT_KEY, "offset", "is_open")).alias("first"))
+        ordered = distinct.repartition("key").sortWithinPartitions("key", "first").select("key", "context", "first.*")
+        partners = ordered.mapInArrow(partial(_partners, search=search), from_arrow_schema(_PARTNERS))
+        match = F.struct("offset", "source_offset", F.lit(True).alias("suffices"))
+        matches = partners.groupBy(*DOCUMENT_KEY, *_SOURCE_KEY).agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        return _chain_and_align(matches, texts, search)
+
+
+def _contested_seeds(seeds: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each document's ``seeds`` that repeat outside all passages (``is_open``), or that such a one repeats."""
+    spans = passages.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    is_inside = F.exists("spans", lambda span: F.col("offset").between(span["start"], span["end"]))
+    marked = look_up(seeds, spans, DOCUMENT_KEY, "left").withColumn("is_open", ~F.coalesce(is_inside, F.lit(False)))
+    place = F.struct(*DOCUMENT_KEY, "offset")
+    last_open = F.max(F.when(F.col("is_open"), place))
+    ranges = marked.groupBy("key").agg(F.min(place).alias("first"), last_open.alias("last"))
+    needed = look_up(marked, ranges.where(F.col("last") > F.col("first")), "key").where(place <= F.col("last"))
+    return needed.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("key", "offset", "is_open")).alias("seeds"))
+
+
 def _may_be_in(documents: DataFrame) -> Column:
     return may_be_among(documents, F.xxhash64(*DOCUMENT_KEY))
 
@@ -266,6 +308,33 @@ def _window_seeds(batches: Iterable[pa.RecordBatch], wanted: Bitmap, search: _Se
         yield seeds.append_column("flanks", pa.array(np.full(len(firsts), -1)))
 
 
+def _contexts(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
+    """A row for each of the ``seeds``, with 32-bit hashes of the words around it and zeros past its text's edges."""
+    radius = search.context_words
+    for batch in arrays.text_slices(batches):
+        words = Words(batch["text"].to_pylist(), AT_WHITESPACE)
+        seeds, origins = _flatten(batch["seeds"], words)
+        keys, offsets, is_open = seeds.flatten()
+        firsts = words.starts.searchsorted(offsets.to_numpy() + origins)
+        places = np.arange(len(words.starts)) + (words.owners + 1) * radius
+        padded = np.zeros(len(places) + (batch.num_rows + 1) * radius, np.uint32)
+        padded[places] = np.maximum(words.hashes() >> 32, 1)
+        contexts = pa.array([padded[at - radius : at + radius].tobytes() for at in places[firsts]], pa.binary())
+        documents = (batch[name].take(words.owners[firsts]) for name in DOCUMENT_KEY)
+        names = ["key", *DOCUMENT_KEY, "offset", "is_open", "context"]
+        yield pa.record_batch([keys, *documents, offsets, is_open, contexts], names)
+
+
+def _partners(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, group in groupby(rows, itemgetter(0)):
+        _, contexts, *columns, is_open = zip(*group)
+        places = list(zip(*columns))
+        words = np.frombuffer(b"".join(contexts), np.uint32).reshape(len(places), -1)
+        if pairs := list(earliest_partners(words, is_open, search.min_words, search.min_identity)):
+            yield arrays.batch_of([places[later] + places[source] for later, source in pairs], _PARTNERS)
+
+
 def _chain(batches: Iterable[pa.RecordBatch], gap_cost: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         xs, ys, suffices = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closebell.llm.alignment import align_chain
 from closebell.llm.chaining import chain_scores, collinear_chains
+from closebell.llm.partners import earliest_partners
 from closebell.llm.passages import remove_passages
 from tests.llm.brute_force import edit_distance
 from tests.llm.samples import documents, odd_documents, prose, words
@@ -50,9 +52,14 @@ TEXTS = {
     21: between_fillers(21, SCRAPPED[15:]),
     22: between_fillers(22, SCRAPPED),
     23: between_fillers(23, SCRAPPED),
+    24: between_fillers(24, [*SCRAPPED[:30], "other", *SCRAPPED[31:]]),
     30: between_fillers(30, words(30, 80)),
     31: between_fillers(31, words(30, 80)),
     32: between_fillers(32, [*words(30, 80)[-48:], *words(2031, 4)]),
+    **{doc_id: between_fillers(doc_id, words(40, 60)[:45]) for doc_id in range(40, 50)},
+    **{doc_id: between_fillers(doc_id, words(40, 60)[15:]) for doc_id in range(50, 60)},
+    60: between_fillers(60, words(40, 60)),
+    61: between_fillers(61, edited(words(40, 60), 14)),
     **{doc_id: between_fillers(doc_id, words(3, 51)) for doc_id in range(100, 160)},
     1000: between_fillers(0, words(905, 20_000)[-60:]),
 }
@@ -120,6 +127,29 @@ def test_a_passage_is_found_although_scraps_of_it_came_first(cleaned):
     assert (row.text, [passage.source_doc_id for passage in row.passages]) == (fillers(23), [22])
 
 
+@pytest.mark.parametrize("doc_id, source", [(24, 22), (61, 60)])
+def test_an_edited_passage_is_found_however_many_scraps_came_first(cleaned, doc_id, source):
+    (row,) = (row for row in cleaned if row.doc_id == doc_id)
+    assert (row.text, [passage.source_doc_id for passage in row.passages]) == (fillers(doc_id), [source])
+
+
+@pytest.mark.parametrize("vocabulary", [8, 1000])
+def test_the_partners_are_those_that_aligning_all_pairs_gives(vocabulary):
+    draw = random.Random(vocabulary)
+    halves = [draw.choices(range(1, vocabulary), k=40) for _ in range(2)]
+
+    def varied(half):
+        edits = ([[word], [], [draw.randrange(1, vocabulary)], [word, word]] for word in half)
+        return [word for choices in edits for word in draw.choices(choices, [12, 1, 1, 1])[0]][:25]
+
+    def aligns(one, other):
+        return any(found.end - found.start >= 20 for found in align_chain(one, other, [(25, 25)], 0.8))
+
+    rows = [[*varied(halves[0])[::-1], 1, *varied(halves[1])[:24]] for _ in range(60)]
+    pairs = [(row, source) for row in range(60) for source in range(row) if aligns(rows[row], rows[source])]
+    assert dict(earliest_partners(np.array(rows, np.uint32), [True] * 60, 20, 0.8)) == dict(reversed(pairs))
+
+
 def test_an_exact_repeat_is_found_although_most_of_its_source_is_a_copy_itself(cleaned):
     (row,) = (row for row in cleaned if row.doc_id == 32)
     assert (row.text, [passage.source_doc_id for passage in row.passages]) == (fillers(32), [31])
