@@ -1,6 +1,8 @@
-"""A set of hashes of any size, condensed to 4 MiB so that it is always safe to broadcast."""
+"""A set of hashes of any size, condensed to a bounded number of bits so that it is always safe to broadcast."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 _LEADING_BITS = 25
 # With this many members a bitmap still stops three strangers in five.
 USEFUL_MEMBERS = 1 << (_LEADING_BITS - 1)
+_MOST_CELL_BITS = 23
+# Where the five groups of six bits lie that give a hash its bits within a cell.
+_PROBE_SHIFTS = range(11, 64 - _MOST_CELL_BITS, 6)
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,31 @@ class Bitmap:
         return ((self.cells.value[bits >> 6] >> (bits & 63)) & 1).astype(bool)
 
 
+@dataclass(frozen=True)
+class BloomFilter:
+    """Five bits of one 64-bit cell for each hash. It passes every member, and under one stranger in a thousand.
+
+    It grows with its members, up to 64 MiB for sixteen million. Only beyond that do more strangers pass.
+    """
+
+    cells: Broadcast
+    cell_bits: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, hashes: Column | str) -> "BloomFilter":
+        """The filter of a stored column of 64-bit hashes."""
+        cell_bits = min((rows.count() // 2 + 1).bit_length(), _MOST_CELL_BITS)
+        probes = (F.shiftright(hashes, shift).bitwiseAND(63).cast("int") for shift in _PROBE_SHIFTS)
+        bits = reduce(lambda one, other: one.bitwiseOR(other), map(_bit, probes))
+        cells = _combined(rows, F.shiftrightunsigned(hashes, 64 - cell_bits), bits, 1 << cell_bits)
+        return cls(rows.sparkSession.sparkContext.broadcast(cells), cell_bits)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each signed 64-bit hash passes."""
+        cells = self.cells.value[(hashes >> (64 - self.cell_bits)) & ((1 << self.cell_bits) - 1)]
+        return (reduce(and_, (cells >> (hashes >> shift & 63) for shift in _PROBE_SHIFTS)) & 1).astype(bool)
+
+
 def may_be_among(rows: DataFrame, hashes: Column) -> Column:
     """A ``Bitmap`` test inside the JVM: whether another table's ``hashes`` may be among those of ``rows``."""
     cells = rows.sparkSession.createDataFrame(pa.table({"cells": [_cells(rows, hashes)]})).scalar()
@@ -43,9 +73,17 @@ def _place(hashes: Column | str) -> tuple[Column, Column]:
 
 
 def _cells(rows: DataFrame, hashes: Column | str) -> np.ndarray:
+    cell, bit = _place(hashes)
+    return _combined(rows, cell, _bit(bit), 1 << (_LEADING_BITS - 6))
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number)
+
+
+def _combined(rows: DataFrame, cell: Column, bits: Column, size: int) -> np.ndarray:
     """Spark combines the bits, so only the cells are collected."""
-    bits = rows.select(*_place(hashes)).toDF("cell", "bit")
-    filled = bits.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    cells = np.zeros(1 << (_LEADING_BITS - 6), np.int64)
+    filled = rows.groupBy(cell.cast("int").alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    cells = np.zeros(size, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return cells

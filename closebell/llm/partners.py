@@ -1,79 +1,232 @@
 """Finding, among all earlier occurrences of a seed, the first whose surroundings align with a later one's.
 
-Aligning every pair would take too long for a seed of a frequent line. So each occurrence first walks outwards
-against all earlier ones at once, one bit for each, and counts a word as matched if the other has it anywhere on
-that side. That never scores lower than an alignment does, so the pairs that it rules out could not have aligned.
+Trying every pair would take too long for a seed of a frequent line. So an occurrence looks its partners up by
+triples of words, and leaves out its most frequent triples as far as no alignment could do with those alone.
+
+1. An edit spoils three triples at most, so an alignment keeps a known number of them. A short line has fewer,
+   and a partner must make up the shortfall with rare ones.
+2. A longer line has enough by itself. But an alignment stops only at a new best score: after three matches, or
+   after a match, an edit and two matches. So a partner shares such an ending somewhere beyond the line.
+3. The pairs so found are scored as if a word matched wherever the other has it on that side, and then aligned.
+
+Each step rules out only pairs that could not have aligned, so the result is that of aligning all pairs.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
-from itertools import accumulate
-from operator import or_
+from functools import reduce
 
 import numpy as np
 
+from closebell.llm import arrays
 from closebell.llm.alignment import DEEPEST_DROP, align_chain
 
-_CACHED_BYTES, _BYTES_PER_ENTRY = 1 << 25, 200
+_ROWS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 10, 1 << 21
+_LEAST_SHORTFALL, _GROWTH = 2, 4
+_SLOT_BITS = 11
+_ODD_FACTOR = np.uint64(0x94D049BB133111EB)
 
 
 def earliest_partners(
-    contexts: np.ndarray, is_open: Sequence[bool], min_words: int, min_identity: float
+    contexts: np.ndarray, is_open: Sequence[bool], min_words: int, min_identity: float, groups: np.ndarray | None = None
 ) -> Iterator[tuple[int, int]]:
     """Each open row that aligns with an earlier row over ``min_words`` or more, and the first such row.
 
     A row of ``contexts`` holds 32-bit word hashes, with zeros for no word. The seed starts its second half.
+    Rows of several seeds are told apart by their 64-bit ``groups``.
     """
+    groups = np.zeros(len(contexts), np.uint64) if groups is None else groups.view(np.uint64)
+    partners = _Partners(contexts, groups, min_words, min_identity)
+    rows = np.flatnonzero(np.asarray(is_open, bool) & (np.count_nonzero(contexts, axis=1) >= min_words))
+    partners.find_by_endings(partners.find_by_rare_triples(rows))
+    found = rows[partners.earliest[rows] < rows]
+    return zip(found.tolist(), partners.earliest[found].tolist())
+
+
+class _Index:
+    """The earlier rows that have the term in a row and column: ``counts`` of ``holders`` from ``firsts``, ascending."""
+
+    def __init__(self, contexts: np.ndarray, groups: np.ndarray, terms_of: Callable[..., np.ndarray]) -> None:
+        width = terms_of(contexts[:0], groups[:0]).shape[1]
+        low_bits = np.uint64((1 << (len(contexts) * width).bit_length()) - 1)
+
+        def entries_of(part: slice) -> np.ndarray:
+            terms = terms_of(contexts[part], groups[part]).ravel()
+            places = np.flatnonzero(terms)
+            return terms[places] & ~low_bits | (places + part.start * width).view(np.uint64)
+
+        entries = np.concatenate([entries_of(part) for part in _parts(len(contexts))])
+        entries.sort()
+        places = entries.astype(np.uint32) & np.uint32(low_bits)
+        entries &= ~low_bits
+        is_first = arrays.starts_group(entries)
+        del entries
+        repeats = ~(is_first & np.roll(is_first, -1))
+        places, is_first = places[repeats], is_first[repeats]
+        is_holder = is_first | arrays.starts_group(places // width)
+        numbers = np.cumsum(is_holder, dtype=np.int32) - 1
+        firsts = np.maximum.accumulate(numbers * is_first)
+        self.holders = places[is_holder] // width
+        self.firsts, self.counts = np.zeros((2, len(contexts), width), np.int32)
+        self.firsts.ravel()[places], self.counts.ravel()[places] = firsts, numbers - firsts
+
+    def pairs(self, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct pairs, in order, of a row and a holder in its stretch, and how often each comes up."""
+        places = np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        pairs, times = np.unique(np.repeat(rows << 32, counts) | self.holders[places], return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, times
+
+
+class _Partners:
+    """The ``earliest`` partner of each row so far; the row itself while it has none."""
+
+    def __init__(self, contexts: np.ndarray, groups: np.ndarray, min_words: int, min_identity: float) -> None:
+        self.contexts, self.groups = contexts, groups
+        self.min_words, self.min_identity = min_words, min_identity
+        self.centre = contexts.shape[1] // 2
+        self.earliest = np.arange(len(contexts))
+
+    def find_by_rare_triples(self, rows: np.ndarray) -> np.ndarray:
+        """Settle those of ``rows`` whose rare triples lead to few earlier rows, and return the others."""
+        if not len(rows):
+            return rows
+        index, others = _Index(self.contexts, self.groups, _triples), []
+        earlier = arrays.places_in_groups(arrays.starts_group(self.groups))
+        for some in (rows[part] for part in _parts(len(rows))):
+            counts, shortfalls = self._rare_triples(index.counts[some])
+            few = np.minimum(earlier[some], _PAIRS_AT_ONCE // _ROWS_AT_ONCE)
+            is_cheap = (shortfalls > 0) & (counts.sum(axis=1) <= few)
+            others.append(some[~is_cheap])
+            at, columns = np.nonzero(counts * is_cheap[:, None])
+            at, sources, shared = index.pairs(at, index.firsts[some[at], columns], counts[at, columns])
+            suffices = shared >= shortfalls[at]
+            self._align(some[at[suffices]], sources[suffices])
+        return np.concatenate(others)
+
+    def find_by_endings(self, rows: np.ndarray) -> None:
+        """Settle ``rows``, however many share their endings. Holders are tried from the first, until one aligns."""
+        if not len(rows):
+            return
+        members = np.flatnonzero(np.isin(self.groups, self.groups[rows]))
+        index, rows = _Index(self.contexts[members], self.groups[members], _endings), members.searchsorted(rows)
+        # An alignment has an end outside every stretch around the seed that is a word too short for it.
+        sides = _sides(np.arange(self.contexts.shape[1])[None] - self.centre)
+        offsets = np.hstack([np.tile(side[:, 1:], 2) for side in sides]) + np.arange(1, self.min_words)[:, None]
+        outside = (offsets <= 0) | (offsets >= self.min_words)
+        for some in (rows[part] for part in _parts(len(rows))):
+            counts = index.counts[some]
+            at, columns = np.nonzero(counts * outside[(counts @ outside.T.astype(float)).argmin(axis=1)])
+            later, firsts, counts, step = some[at], index.firsts[some[at], columns], counts[at, columns], 1
+            while len(later):
+                tried, sources, _ = index.pairs(later, firsts, np.minimum(counts, step))
+                self._align(members[tried], members[sources])
+                more = np.flatnonzero(counts > step)
+                more = more[members[index.holders[firsts[more] + step]] < self.earliest[members[later[more]]]]
+                later, firsts, counts = later[more], firsts[more] + step, counts[more] - step
+                step = min(step * _GROWTH, _PAIRS_AT_ONCE // (len(later) + 1) + 1)
+
+    def _rare_triples(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``counts`` with zeros for each row's frequent triples, and how many of the rest a partner must share."""
+        limits, shortfalls = np.zeros((2, len(counts)), np.int32)
+        shortfalls[:] = self._shortfalls(np.zeros((1, counts.shape[1]), bool), 3)
+        rows, limit = np.flatnonzero(counts.any(axis=1)), 0
+        while len(rows):
+            is_frequent = counts[rows] > limit
+            limits[rows], shortfalls[rows] = limit, self._shortfalls(is_frequent, 3)
+            rows = rows[(shortfalls[rows] < (_LEAST_SHORTFALL if limit else 1)) & is_frequent.any(axis=1)]
+            limit = limit * _GROWTH + 1
+        return counts * (counts <= limits[:, None]), shortfalls
+
+    def _shortfalls(self, is_shared: np.ndarray, size: int) -> np.ndarray:
+        """How many more shared runs of ``size`` words each row needs at least for an alignment through its seed."""
+        kept_per_word = 1 - size * (1 - self.min_identity)
+        lacking = np.zeros((len(is_shared), is_shared.shape[1] + 1))
+        np.cumsum(kept_per_word - is_shared, axis=1, out=lacking[:, 1:])
+        ends = np.arange(max(self.centre + 1, self.min_words), self.contexts.shape[1] + 1)
+        at_start = np.maximum.accumulate(lacking[:, : self.centre + 1], axis=1)
+        least = (lacking[:, ends - size + 1] - at_start[:, np.minimum(ends - self.min_words, self.centre)]).min(axis=1)
+        return np.ceil(np.round(least - (size - 1) * (1 - kept_per_word), 6))
+
+    def _align(self, rows: np.ndarray, sources: np.ndarray) -> None:
+        """Try pairs, given in order, and keep each row's earliest source that aligns."""
+        matters = (sources < self.earliest[rows]) & (self.groups[sources] == self.groups[rows])
+        pairs = np.column_stack([rows, sources])[matters]
+        for some in (pairs[part] for part in _parts(len(pairs))):
+            for row, source in some[self._may_align(*self.contexts[some.T])].tolist():
+                if source >= self.earliest[row]:
+                    continue
+                if _aligned_words(self.contexts[row], self.contexts[source], self.min_identity) >= self.min_words:
+                    self.earliest[row] = source
+
+    def _may_align(self, contexts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """The numbers of the pairs that may align. The cheaper test comes first."""
+        is_matched = list(map(_may_be_among, _sides(contexts), _sides(sources)))
+        stops = list(map(_stops, _sides(contexts), is_matched))
+        kept = np.flatnonzero(_longest(*stops) >= self.min_words)
+        doubles = ([_doubles(side) for side in _sides(rows[kept])] for rows in (contexts, sources))
+        left, right = map(_may_be_among, *doubles)
+        words = np.hstack([is_matched[0][kept, :0:-1], is_matched[1][kept]])
+        return kept[
+            (_longest(stops[0][kept] & left, stops[1][kept] & right) >= self.min_words)
+            & (self._shortfalls(words, 1) <= 0)
+            & (self._shortfalls(np.hstack([left[:, ::-1], right]), 2) <= 0)
+        ]
+
+
+def _parts(count: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, count, _ROWS_AT_ONCE))
+
+
+def _sides(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words from the seed's first outwards, to the left and to the right."""
     centre = contexts.shape[1] // 2
-    lefts, rights = contexts[:, centre::-1], contexts[:, centre:]
-    left_holders, right_holders = _index(lefts), _index(rights)
-    for row in range(1, len(contexts)):
-        if not is_open[row] or np.count_nonzero(contexts[row]) < min_words:
-            continue
-        left = _reaches(lefts[row].tolist(), left_holders, (1 << row) - 1)
-        right = _reaches(rights[row].tolist(), right_holders, (1 << row) - 1)
-        candidates = 0
-        for taken in range(max(min_words - len(right), 0), min(len(left), min_words)):
-            candidates |= left[taken] & right[min_words - 1 - taken]
-        while candidates:
-            source = (candidates & -candidates).bit_length() - 1
-            if _aligned_words(contexts[row], contexts[source], min_identity) >= min_words:
-                yield row, source
-                break
-            candidates &= candidates - 1
-
-
-def _index(sides: np.ndarray) -> Callable[[int], int]:
-    """A look-up of the rows, as bits, that have a word, or two words in a row given as the halves of 64 bits."""
-    words = sides.astype(np.uint64)
-    terms = np.hstack([words[:, 1:], words[:, :-1] << 32 | words[:, 1:]])
-    order = np.argsort(terms, axis=None)
-    rows, terms = (order // terms.shape[1]).astype(np.int32), terms.ravel()[order]
-
-    @lru_cache(_CACHED_BYTES // (len(sides) // 8 + _BYTES_PER_ENTRY))
-    def holders(term: int) -> int:
-        value, bits = np.uint64(term), np.zeros(len(sides), bool)
-        bits[rows[terms.searchsorted(value) : terms.searchsorted(value, "right")]] = True
-        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-
-    return holders
-
-
-def _reaches(side: list[int], holders: Callable[[int], int], rows: int) -> list[int]:
-    """For each number of words after the first of ``side``, those of ``rows`` whose alignment may take as many.
-
-    ``behind[n]`` has the rows that are at most ``n`` below their best score. An alignment stops only at a new
-    best, which takes two matches in a row.
-    """
-    stops, behind = [rows], [rows] * (DEEPEST_DROP + 1)
-    for before, word in zip(side, side[1:]):
-        if not word or not behind[-1]:
-            break
-        matching = holders(word) & behind[-1]
-        at_best = behind[0] & matching
-        stops.append(at_best and at_best & holders(before << 32 | word))
-        behind = [fell | (rose & matching) for fell, rose in zip([0, *behind], [*behind[1:], matching])]
-    return list(accumulate(reversed(stops), or_))[::-1]
+    return contexts[:, centre::-1], contexts[:, centre:]
+
+
+def _hashes(*words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the words at each place. Its high bits are the well-mixed ones."""
+    return reduce(lambda hashes, more: (hashes + more) * _ODD_FACTOR, words, _ODD_FACTOR)
+
+
+def _triples(contexts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """A term for every three words in a row, or zero past the text's edges."""
+    first, last = contexts[:, :-2], contexts[:, 2:]
+    return _hashes(groups[:, None], first, contexts[:, 1:-1], last) * ((first > 0) & (last > 0))
+
+
+def _endings(contexts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Two terms for each word of either side: itself and the word before it, with one of the two before those."""
+    terms = []
+    for side, salts in zip(_sides(contexts), (groups, ~groups)):
+        padded, last = np.pad(side, ((0, 0), (2, 0)), "edge"), side[:, 1:]
+        pairs = _hashes(salts[:, None], side[:, :-1], last)
+        terms += [_hashes(pairs, third) * (last > 0) for third in (padded[:, 1:-2], padded[:, :-3])]
+    return np.hstack(terms)
+
+
+def _doubles(words: np.ndarray) -> np.ndarray:
+    """A short hash of every two words in a row."""
+    return _hashes(words[:, :-1], words[:, 1:]) >> (64 - _SLOT_BITS)
+
+
+def _may_be_among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether the same row of ``others`` has each hash's lowest bits."""
+    origins = np.arange(len(hashes))[:, None] << _SLOT_BITS
+    wanted, held = (one.astype(np.int64) & ((1 << _SLOT_BITS) - 1) | origins for one in (hashes, others))
+    slots = np.zeros(len(hashes) << _SLOT_BITS, bool)
+    slots[held] = True
+    return slots.take(wanted)
+
+
+def _stops(sides: np.ndarray, is_matched: np.ndarray) -> np.ndarray:
+    """Whether an alignment may reach a new best score at each word of a side after its first."""
+    scores = np.cumsum(2 * (is_matched & (sides > 0))[:, 1:].astype(np.int16) - 1, axis=1, dtype=np.int32)
+    bests = np.maximum.accumulate(scores.clip(0), axis=1)
+    return np.logical_and.accumulate(bests - scores <= DEEPEST_DROP, axis=1) & (np.diff(bests, prepend=0) > 0)
+
+
+def _longest(*stops: np.ndarray) -> np.ndarray:
+    """The words from the furthest stop on one side to that on the other."""
+    return 1 + sum((side.shape[1] - side[:, ::-1].argmax(axis=1)) * side.any(axis=1) for side in stops)
 
 
 def _aligned_words(context: np.ndarray, source: np.ndarray, min_identity: float) -> int:

@@ -17,8 +17,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebell.llm import arrays
 from closebell.llm.alignment import align_chain
-from closebell.llm.bitmap import Bitmap, may_be_among
+from closebell.llm.bitmap import BloomFilter, may_be_among
 from closebell.llm.chaining import collinear_chains
 from closebell.llm.corpus import DOCUMENT_KEY, in_repeatable_order, ordered_texts
 from closebell.llm.partners import earliest_partners
@@ -41,7 +39,8 @@ from closebell.scratch import materialize, stored
 _SOURCE_KEY = ["source_ordinal", "source_variant"]
 _SEEDS = f"{KEYED_ROWS}, offset long, flanks long"
 _WINDOWS = "key long, ordinal long, variant long, offset long"
-_CONTEXTS = f"{_WINDOWS}, is_open boolean, context binary"
+_CONTEXTS = f"{_WINDOWS}, is_open boolean, tiles long, context binary"
+_CONTEXTS_PER_TILE = 1 << 16
 _SEEDS_PER_REPEAT = 3
 _HASHES_PER_FLANK, _HASHES_TO_AGREE = 4, 2
 _BYTES_PER_USUAL_WORD, _BYTES_PER_LONG_WORD = 5, 16
@@ -128,7 +127,7 @@ def _exact_passages(matches: DataFrame, passages: DataFrame, texts: DataFrame, s
     with stored(_suspects(matches, passages), "suspects") as suspects:
         suspects = look_up(texts.where(_may_be_in(suspects)), suspects, DOCUMENT_KEY)
         with stored(suspects.mapInArrow(partial(_open_windows, search=search), _WINDOWS), "open-windows") as wanted:
-            seed = partial(_window_seeds, wanted=Bitmap.of(wanted, "key"), search=search)
+            seed = partial(_window_seeds, wanted=BloomFilter.of(wanted, "key"), search=search)
             with stored(texts.mapInArrow(seed, _SEEDS), "window-seeds") as windows:
                 later = windows.join(wanted.drop("key"), [*DOCUMENT_KEY, "offset"], "left_semi")
                 return _chain_and_align(_matches(later, windows), texts, search)
@@ -141,15 +140,28 @@ def _diverted_passages(seeds: DataFrame, passages: DataFrame, texts: DataFrame,
     """
     with stored(_contested_seeds(seeds, passages), "contested-seeds") as contested:
         holders = look_up(texts.where(_may_be_in(contested)), contested, DOCUMENT_KEY)
-        contexts = holders.mapInArrow(partial(_contexts, search=search), _CONTEXTS).groupBy("key", "context")
+        contexts = holders.mapInArrow(partial(_contexts, search=search), _CONTEXTS).groupBy("key", "tiles", "context")
         distinct = contexts.agg(F.min(F.struct(*DOCUMENT_KEY, "offset", "is_open")).alias("first"))
-        ordered = distinct.repartition("key").sortWithinPartitions("key", "first").select("key", "context", "first.*")
-        partners = ordered.mapInArrow(partial(_partners, search=search), from_arrow_schema(_PARTNERS))
+        found = _in_meetings(distinct).mapInArrow(partial(_partners, search=search), from_arrow_schema(_PARTNERS))
+        earliest = F.min(F.struct(*_SOURCE_KEY, "source_offset")).alias("source")
+        partners = found.groupBy(*DOCUMENT_KEY, "offset").agg(earliest).select(*DOCUMENT_KEY, "offset", "source.*")
         match = F.struct("offset", "source_offset", F.lit(True).alias("suffices"))
         matches = partners.groupBy(*DOCUMENT_KEY, *_SOURCE_KEY).agg(F.sort_array(F.collect_set(match)).alias("matches"))
         return _chain_and_align(matches, texts, search)
 
 
+def _in_meetings(contexts: DataFrame) -> DataFrame:
+    """The contexts in order within each ``meeting``. Any two of one seed share a meeting, yet none outgrows a task.
+
+    A seed's contexts are dealt over its ``tiles``, two at least, and every two tiles meet.
+    """
+    own = F.pmod(F.xxhash64("first"), F.col("tiles"))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
+    meeting = F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")).alias("meeting")
+    seated = contexts.withColumn("other", F.explode(others)).select(meeting, "context", "first.*")
+    return seated.repartition("meeting").sortWithinPartitions("meeting", *DOCUMENT_KEY, "offset")
+
+
 def _contested_seeds(seeds: DataFrame, passages: DataFrame) -> DataFrame:
     """Each document's ``seeds`` that repeat outside all passages (``is_open``), or that such a one repeats."""
     spans = passages.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -157,9 +169,11 @@ def _contested_seeds(seeds: DataFrame, passages: DataFrame) -> DataFrame:
     marked = look_up(seeds, spans, DOCUMENT_KEY, "left").withColumn("is_open", ~F.coalesce(is_inside, F.lit(False)))
     place = F.struct(*DOCUMENT_KEY, "offset")
     last_open = F.max(F.when(F.col("is_open"), place))
-    ranges = marked.groupBy("key").agg(F.min(place).alias("first"), last_open.alias("last"))
+    tiles = F.greatest(F.ceil(F.count("*") / _CONTEXTS_PER_TILE), F.lit(2))
+    ranges = marked.groupBy("key").agg(F.min(place).alias("first"), last_open.alias("last"), tiles.alias("tiles"))
     needed = look_up(marked, ranges.where(F.col("last") > F.col("first")), "key").where(place <= F.col("last"))
-    return needed.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("key", "offset", "is_open")).alias("seeds"))
+    seed = F.struct("key", "offset", "is_open", "tiles")
+    return needed.groupBy(*DOCUMENT_KEY).agg(F.collect_set(seed).alias("seeds"))
 
 
 def _may_be_in(documents: DataFrame) -> Column:
@@ -298,7 +312,7 @@ def _open_windows(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterato
         yield _seed_rows(batch, words, firsts, words.shingle_hashes(search.min_words)[firsts], 0).drop_columns("count")
 
 
-def _window_seeds(batches: Iterable[pa.RecordBatch], wanted: Bitmap, search: _Search) -> Iterator[pa.RecordBatch]:
+def _window_seeds(batches: Iterable[pa.RecordBatch], wanted: BloomFilter, search: _Search) -> Iterator[pa.RecordBatch]:
     """The windows of ``min_words`` that may be ``wanted``. Each is a passage by itself, so all get the same flanks."""
     for batch in arrays.text_slices(batches):
         words = Words(batch["text"].to_pylist(), AT_WHITESPACE)
@@ -314,25 +328,37 @@ def _contexts(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa
     for batch in arrays.text_slices(batches):
         words = Words(batch["text"].to_pylist(), AT_WHITESPACE)
         seeds, origins = _flatten(batch["seeds"], words)
-        keys, offsets, is_open = seeds.flatten()
+        keys, offsets, is_open, tiles = seeds.flatten()
         firsts = words.starts.searchsorted(offsets.to_numpy() + origins)
         places = np.arange(len(words.starts)) + (words.owners + 1) * radius
         padded = np.zeros(len(places) + (batch.num_rows + 1) * radius, np.uint32)
         padded[places] = np.maximum(words.hashes() >> 32, 1)
         contexts = pa.array([padded[at - radius : at + radius].tobytes() for at in places[firsts]], pa.binary())
         documents = (batch[name].take(words.owners[firsts]) for name in DOCUMENT_KEY)
-        names = ["key", *DOCUMENT_KEY, "offset", "is_open", "context"]
-        yield pa.record_batch([keys, *documents, offsets, is_open, contexts], names)
+        names = ["key", *DOCUMENT_KEY, "offset", "is_open", "tiles", "context"]
+        yield pa.record_batch([keys, *documents, offsets, is_open, tiles, contexts], names)
+
+
+def _whole_meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in order of ``meeting``, cut anew so that none is split."""
+    held = []
+    for batch in filter(len, batches):
+        meetings = batch["meeting"].to_numpy()
+        if last := int(meetings.searchsorted(meetings[-1])):
+            whole, held = pa.concat_batches([*held, batch.slice(0, last)]), []
+            yield whole
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _partners(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for _, group in groupby(rows, itemgetter(0)):
-        _, contexts, *columns, is_open = zip(*group)
-        places = list(zip(*columns))
-        words = np.frombuffer(b"".join(contexts), np.uint32).reshape(len(places), -1)
-        if pairs := list(earliest_partners(words, is_open, search.min_words, search.min_identity)):
-            yield arrays.batch_of([places[later] + places[source] for later, source in pairs], _PARTNERS)
+    for batch in _whole_meetings(batches):
+        words = np.frombuffer(b"".join(batch["context"].to_pylist()), np.uint32).reshape(batch.num_rows, -1)
+        is_open, meetings = batch["is_open"].to_numpy(zero_copy_only=False), batch["meeting"].to_numpy()
+        if pairs := list(earliest_partners(words, is_open, search.min_words, search.min_identity, meetings)):
+            places = [batch[name].take(rows) for rows in np.array(pairs).T for name in [*DOCUMENT_KEY, "offset"]]
+            yield pa.record_batch(places, schema=_PARTNERS)
 
 
 def _chain(batches: Iterable[pa.RecordBatch], gap_cost: float) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from closebell.llm import partners
 from closebell.llm.alignment import align_chain
+from closebell.llm.bitmap import BloomFilter
 from closebell.llm.chaining import chain_scores, collinear_chains
 from closebell.llm.partners import earliest_partners
 from closebell.llm.passages import remove_passages
@@ -150,6 +153,45 @@ def test_the_partners_are_those_that_aligning_all_pairs_gives(vocabulary):
     assert dict(earliest_partners(np.array(rows, np.uint32), [True] * 60, 20, 0.8)) == dict(reversed(pairs))
 
 
+@pytest.mark.parametrize("line, min_identity", [(3, 0.8), (14, 0.8), (3, 0.6), (3, 1)])
+def test_the_partners_beside_a_shared_line_are_those_of_all_pairs(line, min_identity):
+    dice = np.random.default_rng(line)
+    rows = dice.integers(1, 40, (80, 50), np.uint32)
+    rows[40:] = np.where(dice.random((40, 50)) < np.linspace(0, 0.4, 40)[:, None], rows[40:], rows[:40])
+    rows[:, 24 : 24 + line], rows[::3, :20] = range(100, 100 + line), 0
+    pairs = [(row, source) for row in range(80) for source in range(row)]
+    aligned = [pair for pair in pairs if partners._aligned_words(*rows[list(pair)], min_identity) >= 20]
+    assert aligned and dict(earliest_partners(rows, [True] * 80, 20, min_identity)) == dict(reversed(aligned))
+
+
+def test_strangers_that_share_a_line_and_common_words_are_not_aligned(monkeypatch):
+    rows = np.random.default_rng(0).integers(1, 80, (300, 126), np.uint32)
+    rows[:, 60:68], rows[-1, 20:] = range(100, 108), rows[150, 20:]
+    tried, aligned_words = [], partners._aligned_words
+
+    def watched(*arguments):
+        tried.append(arguments)
+        assert len(tried) < len(rows)
+        return aligned_words(*arguments)
+
+    monkeypatch.setattr(partners, "_aligned_words", watched)
+    assert list(earliest_partners(rows, [True] * 300, 50, 0.8)) == [(299, 150)]
+
+
+def test_a_frequent_seed_gives_the_same_passages_when_dealt_over_tasks(spark, cleaned, monkeypatch):
+    monkeypatch.setattr("closebell.llm.passages._CONTEXTS_PER_TILE", 3)
+    scraps = range(40, 62)
+    dealt = remove_passages(documents(spark, [(doc_id, TEXTS[doc_id]) for doc_id in scraps])).collect()
+    assert sorted(dealt) == sorted(row for row in cleaned if row.doc_id in scraps)
+
+
+def test_a_filter_of_millions_of_windows_still_stops_strangers(spark):
+    members = spark.range(2_000_000).select(F.xxhash64("id").alias("key"))
+    wanted = BloomFilter.of(members, "key")
+    assert wanted.may_hold(members.toArrow()["key"].to_numpy()).all()
+    assert wanted.may_hold(np.random.default_rng(0).integers(-(2**63), 2**63, 1_000_000)).mean() < 0.001
+
+
 def test_an_exact_repeat_is_found_although_most_of_its_source_is_a_copy_itself(cleaned):
     (row,) = (row for row in cleaned if row.doc_id == 32)
     assert (row.text, [passage.source_doc_id for passage in row.passages]) == (fillers(32), [31])
