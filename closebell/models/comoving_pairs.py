@@ -9,11 +9,14 @@
 So every reported pair is true, while a true pair can be missed with a small probability.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.models.return_hashing import LEAST_VARIANCE, SIGNATURES, Hashing
@@ -23,6 +26,8 @@ from closebell.scratch import materialize
 
 _SAMPLED_STOCKS = 500
 _TILE_SIZE = 512
+_STOCKS_PER_LANE, _PAIRS_AT_ONCE = 4096, 256
+_CORRELATIONS = "id_a long, id_b long, common_days long, correlation double"
 
 
 def comoving_stock_pairs(
@@ -38,9 +43,10 @@ def comoving_stock_pairs(
     leaders = histories.join(followers, "stock_id", "left_anti").drop("ticker")
     sample = leaders.orderBy(F.xxhash64("stock_id")).limit(_SAMPLED_STOCKS).toArrow().to_pandas()
 
-    near = _candidates(leaders, Hashing.sized_for(members.count(), sample, min_correlation, seed))
+    stock_count = members.count()
+    near = _candidates(leaders, Hashing.sized_for(stock_count, sample, min_correlation, seed))
     twins = followers.select(F.col("leader").alias("id_a"), F.col("leader").alias("id_b"))
-    measured = _correlations(near.unionByName(twins).distinct(), histories)
+    measured = _correlations(near.unionByName(twins).distinct(), histories, stock_count // _STOCKS_PER_LANE + 1)
     pairs = measured.where((F.col("common_days") >= min_days) & (F.col("correlation") >= min_correlation))
     return _with_copies(pairs, members)
 
@@ -62,16 +68,14 @@ def _with_leaders(histories: DataFrame) -> DataFrame:
     """Each stock with the ``leader`` of those that have the same history, found by a 128-bit fingerprint."""
     fingerprint = F.struct(F.xxhash64("days", "returns"), F.xxhash64("returns", "days"))
     stocks = histories.select("stock_id", "ticker", fingerprint.alias("fingerprint"))
-    groups = stocks.groupBy("fingerprint").agg(F.min("stock_id").alias("leader"), _tile_count())
+    groups = stocks.groupBy("fingerprint").agg(F.min("stock_id").alias("leader"), _tile_count(F.count("*")))
     return look_up(stocks, groups, "fingerprint").drop("fingerprint")
 
 
 def _candidates(leaders: DataFrame, hashing: Hashing) -> DataFrame:
-    signatures = leaders.mapInPandas(hashing.sign, SIGNATURES)
-    hashes = materialize(signatures, "signatures").select("*", F.posexplode("hashes").alias("slot", "hash"))
-    entries = hashes.select(F.xxhash64("period", "slot", "hash").alias("bucket"), "id", "front", "back")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), _tile_count())
-    shared = look_up(entries, buckets.where(F.col("size") > 1).drop("size"), "bucket")
+    signatures = materialize(leaders.mapInPandas(hashing.sign, SIGNATURES), "signatures")
+    sketched = _shared_buckets(signatures).join(signatures.drop("hashes"), ["id", "period"])
+    shared = materialize(sketched.drop("period"), "shared-buckets")
 
     left, right = (shared.withColumnsRenamed({c: f"{c}_{side}" for c in ("id", "front", "back")}) for side in "ab")
     met = _tiled_join(left, "id_a", right, "id_b", on="bucket")
@@ -79,11 +83,52 @@ def _candidates(leaders: DataFrame, hashing: Hashing) -> DataFrame:
     return met.where((F.col("id_a") < F.col("id_b")) & (distance <= hashing.sketch_distance)).select("id_a", "id_b")
 
 
-def _correlations(candidates: DataFrame, histories: DataFrame) -> DataFrame:
-    for side in "ab":
-        arrays = histories.select("stock_id", "days", "returns").toDF(f"id_{side}", f"days_{side}", f"returns_{side}")
-        candidates = candidates.join(arrays, f"id_{side}")
-    return candidates.mapInPandas(_correlate, "id_a long, id_b long, common_days long, correlation double")
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """The ``id`` and ``period`` of those that have company in a ``bucket``, and the bucket's ``tiles``.
+
+    Nearly all hashes are alone in their bucket, so they are shuffled just once, and without their sketches.
+    """
+    place = ["hash", "slot", "period"]
+    hashes = signatures.select("id", "period", F.posexplode("hashes").alias("slot", "hash"))
+    shared = hashes.withColumn("size", F.count("*").over(Window.partitionBy(*place))).where(F.col("size") > 1)
+    return shared.select("id", "period", F.xxhash64(*place).alias("bucket"), _tile_count(F.col("size")))
+
+
+def _correlations(candidates: DataFrame, histories: DataFrame, lanes: int) -> DataFrame:
+    """Each candidate's ``common_days`` and ``correlation``.
+
+    The second stocks are dealt over ``lanes``, and a first stock visits each lane where it has ``partners``.
+    So a history is shuffled once per lane at most, not once per pair, and a task holds one lane at a time.
+    """
+    lane = F.pmod(F.xxhash64("id_b"), F.lit(lanes)).alias("lane")
+    host = F.struct(F.col("id_b").alias("stock_id"), F.lit(None).cast("long").alias("partner"))
+    visitor = F.struct(F.col("id_a").alias("stock_id"), F.col("id_b").alias("partner"))
+    seats = (
+        candidates.select(lane, F.inline(F.array(host, visitor)))
+        .groupBy("lane", "stock_id", F.col("partner").isNotNull().alias("visits"))
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    seated = histories.select("stock_id", "days", "returns").join(materialize(seats, "lane-seats"), "stock_id")
+    ordered = seated.repartition("lane").sortWithinPartitions("lane", "visits")
+    return ordered.mapInPandas(lambda batches: _correlate(_side_by_side(batches)), _CORRELATIONS)
+
+
+def _side_by_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Small batches of pairs with both their histories, from lanes whose hosts come before their visitors."""
+
+    def pairs_in(lane: Iterator[tuple]) -> Iterator[tuple]:
+        hosts = defaultdict(list)
+        for seat in lane:
+            if seat.visits:
+                partners = (host for partner in seat.partners for host in hosts[partner])
+                yield from ((seat.stock_id, seat.days, seat.returns, *host) for host in partners)
+            else:
+                hosts[seat.stock_id].append((seat.stock_id, seat.days, seat.returns))
+
+    seats = (seat for batch in batches for seat in batch.itertuples(index=False))
+    pairs = (pair for _, lane in groupby(seats, attrgetter("lane")) for pair in pairs_in(lane))
+    while some := list(islice(pairs, _PAIRS_AT_ONCE)):
+        yield pd.DataFrame(some, columns=[f"{name}_{side}" for side in "ab" for name in ("id", "days", "returns")])
 
 
 def _correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,8 +162,8 @@ def _with_copies(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _tile_count() -> Column:
-    return F.ceil(F.count("*") / _TILE_SIZE).alias("tiles")
+def _tile_count(size: Column) -> Column:
+    return F.ceil(size / _TILE_SIZE).alias("tiles")
 
 
 def _tiled_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str, on: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from closebell.models import comoving_pairs
 from closebell.models.clipping import clipped_volatility
 from closebell.models.clustering import FIGURES, risk_clusters
 from closebell.models.comoving_pairs import comoving_stock_pairs
@@ -215,6 +216,24 @@ def test_comoving_pairs_among_copies_late_listings_and_shared_jumps(spark, monke
     assert_same_rows(comoving_stock_pairs(panel).collect(), expected)
 
 
+def test_a_history_is_shuffled_once_per_lane_and_not_once_per_pair(spark, monkeypatch):
+    dice = np.random.default_rng(9)
+    shared = dice.normal(size=300)
+    panel = panel_of(spark, [bar for n in range(30) for bar in history(f"S{n}", walk(dice.normal(shared, 0.1)))])
+    arrived, side_by_side = spark.sparkContext.accumulator(0), comoving_pairs._side_by_side
+
+    def counted(batches):
+        for batch in batches:
+            arrived.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(comoving_pairs, "_STOCKS_PER_LANE", 12)
+    monkeypatch.setattr(comoving_pairs, "_side_by_side", lambda batches: side_by_side(counted(batches)))
+    pairs = comoving_stock_pairs(panel).collect()
+    assert_same_rows(pairs, list(pairs_by_hand(panel)))
+    assert len(pairs) == 435 and 30 < arrived.value <= 30 * 4
+
+
 def test_thinly_traded_twins_are_found(spark):
     dice = np.random.default_rng(8)
     shared = dice.normal(size=300)
