@@ -1,7 +1,8 @@
 """Working out what staged rows add to, or would change in, the price facts.
 
 Staging repeats bars freely and one ticker may flood it. So rows are reduced to one version per
-ticker and day, starting inside each scan task, before they are joined to anything.
+ticker and day, starting inside each scan task, before they are joined to anything but the held days
+of their ticker.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,6 +54,19 @@ def absent_bars(bars: DataFrame, held: DataFrame) -> DataFrame:
     return bars.join(held, list(BAR_KEY), "left_anti")
 
 
+def unheld_rows(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The ``rows`` whose day their ticker's ``held_days`` lack, with the other columns of ``tickers``.
+
+    ``held_days`` maps blocks of days to their bits. Nothing is sorted, so this is a cheap way to be rid of most
+    repeats. The join has a key of its own, which leaves adaptive execution free to split a flooding ticker's rows.
+    """
+    key = F.col("ticker").cast("binary")
+    held = tickers.withColumn("ticker_key", key).drop("ticker").hint("shuffle_hash")
+    compared = rows.withColumn("ticker_key", key).join(held, "ticker_key", "left")
+    is_absent = lacks_day(F.try_element_at("held_days", day_block("date")), "date")
+    return compared.where(is_absent).drop("ticker_key", "held_days")
+
+
 def unstored_bars(bars: DataFrame, fact_prices: DataFrame) -> DataFrame:
     """The ``bars`` whose ``stock_id`` and day no fact has.
 

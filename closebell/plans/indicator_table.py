@@ -42,7 +42,7 @@ class IndicatorTable:
         frame = max(series.AVERAGE_LENGTHS)
         self.tails.open_with(held)
         with stored(added.select(*_INPUTS), "added-bars") as new_bars:
-            nearby = series.around_additions(self.tails.context(new_bars, held, frame), new_bars, frame)
+            nearby = series.around_additions(self.tails.nearby(new_bars, held, frame), new_bars, frame)
             with stored(conform(_measured(nearby).where("is_affected"), INDICATORS), "recomputed") as recomputed:
                 changes = self._changes(recomputed)
             # The tails go first, since ``catch_up`` repeats a refresh only while the table lacks its bars.

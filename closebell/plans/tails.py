@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType
 
-from closebell.functions.day_sets import day_bit, day_block, lacks_day
+from closebell.functions.day_sets import day_bit, day_block
+from closebell.operators.facts import unheld_rows
 from closebell.schemas import DAY, LONG, MONEY, TEXT, layout
 from closebell.scratch import materialize
 from closebell.sources.tables import KeyedTable
@@ -19,16 +20,17 @@ _TAILS = layout(ticker=TEXT, held_days=MapType(IntegerType(), LONG), tail=ArrayT
 class Tails:
     """One stored row per ticker: a bit for each of its ``held_days``, and its newest bars as ``tail``, newest first.
 
+    A trading day changes nearly every row, so each revision is stored whole and reading one is a plain scan.
     Methods that take ``before`` see the rows as they were before that revision.
     """
 
     def __init__(self, spark: SparkSession, path: str, length: int = TAIL_LENGTH):
-        self.table = KeyedTable(spark, path, _TAILS, ("ticker",), snapshot_every=8)
+        self.table = KeyedTable(spark, path, _TAILS, ("ticker",))
         self.length = length
 
     def open_with(self, history: DataFrame) -> None:
         """Start from the bars of ``history`` as revision 0, unless anything is stored."""
-        if not self.table.changes.commits():
+        if not self.table.next_revision():
             self.extend(history, 0)
 
     def extend(self, bars: DataFrame, revision: int | None = None) -> None:
@@ -42,33 +44,44 @@ class Tails:
                 F.flatten(F.collect_list("bars")).alias("bars"),
             )
         )
-        days = F.coalesce(F.map_zip_with("held_days", "new_days", _either_days), "new_days")
-        tail = F.slice(F.sort_array(F.coalesce(F.array_union("tail", "bars"), "bars"), asc=False), 1, self.length)
-        merged = gains.join(self.table.read(revision), "ticker", "left")
-        self.table.upsert(merged.withColumns({"held_days": days, "tail": tail}), revision)
+        days = F.coalesce(F.map_zip_with("held_days", "new_days", _either_days), "new_days", "held_days")
+        merged = gains.join(self.table.read(revision), "ticker", "full")
+        merged = merged.withColumn("both", F.sort_array(F.concat("bars", "tail"), asc=False))
+        distinct = F.filter("both", lambda bar, place: ~bar.eqNullSafe(F.get("both", place - 1)))
+        tail = F.slice(F.coalesce(distinct, F.sort_array("bars", asc=False), "tail"), 1, self.length)
+        self.table.replace(merged.withColumns({"held_days": days, "tail": tail}), revision)
 
     def absent(self, bars: DataFrame, before: int | None = None) -> DataFrame:
         """The ``bars`` whose day isn't held, with whether each ``is_late``: older than its ticker's newest."""
-        tickers = self.table.read(before).select("ticker", "held_days", F.get("tail", 0)["date"].alias("newest"))
-        is_absent = lacks_day(F.try_element_at("held_days", day_block("date")), "date")
+        tickers = self.table.read(before).select("ticker", "held_days", F.get("tail.date", 0).alias("newest"))
         is_late = F.coalesce(F.col("date") < F.col("newest"), F.lit(False))
-        return bars.join(tickers, "ticker", "left").where(is_absent).select(*bars.columns, is_late.alias("is_late"))
+        return unheld_rows(bars, tickers).select(*bars.columns, is_late.alias("is_late"))
 
     def context(self, added: DataFrame, history: DataFrame, frame: int, before: int | None = None) -> DataFrame:
         """Held bars, among them all that share a frame of ``frame`` bars with one of ``added``.
 
         They come from the tails. ``history`` is read only for tickers whose new bars reach further back.
+        ``is_distant`` marks the bars of a tail that lie too far before the new ones to share a frame.
         """
         new_days = added.groupBy("ticker").agg(F.collect_set("date").alias("days"), F.min("date").alias("first_day"))
         tickers = self.table.read(before).join(new_days, "ticker")
-        bars_before = F.size(F.filter("tail", lambda bar: bar["date"] < F.col("first_day")))
-        suffices = (F.size("tail") < self.length) | (bars_before >= frame - 1)
-        others = F.filter("tail", lambda bar: ~F.array_contains("days", bar["date"]))
-        recent = tickers.where(suffices).select("ticker", F.inline(others))
+        bars_before = F.size(F.filter("tail.date", lambda day: day < F.col("first_day")))
+        suffices = (F.size("tail.date") < self.length) | (bars_before >= frame - 1)
+        others = tickers.where(suffices).withColumn(
+            "tail", F.filter("tail", lambda bar: ~F.array_contains("days", bar["date"]))
+        )
+        reaches = others.select("ticker", "tail", (F.size("tail") - bars_before + frame - 1).alias("reach"))
+        bars = reaches.select("ticker", "reach", F.posexplode("tail").alias("place", "bar"))
+        recent = bars.select("ticker", "bar.*", (F.col("place") >= F.col("reach")).alias("is_distant"))
         late = materialize(tickers.where(~suffices).select("ticker"), "late-tickers")
         if late.isEmpty():
             return recent
-        return recent.unionByName(history.select(*recent.columns).join(late, "ticker", "left_semi"))
+        old = history.select("ticker", *_BAR.names).join(late, "ticker", "left_semi")
+        return recent.unionByName(old.withColumn("is_distant", F.lit(False)))
+
+    def nearby(self, added: DataFrame, history: DataFrame, frame: int, before: int | None = None) -> DataFrame:
+        """The ``context`` without its distant bars."""
+        return self.context(added, history, frame, before).where(~F.col("is_distant")).drop("is_distant")
 
 
 def _either_days(block: Column, one: Column, other: Column) -> Column:

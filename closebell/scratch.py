@@ -13,6 +13,9 @@ from closebell.sources.folders import make_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A partition may lie in a single file. Small row groups still let all cores read it.
+_PARTITION_OPTIONS = {"parquet.block.size": 2 << 20}
+
 _open_spaces: list[str] = []
 
 
@@ -55,7 +58,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**(_PARTITION_OPTIONS if partition_by else {})).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

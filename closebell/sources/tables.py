@@ -140,13 +140,23 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, revision: int | None = None) -> int:
         """Insert or replace ``rows``, one per key. Repeating a stored ``revision`` does nothing."""
         if revision is None:
-            revision = max(self.snapshots.commits() + self.changes.commits(), default=-1) + 1
+            revision = self.next_revision()
         row_count = self.changes.append(rows.withColumn("revision", F.lit(revision)), revision)
         _, changes = self._live_commits()
         if len(changes) >= self.snapshot_every:
             self.snapshots.append(self.read().withColumn("revision", F.lit(changes[-1])), changes[-1])
         return row_count
 
+    def replace(self, rows: DataFrame, revision: int | None = None) -> int:
+        """Save ``rows`` as the whole table. Where most keys change, that spares every later read a merge."""
+        if revision is None:
+            revision = self.next_revision()
+        return self.snapshots.append(rows.withColumn("revision", F.lit(revision)), revision, even_if_empty=True)
+
+    def next_revision(self) -> int:
+        """The number after the newest stored revision; 0 while nothing is stored."""
+        return max(self.snapshots.commits() + self.changes.commits(), default=-1) + 1
+
     def _live_commits(self, before: int | None = None) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.commits(before)[-1:]
         covered = max(snapshot, default=-1)

@@ -33,8 +33,8 @@ class BarLedger:
         """Record a delivery and return the bars that it added, which are the same however often it is replayed."""
         if self.opening is not None or self.arrivals.commits(before=step):
             self.tails.open_with(self._history(step))
-        bars = first_versions(valid_rows(checked), DELIVERY_ORDER, LIVE_VALUES)
-        self.arrivals.append(self.tails.absent(bars, before=step), step)
+        unheld = self.tails.absent(valid_rows(checked), before=step)
+        self.arrivals.append(first_versions(unheld, DELIVERY_ORDER, (*LIVE_VALUES, "is_late")), step)
         added = self.arrivals.read_commits([step])
         self.tails.extend(added, step)
         return added
@@ -42,7 +42,7 @@ class BarLedger:
     def around_additions(self, step: int, frame: int) -> DataFrame:
         """``series.around_additions`` for the bars that were admitted at ``step``."""
         added = self.arrivals.read_commits([step]).select(*BAR_KEY, *LIVE_VALUES)
-        return series.around_additions(self.tails.context(added, self._history(step), frame, step), added, frame)
+        return series.around_additions(self.tails.nearby(added, self._history(step), frame, step), added, frame)
 
     def _history(self, before: int) -> DataFrame:
         arrived = self.arrivals.read_commits(self.arrivals.commits(before))

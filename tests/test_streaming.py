@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from closebell.operators.facts import stored_bars
 from closebell.operators.star import labelled_prices
-from closebell.plans.tails import TAIL_LENGTH
+from closebell.plans.tails import TAIL_LENGTH, Tails
 from closebell.queries import expected_sql
 from closebell.schemas import COMPANY_NAMES, RAW_PRICES
 from closebell.sources import tables
@@ -96,6 +96,22 @@ def test_a_backlog_is_taken_by_delivery_and_only_an_old_bar_needs_the_history(sp
     assert sorted(tuples(job.read(), "ticker", "date", "volume_ratio")) == [("A", day(200), 10.5), ("B", day(30), 4.8)]
 
 
+def test_tails_are_read_without_a_merge_and_only_their_near_bars_are_measured(spark, tmp_path):
+    bars = panel_of(spark, history("A", [10] * 103) + history("B", [10] * 5))
+    tails = Tails(spark, str(tmp_path / "tails"))
+    tails.open_with(bars.where(bars.date < day(100)))
+    for number in (100, 101, 101):
+        tails.extend(bars.where(bars.date == day(number)))
+    held = tails.table.read()
+    assert len({file.rpartition("/")[0] for file in held.inputFiles()}) == 1
+    assert dict(held.select("ticker", "tail.date").collect()) == {
+        "A": [day(101 - back) for back in range(TAIL_LENGTH)],
+        "B": [day(4 - back) for back in range(5)],
+    }
+    nearby = tails.nearby(bars.where(bars.date == day(102)), bars.where(bars.date < day(102)), 20)
+    assert sorted(tuples(nearby, "ticker", "date")) == [("A", day(number)) for number in range(83, 102)]
+
+
 def test_a_lost_checkpoint_makes_the_load_add_nothing(spark, tmp_path):
     landing, location = str(tmp_path / "landing"), str(tmp_path / "warehouse")
     land_deliveries(frame(spark, RAW_PRICES, delivered([staged_row(day(1), "A"), staged_row("", "A")])), landing)
