@@ -34,6 +34,21 @@ class HighestIds(NamedTuple):
         return cls(*fact_prices.agg(*(F.greatest(F.max(name), F.lit(0)) for name in cls._fields)).first())
 
 
+class Summary(NamedTuple):
+    """What successive loads need to know of the facts that were stored before the first of them."""
+
+    held_days: DataFrame
+    used: HighestIds
+
+    def later_facts(self, fact_prices: DataFrame) -> DataFrame:
+        """The facts loaded since. Their ids are higher, so the scan skips the older files."""
+        return fact_prices.where(F.col("price_id") > self.used.price_id)
+
+    def highest_ids(self, fact_prices: DataFrame) -> HighestIds:
+        """The ``HighestIds`` by now."""
+        return HighestIds(*map(max, self.used, HighestIds.of(self.later_facts(fact_prices))))
+
+
 def first_versions(valid: DataFrame, order_by: Sequence[str], values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The first row of each ticker and day in arrival order; without one, the row with the least ``values``."""
     return _pick_versions(valid, [*order_by, *values], F.min)
@@ -54,6 +69,12 @@ def absent_bars(bars: DataFrame, held: DataFrame) -> DataFrame:
     return bars.join(held, list(BAR_KEY), "left_anti")
 
 
+def held_days(fact_prices: DataFrame, dim_stock: DataFrame) -> DataFrame:
+    """Each ticker's ``held_days``, for ``unheld_rows``. No two stocks may share a ticker."""
+    days = F.map_from_entries(F.collect_list(F.struct("block", "held_days")))
+    return stored_bars(_held_blocks(fact_prices), dim_stock).groupBy("ticker").agg(days.alias("held_days"))
+
+
 def unheld_rows(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """The ``rows`` whose day their ticker's ``held_days`` lack, with the other columns of ``tickers``.
 
@@ -72,9 +93,8 @@ def unstored_bars(bars: DataFrame, fact_prices: DataFrame) -> DataFrame:
 
     The scan folds the facts into one row per stock and 64 days, and only those rows are shuffled, once.
     """
-    block = day_block("date").alias("block")
-    held = fact_prices.groupBy("stock_id", block).agg(F.bit_or(day_bit("date")).alias("held_days"))
-    compared = bars.select("*", block).join(held, ["stock_id", "block"], "left")
+    blocks = bars.withColumn("block", day_block("date"))
+    compared = blocks.join(_held_blocks(fact_prices), ["stock_id", "block"], "left")
     return compared.where(lacks_day(F.col("held_days"), "date")).select(*bars.columns)
 
 
@@ -166,6 +186,11 @@ def restated_facts(newest: DataFrame, fact_prices: DataFrame) -> DataFrame:
     return overlaid.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
 
 
+def _held_blocks(fact_prices: DataFrame) -> DataFrame:
+    blocks = fact_prices.groupBy("stock_id", day_block("date").alias("block"))
+    return blocks.agg(F.bit_or(day_bit("date")).alias("held_days"))
+
+
 def _pick_versions(valid: DataFrame, columns: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
     version = pick(F.struct(*columns)).alias("version")
     return valid.groupBy(*BAR_KEY).agg(version).select(*BAR_KEY, "version.*")

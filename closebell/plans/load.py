@@ -6,7 +6,8 @@ in one commit, so a load that stopped anywhere is finished by running it again.
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,15 +110,35 @@ def add_rows(staged: DataFrame, warehouse: Warehouse, companies: DataFrame, orde
         return add_checked_rows(checked, warehouse, companies, order_by)
 
 
+@contextmanager
+def summarised_facts(checked: DataFrame, warehouse: Warehouse) -> Iterator[facts.Summary | None]:
+    """A summary of the stored facts, with which parts of ``checked`` load in turn without each reading them all.
+
+    There is none if stocks share a ticker, since a bar may then be held for one of them and new to another.
+    """
+    dim_stock, fact_prices = warehouse.dim_stock.read().dropna(subset="ticker"), warehouse.fact_prices.read()
+    if not dim_stock.groupBy("ticker").count().where("count > 1").isEmpty():
+        yield None
+        return
+    first, last = checked.agg(F.min("date"), F.max("date")).first()
+    with stored(facts.held_days(fact_prices.where(F.col("date").between(first, last)), dim_stock), "held-days") as held:
+        yield facts.Summary(held, facts.HighestIds.of(fact_prices))
+
+
 def add_checked_rows(
-    checked: DataFrame, warehouse: Warehouse, companies: DataFrame, order_by: Sequence[str]
+    checked: DataFrame,
+    warehouse: Warehouse,
+    companies: DataFrame,
+    order_by: Sequence[str],
+    summary: facts.Summary | None = None,
 ) -> Additions:
-    """``add_rows`` for the stored result of ``check_rows``."""
+    """``add_rows`` for the stored result of ``check_rows``, optionally with its ``summarised_facts``."""
     with stored(dimensions.sightings(checked, order_by), "sightings") as seen:
-        used = facts.HighestIds.of(warehouse.fact_prices.read())
+        fact_prices = warehouse.fact_prices.read()
+        used = summary.highest_ids(fact_prices) if summary else facts.HighestIds.of(fact_prices)
         new_sectors = seed_sectors(seen, warehouse)
         new_stocks = seed_stocks(seen, warehouse, companies, order_by, used)
-        prices = load_prices(checked, warehouse, order_by, used)
+        prices = load_prices(checked, warehouse, order_by, used, summary)
         if prices.faults:
             quarantine_rejects(checked, warehouse.quarantine, order_by)
     additions = Additions(new_sectors, new_stocks, prices)
@@ -145,7 +166,11 @@ def seed_stocks(
 
 
 def load_prices(
-    checked: DataFrame, warehouse: Warehouse, order_by: Sequence[str], used: facts.HighestIds | None = None
+    checked: DataFrame,
+    warehouse: Warehouse,
+    order_by: Sequence[str],
+    used: facts.HighestIds | None = None,
+    summary: facts.Summary | None = None,
 ) -> PriceCounts:
     """Append the first valid row of each known stock and day that isn't stored, however late it is."""
     dim_stock, fact_prices = warehouse.dim_stock.read(), warehouse.fact_prices.read()
@@ -156,8 +181,12 @@ def load_prices(
         if loadable:
             # The bounds let the scan skip stored files that hold none of the staged days.
             overlap = fact_prices.where(F.col("date").between(loadable.first_date, loadable.last_date))
-            overlap = thinned_to(overlap, valid_rows(tickers), "stock_id")
-            bars = dimensions.resolve_stock_ids(facts.first_versions(valid_rows(checked), order_by), dim_stock)
+            offered = valid_rows(checked)
+            if summary:
+                offered, overlap = facts.unheld_rows(offered, summary.held_days), summary.later_facts(overlap)
+            else:
+                overlap = thinned_to(overlap, valid_rows(tickers), "stock_id")
+            bars = dimensions.resolve_stock_ids(facts.first_versions(offered, order_by), dim_stock)
             above = F.lit((used or facts.HighestIds.of(fact_prices)).price_id)
             inserted = warehouse.fact_prices.append(facts.as_new_facts(facts.unstored_bars(bars, overlap), above))
 

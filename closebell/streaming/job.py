@@ -1,6 +1,7 @@
 """What all streaming jobs share: the source, the trigger and the checkpoint."""
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,13 @@ class DeliveryJob(ABC):
         After a failure the delivery comes again with the same step, which must double nothing.
         """
 
+    def prepared_for(self, checked: DataFrame) -> AbstractContextManager:
+        """The context in which the deliveries of one micro-batch are taken, for work that they can share."""
+        return nullcontext()
+
     def process(self, staged: DataFrame, batch_id: int) -> None:
         """Validate a micro-batch once, and ``take`` each of its deliveries that no earlier attempt finished."""
-        with stored(check_rows(staged), "checked", partition_by="batch_date") as checked:
+        with stored(check_rows(staged), "checked", partition_by="batch_date") as checked, self.prepared_for(checked):
             days = sorted(row.batch_date for row in checked.select("batch_date").distinct().collect())
             for step, day in enumerate(days, batch_id * _STEPS_PER_BATCH + 1):
                 if not exists(self.spark, finished := f"{self.checkpoint}/steps/{step}"):

@@ -1,11 +1,14 @@
 """Loading deliveries into the warehouse as they land, and keeping account of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.plans.load import add_checked_rows
+from closebell.operators.facts import Summary
+from closebell.plans.load import add_checked_rows, summarised_facts
 from closebell.schemas import DAY, LONG, layout
 from closebell.sources.staging import DELIVERY_ORDER
 from closebell.sources.tables import FolderTable
@@ -23,9 +26,18 @@ class IncrementalLoad(DeliveryJob):
         super().__init__(warehouse.spark, checkpoint)
         self.warehouse = warehouse
         self.companies = companies
+        self._summary: Summary | None = None
+
+    @contextmanager
+    def prepared_for(self, checked: DataFrame) -> Iterator[None]:
+        with summarised_facts(checked, self.warehouse) as self._summary:
+            try:
+                yield
+            finally:
+                self._summary = None
 
     def take(self, checked: DataFrame, day: date, step: int) -> None:
-        add_checked_rows(checked, self.warehouse, self.companies, DELIVERY_ORDER)
+        add_checked_rows(checked, self.warehouse, self.companies, DELIVERY_ORDER, self._summary)
 
 
 def incremental_load(

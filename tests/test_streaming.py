@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from closebell.operators import facts
 from closebell.operators.facts import stored_bars
 from closebell.operators.star import labelled_prices
 from closebell.plans.tails import TAIL_LENGTH, Tails
@@ -17,7 +18,7 @@ from closebell.streaming.alerts import SpikeAlerts
 from closebell.streaming.boards import LatestBars, LiveIndicators, SectorCloses
 from closebell.streaming.load import IncrementalLoad, LoadAudit, incremental_load
 from closebell.streaming.replay import replay
-from tests.builders import day, delivered, frame, history, panel_of, staged_row, tuples
+from tests.builders import day, delivered, frame, history, panel_of, staged_row, star_of, tuples
 from tests.comparison import assert_matches_sql
 
 
@@ -112,6 +113,23 @@ def test_tails_are_read_without_a_merge_and_only_their_near_bars_are_measured(sp
     assert sorted(tuples(nearby, "ticker", "date")) == [("A", day(number)) for number in range(83, 102)]
 
 
+def test_a_delivery_is_compared_only_with_the_facts_loaded_since_the_summary(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse.branch(star_of(spark, history("A", [10] * 50)), str(tmp_path / "warehouse"))
+    compared, unstored_bars = [], facts.unstored_bars
+
+    def watched(bars, fact_prices):
+        compared.append((bars.count(), fact_prices.count()))
+        return unstored_bars(bars, fact_prices)
+
+    monkeypatch.setattr(facts, "unstored_bars", watched)
+    rows = delivered(*([staged_row(day(number), "A", days) for number in range(days)] for days in (51, 52)))
+    job = IncrementalLoad(warehouse, str(tmp_path / "checkpoint"), frame(spark, COMPANY_NAMES, []))
+    replay(job, frame(spark, RAW_PRICES, rows), str(tmp_path / "landing"))
+    assert compared == [(1, 0), (2, 1)]
+    assert sorted(tuples(warehouse.fact_prices.added.read(), "date", "close")) == [(day(50), 51), (day(51), 52)]
+    assert len(set(tuples(warehouse.fact_prices.read(), "price_id"))) == 52
+
+
 def test_a_lost_checkpoint_makes_the_load_add_nothing(spark, tmp_path):
     landing, location = str(tmp_path / "landing"), str(tmp_path / "warehouse")
     land_deliveries(frame(spark, RAW_PRICES, delivered([staged_row(day(1), "A"), staged_row("", "A")])), landing)
